@@ -8,9 +8,10 @@ window, and a window is the end of one time cell plus the start of the next, so
 through the cells give them in linear work.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewline.conventions import JOIN_BOUND
@@ -18,7 +19,6 @@ from brewline.functions.times import millis
 from brewline.operators.decode import with_members
 from brewline.operators.interval_join import time_cell, with_merged_members
 from brewline.operators.keyed import latest_per_key, union_all
-from brewline.operators.ordered import after, before, scan
 
 PAIR_ORDER = ("pair_time", "drink_offset", "nutrition_offset")
 COMPLETE_DRINK_SCHEMA = (
@@ -30,39 +30,38 @@ COMPLETE_DRINK_SCHEMA = (
 _WINDOW_OPENS, _NUTRITION, _WINDOW_CLOSES = range(3)
 
 
-def latest_pairs(drinks: DataFrame, nutrition: DataFrame, bound: timedelta = JOIN_BOUND) -> DataFrame:
+def latest_pairs(
+    drinks: DataFrame, nutrition: DataFrame, bound: timedelta = JOIN_BOUND
+) -> DataFrame:
     """Per ``product_name`` of ``drinks``, the columns of ``PAIR_ORDER`` of its latest pair.
 
-    Both sides are records with a key, and are read several times.
+    Both sides are records with a key. Of those sent in the same millisecond only the last to
+    arrive can win, so they are reduced first, which bounds a product's rows in a cell.
     """
     sent = F.unix_millis("rec_time")
     reach = millis(bound)
+    record = ["rec_key", "rec_offset", "rec_time"]
     ends = F.array(_moment(sent - reach, _WINDOW_OPENS), _moment(sent + reach, _WINDOW_CLOSES))
-    timeline = union_all(
-        [
-            drinks.select("rec_key", "rec_offset", "rec_time", "product_name", F.inline(ends)),
-            nutrition.select(
-                "rec_key", "rec_offset", "rec_time", F.inline(F.array(_moment(sent, _NUTRITION)))
-            ),
-        ]
-    ).withColumn("cell", time_cell(F.col("at"), bound))
-
-    is_nutrition = F.col("kind") == _NUTRITION
-    by_time = F.when(is_nutrition, F.struct("rec_time", "rec_offset"))
-    by_arrival = F.when(is_nutrition, F.struct("rec_offset", "rec_time"))
-    maxima = {
-        "newest_after": after(F.max, by_time),
-        "newest_before": before(F.max, by_time),
-        "last_after": after(F.max, by_arrival),
-        "last_before": before(F.max, by_arrival),
-    }
-    scanned = scan(timeline, ["rec_key", "cell"], ["at", "kind", "rec_offset"], maxima)
-
-    partners = F.array(_inside_window("newest"), _inside_window("last"))
+    moments = [
+        drinks.select(*record, "product_name", F.inline(ends)),
+        nutrition.select(*record, sent.alias("at"), F.lit(_NUTRITION).alias("kind")),
+    ]
+    timeline = (
+        union_all(moments)
+        .groupBy("rec_key", "rec_time", "product_name", "at", "kind")
+        .agg(F.max("rec_offset").alias("rec_offset"))
+        .withColumn("cell", time_cell(F.col("at"), bound))
+    )
+
+    partners = F.array(
+        _maximum_in_window(["rec_time", "rec_offset"], bound),
+        _maximum_in_window(["rec_offset", "rec_time"], bound),
+    )
     candidates = (
-        scanned.where(~is_nutrition)
-        .select("product_name", "rec_time", "rec_offset", F.inline(partners))
-        .dropna(subset="nutrition_offset")
+        timeline.withColumn("partners", partners)
+        .where(F.col("kind") != _NUTRITION)
+        .select("product_name", "rec_time", "rec_offset", F.inline("partners"))
+        .where(F.isnotnull("nutrition_offset"))
         .select(
             "product_name",
             F.greatest("rec_time", "nutrition_time").alias("pair_time"),
@@ -90,10 +89,14 @@ def _moment(at: Column, kind: int) -> Column:
     return F.struct(at.alias("at"), F.lit(kind).alias("kind"))
 
 
-def _inside_window(maximum: str) -> Column:
-    """The maximum over the part of the cell that lies on the inner side of a window's end."""
-    opens = F.col("kind") == _WINDOW_OPENS
-    record = F.when(opens, F.col(f"{maximum}_after")).otherwise(F.col(f"{maximum}_before"))
+def _maximum_in_window(order: Sequence[str], bound: timedelta) -> Column:
+    """At either end of a drink's window, the last nutrition in ``order`` inside it in that cell."""
+    cell = Window.partitionBy("rec_key", "cell")
+    cell = cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    maximum = F.max(F.when(F.col("kind") == _NUTRITION, F.struct(*order)))
+    rest_of_cell = maximum.over(cell.orderBy(F.desc("at"), F.desc("kind")))
+    cell_so_far = maximum.over(cell.orderBy("at", "kind"))
+    record = F.when(F.col("kind") == _WINDOW_OPENS, rest_of_cell).otherwise(cell_so_far)
     return F.struct(
         record["rec_time"].alias("nutrition_time"), record["rec_offset"].alias("nutrition_offset")
     )

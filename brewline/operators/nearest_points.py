@@ -114,9 +114,8 @@ def _search(visits: DataFrame, tiled: DataFrame, group: str, axes: Sequence[str]
     visits = materialize(visits)
     copies = visits.groupBy(*place).agg(F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("copies"))
     dealt = lookup(visits, copies, place).withColumn("copy", F.pmod(F.xxhash64(*axes), "copies"))
-    copied = tiled.join(copies, place).withColumn(
-        "copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-    )
+    each_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
+    copied = tiled.join(copies, place).select(*tiled.columns, each_copy)
     columns, axes = visits.columns, list(axes)
 
     def search_tile(queries: pd.DataFrame, targets: pd.DataFrame) -> pd.DataFrame:

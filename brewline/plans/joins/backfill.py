@@ -12,7 +12,7 @@ from brewline.operators.interval_join import joinable
 from brewline.operators.latest_pairs import PAIR_ORDER, latest_pairs, merge_payloads
 from brewline.operators.routing import JOINER_FIELDS
 from brewline.schemas import PRODUCT_FIELDS, PRODUCT_TYPES, ddl
-from brewline.session import materialize, work_folder
+from brewline.session import work_folder
 from brewline.sources.dataset import DRINKS, NUTRITION, read_for_parsing
 from brewline.sources.tables import KeyedTable, Table
 
@@ -24,7 +24,7 @@ def complete_drinks_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(Table(spark, path, _SCHEMA), ("product_name",), PAIR_ORDER)
 
 
-def backfill(
+def backfill_range(
     drinks: DataFrame,
     nutrition: DataFrame,
     table: KeyedTable,
@@ -65,12 +65,7 @@ def _sent_between(records: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
 
 def _typed_latest(drinks: DataFrame, nutrition: DataFrame, bound: timedelta) -> DataFrame:
     """Pairs are chosen from keys and times alone; only the winners' payloads are merged."""
-    place = ["rec_key", "rec_offset", "rec_time"]
-    pairs = latest_pairs(
-        materialize(readable(drinks, *JOINER_FIELDS).select(*place, "product_name")),
-        materialize(readable(nutrition).select(*place)),
-        bound,
-    )
+    pairs = latest_pairs(readable(drinks, *JOINER_FIELDS), readable(nutrition), bound)
     merged = merge_payloads(pairs, drinks, nutrition).drop("product_name")
     return with_fields(merged, *PRODUCT_FIELDS).select(*PRODUCT_FIELDS, *PAIR_ORDER)
 
@@ -78,7 +73,7 @@ def _typed_latest(drinks: DataFrame, nutrition: DataFrame, bound: timedelta) ->
 def backfill_complete_drinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of latest complete drinks after a backfill of the stored topics' whole span."""
     table = complete_drinks_table(spark, work_folder(spark, "complete-drinks"))
-    backfill(
+    backfill_range(
         read_for_parsing(spark, data_dir, DRINKS),
         read_for_parsing(spark, data_dir, NUTRITION),
         table,

@@ -14,6 +14,8 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        # Recording the Python call site of every expression costs milliseconds each.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Unlike the default INT96, this type has statistics, so time filters skip row groups.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     }

@@ -42,16 +42,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored table whose raw text is about to be parsed.
+    """A stored table whose raw text is about to be parsed, which costs far more than reading."""
+    return spread(read_table(spark, data_dir, name))
 
-    Parsing costs far more than reading, so a table too small to give every core a split is dealt
-    out by its first column, which is an id. A larger one isn't shuffled.
+
+def spread(stored: DataFrame) -> DataFrame:
+    """Deal out rows by their first column, an id, if their files can't give every core a split.
+
+    Anything larger than that isn't shuffled.
     """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= cores:
-        return rows
-    return rows.repartition(cores, rows.columns[0])
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    if stored.rdd.getNumPartitions() >= cores:
+        return stored
+    return stored.repartition(cores, stored.columns[0])
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> DataFrame:

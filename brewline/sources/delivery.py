@@ -9,7 +9,6 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brewline.operators.ordered import before, scan
 from brewline.session import materialize
 from brewline.sources.folders import Folder
 
@@ -35,14 +34,16 @@ def number_lines(raw_lines: DataFrame) -> DataFrame:
     """Give each line its ``line_no`` in its file and its ``line_id`` over all files by name.
 
     A task reads a split of a file in order, so a line's number is its place in the split plus the
-    lines of earlier splits. Only the splits are sorted, never the lines.
+    lines of earlier splits. The lines are never sorted; only one row per split is, which is no
+    more than Spark itself holds to plan the scan.
     """
     split = ["file_name", "split_start"]
     lines = materialize(raw_lines.withColumn("place", F.monotonically_increasing_id()))
-    sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.min("place").alias("first"))
+    earlier = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
     splits = (
-        scan(materialize(sizes), [], split, {"earlier": before(F.sum, F.col("lines"))})
-        .fillna({"earlier": 0})
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("lines"), F.min("place").alias("first"))
+        .withColumn("earlier", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
         .withColumn("earlier_files", F.min("earlier").over(Window.partitionBy("file_name")))
     )
     line_id = F.col("earlier") + F.col("place") - F.col("first") + 1

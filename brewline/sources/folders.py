@@ -1,7 +1,14 @@
 """Folder operations on whichever file system Spark uses for a path."""
 
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+_VISIBLE = "[^_.]*"
+
 
 class Folder:
     """A path on a Hadoop-compatible file system."""
@@ -9,22 +16,24 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The entries that Spark doesn't treat as hidden, sorted; none if there is no folder."""
-        if not self._files.exists(self._path):
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self._spark, f"{self.path}/{name}")
+
+    def names(self, pattern: str = _VISIBLE) -> list[str]:
+        """The entries that match a glob, sorted. By default, those that Spark doesn't hide."""
+        return [status.getPath().getName() for status in self._matches(pattern)]
+
+    def last_name(self) -> str | None:
+        """The last of ``names``, which for a long folder is much cheaper than fetching them all."""
+        matches = self._matches(_VISIBLE)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def partitions(self) -> dict[str, "Folder"]:
         """The ``column=value`` folders that a partitioned write left here, by value."""
-        return {
-            name.partition("=")[2]: Folder(self._spark, f"{self.path}/{name}")
-            for name in self.names()
-        }
+        return {name.partition("=")[2]: self / name for name in self.names()}
 
     def uri(self) -> str:
         """The path as Spark reports it in file metadata."""
@@ -39,3 +48,21 @@ class Folder:
         self._files.mkdirs(target._path.getParent())
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self.path} to {target.path}.")
+
+    def discard(self) -> None:
+        """Remove a folder that the caller itself has written in this run."""
+        self._files.delete(self._path, True)
+
+    def _matches(self, pattern: str) -> Sequence:
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        return self._files.globStatus(Folder(self._spark, f"{literal}/{pattern}")._path) or []
+
+
+@contextmanager
+def staging(spark: SparkSession, root: str) -> Iterator[Folder]:
+    """A new hidden folder under ``root``. What the block doesn't move out of it is discarded."""
+    folder = Folder(spark, f"{root}/_staging/{uuid.uuid4().hex}")
+    try:
+        yield folder
+    finally:
+        folder.discard()

@@ -1,13 +1,14 @@
 """Tables in plain folders, which a failed or repeated write can't damage.
 
 Every write goes to a hidden folder and is then renamed into place as one *commit*. A commit may
-carry a tag, such as a stream's batch number, and a tag is committed only once. Commits are never
-changed or deleted, so running readers are safe. A table has one writer at a time.
+carry a tag, such as a stream's batch number, and a tag is committed only once. A table has one
+writer at a time.
 """
 
 import re
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from brewline.operators.keyed import latest_per_key
 from brewline.session import work_folder
-from brewline.sources.folders import Folder
+from brewline.sources.folders import Folder, staging
 
 _APPEND = "append"
 _REPLACE = "replace"
@@ -41,12 +42,18 @@ def plain_name(name: str) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """The rows of the last replacing commit under ``path`` and of all appended since."""
+    """The rows of the last replacing commit under ``path`` and of all appended since.
+
+    Replaced commits stay, so that running readers are safe. With ``prune``, which is for a job's
+    own state, this object removes those that it wrote itself.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     file_format: str = "parquet"
+    prune: bool = False
+    _written: dict[str, Folder] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def with_schema(self, schema: str) -> "Table":
         """The same table, read with other columns. Those that a commit lacks are null."""
@@ -54,24 +61,25 @@ class Table:
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the whole contents. They may be computed from the present contents."""
-        self._commit(self._stage(rows), _REPLACE, tag)
+        self._write(rows, _REPLACE, tag)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add ``rows`` to the contents."""
-        self._commit(self._stage(rows), _APPEND, tag)
+        self._write(rows, _APPEND, tag)
 
     def append_staged(self, staged: Folder, tag: str | None = None) -> None:
-        """Add files that were already written below a ``staging_folder``."""
+        """Add files that were already written to a ``staging`` folder."""
         self._commit(staged, _APPEND, tag)
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag was finished."""
-        return any(commit.tag == tag for commit in self._history())
+        similar = self._folder.names(f"*-{plain_name(tag)}")
+        return any(self._named(name).tag == tag for name in similar)
 
     def commits(self, before: str | None = None) -> list[Commit]:
         """The commits that make up the contents, or did until the tag ``before`` was written."""
         live: list[Commit] = []
-        for commit in self._history():
+        for commit in map(self._named, self._folder.names()):
             if commit.tag == before:
                 break
             if commit.kind == _REPLACE:
@@ -79,6 +87,11 @@ class Table:
             live.append(commit)
         return live
 
+    def last_commit(self) -> Commit | None:
+        """The newest commit, if there is any."""
+        name = self._folder.last_name()
+        return self._named(name) if name else None
+
     def read(self, before: str | None = None) -> DataFrame:
         """The contents. A repeated batch passes its tag, to see what its first attempt saw."""
         return self.read_commits(self.commits(before))
@@ -92,31 +105,39 @@ class Table:
 
     def stream(self) -> DataFrame:
         """Follow a table that is only appended to, from its first commit."""
-        Folder(self.spark, self.path).create()
+        self._folder.create()
         return self.spark.readStream.load(
             self.path, self.file_format, self.schema, recursiveFileLookup=True
         )
 
-    def _history(self) -> list[Commit]:
-        commits = []
-        for name in Folder(self.spark, self.path).names():
-            parts = _COMMIT_NAME.fullmatch(name)
-            if parts is None:
-                raise ValueError(f"{self.path} is not a table: it holds {name!r}.")
-            commits.append(Commit(int(parts[1]), parts[2], parts[3], f"{self.path}/{name}"))
-        return sorted(commits)
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
 
-    def _stage(self, rows: DataFrame) -> Folder:
-        staged = staging_folder(self.spark, self.path)
-        rows.write.save(staged.path, self.file_format)
-        return staged
+    def _named(self, name: str) -> Commit:
+        parts = _COMMIT_NAME.fullmatch(name)
+        if parts is None:
+            raise ValueError(f"{self.path} is not a table: it holds {name!r}.")
+        return Commit(int(parts[1]), parts[2], parts[3], f"{self.path}/{name}")
+
+    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> None:
+        with staging(self.spark, self.path) as staged:
+            rows.write.save(staged.path, self.file_format)
+            self._commit(staged, kind, tag)
 
     def _commit(self, staged: Folder, kind: str, tag: str | None) -> None:
-        tag = plain_name(tag or uuid.uuid4().hex)
-        history = self._history()
-        if all(commit.tag != tag for commit in history):
-            number = history[-1].number + 1 if history else 1
-            staged.move_to(Folder(self.spark, f"{self.path}/{number:010d}-{kind}-{tag}"))
+        tag = tag or uuid.uuid4().hex
+        if self.has(tag):
+            return
+        # What is live before this commit stays, in case its batch has to be repeated.
+        needed = {commit.tag for commit in self.commits()} if self.prune else set()
+        last = self.last_commit()
+        target = self._folder / f"{last.number + 1 if last else 1:010d}-{kind}-{tag}"
+        staged.move_to(target)
+        if self.prune:
+            for superseded in self._written.keys() - needed:
+                self._written.pop(superseded).discard()
+            self._written[tag] = target
 
 
 @dataclass(frozen=True)
@@ -161,8 +182,3 @@ def store(rows: DataFrame, label: str) -> Table:
     table = new_table(rows.sparkSession, label, schema)
     table.replace(rows)
     return table
-
-
-def staging_folder(spark: SparkSession, root: str) -> Folder:
-    """A new hidden folder under ``root``, for files that aren't committed yet."""
-    return Folder(spark, f"{root}/_staging/{uuid.uuid4().hex}")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from brewline.operators.keyed import union_tagged
 from brewline.schemas import RECORD_TYPES, ddl
 from brewline.session import work_folder
-from brewline.sources.folders import Folder
-from brewline.sources.tables import Table, plain_name, staging_folder
+from brewline.sources.folders import Folder, staging
+from brewline.sources.tables import Table, plain_name
 
 # A monotonically increasing id holds the row's place within its task in this many low bits.
 _ROW_BITS = 33
@@ -79,9 +79,9 @@ class FolderTopics(Topics):
         return union_tagged({name: self.table(name).stream() for name in topics}, "topic")
 
     def forward(self, records: DataFrame, tag: str | None = None) -> None:
-        staged = staging_folder(self.spark, self.root)
-        records.write.parquet(staged.path, partitionBy="topic")
-        self.append_staged(staged, tag)
+        with staging(self.spark, self.root) as staged:
+            records.write.parquet(staged.path, partitionBy="topic")
+            self.append_staged(staged, tag)
 
     def publish_to_each(
         self, records: DataFrame, topics: Sequence[str], tag: str | None = None

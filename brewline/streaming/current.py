@@ -79,7 +79,7 @@ def start_current_totals(
     A newer record withdraws what its predecessor added, so republishing a table changes nothing.
     """
     last_records = _last_records(topics.spark, run)
-    totals = Table(topics.spark, run.path("totals"), ddl({"rec_key": "string"} | _TOTAL_TYPES))
+    totals = run.state_table(topics.spark, "totals", ddl({"rec_key": "string"} | _TOTAL_TYPES))
 
     def update(batch: DataFrame, tag: str) -> None:
         arrived = latest_per_key(batch.select(*_LAST_RECORD_TYPES), _VARIANT, ["rec_offset"])
@@ -150,7 +150,7 @@ def _band_changes(records: DataFrame, threshold: int) -> DataFrame:
 
 def _last_records(spark: SparkSession, run: Run) -> KeyedTable:
     """A job's memory of each variant. Unlike a streaming aggregate, it shows the old value too."""
-    table = Table(spark, run.path("last-records"), ddl(_LAST_RECORD_TYPES))
+    table = run.state_table(spark, "last-records", ddl(_LAST_RECORD_TYPES))
     return KeyedTable(table, VARIANT_FIELDS, ("rec_offset",))
 
 

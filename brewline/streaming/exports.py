@@ -19,8 +19,9 @@ from brewline.functions.lines import captioned_total, one_line, record_line
 from brewline.operators.keyed import lookup
 from brewline.session import cached, constant_rows, work_folder
 from brewline.sources.dataset import POSITIONS, StoredTopics, read_table
+from brewline.sources.folders import staging
 from brewline.sources.positions import SAVED_POSITION_SCHEMA, Bookmark, from_positions
-from brewline.sources.tables import Table, new_table, plain_name, staging_folder
+from brewline.sources.tables import Table, new_table, plain_name
 from brewline.sources.topics import TopicSource
 from brewline.streaming.runner import Run, new_run
 
@@ -50,8 +51,7 @@ class TextExport:
 
     def append(self, lines: DataFrame, tag: str) -> None:
         """Write a batch of rows shaped like the index."""
-        with cached(lines):
-            staged = staging_folder(self.spark, self.root)
+        with cached(lines), staging(self.spark, self.root) as staged:
             text = lines.select("feed", one_line(F.col("line_text")).alias("value"))
             text.write.partitionBy("feed").text(staged.path)
             for name, files in staged.partitions().items():

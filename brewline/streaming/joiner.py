@@ -8,6 +8,7 @@ A second query remembers each product's best pair so far and publishes its updat
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,10 +72,10 @@ class Joiner:
         publishing = self.run.each_batch("latest", latest, self._publish, "update")
         return self.run.catch_up(*pairing, publishing)
 
-    @property
+    @cached_property
     def open_records(self) -> Table:
         """The join's state: the last batch, and the earlier records that could still pair."""
-        return Table(self.topics.spark, self.run.path("open-records"), _OPEN_SCHEMA)
+        return self.run.state_table(self.topics.spark, "open-records", _OPEN_SCHEMA)
 
     @property
     def _candidates(self) -> Table:

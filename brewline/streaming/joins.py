@@ -74,7 +74,7 @@ def start_join_without_grace(
 
 def lateness_report(spark: SparkSession, run: Run) -> Table:
     """Per input topic of the join without grace: its stream time, records, and those dropped."""
-    return Table(spark, run.path("lateness"), _LATENESS_SCHEMA)
+    return run.state_table(spark, "lateness", _LATENESS_SCHEMA)
 
 
 def _add_to_report(so_far: DataFrame, timed: DataFrame, bound: timedelta) -> DataFrame:

@@ -1,7 +1,6 @@
 """Starting the streaming queries of a job."""
 
-import time
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
@@ -10,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from brewline.functions.times import duration
 from brewline.session import default_settings, is_local, work_folder
+from brewline.sources.tables import Table
 
 BatchWriter = Callable[[DataFrame, str], None]
 
@@ -46,6 +46,10 @@ class Run:
         """Where the job keeps the query or the state table called ``name``."""
         return f"{self.checkpoint}/{name}"
 
+    def state_table(self, spark: SparkSession, name: str, schema: str) -> Table:
+        """A table in which a job carries what it needs from one batch to the next."""
+        return Table(spark, self.path(name), schema, prune=True)
+
     def each_batch(
         self, name: str, stream: DataFrame, write: BatchWriter, mode: str = "append"
     ) -> StreamingQuery:
@@ -92,7 +96,16 @@ def new_run(spark: SparkSession, label: str, every: timedelta | None = None) ->
     return Run(work_folder(spark, f"{label}-checkpoint"), every)
 
 
-def stop_all(queries: Iterable[StreamingQuery]) -> None:
+def keep_running(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until one of a job's ``queries`` ends or fails, and then stop the others."""
+    try:
+        while not any(query.awaitTermination(1) for query in queries):
+            pass
+    finally:
+        stop_all(queries)
+
+
+def stop_all(queries: Sequence[StreamingQuery]) -> None:
     """Stop ``queries``. Their checkpoints let them go on later."""
     for query in queries:
         query.stop()
