@@ -1,6 +1,4 @@
-"""Building blocks of the operators that parse and validate raw input."""
-
-from collections.abc import Mapping
+"""How the operators that validate raw input describe what they find."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,12 +11,3 @@ def fault(reason: Column | str, field_name: str | None = None) -> Column:
     return F.struct(
         F.lit(reason).alias("reason"), F.lit(field_name).cast("string").alias("field_name")
     )
-
-
-def evaluated_once(columns: Mapping[str, Column]) -> Column:
-    """Select costly ``columns`` in such a way that later filters reuse their values.
-
-    A filter is pushed below a plain projection together with a copy of every expression that it
-    mentions, which would repeat a parse for each. It isn't pushed below a generator.
-    """
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))

@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from brewline.functions.numbers import parse_decimal, parse_integer
+from brewline.functions.numbers import finite, parse_decimal, parse_integer
 from brewline.schemas import PAYLOAD_TYPES
 
 
@@ -18,6 +18,13 @@ def encode(fields: Iterable[Column | str]) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
+def token_of(value: Column) -> Column:
+    """The token of a variant. A number beyond all doubles would print as the string "Infinity"."""
+    token = F.to_json(value)
+    overflowed = token.endswith('Infinity"') & (F.schema_of_variant(value) == "DOUBLE")
+    return F.when(overflowed, "1E999").otherwise(token)
+
+
 def _is_string(token: Column) -> Column:
     return token.startswith('"')
 
@@ -49,7 +56,7 @@ def read_integer(token: Column) -> Column:
 
 def read_double(token: Column) -> Column:
     """A finite JSON number, or a quoted decimal; else null."""
-    return F.when(_is_number(token), token.cast("double")).when(
+    return F.when(_is_number(token), finite(token.cast("double"))).when(
         _is_string(token), parse_decimal(F.btrim(token, F.lit('"')))
     )
 

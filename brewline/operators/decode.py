@@ -9,14 +9,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brewline.functions.checks import FAULT_TYPES, evaluated_once, fault
-from brewline.functions.payloads import read_field
+from brewline.functions.barrier import behind_barrier
+from brewline.functions.checks import FAULT_TYPES, fault
+from brewline.functions.payloads import read_field, token_of
 from brewline.schemas import ddl
 
 
 def with_fields(records: DataFrame, *names: str) -> DataFrame:
     """Add ``is_object`` and a typed column per named field, null where it is unreadable."""
-    return _with_tokens(records, names).select(*records.columns, evaluated_once(_typed(names)))
+    return _with_tokens(records, names).select(*records.columns, behind_barrier(_typed(names)))
 
 
 def with_required_fields(records: DataFrame, *names: str) -> DataFrame:
@@ -37,7 +38,7 @@ def with_required_fields(records: DataFrame, *names: str) -> DataFrame:
     checked = _with_tokens(records, names).withColumns(typed).withColumn("_fault", first)
     added = {name: F.col(name) for name in typed}
     added |= {name: F.col("_fault")[name] for name in FAULT_TYPES}
-    return checked.select(*records.columns, evaluated_once(added))
+    return checked.select(*records.columns, behind_barrier(added))
 
 
 def readable(records: DataFrame, *names: str) -> DataFrame:
@@ -50,7 +51,7 @@ def with_members(records: DataFrame, *names: str) -> DataFrame:
     """Like ``with_fields``, and add ``members``: every field, known or not, as a variant map."""
     members = F.variant_get("_document", "$[0]", "map<string,variant>")
     added = _typed(names) | {"members": members}
-    return _with_tokens(records, names).select(*records.columns, evaluated_once(added))
+    return _with_tokens(records, names).select(*records.columns, behind_barrier(added))
 
 
 def unpack(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -71,7 +72,7 @@ def _with_tokens(records: DataFrame, names: Sequence[str]) -> DataFrame:
     opens_object = payload.startswith("{") | payload.rlike(r"\A[ \t\r\n]++\{")
     is_whole = F.try_variant_get("_parsed", "$[1]", "bigint") == checksum
     tokens = {
-        f"_{name}_token": F.to_json(F.variant_get("_document", f"$[0].{name}", "variant"))
+        f"_{name}_token": token_of(F.variant_get("_document", f"$[0].{name}", "variant"))
         for name in names
     }
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewline.conventions import JOIN_BOUND
+from brewline.functions.barrier import behind_barrier
 from brewline.functions.times import duration
 from brewline.operators.keyed import lookup
 from brewline.operators.ordered import before, scan
@@ -29,15 +30,15 @@ def with_stream_time(records: DataFrame, source: str, so_far: DataFrame | None =
     return continued.withColumn("stream_time", F.greatest("stream_time", "_start")).drop("_start")
 
 
-def with_watermark(stream: DataFrame, grace: timedelta, keep: Column | None = None) -> DataFrame:
-    """Accept records that trail by up to and including ``grace``, and of those the ones to ``keep``.
+def with_watermark(stream: DataFrame, grace: timedelta) -> DataFrame:
+    """Accept records that trail by up to and including ``grace``.
 
-    Every record moves the watermark, kept or not, so windows also close while nothing of interest
-    arrives. Spark moves a filter ahead of the watermark unless it mentions the event time, which is
-    why ``keep`` is tied to it.
+    Every record moves the watermark, so windows also close while nothing of interest arrives.
+    For that, later filters must be kept from moving ahead of it, as Spark would otherwise have them.
     """
     marked = stream.withWatermark("rec_time", duration(grace + timedelta(milliseconds=1)))
-    return marked if keep is None else marked.where(keep == F.isnotnull("rec_time"))
+    others = {name: F.col(name) for name in stream.columns if name != "rec_time"}
+    return marked.select("rec_time", behind_barrier(others))
 
 
 def is_late(bound: timedelta = JOIN_BOUND) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewline.conventions import JOIN_BOUND
-from brewline.functions.payloads import join_id, read_field
+from brewline.functions.payloads import join_id, read_field, token_of
 from brewline.operators.decode import with_fields, with_members
 from brewline.operators.interval_join import as_side, interval_join, joinable, with_merged_members
 from brewline.sources.dataset import DRINKS, NUTRITION, read_for_parsing, read_table
@@ -42,7 +42,7 @@ def merge_pairs(drinks: DataFrame, nutrition: DataFrame, bound: timedelta = JOIN
         as_side(objects, "nutrition", F.col("members").alias("nutrition_members")),
         bound,
     )
-    tokens = {name: F.to_json(F.col("members")[name]) for name in _SHOWN_FIELDS}
+    tokens = {name: token_of(F.col("members")[name]) for name in _SHOWN_FIELDS}
     merged = with_merged_members(pairs).withColumns(tokens)
     return merged.select(
         "drink_offset",

@@ -66,6 +66,8 @@ def _cluster(profiles: DataFrame, scales: list[Scale], segments: int) -> DataFra
         maxIter=_MAX_ITERATIONS,
         tol=_SETTLED,
         seed=0,
+        # The block solver fails when fewer than k starting centres are found.
+        solver="row",
     )
     return k_means.fit(points).transform(points).drop("features")
 

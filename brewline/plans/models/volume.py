@@ -17,14 +17,18 @@ def forecast_last_week(records: DataFrame, source: str) -> DataFrame:
     """
     hour, usual = F.col("hour"), F.col("usual")
     whole = Window.partitionBy(source)
-    next_hour = F.lead(hour).over(whole.orderBy(hour))
+    week_start = F.max(hour).over(whole) - _WEEK_HOURS + 1
+    after_previous = F.lag(hour).over(whole.orderBy(hour)) + 1
+
+    # Each busy hour brings along the quiet hours before it.
     series = (
         records.groupBy(source, epoch_hour(F.col("rec_time")).alias("hour"))
         .count()
-        .withColumn("until", F.coalesce(next_hour - 1, hour))
-        .select(source, "count", F.posexplode(F.sequence(hour, "until")).alias("quiet", "hour"))
-        .withColumn("actual", F.when(F.col("quiet") == 0, F.col("count")).otherwise(0))
-        .withColumn("ahead", hour - F.max(hour).over(whole) + _WEEK_HOURS)
+        .withColumns({"busy_hour": hour, "week_start": week_start, "since": after_previous})
+        .withColumn("since", F.coalesce("since", F.least(hour, "week_start")))
+        .withColumn("hour", F.explode(F.sequence("since", hour)))
+        .withColumn("actual", F.when(hour == F.col("busy_hour"), F.col("count")).otherwise(0))
+        .withColumn("ahead", hour - F.col("week_start") + 1)
     )
 
     ahead = F.col("ahead").cast("double")

@@ -27,17 +27,18 @@ class BrokerTopics(Topics):
     spark: SparkSession
     servers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connector: str = "kafka"
 
     def read(self, *topics: str, headers: Mapping[str, str] | None = None) -> DataFrame:
-        messages = self.spark.read.load(format="kafka", **self._subscription(topics))
+        messages = self.spark.read.load(format=self.connector, **self._subscription(topics))
         return _to_records(messages, headers or {})
 
     def stream(self, *topics: str) -> DataFrame:
-        messages = self.spark.readStream.load(format="kafka", **self._subscription(topics))
+        messages = self.spark.readStream.load(format=self.connector, **self._subscription(topics))
         return _to_records(messages, {})
 
     def forward(self, records: DataFrame, tag: str | None = None) -> None:
-        _to_messages(records).write.save(format="kafka", mode="append", **self._connection())
+        _to_messages(records).write.save(format=self.connector, mode="append", **self._connection())
 
     def publish_to_each(
         self, records: DataFrame, topics: Sequence[str], tag: str | None = None

@@ -105,8 +105,8 @@ def start_outer_join(
     """Publish every pair as it forms, and a drink alone once its window has closed without one."""
 
     def side(topic: str, name: str, field: str) -> DataFrame:
-        records = with_watermark(topics.stream(topic), window_width(bound), F.isnotnull("payload"))
-        return as_side(with_fields(records, field), name, field)
+        records = with_watermark(topics.stream(topic), window_width(bound))
+        return as_side(with_fields(records.where(F.isnotnull("payload")), field), name, field)
 
     def publish(pairs: DataFrame, tag: str) -> None:
         topics.publish(_as_records(pairs, "drink_time", _OUTER_PAIR_TYPES), target, tag)

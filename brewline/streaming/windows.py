@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from brewline.functions.drinks import is_high, is_over, milk_category
 from brewline.functions.times import duration, utc_hour
 from brewline.operators.decode import readable, with_fields
+from brewline.operators.interval_join import joinable
 from brewline.operators.keyed import top_per_key
 from brewline.operators.lateness import with_watermark
 from brewline.session import work_folder
@@ -65,9 +66,9 @@ def start_trending(
 
     All counts of a window leave the state in the same batch, so each ranking is final.
     """
-    typed = with_fields(drinks, "product_name", "calories")
     counts = (
-        with_watermark(typed, GRACE, F.isnotnull("product_name") & is_high())
+        readable(with_watermark(drinks, GRACE), "product_name", "calories")
+        .where(is_high())
         .groupBy(F.window("rec_time", duration(length), duration(step)), "product_name")
         .agg(F.count("*").alias("drinks"))
         .select(F.col("window.start").alias("window_start"), "product_name", "drinks")
@@ -84,9 +85,8 @@ def start_sessions(
     drinks: DataFrame, sessions: Table, run: Run, gap: timedelta = timedelta(minutes=5)
 ) -> list[StreamingQuery]:
     """Append each key's bursts of records once they close; a pause of exactly ``gap`` ends none."""
-    usable = with_watermark(drinks, GRACE, F.isnotnull("rec_key") & F.isnotnull("payload"))
     closed = (
-        with_fields(usable, "calories")
+        with_fields(joinable(with_watermark(drinks, GRACE)), "calories")
         .groupBy("rec_key", F.session_window("rec_time", duration(gap)))
         .agg(
             F.min("rec_time").alias("first_time"),
