@@ -91,7 +91,9 @@ CHECKPOINT = argument("--checkpoint", "folder from which the job resumes", requi
 EVERY = argument("--every", "keep running, with this many seconds between batches", type=seconds)
 THRESHOLD = argument("--threshold", "calorie threshold", type=int, default=CALORIE_THRESHOLD)
 BOUND = argument("--bound", "time bound of the join in seconds", type=seconds, default=JOIN_BOUND)
-OUTPUT = argument("--output", "write the result to this new folder as Parquet, instead of showing it")
+OUTPUT = argument(
+    "--output", "write the result to this new folder as Parquet, instead of showing it"
+)
 _CONNECTION = argument(
     "--connection", "JSON file of database or broker settings, such as a login", type=json_file
 )

@@ -59,7 +59,9 @@ commands = Commands()
     FOLDER,
     ANY_TABLE,
     QUARANTINE,
-    argument("--strict", "fail, and keep the old table, if any line is invalid", action="store_true"),
+    argument(
+        "--strict", "fail, and keep the old table, if any line is invalid", action="store_true"
+    ),
 )
 def load(spark: SparkSession, args: Namespace) -> None:
     """Replace the product table with the valid lines of a delivery."""
@@ -68,7 +70,10 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 
 @commands.add(
-    FOLDER, TABLE, argument("--refused", "folder for the lines of refused files", required=True), OUTPUT
+    FOLDER,
+    TABLE,
+    argument("--refused", "folder for the lines of refused files", required=True),
+    OUTPUT,
 )
 def load_by_file(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the product table with the wholly valid files of a delivery."""
@@ -100,7 +105,9 @@ def diff(spark: SparkSession, args: Namespace) -> DataFrame:
 def to_database(spark: SparkSession, args: Namespace) -> None:
     """Replace a database table with the product table."""
     target = DatabaseTable(spark, args.url, args.name, args.connection or {}, args.connections)
-    copy_to_database(read_products(spark, args), target, Table(spark, args.set_aside, PRODUCT_SCHEMA))
+    copy_to_database(
+        read_products(spark, args), target, Table(spark, args.set_aside, PRODUCT_SCHEMA)
+    )
 
 
 @commands.add(ANY_TABLE, TOPICS, argument("--topic", "topic to append to", default=PRODUCTS_TOPIC))

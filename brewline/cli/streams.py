@@ -57,6 +57,11 @@ def _source(spark: SparkSession, args: Namespace) -> DataFrame:
     return open_topics(spark, args).stream(args.source)
 
 
+def _lanes(text: str) -> tuple[str, int]:
+    key, _, count = text.rpartition("=")
+    return key, int(count)
+
+
 def _feed(text: str) -> tuple[str, list[str]]:
     name, topics = text.split("=")
     return name, topics.split(",")
@@ -104,14 +109,15 @@ def route_and_join(spark: SparkSession, args: Namespace) -> Started:
 @commands.add(
     TOPICS,
     argument("--outer", "also publish the drinks that find no partner", action="store_true"),
-    argument("--hot-keys", "keys to spread over several tasks", nargs="+", default=[]),
+    argument("--lanes", "KEY=N to spread a crowded key over N tasks", nargs="+", type=_lanes),
     BOUND,
     *_RUN,
 )
 def pair(spark: SparkSession, args: Namespace) -> Started:
     """Publish every pair of a drink and a nutrition record."""
     start = joins.start_outer_join if args.outer else joins.start_join_without_grace
-    return start(open_topics(spark, args), open_run(args), bound=args.bound, hot_keys=args.hot_keys)
+    lanes = dict(args.lanes or [])
+    return start(open_topics(spark, args), open_run(args), bound=args.bound, lanes=lanes)
 
 
 @commands.add(

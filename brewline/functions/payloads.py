@@ -79,16 +79,6 @@ def json_type(value: Column) -> Column:
     )
 
 
-def without_member(members: Column, name: str) -> Column:
-    """An object's members, as a map, without the one called ``name``."""
-    return F.map_filter(members, lambda key, _: key != name)
-
-
-def overlay(base: Column, top: Column) -> Column:
-    """Merge two maps of members. ``top`` wins a clash, even with a JSON null."""
-    return F.map_concat(F.map_filter(base, lambda key, _: ~F.map_contains_key(top, key)), top)
-
-
 def join_id(product_name: Column, time: Column) -> Column:
     """The id of a joined record: its product name, an underscore and epoch milliseconds."""
     return F.concat(product_name, F.lit("_"), F.unix_millis(time).cast("string"))

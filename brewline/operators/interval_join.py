@@ -1,6 +1,6 @@
 """The join of drinks to the nutrition records of their key that were sent close in time."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from brewline.conventions import JOIN_BOUND
 from brewline.functions.numbers import floor_div
-from brewline.functions.payloads import join_id, overlay, without_member
 from brewline.functions.times import millis
+from brewline.operators.keyed import union_tagged
+from brewline.session import shuffle_partitions
 
-_LANES_PER_HOT_KEY = 16
-_CROWDED_CELL_DRINKS = 200_000
-_MAX_HOT_KEYS = 1_000
+_WORK_PER_LANE = 200_000
+_MAX_CROWDED_KEYS = 1_000
 
 
 def as_side(records: DataFrame, side: str, *columns: Column | str) -> DataFrame:
-    """Prepare records for the join: ``rec_key``, ``<side>_offset``, ``<side>_time``, ``columns``."""
+    """One side of the join: ``rec_key``, ``<side>_offset``, ``<side>_time``, ``columns``."""
     return records.select(
         "rec_key",
         F.col("rec_offset").alias(f"{side}_offset"),
@@ -41,29 +41,29 @@ def interval_join(
     nutrition: DataFrame,
     bound: timedelta = JOIN_BOUND,
     how: str = "inner",
-    hot_keys: Sequence[str] = (),
+    lanes: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """Every pair of equal ``rec_key`` at most ``bound`` apart, with the later time as ``pair_time``.
+    """Every pair of one key at most ``bound`` apart, with the later time as ``pair_time``.
 
     The sides come from ``as_side``; both are tables or both are streams. They meet on key and
     time cell, so a busy key is spread over time and a drink is only compared with the records
-    near it. Where even one cell of a key is too much for a task, adaptive execution splits it in a
-    batch join. A stream's partitions are fixed, so there such ``hot_keys`` are named: their drinks
-    are dealt into lanes and their nutrition is copied to each.
+    near it. A key for which even one cell is too much for a task is given several ``lanes``: its
+    drinks are dealt among them and its nutrition is copied to each. A stream must keep its lanes
+    for as long as its checkpoint.
     """
     reach = millis(bound)
     sent = F.unix_millis("nutrition_time")
-    lanes = F.when(F.col("rec_key").isin(list(hot_keys)), _LANES_PER_HOT_KEY).otherwise(1)
+    lane_count = _lane_count(lanes or {})
     left = drinks.withColumns(
         {
             "_cell": time_cell(F.unix_millis("drink_time"), bound),
-            "_lane": F.pmod(F.hash("drink_offset"), lanes),
+            "_lane": F.pmod(F.hash("drink_offset"), lane_count),
         }
     )
     cells = F.sequence(time_cell(sent - reach, bound), time_cell(sent + reach, bound))
     right = (
         nutrition.withColumn("_right_cell", F.explode(cells))
-        .withColumn("_right_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        .withColumn("_right_lane", F.explode(F.sequence(F.lit(0), lane_count - 1)))
         .withColumnRenamed("rec_key", "_right_key")
     )
     drink_time = F.col("drink_time")
@@ -81,29 +81,37 @@ def interval_join(
     )
 
 
-def crowded_keys(
-    drinks: DataFrame, bound: timedelta = JOIN_BOUND, cell_drinks: int = _CROWDED_CELL_DRINKS
-) -> list[str]:
-    """The keys most worth naming as ``hot_keys``, judging by stored drink records."""
-    cells = joinable(drinks).groupBy("rec_key", time_cell(F.unix_millis("rec_time"), bound)).count()
-    crowded = cells.where(F.col("count") > cell_drinks).groupBy("rec_key").max("count")
-    return [row.rec_key for row in crowded.orderBy(F.desc("max(count)")).take(_MAX_HOT_KEYS)]
-
-
-def with_merged_members(pairs: DataFrame) -> DataFrame:
-    """Merge each pair's ``drink_members`` and ``nutrition_members`` into ``members``.
+def plan_lanes(
+    drinks: DataFrame,
+    nutrition: DataFrame,
+    bound: timedelta = JOIN_BOUND,
+    lane_work: int = _WORK_PER_LANE,
+) -> dict[str, int]:
+    """The ``lanes`` that the most crowded keys need, judging by stored records.
 
-    The drink gets its ``join_id`` first. Then every nutrition field except the product name is
-    copied over it, so ``overwritten``, the sorted names that clashed, may include ``join_id``.
+    A cell's work is its drinks and their pairs. This only balances the join; keys beyond the most
+    crowded ones are joined all the same.
     """
-    identifier = join_id(F.col("product_name"), F.col("pair_time")).cast("variant")
-    base = F.map_concat(
-        without_member(F.col("drink_members"), "join_id"),
-        F.create_map(F.lit("join_id"), identifier),
+    cell = time_cell(F.unix_millis("rec_time"), bound)
+    records = union_tagged({"drink": drinks, "nutrition": nutrition}, "side")
+    is_drink = F.col("side") == "drink"
+    work = F.count_if(is_drink).cast("double") * (F.count_if(~is_drink) + 1)
+    crowded = (
+        records.where(F.isnotnull("rec_key"))
+        .groupBy("rec_key", cell)
+        .agg(F.ceil(work / lane_work).alias("lanes"))
+        .where(F.col("lanes") > 1)
+        .groupBy("rec_key")
+        .agg(F.max("lanes").alias("lanes"))
+        .orderBy(F.desc("lanes"))
     )
-    top = without_member(F.col("nutrition_members"), "product_name")
-    merged = {
-        "members": overlay(F.col("_base"), F.col("_top")),
-        "overwritten": F.sort_array(F.array_intersect(F.map_keys("_base"), F.map_keys("_top"))),
-    }
-    return pairs.withColumns({"_base": base, "_top": top}).withColumns(merged).drop("_base", "_top")
+    most = shuffle_partitions(drinks.sparkSession)
+    return {key: min(lanes, most) for key, lanes in crowded.take(_MAX_CROWDED_KEYS)}
+
+
+def _lane_count(lanes: Mapping[str, int]) -> Column:
+    key = F.col("rec_key")
+    if not lanes:
+        return F.lit(1)
+    listed = F.map_from_arrays(F.lit(list(lanes)), F.lit(list(lanes.values())))
+    return F.when(key.isin(*lanes), listed[key]).otherwise(1)

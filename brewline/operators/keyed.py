@@ -35,7 +35,7 @@ def latest_per_key(
 def lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to ``rows`` the other columns of their entry, if any. Null keys equal each other.
 
-    ``entries`` has one row per key, usually as the result of an aggregate. A join on the plain
+    ``entries`` has one row per key, or a few, and usually is an aggregate. A join on the plain
     keys would reuse that aggregate's partitions, which adaptive execution can't split. Joining on
     one struct gives both sides an exchange of their own, so that Spark broadcasts the entries if
     they prove small, and otherwise spreads a hot key of ``rows`` over many tasks.

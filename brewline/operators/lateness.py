@@ -34,7 +34,7 @@ def with_watermark(stream: DataFrame, grace: timedelta) -> DataFrame:
     """Accept records that trail by up to and including ``grace``.
 
     Every record moves the watermark, so windows also close while nothing of interest arrives.
-    For that, later filters must be kept from moving ahead of it, as Spark would otherwise have them.
+    For that, later filters are kept from being moved ahead of it.
     """
     marked = stream.withWatermark("rec_time", duration(grace + timedelta(milliseconds=1)))
     others = {name: F.col(name) for name in stream.columns if name != "rec_time"}

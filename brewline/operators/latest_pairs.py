@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from brewline.conventions import JOIN_BOUND
 from brewline.functions.times import millis
 from brewline.operators.decode import with_members
-from brewline.operators.interval_join import time_cell, with_merged_members
+from brewline.operators.interval_join import time_cell
 from brewline.operators.keyed import latest_per_key, union_all
+from brewline.operators.merging import merge_inputs, with_merged_payload
 
 PAIR_ORDER = ("pair_time", "drink_offset", "nutrition_offset")
 COMPLETE_DRINK_SCHEMA = (
@@ -76,13 +77,10 @@ def merge_payloads(pairs: DataFrame, drinks: DataFrame, nutrition: DataFrame) ->
     """Fetch the two records of each pair by offset, and merge their payloads."""
     for side, records in {"drink": drinks, "nutrition": nutrition}.items():
         payloads = records.select(F.col("rec_offset").alias(f"{side}_offset"), "payload")
-        pairs = (
-            with_members(pairs.join(payloads, f"{side}_offset"))
-            .withColumnRenamed("members", f"{side}_members")
-            .drop("payload", "is_object")
-        )
-    merged = with_merged_members(pairs)
-    return merged.select("product_name", *PAIR_ORDER, F.to_json("members").alias("payload"))
+        fetched = with_members(pairs.join(payloads, f"{side}_offset"))
+        pairs = fetched.select(*pairs.columns, *merge_inputs(side))
+    merged = with_merged_payload(pairs)
+    return merged.select("product_name", *PAIR_ORDER, F.col("merged").alias("payload"))
 
 
 def _moment(at: Column, kind: int) -> Column:

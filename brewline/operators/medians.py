@@ -14,11 +14,11 @@ def with_median(histogram: DataFrame, keys: Sequence[str], value: Column, name:
     """
     group = Window.partitionBy(*keys)
     so_far = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    excess = F.col("_excess")
+    rows, excess = F.sum("count"), F.col("_excess")
     lower = F.min(F.when(excess >= 0, value)).over(group)
     upper = F.min(F.when(excess > 0, value)).over(group)
     return (
-        histogram.withColumn("_excess", 2 * F.sum("count").over(so_far) - F.sum("count").over(group))
+        histogram.withColumn("_excess", 2 * rows.over(so_far) - rows.over(group))
         .withColumn(name, lower / 2 + upper / 2)
         .drop("_excess")
     )

@@ -1,7 +1,7 @@
 """Exact nearest neighbours in a few dimensions.
 
-The distinct targets are packed into tiles of a few thousand. Every distinct query first searches
-the tile closest to it, and then only those tiles whose bounding box is nearer than what it found.
+The distinct targets are packed into tiles. Every distinct query first searches the tile closest to
+it, and then only those tiles whose bounding box is nearer than what it found.
 """
 
 import math
@@ -21,17 +21,12 @@ from brewline.session import materialize
 # The functions that tasks run travel with them, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TARGETS_PER_TILE = 4096
 _QUERIES_PER_TASK = 100_000
-_DISTANCES_AT_ONCE = 1 << 20
+_DISTANCES_AT_ONCE = 1 << 15
 
 
 def nearest_points(
-    queries: DataFrame,
-    targets: DataFrame,
-    group: str,
-    axes: Sequence[str],
-    tile_size: int = _TARGETS_PER_TILE,
+    queries: DataFrame, targets: DataFrame, group: str, axes: Sequence[str]
 ) -> DataFrame:
     """Add to each query the ``nearest_id`` and Euclidean ``distance`` among its group's targets.
 
@@ -39,7 +34,7 @@ def nearest_points(
     targets also have an ``id``. The new columns are null if a group has no targets.
     """
     point = [group, *axes]
-    tiled = _tile(materialize(targets.groupBy(*point).agg(F.min("id").alias("id"))), point, tile_size)
+    tiled = _tile(materialize(targets.groupBy(*point).agg(F.min("id").alias("id"))), point)
     boxes = _Boxes(tiled, group, axes)
     distinct = queries.select(*point).distinct()
 
@@ -50,22 +45,27 @@ def nearest_points(
     return lookup(queries, best.select(*point, "best.*"), point)
 
 
-def _tile(targets: DataFrame, point: Sequence[str], tile_size: int) -> DataFrame:
-    """Cut the targets into slabs along the first axis, each slab along the next, and so on."""
+def _tile(targets: DataFrame, point: Sequence[str]) -> DataFrame:
+    """Cut the targets into slabs along the first axis, each slab along the next, and so on.
+
+    A query looks at every box and then at every target of a tile, so its work is least with about
+    as many tiles as the square root of the number of targets.
+    """
     group, *axes = point
-    tiles = min(math.ceil(targets.count() / tile_size), MAX_SLICES)
+    tiles = min(math.isqrt(targets.count()) // 4 + 1, MAX_SLICES)
     tiled = targets.withColumn("tile", F.lit(0))
     for depth, axis in enumerate(axes, start=1):
         parts = math.ceil(tiles ** (depth / len(axes)))
         tiled = tiled.withColumn("tile", slice_number(tiled, [group, "tile", axis, "id"], parts))
-    return tiled
+    return materialize(tiled)
 
 
 class _Boxes:
     """The tiles' bounding boxes, of which there are at most ``MAX_SLICES`` per group."""
 
     def __init__(self, tiled: DataFrame, group: str, axes: Sequence[str]) -> None:
-        corners = [F.array(*map(F.min, axes)).alias("low"), F.array(*map(F.max, axes)).alias("high")]
+        low, high = F.array(*map(F.min, axes)), F.array(*map(F.max, axes))
+        corners = [low.alias("low"), high.alias("high")]
         boxes = tiled.groupBy(group, "tile").agg(*corners).toPandas().sort_values("tile")
         self._by_group = {
             label: (part["tile"].to_numpy(), np.stack(part["low"]), np.stack(part["high"]))
@@ -109,7 +109,7 @@ class _Boxes:
 
 
 def _search(visits: DataFrame, tiled: DataFrame, group: str, axes: Sequence[str]) -> DataFrame:
-    """The nearest target in each visited tile. A popular tile is copied, to share out its visits."""
+    """The nearest target in each visited tile. A popular tile is copied to several tasks."""
     place = [group, "tile"]
     visits = materialize(visits)
     copies = visits.groupBy(*place).agg(F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("copies"))
@@ -125,7 +125,7 @@ def _search(visits: DataFrame, tiled: DataFrame, group: str, axes: Sequence[str]
         candidates = targets[axes].to_numpy()
         nearest, distance = [], []
         for points in _chunks(queries[axes].to_numpy(), len(targets)):
-            distances = _box_distances(points, candidates, candidates)
+            distances = _point_distances(points, candidates)
             nearest.append(distances.argmin(axis=1))
             distance.append(distances.min(axis=1))
         ids = targets["id"].to_numpy()[np.concatenate(nearest)]
@@ -141,10 +141,15 @@ def _chunks(rows: np.ndarray, partners: int) -> Iterator[np.ndarray]:
     return (rows[start : start + step] for start in range(0, len(rows), step))
 
 
-def _box_distances(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """The distance from each point to each box. A box whose corners coincide is a point."""
-    squares = np.zeros((len(points), len(low)))
-    for axis in range(points.shape[1]):
-        coordinate = points[:, axis, None]
-        squares += (coordinate - np.clip(coordinate, low[:, axis], high[:, axis])) ** 2
-    return np.sqrt(squares)
+def _point_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The distance from each point to each of the others."""
+    return np.sqrt(sum((own[:, None] - other) ** 2 for own, other in zip(points.T, others.T)))
+
+
+def _box_distances(points: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """The distance from each point to each box; 0 inside it."""
+    outside = (
+        np.maximum(np.maximum(low - own[:, None], own[:, None] - high), 0)
+        for own, low, high in zip(points.T, lows.T, highs.T)
+    )
+    return np.sqrt(sum(gap**2 for gap in outside))

@@ -120,7 +120,11 @@ def _rank_among(cuts: Sequence[Row], schema: StructType, place: Column) -> Colum
     table = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts])), ArrayType(schema))
     steps = [1 << power for power in reversed(range(max(len(cuts), 1).bit_length()))]
 
-    def advance(rank: Column, step: Column) -> Column:
-        return F.when(F.get(table, rank + step - 1) <= place, rank + step).otherwise(rank)
+    def search(found: Column) -> Column:
+        def advance(rank: Column, step: Column) -> Column:
+            return F.when(F.get(table, rank + step - 1) <= found, rank + step).otherwise(rank)
 
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+        return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+    # As the only element of an array, the place is computed once instead of at every step.
+    return F.transform(F.array(place), search)[0]

@@ -113,7 +113,9 @@ def _scan_timeline(
 ) -> DataFrame:
     sent = F.unix_millis("rec_time")
     other = F.struct(sent.alias("sent_ms"), "rec_offset", *values).alias("_other")
-    keyed_others = others.dropna(subset="rec_key").select("rec_key", "rec_offset", "rec_time", other)
+    keyed_others = others.dropna(subset="rec_key").select(
+        "rec_key", "rec_offset", "rec_time", other
+    )
     is_record = F.col("_other").isNull()
     timeline = union_all([records, keyed_others]).withColumns(
         {"_sent": sent, "_turn": is_record.cast("int")}

@@ -34,7 +34,10 @@ def group_aliases(records: DataFrame) -> DataFrame:
 def follow_renames(records: DataFrame) -> DataFrame:
     """Lead every outdated key, by way of its latest rename, to the name that has none."""
     renames = differently_named(records).select(
-        F.col("rec_key").alias("name"), F.col("product_name").alias("next"), "rec_time", "rec_offset"
+        F.col("rec_key").alias("name"),
+        F.col("product_name").alias("next"),
+        "rec_time",
+        "rec_offset",
     )
     latest = latest_per_key(renames, ["name"], ["rec_time", "rec_offset"])
     steps = materialize(latest.select("name", "next"))

@@ -5,7 +5,9 @@ SELECT 2, 'over_200', count(*) FROM coffee_products WHERE calories > 200
 UNION ALL
 SELECT (2 + row_number() OVER (ORDER BY category))::INTEGER, category, count(*)
 FROM (
-    SELECT CASE milk WHEN 0 THEN 'no_milk' WHEN 5 THEN 'coconut_milk' ELSE 'other_milk' END AS category
+    SELECT
+        CASE milk WHEN 0 THEN 'no_milk' WHEN 5 THEN 'coconut_milk' ELSE 'other_milk' END
+            AS category
     FROM coffee_products
     WHERE calories > 200
 )

@@ -19,7 +19,9 @@ def report_products(products: DataFrame, threshold: int = CALORIE_THRESHOLD) ->
     """
     over = is_over(threshold)
     always = {"all_products": F.count("*"), f"over_{threshold}": F.count_if(over)}
-    by_milk = {name: F.count_if(over & (milk_category() == name)) for name in sorted(MILK_CATEGORIES)}
+    by_milk = {
+        name: F.count_if(over & (milk_category() == name)) for name in sorted(MILK_CATEGORIES)
+    }
     lines = [
         F.struct(F.lit(measure).alias("measure"), count.alias("products"))
         for measure, count in (always | by_milk).items()

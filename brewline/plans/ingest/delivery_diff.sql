@@ -25,7 +25,8 @@ WITH stored AS (
     FROM stored AS p FULL JOIN delivered AS d USING (product_name, size, milk, whip)
 )
 SELECT product_name, size, milk, whip,
-    CASE WHEN id IS NULL THEN 'added' WHEN line_id IS NULL THEN 'removed' ELSE 'changed' END AS outcome,
+    CASE WHEN id IS NULL THEN 'added' WHEN line_id IS NULL THEN 'removed' ELSE 'changed' END
+        AS outcome,
     CASE WHEN outcome = 'changed' THEN differing END AS changed_fields,
     id, line_id, old_calories, new_calories
 FROM compared

@@ -33,7 +33,8 @@ SELECT id, product_name, size, milk, whip,
     END AS outcome
 FROM coffee_products AS p LEFT JOIN delivered AS d USING (product_name, size, milk, whip)
 UNION ALL BY NAME
-SELECT (SELECT coalesce(max(id), 0) FROM coffee_products) + row_number() OVER (ORDER BY line_id) AS id,
+SELECT (SELECT coalesce(max(id), 0) FROM coffee_products)
+        + row_number() OVER (ORDER BY line_id) AS id,
     * EXCLUDE (line_id, file_name, line_no, line_text, reason, field_name),
     'inserted' AS outcome
 FROM delivered ANTI JOIN coffee_products USING (product_name, size, milk, whip)

@@ -34,7 +34,9 @@ def nutrition_in_force(drinks: DataFrame, nutrition: DataFrame) -> DataFrame:
     )
 
 
-def report_days(drinks: DataFrame, nutrition: DataFrame, bound: timedelta = JOIN_BOUND) -> DataFrame:
+def report_days(
+    drinks: DataFrame, nutrition: DataFrame, bound: timedelta = JOIN_BOUND
+) -> DataFrame:
     """Mean calories, sugar and caffeine per UTC day, milk category and calorie band.
 
     Each drink counts once, with the nearest nutrition record within ``bound`` if there is one.

@@ -2,23 +2,29 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewline.conventions import JOIN_BOUND
-from brewline.functions.payloads import join_id, read_field, token_of
+from brewline.functions.payloads import join_id
 from brewline.operators.decode import with_fields, with_members
-from brewline.operators.interval_join import as_side, interval_join, joinable, with_merged_members
+from brewline.operators.interval_join import as_side, interval_join, joinable, plan_lanes
+from brewline.operators.merging import merge_inputs, with_merged_payload
 from brewline.sources.dataset import DRINKS, NUTRITION, read_for_parsing, read_table
 
 _SHOWN_FIELDS = ("size", "calories", "join_id")
 
 
-def pair_records(drinks: DataFrame, nutrition: DataFrame, bound: timedelta = JOIN_BOUND) -> DataFrame:
+def pair_records(
+    drinks: DataFrame, nutrition: DataFrame, bound: timedelta = JOIN_BOUND
+) -> DataFrame:
     """Every pair of records within ``bound``, with the nutrition's lag and the pair's join id."""
     named = with_fields(joinable(drinks), "product_name")
     pairs = interval_join(
-        as_side(named, "drink", "product_name"), as_side(joinable(nutrition), "nutrition"), bound
+        as_side(named, "drink", "product_name"),
+        as_side(joinable(nutrition), "nutrition"),
+        bound,
+        lanes=plan_lanes(drinks, nutrition, bound),
     )
     return pairs.select(
         "drink_offset",
@@ -30,28 +36,41 @@ def pair_records(drinks: DataFrame, nutrition: DataFrame, bound: timedelta = JOI
     )
 
 
-def merge_pairs(drinks: DataFrame, nutrition: DataFrame, bound: timedelta = JOIN_BOUND) -> DataFrame:
-    """Every pair's two objects ``merged`` without a schema, so that unknown fields pass through.
-
-    Payloads are parsed before the join, once per record instead of once per pair.
-    """
-    named = with_members(joinable(drinks), "product_name").dropna(subset="product_name")
-    objects = with_members(joinable(nutrition)).where("is_object")
+def merge_pairs(
+    drinks: DataFrame, nutrition: DataFrame, bound: timedelta = JOIN_BOUND
+) -> DataFrame:
+    """Every pair of a named drink and a nutrition object, ``merged``, with its main fields."""
+    named = with_members(joinable(drinks), "product_name", "size", "calories")
+    objects = with_members(joinable(nutrition), *_SHOWN_FIELDS)
     pairs = interval_join(
-        as_side(named, "drink", "product_name", F.col("members").alias("drink_members")),
-        as_side(objects, "nutrition", F.col("members").alias("nutrition_members")),
+        as_side(
+            named.where(F.isnotnull("product_name")),
+            "drink",
+            *merge_inputs("drink"),
+            *("product_name", "size", "calories"),
+        ),
+        as_side(
+            objects.where("is_object"),
+            "nutrition",
+            *merge_inputs("nutrition"),
+            F.struct(*_SHOWN_FIELDS).alias("copied"),
+        ),
         bound,
-    )
-    tokens = {name: token_of(F.col("members")[name]) for name in _SHOWN_FIELDS}
-    merged = with_merged_members(pairs).withColumns(tokens)
-    return merged.select(
+        lanes=plan_lanes(drinks, nutrition, bound),
+    ).withColumn("join_id", join_id(F.col("product_name"), F.col("pair_time")))
+
+    def merged_field(name: str) -> Column:
+        is_copied = F.array_contains("nutrition_names", name)
+        return F.when(is_copied, F.col("copied")[name]).otherwise(F.col(name)).alias(name)
+
+    return with_merged_payload(pairs).select(
         "drink_offset",
         "nutrition_offset",
-        F.to_json("members").alias("merged"),
-        F.size("members").alias("field_count"),
+        "merged",
+        "field_count",
         F.array_join("overwritten", ",").alias("overwritten"),
         "product_name",
-        *(read_field(F.col(name), name).alias(name) for name in _SHOWN_FIELDS),
+        *map(merged_field, _SHOWN_FIELDS),
     )
 
 

@@ -48,7 +48,9 @@ def _fit_categories(training: DataFrame) -> DataFrame:
         F.array(*(F.covar_pop(*pair) for pair in pairs)).alias("covariances"),
     )
     fits = dict.fromkeys(MILK_CATEGORIES, [None] * len(_TERMS))
-    fits |= {row.category: _solve(row) for row in moments.collect() if row.rows >= _MIN_TRAINING_ROWS}
+    fits |= {
+        row.category: _solve(row) for row in moments.collect() if row.rows >= _MIN_TRAINING_ROWS
+    }
     terms = dict(zip(_TERMS, zip(*fits.values())))
     fitted = constant_rows(training.sparkSession, category=list(fits), **terms)
     return fitted.withColumns({term: F.col(term).cast("double") for term in _TERMS})

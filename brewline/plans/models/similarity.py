@@ -17,7 +17,9 @@ from brewline.sources.dataset import PRODUCTS, read_table
 from brewline.sources.tables import Table, new_table
 
 SEGMENT_FIELDS = ("calories", "total_fat_g", "sugar_g", "sodium_mg", "caffeine_mg")
-CENTRE_SCHEMA = ddl({"segment": "int", "drinks": "bigint"} | dict.fromkeys(SEGMENT_FIELDS, "double"))
+CENTRE_SCHEMA = ddl(
+    {"segment": "int", "drinks": "bigint"} | dict.fromkeys(SEGMENT_FIELDS, "double")
+)
 ALTERNATIVE_FIELDS = ("serv_size_m_l", "sugar_g", "caffeine_mg")
 
 # Clustering ends when no centre moves by more than this many standard deviations.
@@ -104,7 +106,9 @@ def find_alternatives(products: DataFrame, threshold: int = CALORIE_THRESHOLD) -
     )
     points = rows.select("id", milk_category().alias("category"), "calories", *axes)
     heavy = is_high(threshold)
-    found = nearest_points(points.where(heavy), points.where(~heavy), "category", ALTERNATIVE_FIELDS)
+    found = nearest_points(
+        points.where(heavy), points.where(~heavy), "category", ALTERNATIVE_FIELDS
+    )
     return found.select("id", "category", F.col("nearest_id").alias("alternative_id"), "distance")
 
 

@@ -48,10 +48,12 @@ def forecast_last_week(records: DataFrame, source: str) -> DataFrame:
         .withColumn("from_middle", ahead - F.try_divide(total(ahead * usual), total(usual)))
         .withColumn("forecast", F.greatest(usual * level, F.lit(0.0)))
         .where(ahead > 0)
-        .select(source, F.timestamp_millis(hour * HOUR_MS).alias("hour_start"), "actual", "forecast")
+        .select(
+            source, F.timestamp_millis(hour * HOUR_MS).alias("hour_start"), "actual", "forecast"
+        )
     )
 
 
 def forecast_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A week of hourly forecasts for both join inputs, to plan capacity and spot a silent sender."""
+    """A week's forecast for both join inputs, to plan capacity and spot a silent sender."""
     return forecast_last_week(read_tables(spark, data_dir, JOIN_INPUTS), "source_table")

@@ -22,7 +22,9 @@ from brewline.sources.tables import store
 from brewline.sources.topics import Topics, new_topics
 
 
-def reconcile_counts(products: DataFrame, topics: Topics, threshold: int = CALORIE_THRESHOLD) -> DataFrame:
+def reconcile_counts(
+    products: DataFrame, topics: Topics, threshold: int = CALORIE_THRESHOLD
+) -> DataFrame:
     """Per milk category, the products over ``threshold`` against the records in its topic.
 
     Even a faithful copy can differ: a missing milk is "other" in the table but is published as 0.
@@ -92,7 +94,8 @@ def reconcile_routed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table's milk distribution against what routing the product topic writes."""
     topics = new_topics(spark, "routed")
     topics.forward(route_by_milk(read_for_parsing(spark, data_dir, PRODUCT_RECORDS)))
-    return store(reconcile_counts(read_table(spark, data_dir, PRODUCTS), topics), "reconciliation").read()
+    report = reconcile_counts(read_table(spark, data_dir, PRODUCTS), topics)
+    return store(report, "reconciliation").read()
 
 
 def table_topic_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewline.conventions import JOIN_BOUND, JOINED_TOPIC
-from brewline.operators.keyed import union_all
+from brewline.operators.keyed import lookup, union_all
 from brewline.operators.lateness import is_late, with_stream_time
 from brewline.session import materialize
 from brewline.sources.dataset import (
@@ -61,7 +61,9 @@ def count_and_preview(
 
     first = records.select("rec_offset", "rec_key", "payload").orderBy("rec_offset").limit(preview)
     listed = first.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("records"))
-    shown = listed.select(F.posexplode("records")).select((F.col("pos") + 1).alias("place"), "col.*")
+    shown = listed.select(F.posexplode("records")).select(
+        (F.col("pos") + 1).alias("place"), "col.*"
+    )
     return union_all([counts.drop("rec_offset"), shown])
 
 
@@ -74,7 +76,7 @@ def measure_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     reader = ["consumer", "topic"]
     positions = positions_in_force(commits)
     unread = (
-        records.join(positions, "topic")
+        lookup(records, positions, ["topic"])
         .where(F.col("rec_offset") >= F.col("next_offset"))
         .groupBy(*reader)
         .agg(

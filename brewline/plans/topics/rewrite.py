@@ -51,7 +51,9 @@ def compact_changelog(updates: DataFrame) -> DataFrame:
     timed = named.select(
         "product_name", "rec_offset", join_id_millis(F.col("join_id")).alias("join_ms"), "payload"
     )
-    arrival = F.when(F.isnull("join_ms"), F.bitwise_not("rec_offset")).otherwise(F.col("rec_offset"))
+    arrival = F.when(F.isnull("join_ms"), F.bitwise_not("rec_offset")).otherwise(
+        F.col("rec_offset")
+    )
     return latest_per_key(
         timed, ["product_name"], ["join_ms", arrival], F.count("*").alias("updates")
     )

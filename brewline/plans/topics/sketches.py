@@ -47,7 +47,10 @@ def distinct_keys_by_period(daily: DataFrame) -> DataFrame:
     return (
         daily.select("*", F.explode(periods).alias("grain", "period_start"))
         .groupBy("topic", "grain", "period_start")
-        .agg(F.sum("records").alias("records"), F.theta_sketch_estimate(merged).alias("distinct_keys"))
+        .agg(
+            F.sum("records").alias("records"),
+            F.theta_sketch_estimate(merged).alias("distinct_keys"),
+        )
     )
 
 
@@ -68,12 +71,15 @@ def key_overlap(records: DataFrame) -> DataFrame:
     either = F.theta_sketch_estimate(F.theta_union("a", "b", _SKETCH_BITS))
     shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return pairs.select(
-        "topic_a", "topic_b", either.alias("either_keys"), F.least(shared, either).alias("shared_keys")
+        "topic_a",
+        "topic_b",
+        either.alias("either_keys"),
+        F.least(shared, either).alias("shared_keys"),
     )
 
 
 def monthly_quantiles(records: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Per UTC month, nutrient and percentile, an ``estimate`` that is one of the readable values."""
+    """Per UTC month, nutrient and percentile, an ``estimate`` from the readable values."""
     month = F.trunc(utc_date(F.col("rec_time")), "month").alias("month_start")
     shares = [percentile / 100 for percentile in percentiles]
     return (

@@ -16,6 +16,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._spark = spark
+        self._made_in_this_run = False
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -46,11 +47,14 @@ class Folder:
     def move_to(self, target: "Folder") -> None:
         """Rename the folder, which shows all its files at ``target`` at once."""
         self._files.mkdirs(target._path.getParent())
-        if not self._files.rename(self._path, target._path):
+        if self._files.exists(target._path) or not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self.path} to {target.path}.")
+        target._made_in_this_run = self._made_in_this_run
 
     def discard(self) -> None:
-        """Remove a folder that the caller itself has written in this run."""
+        """Remove a folder that ``staging`` made, wherever it was moved since. No other can be."""
+        if not self._made_in_this_run:
+            raise PermissionError(f"{self.path} wasn't made in this run.")
         self._files.delete(self._path, True)
 
     def _matches(self, pattern: str) -> Sequence:
@@ -62,6 +66,7 @@ class Folder:
 def staging(spark: SparkSession, root: str) -> Iterator[Folder]:
     """A new hidden folder under ``root``. What the block doesn't move out of it is discarded."""
     folder = Folder(spark, f"{root}/_staging/{uuid.uuid4().hex}")
+    folder._made_in_this_run = True
     try:
         yield folder
     finally:

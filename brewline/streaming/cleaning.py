@@ -96,6 +96,8 @@ def stream_enrich_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored drink with its nutrients from the product table, or flagged as not listed."""
     topics = new_topics(spark, "enriched")
     products = read_table(spark, data_dir, PRODUCTS)
-    start_enrichment(stream_table(spark, data_dir, DRINKS), products, topics, new_run(spark, "enrich"))
+    start_enrichment(
+        stream_table(spark, data_dir, DRINKS), products, topics, new_run(spark, "enrich")
+    )
     enriched = unpack(topics.read(ENRICHED_TOPIC), _ENRICHED_TYPES)
     return enriched.select("rec_offset", *_ENRICHED_TYPES).drop("size", "milk", "whip")

@@ -41,12 +41,12 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
 def start_mirror(
     source: TopicSource, target: Topics, names: Sequence[str], run: Run
 ) -> list[StreamingQuery]:
-    """Copy the topics ``names`` from ``source`` to ``target``; either may be a broker or folders."""
+    """Copy the topics ``names`` from ``source`` to ``target``, each a broker or folders."""
     return run.catch_up(run.each_batch("mirror", source.stream(*names), target.forward))
 
 
 def archive_topics_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the archive holds per topic and day, after taking in the input topics over several runs."""
+    """What the archive holds per topic and day, after several runs over the input topics."""
     topics, run = new_topics(spark, "archive-input"), new_run(spark, "archive")
     archive = work_folder(spark, "archive")
     sources = {name: topics.stream(TOPIC_OF_TABLE[name]) for name in INPUT_RECORDS}

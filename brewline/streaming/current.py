@@ -52,7 +52,9 @@ def start_current_products(topics: Topics, table: KeyedTable, run: Run) -> list[
     """
     sides = {
         "drink": _versions(topics.stream(DRINKS_TOPIC), "drink", "milk", "calories"),
-        "nutrition": _versions(topics.stream(NUTRITION_TOPIC), "nutrition", "sugar_g", "caffeine_mg"),
+        "nutrition": _versions(
+            topics.stream(NUTRITION_TOPIC), "nutrition", "sugar_g", "caffeine_mg"
+        ),
     }
     current = (
         union_all(sides.values())
@@ -66,7 +68,9 @@ def start_current_products(topics: Topics, table: KeyedTable, run: Run) -> list[
 def _versions(records: DataFrame, side: str, *fields: str) -> DataFrame:
     """Each object or deletion as a struct that sorts by time; a deletion has null ``contents``."""
     contents = F.struct(F.col("rec_offset").alias(f"{side}_offset"), *fields)
-    version = F.struct("rec_time", "rec_offset", F.when(F.col("is_object"), contents).alias("contents"))
+    version = F.struct(
+        "rec_time", "rec_offset", F.when(F.col("is_object"), contents).alias("contents")
+    )
     usable = with_fields(records.where(F.isnotnull("rec_key")), *fields)
     return usable.where("is_object OR payload IS NULL").select("rec_key", version.alias(side))
 
@@ -96,7 +100,9 @@ def start_current_totals(
         updates = totals.read().select("rec_key", encode(_TOTAL_TYPES).alias("payload"))
         topics.publish(updates, target, tag)
 
-    return run.catch_up(run.each_batch("variants", readable(records, *_VARIANT, "calories"), update))
+    return run.catch_up(
+        run.each_batch("variants", readable(records, *_VARIANT, "calories"), update)
+    )
 
 
 def _shares(variants: DataFrame, sign: int) -> DataFrame:
@@ -145,7 +151,9 @@ def _band_changes(records: DataFrame, threshold: int) -> DataFrame:
             "rec_key": F.col("product_name"),
         }
     )
-    return changes.select("rec_offset", "rec_key", encode(_ALERT_TYPES).alias("payload"), "rec_time")
+    return changes.select(
+        "rec_offset", "rec_key", encode(_ALERT_TYPES).alias("payload"), "rec_time"
+    )
 
 
 def _last_records(spark: SparkSession, run: Run) -> KeyedTable:

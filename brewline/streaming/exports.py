@@ -97,7 +97,9 @@ def start_following(
     if not starts.commits():
         positions = bookmark.positions(names)
         positions |= _ends(topics, [name for name in names if name not in positions])
-        offsets = constant_rows(topics.spark, topic=list(positions), offset=list(positions.values()))
+        offsets = constant_rows(
+            topics.spark, topic=list(positions), offset=list(positions.values())
+        )
         starts.replace(offsets.select("topic", F.col("offset").cast("bigint").alias("next_offset")))
 
     def export_and_advance(lines: DataFrame, tag: str) -> None:

@@ -21,7 +21,9 @@ from brewline.conventions import (
     JOIN_BOUND,
     JOINED_TOPIC,
     NUTRITION_TOPIC,
+    dead_letter_topic,
 )
+from brewline.functions.checks import FAULT_TYPES
 from brewline.functions.drinks import band_topic
 from brewline.functions.times import millis
 from brewline.operators.decode import with_fields, with_required_fields
@@ -33,7 +35,7 @@ from brewline.operators.latest_pairs import (
     latest_pairs,
     merge_payloads,
 )
-from brewline.operators.routing import JOINER_FIELDS, address
+from brewline.operators.routing import JOINER_FIELDS
 from brewline.schemas import RECORD_FIELDS, RECORD_SCHEMA
 from brewline.session import cached
 from brewline.sources.dataset import JOIN_INPUTS
@@ -66,7 +68,8 @@ class Joiner:
 
     def start(self) -> list[StreamingQuery]:
         """Start both queries; the second once the first has caught up."""
-        inputs = self.topics.stream(self.drinks, self.nutrition)
+        drinks = with_required_fields(self.topics.stream(self.drinks), *JOINER_FIELDS)
+        inputs = union_all([drinks, with_required_fields(self.topics.stream(self.nutrition))])
         pairing = self.run.catch_up(self.run.each_batch("pairing", inputs, self._split_and_pair))
         latest = latest_per_key(self._candidates.stream(), ["product_name"], PAIR_ORDER)
         publishing = self.run.each_batch("latest", latest, self._publish, "update")
@@ -82,11 +85,9 @@ class Joiner:
         return Table(self.topics.spark, self.run.path("candidates"), COMPLETE_DRINK_SCHEMA)
 
     def _split_and_pair(self, batch: DataFrame, tag: str) -> None:
-        drinks, nutrition = self._sides(batch)
-        checked = [with_required_fields(drinks, *JOINER_FIELDS), with_required_fields(nutrition)]
-        with cached(union_all(checked)) as parsed:
-            self.topics.forward(self._split(*self._sides(parsed)), tag)
-            arrivals = parsed.where(F.isnull("reason") & F.isnotnull("rec_key"))
+        with cached(batch):
+            self.topics.forward(self._split(batch), tag)
+            arrivals = batch.where(F.isnull("reason") & F.isnotnull("rec_key"))
             kept = self._still_open(self.open_records.read(before=tag))
             self.open_records.replace(arrivals.select(*kept.columns).union(kept), tag)
             self._candidates.append(self._pair(arrivals.select("rec_key").distinct()), tag)
@@ -95,17 +96,17 @@ class Joiner:
         topic = F.col("topic")
         return records.where(topic == self.drinks), records.where(topic == self.nutrition)
 
-    def _split(self, drinks: DataFrame, nutrition: DataFrame) -> DataFrame:
+    def _split(self, batch: DataFrame) -> DataFrame:
         """A drink with calories but no name is split, and is also a dead letter of the join."""
-        split = drinks.where(F.isnotnull("calories")).withColumn("topic", band_topic(self.threshold))
-        nowhere = F.lit(None)
-        return union_all(
-            [
-                split.select(*RECORD_FIELDS),
-                address(drinks, nowhere, self.drinks),
-                address(nutrition, nowhere, self.nutrition),
-            ]
+        dead_letters = F.when(F.col("topic") == self.drinks, dead_letter_topic(self.drinks))
+        destinations = F.array(
+            F.when(F.isnotnull("calories"), band_topic(self.threshold)),
+            F.when(
+                F.isnotnull("reason"), dead_letters.otherwise(dead_letter_topic(self.nutrition))
+            ),
         )
+        addressed = batch.withColumn("topic", F.explode(destinations)).where(F.isnotnull("topic"))
+        return addressed.select(*RECORD_FIELDS, *FAULT_TYPES)
 
     def _still_open(self, records: DataFrame) -> DataFrame:
         """Release the records that nothing but a late one could pair with any more."""

@@ -1,6 +1,6 @@
 """Stream-stream joins that publish every pair, with state bounded by watermarks."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 from datetime import timedelta
 from functools import partial
 
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from brewline.conventions import DRINKS_TOPIC, JOIN_BOUND, NUTRITION_TOPIC
 from brewline.functions.payloads import encode
 from brewline.operators.decode import unpack, with_fields
-from brewline.operators.interval_join import as_side, crowded_keys, interval_join
+from brewline.operators.interval_join import as_side, interval_join, plan_lanes
 from brewline.operators.keyed import union_all
 from brewline.operators.lateness import is_late, window_width, with_stream_time, with_watermark
 from brewline.session import cached
@@ -34,7 +34,7 @@ def start_join_without_grace(
     run: Run,
     target: str = PAIRS_TOPIC,
     bound: timedelta = JOIN_BOUND,
-    hot_keys: Sequence[str] = (),
+    lanes: Mapping[str, int] | None = None,
 ) -> list[StreamingQuery]:
     """Publish the offsets of every pair to ``target``, giving up on records that come late.
 
@@ -67,7 +67,7 @@ def start_join_without_grace(
         as_side(with_watermark(on_time.stream(DRINKS_TOPIC), window_width(bound)), "drink"),
         as_side(with_watermark(on_time.stream(NUTRITION_TOPIC), window_width(bound)), "nutrition"),
         bound,
-        hot_keys=hot_keys,
+        lanes=lanes,
     )
     return run.catch_up(*gate, run.each_batch("pairs", pairs, publish))
 
@@ -100,7 +100,7 @@ def start_outer_join(
     run: Run,
     target: str = OUTER_PAIRS_TOPIC,
     bound: timedelta = JOIN_BOUND,
-    hot_keys: Sequence[str] = (),
+    lanes: Mapping[str, int] | None = None,
 ) -> list[StreamingQuery]:
     """Publish every pair as it forms, and a drink alone once its window has closed without one."""
 
@@ -113,11 +113,11 @@ def start_outer_join(
 
     drinks = side(DRINKS_TOPIC, "drink", "calories")
     nutrition = side(NUTRITION_TOPIC, "nutrition", "sugar_g")
-    pairs = interval_join(drinks, nutrition, bound, "left", hot_keys)
+    pairs = interval_join(drinks, nutrition, bound, "left", lanes)
     return run.catch_up(run.each_batch("pairs", pairs, publish))
 
 
-def _as_records(pairs: DataFrame, time: str, fields: Sequence[str]) -> DataFrame:
+def _as_records(pairs: DataFrame, time: str, fields: Iterable[str]) -> DataFrame:
     return pairs.select("rec_key", encode(fields).alias("payload"), F.col(time).alias("rec_time"))
 
 
@@ -125,8 +125,8 @@ def stream_join_no_grace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that a live join forms when the stored topics come in their order of arrival."""
     topics, run = new_topics(spark, "no-grace"), new_run(spark, "no-grace")
     inputs = stored_topics(spark, data_dir, *JOIN_INPUTS)
-    hot_keys = crowded_keys(inputs[DRINKS_TOPIC])
-    replay(inputs, topics, lambda: start_join_without_grace(topics, run, hot_keys=hot_keys))
+    job = partial(start_join_without_grace, topics, run, lanes=plan_lanes(*inputs.values()))
+    replay(inputs, topics, job)
     pairs = unpack(topics.read(PAIRS_TOPIC), _PAIR_TYPES)
     return pairs.select(*_PAIR_TYPES, "rec_key", F.col("rec_time").alias("pair_time"))
 
@@ -135,7 +135,7 @@ def stream_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored drink with each of its nutrition records, or once alone, joined as a stream."""
     topics, run = new_topics(spark, "outer-join"), new_run(spark, "outer-join")
     inputs = stored_topics(spark, data_dir, *JOIN_INPUTS)
-    job = partial(start_outer_join, topics, run, hot_keys=crowded_keys(inputs[DRINKS_TOPIC]))
+    job = partial(start_outer_join, topics, run, lanes=plan_lanes(*inputs.values()))
     replay(inputs, topics, job, by_time=True, close=True)
     return unpack(topics.read(OUTER_PAIRS_TOPIC), _OUTER_PAIR_TYPES).select(
         *_PAIR_TYPES, "rec_key", F.col("rec_time").alias("drink_time"), "calories", "sugar_g"

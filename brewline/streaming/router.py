@@ -39,7 +39,9 @@ def current_totals(topics: Topics) -> DataFrame:
 def route_and_total_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routed records and the two final totals after streaming the stored product topic."""
     topics, run = new_topics(spark, "router"), new_run(spark, "router")
-    replay(stored_topics(spark, data_dir, PRODUCT_RECORDS), topics, lambda: start_router(topics, run))
+    replay(
+        stored_topics(spark, data_dir, PRODUCT_RECORDS), topics, lambda: start_router(topics, run)
+    )
     routed = topics.read(*MILK_TOPICS.values()).select(
         "topic", F.col("rec_offset").alias("source_offset"), "rec_key", "payload"
     )

@@ -6,7 +6,8 @@ WITH paused AS (
     FROM typed_drinks_info
     WHERE rec_key IS NOT NULL AND payload IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (pause > 300000) OVER (PARTITION BY rec_key ORDER BY rec_time) AS burst
+    SELECT *,
+        count(*) FILTER (pause > 300000) OVER (PARTITION BY rec_key ORDER BY rec_time) AS burst
     FROM paused
 )
 SELECT rec_key, min(rec_time) AS first_time, max(rec_time) AS last_time, count(*) AS records,

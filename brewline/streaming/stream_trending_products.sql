@@ -7,7 +7,9 @@ WITH counts AS (
     GROUP BY ALL
 )
 SELECT window_start,
-    row_number() OVER (PARTITION BY window_start ORDER BY drinks DESC, product_name)::INTEGER AS place,
+    row_number() OVER (
+        PARTITION BY window_start ORDER BY drinks DESC, product_name
+    )::INTEGER AS place,
     product_name, drinks
 FROM counts
 QUALIFY place <= 5

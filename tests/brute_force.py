@@ -71,6 +71,8 @@ def merged_pairs(drinks: list[dict], nutrition: list[dict]) -> Iterator[Pair]:
 
 def latest_merged_pairs(drinks: list[dict], nutrition: list[dict]) -> list[Pair]:
     """Each product's latest pair among the drinks with readable calories."""
-    usable = [row for row in drinks if read_field(parse_object(row["payload"]), "calories") is not None]
+    usable = [
+        row for row in drinks if read_field(parse_object(row["payload"]), "calories") is not None
+    ]
     in_order = sorted(merged_pairs(usable, nutrition))
     return list({pair.merged["product_name"]: pair for pair in in_order}.values())

@@ -18,8 +18,12 @@ START = datetime(2024, 1, 1, 10, tzinfo=timezone.utc)
 HEADER = ",".join(PRODUCT_FIELDS)
 
 _PLAIN_PRODUCT = dict(
-    zip(PRODUCT_FIELDS, ["Latte", "tall", 1, 0, 350, 150, 5.0, 3.0, 0.5, 20, 110, 15.0, 1.0, 14.0, 75])
+    zip(
+        PRODUCT_FIELDS,
+        ["Latte", "tall", 1, 0, 350, 150, 5.0, 3.0, 0.5, 20, 110, 15.0, 1.0, 14.0, 75],
+    )
 )
+_QUICK_WARM_UP = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -40,7 +44,7 @@ def local_session() -> SparkSession:
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _QUICK_WARM_UP,
         },
     )
     spark.sparkContext.setLogLevel("OFF")
@@ -90,7 +94,9 @@ def arrow_table(rows: Iterable[Mapping | tuple], schema: str) -> pa.Table:
     fields = [column.split() for column in schema.split(", ")]
     names = [name for name, _ in fields]
     named = [row if isinstance(row, Mapping) else dict(zip(names, row)) for row in rows]
-    return pa.Table.from_pylist(named, pa.schema((name, _ARROW_TYPES[kind]) for name, kind in fields))
+    return pa.Table.from_pylist(
+        named, pa.schema((name, _ARROW_TYPES[kind]) for name, kind in fields)
+    )
 
 
 def frame(spark: SparkSession, rows: Iterable[Mapping | tuple], schema: str) -> DataFrame:
@@ -122,4 +128,6 @@ def write_data_folder(folder: Path, tables: Mapping[str, Iterable[Mapping]]) ->
 
 def stored_rows(data_dir: str, *names: str) -> list[dict]:
     """The rows of stored tables."""
-    return [row for name in names for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
+    return [
+        row for name in names for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+    ]

@@ -57,8 +57,12 @@ def odd_tables(seed: int = 0, size: int = 300) -> dict[str, list[dict]]:
         dataset.PRODUCTS: _products(random, size),
         dataset.PRODUCT_RECORDS: _topic(random, PRODUCTS_TOPIC, PRODUCT_FIELDS, size),
         dataset.DRINKS: _topic(random, DRINKS_TOPIC, DRINK_FIELDS, 2 * size),
-        dataset.NUTRITION: _topic(random, NUTRITION_TOPIC, ("product_name", *NUTRIENT_FIELDS), size),
-        dataset.RESULT_RECORDS: results + _topic(random, JOINED_TOPIC, ("product_name", "join_id"), size),
+        dataset.NUTRITION: _topic(
+            random, NUTRITION_TOPIC, ("product_name", *NUTRIENT_FIELDS), size
+        ),
+        dataset.RESULT_RECORDS: results + _topic(
+            random, JOINED_TOPIC, ("product_name", "join_id"), size
+        ),
         dataset.POSITIONS: _commits(random),
     }
 
@@ -114,7 +118,9 @@ def _line(random: Random, is_clean: bool) -> str | None:
     if random.random() < 0.4:
         fields[random.randrange(2, len(fields))] = random.choice(ODD_CSV_NUMBERS)
     whole, short = ",".join(fields), ",".join(fields[:-1])
-    damaged = [None, "", HEADER, short, f"{short},", f'{short},"5', f'{whole},"more, text', '"x,1,2']
+    damaged = [
+        None, "", HEADER, short, f"{short},", f'{short},"5', f'{whole},"more, text', '"x,1,2'
+    ]
     return random.choice(damaged) if random.random() < 0.25 else whole
 
 
@@ -126,7 +132,9 @@ def _topic(random: Random, topic: str, fields: tuple[str, ...], size: int) -> li
             continue
         name = _value(random, "product_name")
         key = name if random.random() < 0.85 else random.choice([None, "two\r\nlines", *NAMES[:8]])
-        payload = random.choice(ODD_TOTALS) if topic in TOTAL_TOPICS else _payload(random, name, fields)
+        payload = random.choice(ODD_TOTALS) if topic in TOTAL_TOPICS else _payload(
+            random, name, fields
+        )
         sent = 13 * 3600 + 300 * (place * 24 // size) - random.choice(GAPS_IN_SECONDS)
         rows.append(record(offset, key, payload, sent, topic))
     random.shuffle(rows)
@@ -146,7 +154,14 @@ def _payload(random: Random, name: str, fields: tuple[str, ...]) -> str | None:
     whole = f"{{{body}}}"
     damaged = [
         *(None, None, None, "", "null", "5", '"text"', "{}", f"[{whole}]", f" \n{whole}\t"),
-        *(whole[:-1], f"{whole}}}", f"{whole} x", f"{whole},{whole}", f"{whole},1]", f"{{{body},}}"),
+        *(
+            whole[:-1],
+            f"{whole}}}",
+            f"{whole} x",
+            f"{whole},{whole}",
+            f"{whole},1]",
+            f"{{{body},}}",
+        ),
         *(f"﻿{whole}", whole.replace('"', "'"), f'{{{body},"x":NaN}}', f'{{{body},"x":"a\tb"}}'),
     ]
     return random.choice(damaged) if random.random() < 0.2 else whole

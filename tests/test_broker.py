@@ -29,7 +29,15 @@ def stand_in_connector():
         files = sorted(Path(options["kafka.bootstrap.servers"]).iterdir())
         log = [message for file in files for message in pickle.loads(file.read_bytes())]
         return [
-            (key and key.encode(), value and value.encode(), topic, place % 2, place // 2, START, headers)
+            (
+                key and key.encode(),
+                value and value.encode(),
+                topic,
+                place % 2,
+                place // 2,
+                START,
+                headers,
+            )
             for place, (topic, key, value, headers) in enumerate(log)
             if topic in options["subscribe"].split(",")
         ]
@@ -92,13 +100,19 @@ def broker(spark, tmp_path):
 
 def test_published_records_have_unique_offsets_and_keep_headers(spark, broker):
     rows = spark.range(0, 4, numPartitions=1)
-    broker.publish(rows.select(F.lit("k").alias("rec_key"), F.lit("{}").alias("payload"), "id"), "t")
+    broker.publish(
+        rows.select(F.lit("k").alias("rec_key"), F.lit("{}").alias("payload"), "id"), "t"
+    )
     found = broker.read("t", headers={"id": "bigint"}).orderBy("rec_offset").collect()
-    assert [(row.topic, row.rec_key, row.payload, row.id) for row in found] == [("t", "k", "{}", n) for n in range(4)]
+    assert [(row.topic, row.rec_key, row.payload, row.id) for row in found] == [
+        ("t", "k", "{}", n) for n in range(4)
+    ]
     assert len({row.rec_offset for row in found}) == 4
 
 
-def test_mirroring_there_and_back_keeps_keys_payloads_and_times(spark, broker, topics, run, tmp_path):
+def test_mirroring_there_and_back_keeps_keys_payloads_and_times(
+    spark, broker, topics, run, tmp_path
+):
     sent = records(spark, [record(1, None, "é", 7.5, "a"), record(2, "k", None, 9, "b")])
     topics.forward(sent)
     returned = FolderTopics(spark, str(tmp_path / "returned"))

@@ -44,7 +44,10 @@ def names_by_id(table):
 
 def test_any_text_survives_quoting(spark):
     random = Random(0)
-    texts = [["".join(random.choices('a ,"\\\t#\0é', k=random.randrange(5))) for _ in "ab"] for _ in range(3000)]
+    texts = [
+        ["".join(random.choices('a ,"\\\t#\0é', k=random.randrange(5))) for _ in "ab"]
+        for _ in range(3000)
+    ]
     lines = []
     for fields in texts:
         out = io.StringIO()
@@ -70,7 +73,9 @@ def test_faults_come_in_order(spark):
         line(size="s" * 51): ("too_long", "size"),
         line(product_name="n" * 256, size="s" * 51): ("too_long", "product_name"),
     }
-    assert {row.line_text: (row.reason, row.field_name) for row in checked(spark, expected)} == expected
+    assert {
+        row.line_text: (row.reason, row.field_name) for row in checked(spark, expected)
+    } == expected
 
 
 def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
@@ -91,7 +96,11 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
 
 
 def test_loading_replaces_the_table_and_accounts_for_every_line(spark, tmp_path, table, quarantine):
-    files = {"1.csv": [line(product_name="A"), "bad", line(product_name="A")], "2.csv": [line()], "3.csv": []}
+    files = {
+        "1.csv": [line(product_name="A"), "bad", line(product_name="A")],
+        "2.csv": [line()],
+        "3.csv": [],
+    }
     lines = read_delivery(spark, write_delivery(tmp_path / "in", files))
     load_products(lines, table, quarantine)
     assert rows_of(quarantine.read()) == [(3, "1.csv", 3, "bad", "too_few_fields", None)]
@@ -101,7 +110,9 @@ def test_loading_replaces_the_table_and_accounts_for_every_line(spark, tmp_path,
 
 def test_strict_loading_leaves_the_old_table(spark, tmp_path, table, quarantine):
     table.replace(products(spark, [product(7)]))
-    lines = read_delivery(spark, write_delivery(tmp_path / "in", {"1.csv": [line(), line(milk="")]}))
+    lines = read_delivery(
+        spark, write_delivery(tmp_path / "in", {"1.csv": [line(), line(milk="")]})
+    )
     with pytest.raises(InvalidDelivery, match="Line 3 of 1.csv"):
         load_products(lines, table, quarantine, strict=True)
     assert names_by_id(table) == {7: "Latte"}
@@ -110,9 +121,13 @@ def test_strict_loading_leaves_the_old_table(spark, tmp_path, table, quarantine)
 def test_a_file_with_an_invalid_line_is_set_aside_whole(spark, tmp_path, table):
     files = {"bad.csv": [line(product_name="Lost"), "bad"], "good.csv": [line()]}
     refused = Table(spark, str(tmp_path / "refused"), LINE_SCHEMA)
-    load_accepted_files(read_delivery(spark, write_delivery(tmp_path / "in", files)), table, refused)
+    load_accepted_files(
+        read_delivery(spark, write_delivery(tmp_path / "in", files)), table, refused
+    )
     assert names_by_id(table) == {1: "Latte"}
-    assert_same_rows(refused.read().select("file_name", "line_no"), [("bad.csv", n) for n in (1, 2, 3)])
+    assert_same_rows(
+        refused.read().select("file_name", "line_no"), [("bad.csv", n) for n in (1, 2, 3)]
+    )
 
 
 def test_merging_twice_changes_no_value(spark, tmp_path, table, quarantine):
@@ -121,7 +136,9 @@ def test_merging_twice_changes_no_value(spark, tmp_path, table, quarantine):
     lines = read_delivery(spark, folder)
     first = merge_delivery(lines, table, quarantine)
     second = merge_delivery(lines, table, quarantine)
-    assert dict(first.select("id", "outcome").collect()) == {4: "updated", 9: "kept", 10: "inserted"}
+    assert dict(first.select("id", "outcome").collect()) == {
+        4: "updated", 9: "kept", 10: "inserted"
+    }
     assert {row.outcome for row in second.collect()} == {"unchanged", "kept"}
     assert_same_rows(table.read(), rows_of(first.drop("outcome")))
 
@@ -133,11 +150,15 @@ def test_publishing_a_delivery_keeps_all_fields_and_long_texts(spark, tmp_path,
     publish_delivery(read_delivery(spark, folder), topics, quarantine)
     (sent,) = topics.read(UNKEYED_PRODUCTS_TOPIC).collect()
     assert sent.rec_key is None
-    assert list(json.loads(sent.payload).items()) == list(product(0, product_name=name, size="").items())[1:]
+    assert list(json.loads(sent.payload).items()) == list(
+        product(0, product_name=name, size="").items()
+    )[1:]
     assert quarantine.read().count() == 1
 
 
-def test_the_flow_resumes_without_publishing_twice(tmp_path, table, quarantine, topics, monkeypatch):
+def test_the_flow_resumes_without_publishing_twice(
+    tmp_path, table, quarantine, topics, monkeypatch
+):
     drinks = [(0, 199), (0, 200), (0, 201), (0, 201), (5, 250)]
     lines = [line(product_name='"a\\, ""b"""', milk=milk, calories=kcal) for milk, kcal in drinks]
     folder = write_delivery(tmp_path / "in", {"1.csv": lines})

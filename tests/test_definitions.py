@@ -5,6 +5,7 @@ import pytest
 from brewline.definitions import definition_file, sql_definition
 from brewline.queries import all_queries
 from tests.comparison import assert_matches_sql
+from tests.concurrency import started_ahead
 
 DEFINED = {name: query for name, query in all_queries().items() if definition_file(query).exists()}
 
@@ -23,20 +24,25 @@ ALWAYS_ANSWER = [
     "route_and_total_stream",
 ]
 
+CASES = [
+    *((name, "sample") for name in DEFINED),
+    *((name, "odd") for name in BATCH),
+    *((name, "empty") for name in ALWAYS_ANSWER),
+]
+
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_data(spark, small_dir, name):
-    query = DEFINED[name]
-    assert_matches_sql(query(spark, small_dir), sql_definition(query), small_dir)
+@pytest.fixture(scope="module")
+def checks(request, spark, small_dir, odd_dir, empty_dir):
+    folders = {"sample": small_dir, "odd": odd_dir, "empty": empty_dir}
 
+    def check(case):
+        query, data_dir = DEFINED[case[0]], folders[case[1]]
+        assert_matches_sql(query(spark, data_dir), sql_definition(query), data_dir)
 
-@pytest.mark.parametrize("name", BATCH)
-def test_on_odd_rows(spark, odd_dir, name):
-    query = DEFINED[name]
-    assert_matches_sql(query(spark, odd_dir), sql_definition(query), odd_dir)
+    with started_ahead(request, check) as started:
+        yield started
 
 
-@pytest.mark.parametrize("name", ALWAYS_ANSWER)
-def test_on_empty_tables(spark, empty_dir, name):
-    query = DEFINED[name]
-    assert_matches_sql(query(spark, empty_dir), sql_definition(query), empty_dir)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_definition(checks, case):
+    checks[case].result()

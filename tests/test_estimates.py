@@ -62,7 +62,10 @@ def test_small_overlaps_are_exact(spark, odd_dir):
     keys = defaultdict(set)
     for row in keyed_rows(odd_dir, *ALL_RECORDS):
         keys[row["topic"]].add(row["rec_key"])
-    expected = [(a, b, len(keys[a] | keys[b]), len(keys[a] & keys[b])) for a, b in combinations(sorted(keys), 2)]
+    expected = [
+        (a, b, len(keys[a] | keys[b]), len(keys[a] & keys[b]))
+        for a, b in combinations(sorted(keys), 2)
+    ]
     assert_same_rows(approx_key_overlap(spark, odd_dir), expected)
 
 
@@ -125,4 +128,6 @@ def test_the_sample_is_fair_and_repeatable(spark, medium_dir):
         assert {row.weight for row in sample} == {len(whole) / len(sample)}
         quarters = Counter(4 * places[row.rec_offset] // len(whole) for row in sample)
         assert len(sample) < 200 or all(22 <= quarters[quarter] <= 78 for quarter in range(4))
-    assert_same_rows(draw_sample(read_table(spark, medium_dir, RESULT_RECORDS).repartition(5)), drawn)
+    assert_same_rows(
+        draw_sample(read_table(spark, medium_dir, RESULT_RECORDS).repartition(5)), drawn
+    )

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from brewline.operators.interval_join import as_side, crowded_keys, interval_join
+from brewline.operators.interval_join import as_side, interval_join, plan_lanes
 from brewline.operators.latest_pairs import latest_pairs
 from brewline.plans.joins.backfill import (
     backfill_complete_drinks,
@@ -29,7 +29,11 @@ def join_inputs(data_dir):
 
 def complete_drinks(data_dir):
     return [
-        (*(read_field(pair.merged, name) for name in PRODUCT_FIELDS), pair.time_ms * 1000, *pair[1:3])
+        (
+            *(read_field(pair.merged, name) for name in PRODUCT_FIELDS),
+            pair.time_ms * 1000,
+            *pair[1:3],
+        )
         for pair in latest_merged_pairs(*join_inputs(data_dir))
     ]
 
@@ -67,9 +71,9 @@ def test_merged_payloads_equal_brute_force(spark, request, data):
 
 def test_spreading_hot_keys_changes_no_pair(spark, odd_dir):
     drinks, nutrition = (read_table(spark, odd_dir, name) for name in (DRINKS, NUTRITION))
-    hot_keys = crowded_keys(drinks, cell_drinks=12)
-    assert hot_keys == [HOT_NAME]
-    pairs = interval_join(as_side(drinks, "drink"), as_side(nutrition, "nutrition"), hot_keys=hot_keys)
+    lanes = plan_lanes(drinks, nutrition, lane_work=50)
+    assert lanes[HOT_NAME] > 2
+    pairs = interval_join(as_side(drinks, "drink"), as_side(nutrition, "nutrition"), lanes=lanes)
     left, right = join_inputs(odd_dir)
     expected = [(d["rec_offset"], n["rec_offset"]) for d in left for n in right if near(d, n)]
     assert_same_rows(pairs.select("drink_offset", "nutrition_offset"), expected)

@@ -101,7 +101,9 @@ def test_nearest_points_look_beyond_their_own_tile(spark):
         return spark.createDataFrame(rows.reset_index(names="id"))
 
     groups = ["full"] * 399 + ["without targets"]
-    found = by_id(nearest_points(table(queries, groups), table(targets, "full"), "group", list("xyz"), 20))
+    found = by_id(
+        nearest_points(table(queries, groups), table(targets, "full"), "group", list("xyz"))
+    )
     nearest = np.linalg.norm(queries[:, None] - targets, axis=2).argmin(axis=1)
     assert list(found["nearest_id"][:399]) == list(nearest[:399])
     assert found.loc[399, ["nearest_id", "distance"]].isna().all()
@@ -147,7 +149,9 @@ def test_milk_classifier_is_accurate_and_blind_to_held_out_labels(spark, medium_
     assert RandomForestClassificationModel.load(str(tmp_path / "model")).numClasses == 3
 
     relabelled = table.withColumn("milk", F.when(F.col("id") % 5 == 0, 0).otherwise(F.col("milk")))
-    again = by_id(classifiers.classify_milk(relabelled.repartition(3), str(tmp_path / "again"), quality))
+    again = by_id(
+        classifiers.classify_milk(relabelled.repartition(3), str(tmp_path / "again"), quality)
+    )
     assert again["predicted_category"].equals(found["predicted_category"])
 
 
@@ -162,7 +166,10 @@ def test_high_calorie_scores_rank_held_out_records(spark, medium_dir, tmp_path):
     quality = new_table(spark, "quality", classifiers.ROC_SCHEMA)
     inputs = (read_table(spark, medium_dir, name) for name in JOIN_INPUTS)
     found = classifiers.score_high_calorie(*inputs, str(tmp_path / "model"), quality).collect()
-    high, low = (np.array([row.score for row in found if row.held_out and row.is_high is label]) for label in (True, False))
+    high, low = (
+        np.array([row.score for row in found if row.held_out and row.is_high is label])
+        for label in (True, False)
+    )
     area = float(np.mean(np.sign(high[:, None] - low) + 1) / 2)
     assert area >= 0.93
     assert_same_rows(quality.read(), [(len(high), len(low), area)])
@@ -170,7 +177,9 @@ def test_high_calorie_scores_rank_held_out_records(spark, medium_dir, tmp_path):
 
 def test_high_calorie_labels_come_from_the_nearest_drink(spark, odd_dir):
     drinks = stored_rows(odd_dir, DRINKS)
-    kcal = {row["rec_offset"]: read_field(parse_object(row["payload"]), "calories") for row in drinks}
+    kcal = {
+        row["rec_offset"]: read_field(parse_object(row["payload"]), "calories") for row in drinks
+    }
     expected = []
     for row in stored_rows(odd_dir, NUTRITION):
         if parse_object(row["payload"]) is not None:
@@ -200,7 +209,11 @@ def test_forecast_beats_repeating_last_week(spark, medium_dir):
 
 def test_forecast_follows_a_trend_and_ignores_the_test_week(spark):
     per_week = [10, 20, 30, 40, 999]
-    rows = [record(0, "k", "", week * 604_800, "growing") for week, n in enumerate(per_week) for _ in range(n)]
+    rows = [
+        record(0, "k", "", week * 604_800, "growing")
+        for week, n in enumerate(per_week)
+        for _ in range(n)
+    ]
     rows.append(record(0, "k", "", topic="new"))
     found = volume.forecast_last_week(records(spark, rows), "topic").collect()
     assert Counter(row.topic for row in found) == {"growing": 168, "new": 168}

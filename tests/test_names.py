@@ -17,8 +17,14 @@ def one_edit_apart(first, second):
 
 
 def test_typo_pairs_equal_comparing_all_names(spark):
-    names = sorted("".join(letters) for size in (1, 2, 3, 4) for letters in product("a \U0001f375", repeat=size))
-    pairs = one_edit_pairs(frame(spark, [(name,) for name in [*names, "", None]], "name string"), "name")
+    names = sorted(
+        "".join(letters)
+        for size in (1, 2, 3, 4)
+        for letters in product("a \U0001f375", repeat=size)
+    )
+    pairs = one_edit_pairs(
+        frame(spark, [(name,) for name in [*names, "", None]], "name string"), "name"
+    )
     expected = [pair for pair in combinations(names, 2) if one_edit_apart(*pair)]
     assert_same_rows(pairs.select("a.name", "b.name"), expected)
 
@@ -38,4 +44,6 @@ def test_chains_end_unless_they_run_into_a_circle(spark):
     endless = [("a", "b"), ("b", "c"), ("c", "a"), ("tail", "a"), ("p", "q"), ("q", "p")]
     expected = [(f"n{number}", "n70", 70 - number) for number in range(70)]
     expected += [(name, None, None) for name, _ in endless]
-    assert_same_rows(chain_ends(frame(spark, chain + endless, "name string, next string")), expected)
+    assert_same_rows(
+        chain_ends(frame(spark, chain + endless, "name string, next string")), expected
+    )

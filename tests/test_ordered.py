@@ -16,11 +16,18 @@ def test_scan_equals_stepping_through_each_group(spark):
     random = Random(1)
     keys = ["hot"] * 20 + [None] * 5 + list("abcdefghijklmno")
     rows = [
-        (random.choice(keys), random.randrange(-3, 3), 2**62 + number, random.choice([None, -5, 1, 9]))
+        (
+            random.choice(keys),
+            random.randrange(-3, 3),
+            2**62 + number,
+            random.choice([None, -5, 1, 9]),
+        )
         for number in range(1500)
     ]
     expected = []
-    for _, group in groupby(sorted(rows, key=lambda row: (str(row[0]), *row[1:3])), lambda row: row[0]):
+    for _, group in groupby(
+        sorted(rows, key=lambda row: (str(row[0]), *row[1:3])), lambda row: row[0]
+    ):
         members = list(group)
         for place, row in enumerate(members):
             earlier = [other[3] for other in members[:place] if other[3] is not None]

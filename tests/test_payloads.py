@@ -45,13 +45,17 @@ def test_integers(spark):
         "2147483647.9": 2**31 - 1,
         "-2147483648": -(2**31),
     }
-    unreadable = ["true", "null", '" 250"', '"2.5"', '""', "[1]", "{}", "2147483648", "1e30", "1e999"]
+    unreadable = [
+        "true", "null", '" 250"', '"2.5"', '""', "[1]", "{}", "2147483648", "1e30", "1e999"
+    ]
     expected = readable | dict.fromkeys(unreadable)
     assert read_tokens(spark, expected, "calories") == expected
 
 
 def test_doubles(spark):
-    readable = {"2": 2.0, "0.1": 0.1, '" 1.5e1 "': 15.0, '".5"': 0.5, "1e30": 1e30, "5e-324": 5e-324}
+    readable = {
+        "2": 2.0, "0.1": 0.1, '" 1.5e1 "': 15.0, '".5"': 0.5, "1e30": 1e30, "5e-324": 5e-324
+    }
     unreadable = ["false", "null", '"NaN"', '"Infinity"', '"1d"', '"0x1p3"', "1e999", '"1e999"']
     expected = readable | dict.fromkeys(unreadable)
     assert read_tokens(spark, expected, "sugar_g") == expected

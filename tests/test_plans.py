@@ -1,5 +1,7 @@
 """The physical plans have the shape that large inputs need."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,7 +31,8 @@ def plan_of(capsys):
 
 def test_a_report_reads_only_its_columns_and_rows(spark, small_dir, plan_of):
     plan = plan_of(milk_distribution(spark, small_dir))
-    assert "GreaterThan(calories,200)" in plan and "ReadSchema: struct<milk:int,calories:int>" in plan
+    assert "GreaterThan(calories,200)" in plan
+    assert "ReadSchema: struct<milk:int,calories:int>" in plan
 
 
 def test_routing_parses_once_and_never_shuffles(spark, small_dir, plan_of):
@@ -46,7 +49,7 @@ def test_validation_splits_a_line_once(spark, small_dir, plan_of):
 
 @pytest.mark.parametrize("query", [top_calorie_drinks, stratified_audit_sample])
 def test_top_rows_are_chosen_before_the_shuffle(spark, small_dir, plan_of, query):
-    assert "row_number(), " in (plan := plan_of(query(spark, small_dir))) and ", Partial" in plan
+    assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, small_dir)))
 
 
 @pytest.mark.parametrize(
@@ -64,7 +67,9 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, small_dir, plan_of, query
 )
 def test_no_nested_loop_single_partition_or_python(spark, small_dir, plan_of, query):
     plan = plan_of(query(spark, small_dir))
-    assert not [step for step in ("Cartesian", "NestedLoop", "SinglePartition", "Python") if step in plan]
+    assert not [
+        step for step in ("Cartesian", "NestedLoop", "SinglePartition", "Python") if step in plan
+    ]
 
 
 def test_a_lookup_splits_a_hot_key_when_it_cannot_broadcast(spark, plan_of):

@@ -31,7 +31,9 @@ def test_sound_and_flagged_rows_make_up_the_table(spark):
     flagged = new_table(spark, "flagged", quality.FLAGGED_SCHEMA)
     quality.separate_implausible(products(spark, rows), sound, flagged)
     assert_same_rows(sound.read().select("id"), [(1,), (3,)])
-    assert rows_of(flagged.read().select("id", "problems")) == [(2, ["unknown_milk", "unknown_whip"])]
+    assert rows_of(flagged.read().select("id", "problems")) == [
+        (2, ["unknown_milk", "unknown_whip"])
+    ]
 
 
 def test_records_that_fit_nowhere_become_dead_letters(spark, topics):

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from brewline.session import materialize, shared_folder
+from brewline.sources.folders import Folder
 from brewline.sources.tables import KeyedTable, Table
 from tests.builders import frame, record, records
 from tests.comparison import assert_same_rows, rows_of
@@ -55,6 +56,12 @@ def test_a_folder_of_other_files_is_refused(spark, table):
     assert Path(table.path, "notes.txt").read_text() == "keep"
 
 
+def test_a_given_folder_cannot_be_discarded(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        Folder(spark, str(tmp_path)).discard()
+    assert tmp_path.exists()
+
+
 def test_pruning_spares_other_runs_and_the_previous_state(spark, table):
     table.replace(spark.range(1), "earlier-run")
     state = Table(spark, table.path, table.schema, prune=True)
@@ -100,7 +107,10 @@ def test_a_topic_name_cannot_leave_the_root(topics, name):
 
 
 def test_intermediate_rows_go_to_the_shared_folder(spark):
-    assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
+    assert all(
+        shared_folder(spark).removeprefix("file:") in path
+        for path in materialize(spark.range(3)).inputFiles()
+    )
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -34,6 +34,7 @@ from brewline.streaming.timed import stream_timed_updates
 from tests.brute_force import latest_merged_pairs
 from tests.builders import drink, record, records, stored_rows
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
+from tests.odd_data import HOT_NAME
 
 
 @pytest.fixture
@@ -61,7 +62,9 @@ def state_rows(queries):
 
 
 def test_router_publishes_each_total_once_per_batch(topics, run, send):
-    batches = [[(0, 199), (0, 200), (0, 201)], [(5, 250), (9, 300)], [(0, 2_000_000_000)] * 2 + [(0, "?")]]
+    batches = [
+        [(0, 199), (0, 200), (0, 201)], [(5, 250), (9, 300)], [(0, 2_000_000_000)] * 2 + [(0, "?")]
+    ]
     for batch in batches:
         send(PRODUCTS_TOPIC, *((None, drink(milk=milk, calories=kcal), 0) for milk, kcal in batch))
         start_router(topics, run)
@@ -75,7 +78,9 @@ def test_joiner_publishes_updates_and_releases_old_records(topics, run, send):
     joiner = Joiner(topics, run)
     send(DRINKS_TOPIC, ("k", drink(product_name="Iced_Tea"), 0), ("k", '{"calories":200}', 0))
     joiner.start()
-    send(NUTRITION_TOPIC, ("k", '{"sugar_g":1}', 300), ("k", "{cut", 0), ("k", '{"sugar_g":2}', 7200))
+    send(
+        NUTRITION_TOPIC, ("k", '{"sugar_g":1}', 300), ("k", "{cut", 0), ("k", '{"sugar_g":2}', 7200)
+    )
     joiner.start()
     send(DRINKS_TOPIC, ("k", drink(product_name="Iced_Tea"), 7200))
     joiner.start()
@@ -95,7 +100,9 @@ def test_join_without_grace_reports_late_records_and_releases_state(spark, topic
     assert queries[-1].lastProgress.stateOperators[0].numRowsRemoved > 0
     send(DRINKS_TOPIC, ("old", "d", 1), ("edge", "d", 6600), ("edge", "d", 6599.999))
     joins.start_join_without_grace(topics, run)
-    assert_same_rows(topics.read(joins.PAIRS_TOPIC).select("rec_key"), [("old",), ("clock",), ("edge",)])
+    assert_same_rows(
+        topics.read(joins.PAIRS_TOPIC).select("rec_key"), [("old",), ("clock",), ("edge",)]
+    )
     report = joins.lateness_report(spark, run).read().drop("stream_time")
     assert_same_rows(report, [(DRINKS_TOPIC, 5, 2), (NUTRITION_TOPIC, 3, 0)])
 
@@ -108,10 +115,18 @@ def test_a_lone_drink_waits_for_its_window_to_close(topics, run, send):
     for topic in (DRINKS_TOPIC, NUTRITION_TOPIC):
         send(topic, (None, None, 1000))
     queries = joins.start_outer_join(topics, run)
-    alone = [json.loads(text)["nutrition_offset"] for text in payloads(topics, joins.OUTER_PAIRS_TOPIC)]
+    alone = [
+        json.loads(text)["nutrition_offset"] for text in payloads(topics, joins.OUTER_PAIRS_TOPIC)
+    ]
     assert alone == [None, None] and state_rows(queries) == 0
 
 
+def test_lanes_change_nothing_in_the_outer_join(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(joins, "plan_lanes", lambda *sides: {HOT_NAME: 3, "": 2})
+    query = joins.stream_outer_join
+    assert_matches_sql(query(spark, odd_dir), sql_definition(query), odd_dir)
+
+
 def test_a_session_stays_open_across_restarts_until_it_closes(spark, topics, run, send):
     table = new_table(spark, "sessions", windows.SESSION_SCHEMA)
     for seconds in (0, 300, 600.001):
@@ -177,7 +192,9 @@ def test_exports_write_each_line_once_in_its_feed(spark, topics, run, send, tmp_
         assert text == f"Topic: {topic}, Key: null, Value: two  lines\n"
 
 
-def test_a_follower_starts_at_the_end_and_then_from_its_bookmark(spark, topics, run, send, tmp_path):
+def test_a_follower_starts_at_the_end_and_then_from_its_bookmark(
+    spark, topics, run, send, tmp_path
+):
     export = exports.TextExport(spark, str(tmp_path / "export"))
     bookmark = Bookmark("reader", new_table(spark, "positions", SAVED_POSITION_SCHEMA))
     for payload, checkpoint in [("before", "a"), ("first", "a"), ("second", "b")]:
@@ -195,7 +212,9 @@ def test_the_counter_remembers_where_it_stopped(spark, topics, send):
         send("t", *[("k", "v", 0)] * size)
         result = count_and_preview(topics.read("t"), "t", bookmark, preview=2)
         counts.append(sorted(rows_of(result.select("place", "records", "new_records"))))
-    assert counts == [[(0, n, new), (1, None, None), (2, None, None)] for n, new in [(3, 3), (5, 2)]]
+    assert counts == [
+        [(0, n, new), (1, None, None), (2, None, None)] for n, new in [(3, 3), (5, 2)]
+    ]
 
 
 def test_the_archive_holds_every_record_under_its_day(spark, odd_dir):
@@ -205,20 +224,28 @@ def test_the_archive_holds_every_record_under_its_day(spark, odd_dir):
         for row in stored_rows(odd_dir, name):
             days[name, row["rec_time"].date()].append(row["rec_offset"])
             sizes[name, row["rec_time"].date()] += len((row["payload"] or "").encode())
-    expected = [(*day, len(found), min(found), max(found), sizes[day]) for day, found in days.items()]
+    expected = [
+        (*day, len(found), min(found), max(found), sizes[day]) for day, found in days.items()
+    ]
     assert_same_rows(copies.archive_topics_by_day(spark, odd_dir), expected)
 
 
-def test_the_archive_takes_late_records_and_hides_unfinished_files(spark, topics, run, send, tmp_path):
+def test_the_archive_takes_late_records_and_hides_unfinished_files(
+    spark, topics, run, send, tmp_path
+):
     archive = tmp_path / "archive"
     for rows in ([("k", "a", 0), ("k", "b", 86_400)], [("k", "late", 1)], []):
         send("t", *rows)
         copies.start_archive({"t": topics.stream("t")}, str(archive), run)
     first_day = archive / "source_table=t" / "rec_date=2024-01-01"
     # Stands for a file that an interrupted run wrote but never logged.
-    (first_day / "part-unfinished.parquet").write_bytes(next(first_day.glob("*.parquet")).read_bytes())
+    (first_day / "part-unfinished.parquet").write_bytes(
+        next(first_day.glob("*.parquet")).read_bytes()
+    )
     stored = copies.read_archive(spark, str(archive)).collect()
-    assert sorted((row.rec_date.day, row.payload) for row in stored) == [(1, "a"), (1, "late"), (2, "b")]
+    assert sorted((row.rec_date.day, row.payload) for row in stored) == [
+        (1, "a"), (1, "late"), (2, "b")
+    ]
 
 
 def test_mirrored_topics_equal_their_source(spark, odd_dir):
