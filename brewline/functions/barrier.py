@@ -1,15 +1,13 @@
 """Keeping filters where they were written."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def behind_barrier(columns: Mapping[str, Column]) -> Column:
+def behind_barrier(*columns: str) -> Column:
     """Select ``columns`` in such a way that no later filter on them is moved ahead of this point.
 
     Spark pushes a filter below a plain projection together with a copy of every expression that it
     mentions, which repeats a costly parse for each. It doesn't push one below a generator.
     """
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+    return F.inline(F.array(F.struct(*columns)))

@@ -13,7 +13,9 @@ SUM_FORMAT = "Calories in drinks without milk: %s"
 
 def one_line(text: Column) -> Column:
     """Turn each carriage return and line feed into a space."""
-    return F.translate(text, "\r\n", "  ")
+    for line_break in "\r\n":
+        text = F.replace(text, F.lit(line_break), F.lit(" "))
+    return text
 
 
 def record_line() -> Column:

@@ -1,7 +1,7 @@
-"""Reading, writing and merging JSON payloads.
+"""Writing JSON payloads, and reading their values once they are parsed into variants.
 
-Fields are read from *tokens*. A token is the JSON text of one value, such as ``250``,
-``"250"`` or ``null``, so it still tells which type the sender used. An absent field has no token.
+Numbers are read from a value's JSON text. That is faster than casting the variant, and a cast would
+also take booleans and padded strings for numbers.
 """
 
 from collections.abc import Iterable
@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from brewline.functions.numbers import finite, parse_decimal, parse_integer
+from brewline.functions.numbers import parse_decimal, parse_integer
 from brewline.schemas import PAYLOAD_TYPES
 
 
@@ -18,55 +18,43 @@ def encode(fields: Iterable[Column | str]) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def token_of(value: Column) -> Column:
-    """The token of a variant. A number beyond all doubles would print as the string "Infinity"."""
-    token = F.to_json(value)
-    overflowed = token.endswith('Infinity"') & (F.schema_of_variant(value) == "DOUBLE")
-    return F.when(overflowed, "1E999").otherwise(token)
-
-
-def _is_string(token: Column) -> Column:
-    return token.startswith('"')
-
-
-def _is_number(token: Column) -> Column:
-    return F.ascii(token).between(ord("-"), ord("9"))
-
-
-def _unquote(token: Column) -> Column:
-    return F.when(token.contains("\\"), F.parse_json(token).cast("string")).otherwise(
-        F.btrim(token, F.lit('"'))
-    )
-
+def read_text(value: Column) -> Column:
+    """The text of a JSON string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
-def read_text(token: Column) -> Column:
-    """The value of a JSON string, else null."""
-    return F.when(_is_string(token), _unquote(token))
 
-
-def read_integer(token: Column) -> Column:
+def read_integer(value: Column) -> Column:
     """A JSON number cut toward zero, or a quoted integer, within 32 bits; else null."""
+    token = F.to_json(value)
     whole_part = F.when(token.contains("E"), token.cast("double").try_cast("int")).otherwise(
         F.substring_index(token, ".", 1).try_cast("int")
     )
-    return F.when(_is_number(token), whole_part).when(
-        _is_string(token), parse_integer(F.btrim(token, F.lit('"')))
-    )
+    return F.when(_is_number(token), whole_part).otherwise(parse_integer(_unquoted(token)))
 
 
-def read_double(token: Column) -> Column:
+def read_double(value: Column) -> Column:
     """A finite JSON number, or a quoted decimal; else null."""
-    return F.when(_is_number(token), finite(token.cast("double"))).when(
-        _is_string(token), parse_decimal(F.btrim(token, F.lit('"')))
+    token = F.to_json(value)
+    return F.when(_is_number(token), token.cast("double")).otherwise(
+        parse_decimal(_unquoted(token))
     )
 
 
 _READERS = {"string": read_text, "int": read_integer, "double": read_double}
 
 
-def read_field(token: Column, name: str) -> Column:
-    """Read a token as the type declared for the field ``name``; null if it is unreadable."""
-    return _READERS[PAYLOAD_TYPES[name]](token)
+def read_field(value: Column, name: str) -> Column:
+    """Read a value as the type declared for the field ``name``; null if it is unreadable."""
+    return _READERS[PAYLOAD_TYPES[name]](value)
+
+
+def _is_number(token: Column) -> Column:
+    """A number beyond all doubles prints as the string "Infinity", and so isn't one."""
+    return F.ascii(token).between(ord("-"), ord("9"))
+
+
+def _unquoted(token: Column) -> Column:
+    return F.btrim(token, F.lit('"'))
 
 
 def json_type(value: Column) -> Column:

@@ -6,18 +6,18 @@ If a name repeats, the last value counts.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewline.functions.barrier import behind_barrier
 from brewline.functions.checks import FAULT_TYPES, fault
-from brewline.functions.payloads import read_field, token_of
+from brewline.functions.payloads import read_field
 from brewline.schemas import ddl
 
 
 def with_fields(records: DataFrame, *names: str) -> DataFrame:
     """Add ``is_object`` and a typed column per named field, null where it is unreadable."""
-    return _with_tokens(records, names).select(*records.columns, behind_barrier(_typed(names)))
+    return _keep(records, _decode(records, names), "is_object", *names)
 
 
 def with_required_fields(records: DataFrame, *names: str) -> DataFrame:
@@ -25,20 +25,18 @@ def with_required_fields(records: DataFrame, *names: str) -> DataFrame:
 
     Both are null for an object in which every named field is readable.
     """
-    first = F.when(F.col("payload").isNull(), fault("null_payload"))
-    first = first.when(F.col("_document").isNull(), fault("not_object"))
+    first = F.when(F.isnull("payload"), fault("null_payload"))
+    first = first.when(~F.col("is_object"), fault("not_object"))
     for name in names:
+        value = F.col("_values")[name]
         reason = (
-            F.when(_token(name).isNull(), "missing_field")
-            .when(_token(name) == "null", "null_field")
+            F.when(value.isNull(), "missing_field")
+            .when(F.is_variant_null(value), "null_field")
             .otherwise("unreadable_field")
         )
-        first = first.when(F.col(name).isNull(), fault(reason, name))
-    typed = _typed(names)
-    checked = _with_tokens(records, names).withColumns(typed).withColumn("_fault", first)
-    added = {name: F.col(name) for name in typed}
-    added |= {name: F.col("_fault")[name] for name in FAULT_TYPES}
-    return checked.select(*records.columns, behind_barrier(added))
+        first = first.when(F.isnull(name), fault(reason, name))
+    checked = _decode(records, names).withColumn("_fault", first).select("*", "_fault.*")
+    return _keep(records, checked, "is_object", *names, *FAULT_TYPES)
 
 
 def readable(records: DataFrame, *names: str) -> DataFrame:
@@ -50,8 +48,8 @@ def readable(records: DataFrame, *names: str) -> DataFrame:
 def with_members(records: DataFrame, *names: str) -> DataFrame:
     """Like ``with_fields``, and add ``members``: every field, known or not, as a variant map."""
     members = F.variant_get("_document", "$[0]", "map<string,variant>")
-    added = _typed(names) | {"members": members}
-    return _with_tokens(records, names).select(*records.columns, behind_barrier(added))
+    decoded = _decode(records, names).withColumn("members", members)
+    return _keep(records, decoded, "is_object", *names, "members")
 
 
 def unpack(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -59,8 +57,8 @@ def unpack(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return records.select("*", F.inline(F.array(F.from_json("payload", ddl(types)))))
 
 
-def _with_tokens(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add ``_document``, an array that starts with the parsed object, and the fields' tokens.
+def _decode(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the typed fields, their raw ``_values``, and a ``_document`` that starts with the object.
 
     Spark's parser stops after the first JSON value and overlooks what follows. So the payload is
     parsed as ``[payload, checksum]``, and is whole only if the checksum comes out second.
@@ -71,21 +69,17 @@ def _with_tokens(records: DataFrame, names: Sequence[str]) -> DataFrame:
     bracketed = F.concat(F.lit("["), payload, F.lit(","), checksum.cast("string"), F.lit("]"))
     opens_object = payload.startswith("{") | payload.rlike(r"\A[ \t\r\n]++\{")
     is_whole = F.try_variant_get("_parsed", "$[1]", "bigint") == checksum
-    tokens = {
-        f"_{name}_token": token_of(F.variant_get("_document", f"$[0].{name}", "variant"))
-        for name in names
-    }
+    wanted = ddl(dict.fromkeys(names, "variant"))
     return (
         records.withColumn("_parsed", F.when(opens_object, F.try_parse_json(bracketed)))
         .withColumn("_document", F.when(is_whole, F.col("_parsed")))
-        .withColumns(tokens)
+        .withColumn("_values", F.variant_get("_document", "$[0]", f"struct<{wanted}>"))
+        .withColumns(
+            {"is_object": F.isnotnull("_document")}
+            | {name: read_field(F.col("_values")[name], name) for name in names}
+        )
     )
 
 
-def _token(name: str) -> Column:
-    return F.col(f"_{name}_token")
-
-
-def _typed(names: Sequence[str]) -> dict[str, Column]:
-    fields = {name: read_field(_token(name), name) for name in names}
-    return {"is_object": F.col("_document").isNotNull()} | fields
+def _keep(records: DataFrame, decoded: DataFrame, *added: str) -> DataFrame:
+    return decoded.select(*records.columns, behind_barrier(*added))

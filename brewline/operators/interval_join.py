@@ -1,5 +1,6 @@
 """The join of drinks to the nutrition records of their key that were sent close in time."""
 
+import math
 from collections.abc import Mapping
 from datetime import timedelta
 
@@ -13,6 +14,7 @@ from brewline.operators.keyed import union_tagged
 from brewline.session import shuffle_partitions
 
 _WORK_PER_LANE = 200_000
+_SAMPLED_PER_CROWDED_SIDE = 10
 _MAX_CROWDED_KEYS = 1_000
 
 
@@ -87,17 +89,19 @@ def plan_lanes(
     bound: timedelta = JOIN_BOUND,
     lane_work: int = _WORK_PER_LANE,
 ) -> dict[str, int]:
-    """The ``lanes`` that the most crowded keys need, judging by stored records.
+    """The ``lanes`` that the most crowded keys need, judging by a sample of stored records.
 
     A cell's work is its drinks and their pairs. This only balances the join; keys beyond the most
     crowded ones are joined all the same.
     """
     cell = time_cell(F.unix_millis("rec_time"), bound)
     records = union_tagged({"drink": drinks, "nutrition": nutrition}, "side")
+    share = min(1.0, _SAMPLED_PER_CROWDED_SIDE / math.sqrt(lane_work))
     is_drink = F.col("side") == "drink"
-    work = F.count_if(is_drink).cast("double") * (F.count_if(~is_drink) + 1)
+    work = F.count_if(is_drink) / share * (F.count_if(~is_drink) / share + 1)
     crowded = (
         records.where(F.isnotnull("rec_key"))
+        .sample(share, seed=0)
         .groupBy("rec_key", cell)
         .agg(F.ceil(work / lane_work).alias("lanes"))
         .where(F.col("lanes") > 1)

@@ -37,8 +37,7 @@ def with_watermark(stream: DataFrame, grace: timedelta) -> DataFrame:
     For that, later filters are kept from being moved ahead of it.
     """
     marked = stream.withWatermark("rec_time", duration(grace + timedelta(milliseconds=1)))
-    others = {name: F.col(name) for name in stream.columns if name != "rec_time"}
-    return marked.select("rec_time", behind_barrier(others))
+    return marked.select("rec_time", behind_barrier(*stream.drop("rec_time").columns))
 
 
 def is_late(bound: timedelta = JOIN_BOUND) -> Column:

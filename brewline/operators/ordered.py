@@ -52,7 +52,7 @@ def scan(
 ) -> DataFrame:
     """Add a column per fold, computed within each group of ``keys`` in the given ``order``.
 
-    The order columns hold integers or texts, are never null and tell a group's rows apart.
+    The order columns hold finite numbers or texts, are never null and tell a group's rows apart.
     ``rows`` is read more than once. If that is costly, pass as ``outline`` cheaper rows with about
     the same keys and order values: they decide the balance of the slices, never the result.
     """

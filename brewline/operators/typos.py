@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brewline.session import materialize
+
 
 def one_edit_pairs(names: DataFrame, column: str) -> DataFrame:
     """Rows whose distinct texts in ``column`` differ by one inserted or replaced character.
@@ -10,28 +12,29 @@ def one_edit_pairs(names: DataFrame, column: str) -> DataFrame:
     The two rows of a pair are the structs ``a`` and ``b``, in the order of their texts. Every name
     is hashed once per character with that character left out. Two names differ by a replacement
     if they share a hash at the same place, and by an insertion if one's hash is that of the whole
-    other. Only true pairs meet in these joins, however many names share a beginning or an end.
+    other. Only hashes are shuffled, and only true pairs meet, however alike the names are.
     """
     name, place = F.col(column), F.col("place")
-    entries = names.where(F.length(name) > 0).select(name, F.struct(*names.columns).alias("entry"))
+    entries = materialize(names.where(F.length(name) > 0).withColumn("_id", F.xxhash64(name)))
     rest = F.concat(F.left(name, place - 1), F.substr(name, place + 1))
-    shortened = entries.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(name)))).select(
-        "entry", "place", F.xxhash64(rest).alias("hash")
-    )
-    whole = entries.select(F.col("entry").alias("other"), F.xxhash64(name).alias("hash"))
+    places = entries.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(name))))
+
+    # Spark's size estimate overlooks that names were multiplied, so a broadcast is ruled out.
+    shortened = places.select("_id", "place", F.xxhash64(rest).alias("rest")).hint("merge")
+    replaced = shortened.join(shortened.withColumnRenamed("_id", "other"), ["rest", "place"])
+    inserted = shortened.select("_id", F.col("rest").alias("other"))
+    candidates = replaced.where(F.col("_id") < F.col("other")).select(
+        "_id", "other"
+    ).union(inserted)
 
-    # Hashing multiplies the names beyond Spark's size estimate, so a broadcast is ruled out.
-    others = shortened.withColumnRenamed("entry", "other").hint("merge")
-    text, other_text = F.col("entry")[column], F.col("other")[column]
-    replaced = shortened.join(others, ["hash", "place"]).where(text < other_text)
-    inserted = shortened.hint("merge").join(whole, "hash")
-    in_order = text < other_text
+    by_id = entries.select("_id", F.struct(name, *names.drop(column).columns).alias("entry"))
     return (
-        replaced.unionByName(inserted)
-        .where(F.levenshtein(text, other_text, 1) == 1)
+        candidates.join(by_id.toDF("other", "other_entry").hint("merge"), "other")
+        .join(by_id, "_id")
+        .where(F.levenshtein(F.col("entry")[column], F.col("other_entry")[column], 1) == 1)
         .select(
-            F.when(in_order, F.col("entry")).otherwise(F.col("other")).alias("a"),
-            F.when(in_order, F.col("other")).otherwise(F.col("entry")).alias("b"),
+            F.least("entry", "other_entry").alias("a"),
+            F.greatest("entry", "other_entry").alias("b"),
         )
         .distinct()
     )

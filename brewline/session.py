@@ -19,6 +19,8 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
         "spark.sql.session.timeZone": "UTC",
         # Recording the Python call site of every expression costs milliseconds each.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A stream batch generates more classes than the default 100, and would compile them anew.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Unlike the default INT96, this type has statistics, so time filters skip row groups.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     }

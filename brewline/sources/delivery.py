@@ -6,7 +6,7 @@ files are split among tasks, since no field holds a line break.
 
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brewline.session import materialize
@@ -20,47 +20,48 @@ _ANY_FILE_AGE = "36500d"
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file under ``folder``, numbered as by ``number_lines``."""
-    text = spark.read.options(**_TEXT_OPTIONS).text(folder)
-    return number_lines(_raw_lines(text, folder))
+    return number_lines(_raw_lines(spark.read.options(**_TEXT_OPTIONS).text(folder)), folder)
 
 
 def watch_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the files that arrive under ``folder``; each batch goes to ``number_lines``."""
-    text = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge=_ANY_FILE_AGE).text(folder)
-    return _raw_lines(text, folder)
+    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge=_ANY_FILE_AGE)
+    return _raw_lines(reader.text(folder))
 
 
-def number_lines(raw_lines: DataFrame) -> DataFrame:
-    """Give each line its ``line_no`` in its file and its ``line_id`` over all files by name.
+def number_lines(raw_lines: DataFrame, folder: str) -> DataFrame:
+    """Give each line its ``file_name`` within ``folder``, its ``line_no``, and a ``line_id``.
 
-    A task reads a split of a file in order, so a line's number is its place in the split plus the
-    lines of earlier splits. The lines are never sorted; only one row per split is, which is no
-    more than Spark itself holds to plan the scan.
+    Ids run through the files in the order of their names. A task reads a split of a file in order,
+    so a line's number is its place in the split plus the lines of earlier splits. The lines are
+    never sorted; only one row per split is, which is no more than Spark holds to plan the scan.
     """
-    split = ["file_name", "split_start"]
+    split = ["file_path", "file_block_start"]
     lines = materialize(raw_lines.withColumn("place", F.monotonically_increasing_id()))
-    earlier = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.orderBy("file_name", "file_block_start")
     splits = (
         lines.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.min("place").alias("first"))
-        .withColumn("earlier", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+        .withColumn("file_name", _name_within(Folder(lines.sparkSession, folder)))
+        .withColumn("earlier", F.sum("lines").over(in_order) - F.col("lines"))
         .withColumn("earlier_files", F.min("earlier").over(Window.partitionBy("file_name")))
     )
     line_id = F.col("earlier") + F.col("place") - F.col("first") + 1
+    text = F.col("value")
+    without_line_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return lines.join(materialize(splits), split).select(
         line_id.alias("line_id"),
         "file_name",
         (line_id - F.col("earlier_files")).alias("line_no"),
-        "line_text",
+        without_line_end.alias("line_text"),
     )
 
 
-def _raw_lines(text: DataFrame, folder: str) -> DataFrame:
-    prefix = urlsplit(Folder(text.sparkSession, folder).uri()).path + "/"
-    path = F.col("_metadata.file_path")
-    relative = F.substr(path, F.instr(path, prefix) + len(prefix))
-    return text.select(
-        F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-    )
+def _raw_lines(text: DataFrame) -> DataFrame:
+    return text.select("value", "_metadata.file_path", "_metadata.file_block_start")
+
+
+def _name_within(folder: Folder) -> Column:
+    prefix = urlsplit(folder.uri()).path + "/"
+    relative = F.substr("file_path", F.instr("file_path", prefix) + len(prefix))
+    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))

@@ -163,9 +163,13 @@ class KeyedTable:
             merged = self.table.read().unionByName(rows)
             self.table.replace(self._winners(merged), tag)
 
-    def read(self, before: str | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._winners(self.table.read(before))
+        return self._winners(self.table.read())
+
+    def read_keys_of(self, rows: DataFrame, before: str | None = None) -> DataFrame:
+        """The rows that were current for the keys of ``rows``, until the tag ``before``."""
+        return self._winners(self.table.read(before).join(rows, list(self.keys), "left_semi"))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.order).where(~F.expr(self.deleted))

@@ -17,7 +17,7 @@ def start_csv_watch(folder: str, table: Table, quarantine: Table, run: Run) -> l
     """
 
     def append(raw_lines: DataFrame, tag: str) -> None:
-        with validated(number_lines(raw_lines), quarantine, tag=tag) as valid:
+        with validated(number_lines(raw_lines, folder), quarantine, tag=tag) as valid:
             table.append(with_new_ids(valid, after=table.read(before=tag)), tag)
 
     return run.catch_up(run.each_batch("files", watch_delivery(table.spark, folder), append))

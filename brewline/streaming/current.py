@@ -86,15 +86,14 @@ def start_current_totals(
     totals = run.state_table(topics.spark, "totals", ddl({"rec_key": "string"} | _TOTAL_TYPES))
 
     def update(batch: DataFrame, tag: str) -> None:
-        arrived = latest_per_key(batch.select(*_LAST_RECORD_TYPES), _VARIANT, ["rec_offset"])
-        known = last_records.read(before=tag).select(
-            *_VARIANT, F.struct("rec_offset", "calories").alias("old")
-        )
-        is_newer = F.isnull("old") | (F.col("rec_offset") > F.col("old.rec_offset"))
-        with cached(arrived.join(known, _VARIANT, "left").where(is_newer)) as changes:
-            last_records.upsert(changes.drop("old"), tag)
-            withdrawn = changes.where(F.isnotnull("old")).select("milk", "old.calories")
-            terms = [_shares(changes, 1), _shares(withdrawn, -1), totals.read(before=tag)]
+        newest = latest_per_key(batch.select(*_LAST_RECORD_TYPES), _VARIANT, ["rec_offset"])
+        with cached(newest):
+            last_records.upsert(newest, tag)
+            terms = [
+                totals.read(before=tag),
+                _shares(last_records.read_keys_of(newest, before=tag), -1),
+                _shares(last_records.read_keys_of(newest), 1),
+            ]
             sums = (F.sum(name).alias(name) for name in _TOTAL_TYPES)
             totals.replace(union_all(terms).groupBy("rec_key").agg(*sums), tag)
         updates = totals.read().select("rec_key", encode(_TOTAL_TYPES).alias("payload"))
@@ -131,7 +130,7 @@ def start_band_alerts(
     def compare(batch: DataFrame, tag: str) -> None:
         with cached(batch.select(*_LAST_RECORD_TYPES, "rec_time")) as arrived:
             newest = latest_per_key(arrived.drop("rec_time"), _VARIANT, ["rec_offset"])
-            known = last_records.read(before=tag).join(newest, _VARIANT, "left_semi")
+            known = last_records.read_keys_of(newest, before=tag)
             previous = {"previous": before(F.max, F.struct("rec_offset", "calories"))}
             scanned = scan(union_all([arrived, known]), _VARIANT, ["rec_offset"], previous, arrived)
             alerts = _band_changes(scanned.where(F.isnotnull("rec_time")), threshold)

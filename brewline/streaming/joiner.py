@@ -55,7 +55,8 @@ class Joiner:
     """The job's topics and limits.
 
     A record that trails the slower input by more than the join window's width is late. It is
-    still split by calories, but its partners may have been released.
+    still split by calories, but its partners may have been released. While one input is silent,
+    nothing is released.
     """
 
     topics: Topics
