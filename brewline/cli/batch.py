@@ -2,7 +2,7 @@
 
 import inspect
 from argparse import Namespace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +51,7 @@ from brewline.sources.dataset import PRODUCTS
 from brewline.sources.delivery import read_delivery
 from brewline.sources.tables import Table
 from brewline.sources.topics import FolderTopics
+from brewline.streaming.copies import read_archive, restore_days
 
 commands = Commands()
 
@@ -204,6 +205,18 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     backfill_range(drinks, nutrition, table, args.start, args.end, args.periods, args.bound)
 
 
+@commands.add(
+    argument("archive", "folder of the archive"),
+    TOPICS,
+    argument("--first-day", "first UTC date to restore", type=date.fromisoformat, required=True),
+    argument("--last-day", "last UTC date to restore", type=date.fromisoformat, required=True),
+)
+def restore(spark: SparkSession, args: Namespace) -> None:
+    """Put archived days back into topics, so that the jobs can replay them."""
+    archive = read_archive(spark, args.archive)
+    restore_days(archive, open_topics(spark, args), args.first_day, args.last_day)
+
+
 @commands.add(
     argument("name", "a name from the command 'queries'", metavar="NAME", choices=all_queries()),
     argument("data_dir", "folder of the stored tables"),

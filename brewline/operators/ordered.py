@@ -16,8 +16,9 @@ from pyspark.sql.types import ArrayType, StructType
 
 from brewline.session import shuffle_partitions
 
-_SLICES_PER_PARTITION = 4
 MAX_SLICES = 20_000
+
+_SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 20
 
 
@@ -97,7 +98,7 @@ def _fold(
     columns = {}
     for name, fold in folds.items():
         direction = F.desc_nulls_first if fold.backward else F.asc_nulls_first
-        window = Window.partitionBy(*keys or [F.lit(0)]).orderBy(*map(direction, order))
+        window = Window.partitionBy(*keys).orderBy(*map(direction, order))
         columns[name] = fold.aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
     return rows.withColumns(columns)
 

@@ -22,6 +22,9 @@ class BrokerTopics(Topics):
 
     The broker assigns offsets and knows nothing of tags, so a repeated batch is delivered again:
     delivery is at least once. ``options`` go to the connector, for example for authentication.
+
+    A broker orders records only within a partition. Jobs that go by one order of arrival, as
+    reader positions and the test for late records do, need topics with a single partition.
     """
 
     spark: SparkSession

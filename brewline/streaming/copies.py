@@ -1,6 +1,7 @@
 """Unchanged copies of topics: an archive by day, and mirrors between a broker and folders."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brewline.functions.times import utc_date
 from brewline.operators.keyed import union_tagged
-from brewline.schemas import RECORD_SCHEMA
+from brewline.schemas import RECORD_FIELDS, RECORD_SCHEMA
 from brewline.session import work_folder
 from brewline.sources.dataset import INPUT_RECORDS, TOPIC_OF_TABLE, StoredTopics
 from brewline.sources.topics import Topics, TopicSource, new_topics
@@ -38,6 +39,12 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     return spark.read.schema(_ARCHIVE_SCHEMA).parquet(archive)
 
 
+def restore_days(archive: DataFrame, topics: Topics, first_day: date, last_day: date) -> None:
+    """Put the archived records of a range of days back into their topics, to be replayed."""
+    days = archive.where(F.col("rec_date").between(first_day, last_day))
+    topics.forward(days.select(*RECORD_FIELDS))
+
+
 def start_mirror(
     source: TopicSource, target: Topics, names: Sequence[str], run: Run
 ) -> list[StreamingQuery]:
