@@ -13,7 +13,9 @@ from brewline.functions.times import millis
 from brewline.operators.keyed import union_tagged
 from brewline.session import shuffle_partitions
 
+# Work is counted in pairs.
 _WORK_PER_LANE = 200_000
+_WORK_PER_RECORD = 10
 _SAMPLED_PER_CROWDED_SIDE = 10
 _MAX_CROWDED_KEYS = 1_000
 
@@ -91,26 +93,33 @@ def plan_lanes(
 ) -> dict[str, int]:
     """The ``lanes`` that the most crowded keys need, judging by a sample of stored records.
 
-    A cell's work is its drinks and their pairs. This only balances the join; keys beyond the most
+    A cell's work is its drinks and their pairs. A key gets enough lanes for its busiest cell, but
+    no more than pay for copying its nutrition. This only balances the join: keys beyond the most
     crowded ones are joined all the same.
     """
-    cell = time_cell(F.unix_millis("rec_time"), bound)
-    records = union_tagged({"drink": drinks, "nutrition": nutrition}, "side")
     share = min(1.0, _SAMPLED_PER_CROWDED_SIDE / math.sqrt(lane_work))
-    is_drink = F.col("side") == "drink"
-    work = F.count_if(is_drink) / share * (F.count_if(~is_drink) / share + 1)
+    tasks = shuffle_partitions(drinks.sparkSession)
+    sides = {"drinks": drinks, "nutrition": nutrition}
+
+    def estimate(side: str) -> Column:
+        # A single sampled record is most likely the only one, and isn't scaled up.
+        sampled = F.count_if(F.col("side") == side)
+        return F.greatest(sampled, (sampled - 1) / share).alias(side)
+
+    busiest = F.max(F.col("drinks") * (F.col("nutrition") + _WORK_PER_RECORD))
+    copying = _WORK_PER_RECORD * (F.sum("nutrition") + 1) / tasks
+    lanes = F.least(busiest / lane_work, F.sqrt(busiest / copying), F.lit(tasks))
     crowded = (
-        records.where(F.isnotnull("rec_key"))
+        union_tagged(sides, "side")
+        .where(F.isnotnull("rec_key"))
         .sample(share, seed=0)
-        .groupBy("rec_key", cell)
-        .agg(F.ceil(work / lane_work).alias("lanes"))
-        .where(F.col("lanes") > 1)
+        .groupBy("rec_key", time_cell(F.unix_millis("rec_time"), bound))
+        .agg(*map(estimate, sides))
         .groupBy("rec_key")
-        .agg(F.max("lanes").alias("lanes"))
-        .orderBy(F.desc("lanes"))
+        .agg(F.ceil(lanes).alias("lanes"))
+        .where(F.col("lanes") > 1)
     )
-    most = shuffle_partitions(drinks.sparkSession)
-    return {key: min(lanes, most) for key, lanes in crowded.take(_MAX_CROWDED_KEYS)}
+    return dict(crowded.orderBy(F.desc("lanes")).take(_MAX_CROWDED_KEYS))
 
 
 def _lane_count(lanes: Mapping[str, int]) -> Column:

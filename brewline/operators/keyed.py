@@ -12,8 +12,8 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
 
 
-def union_tagged(parts: Mapping[str, DataFrame], tag: str) -> DataFrame:
-    """All rows of ``parts``, with the name of their part in the column ``tag``."""
+def union_tagged(parts: Mapping[str | bool, DataFrame], tag: str) -> DataFrame:
+    """All rows of ``parts``, with the label of their part in the column ``tag``."""
     return union_all(rows.withColumn(tag, F.lit(name)) for name, rows in parts.items())
 
 

@@ -73,14 +73,21 @@ def latest_pairs(
     return latest_per_key(candidates, ["product_name"], PAIR_ORDER)
 
 
-def merge_payloads(pairs: DataFrame, drinks: DataFrame, nutrition: DataFrame) -> DataFrame:
-    """Fetch the two records of each pair by offset, and merge their payloads."""
+def merge_payloads(
+    pairs: DataFrame, drinks: DataFrame, nutrition: DataFrame, *carried: str
+) -> DataFrame:
+    """Fetch the two records of each pair by offset, and add their merged ``payload``.
+
+    The ``carried`` columns of both records come along as ``drink_<name>`` and ``nutrition_<name>``.
+    """
+    kept = pairs.columns
     for side, records in {"drink": drinks, "nutrition": nutrition}.items():
-        payloads = records.select(F.col("rec_offset").alias(f"{side}_offset"), "payload")
-        fetched = with_members(pairs.join(payloads, f"{side}_offset"))
-        pairs = fetched.select(*pairs.columns, *merge_inputs(side))
-    merged = with_merged_payload(pairs)
-    return merged.select("product_name", *PAIR_ORDER, F.col("merged").alias("payload"))
+        renamed = [f"{side}_{name}" for name in carried]
+        wanted = records.select("payload", "rec_offset", *carried)
+        fetched = pairs.join(wanted.toDF("payload", f"{side}_offset", *renamed), f"{side}_offset")
+        pairs = with_members(fetched).select(*pairs.columns, *renamed, *merge_inputs(side))
+        kept += renamed
+    return with_merged_payload(pairs).select(*kept, F.col("merged").alias("payload"))
 
 
 def _moment(at: Column, kind: int) -> Column:

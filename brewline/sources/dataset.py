@@ -51,10 +51,15 @@ def spread(stored: DataFrame) -> DataFrame:
 
     Anything larger than that isn't shuffled.
     """
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    if stored.rdd.getNumPartitions() >= cores:
-        return stored
-    return stored.repartition(cores, stored.columns[0])
+    return _dealt_out(stored) if _has_few_splits(stored) else stored
+
+
+def _has_few_splits(stored: DataFrame) -> bool:
+    return stored.rdd.getNumPartitions() < stored.sparkSession.sparkContext.defaultParallelism
+
+
+def _dealt_out(rows: DataFrame) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, rows.columns[0])
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> DataFrame:
@@ -68,7 +73,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    stream = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _dealt_out(stream) if _has_few_splits(read_table(spark, data_dir, name)) else stream
 
 
 @dataclass(frozen=True)

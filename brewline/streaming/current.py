@@ -23,7 +23,6 @@ from brewline.streaming.runner import Run, new_run
 MILK_TOTALS_TOPIC = "current-milk-totals"
 ALERTS_TOPIC = "calorie-band-alerts"
 
-_VARIANT = list(VARIANT_FIELDS)
 _VARIANT_TYPES = {name: PRODUCT_TYPES[name] for name in VARIANT_FIELDS}
 _LAST_RECORD_TYPES = _VARIANT_TYPES | {"rec_offset": "bigint", "calories": "int"}
 _TOTAL_TYPES = dict.fromkeys(("variants", "over_200", "total_calories"), "bigint")
@@ -50,14 +49,11 @@ def start_current_products(topics: Topics, table: KeyedTable, run: Run) -> list[
     On each side the record sent last is current, so a late older one changes nothing. A deletion
     empties its side, and a key with both sides empty leaves the table.
     """
-    sides = {
-        "drink": _versions(topics.stream(DRINKS_TOPIC), "drink", "milk", "calories"),
-        "nutrition": _versions(
-            topics.stream(NUTRITION_TOPIC), "nutrition", "sugar_g", "caffeine_mg"
-        ),
-    }
+    sides = ("drink", "nutrition")
+    drinks = _versions(topics.stream(DRINKS_TOPIC), "drink", "milk", "calories")
+    nutrition = _versions(topics.stream(NUTRITION_TOPIC), "nutrition", "sugar_g", "caffeine_mg")
     current = (
-        union_all(sides.values())
+        union_all([drinks, nutrition])
         .groupBy("rec_key")
         .agg(*(F.max(side).alias(side) for side in sides), F.count("*").alias("revision"))
         .select("rec_key", *(f"{side}.contents.*" for side in sides), "revision")
@@ -86,7 +82,7 @@ def start_current_totals(
     totals = run.state_table(topics.spark, "totals", ddl({"rec_key": "string"} | _TOTAL_TYPES))
 
     def update(batch: DataFrame, tag: str) -> None:
-        newest = latest_per_key(batch.select(*_LAST_RECORD_TYPES), _VARIANT, ["rec_offset"])
+        newest = latest_per_key(batch.select(*_LAST_RECORD_TYPES), VARIANT_FIELDS, ["rec_offset"])
         with cached(newest):
             last_records.upsert(newest, tag)
             terms = [
@@ -99,9 +95,8 @@ def start_current_totals(
         updates = totals.read().select("rec_key", encode(_TOTAL_TYPES).alias("payload"))
         topics.publish(updates, target, tag)
 
-    return run.catch_up(
-        run.each_batch("variants", readable(records, *_VARIANT, "calories"), update)
-    )
+    drinks = readable(records, *VARIANT_FIELDS, "calories")
+    return run.catch_up(run.each_batch("variants", drinks, update))
 
 
 def _shares(variants: DataFrame, sign: int) -> DataFrame:
@@ -129,15 +124,18 @@ def start_band_alerts(
 
     def compare(batch: DataFrame, tag: str) -> None:
         with cached(batch.select(*_LAST_RECORD_TYPES, "rec_time")) as arrived:
-            newest = latest_per_key(arrived.drop("rec_time"), _VARIANT, ["rec_offset"])
+            newest = latest_per_key(arrived.drop("rec_time"), VARIANT_FIELDS, ["rec_offset"])
             known = last_records.read_keys_of(newest, before=tag)
             previous = {"previous": before(F.max, F.struct("rec_offset", "calories"))}
-            scanned = scan(union_all([arrived, known]), _VARIANT, ["rec_offset"], previous, arrived)
+            scanned = scan(
+                union_all([arrived, known]), VARIANT_FIELDS, ["rec_offset"], previous, arrived
+            )
             alerts = _band_changes(scanned.where(F.isnotnull("rec_time")), threshold)
             topics.forward(alerts.withColumn("topic", F.lit(target)), tag)
             last_records.upsert(newest, tag)
 
-    return run.catch_up(run.each_batch("alerts", readable(records, *_VARIANT, "calories"), compare))
+    drinks = readable(records, *VARIANT_FIELDS, "calories")
+    return run.catch_up(run.each_batch("alerts", drinks, compare))
 
 
 def _band_changes(records: DataFrame, threshold: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Only one pair per product is wanted, and a stream-stream join would first produce them all, which
 for a busy key is the square of its traffic. So the joiner keeps the records that can still find a
-partner in a state table, and runs the linear ``latest_pairs`` over them for the keys in each batch.
+partner in a state table, and runs the linear ``latest_pairs`` over them in each batch.
 A second query remembers each product's best pair so far and publishes its updates.
 """
 
@@ -27,7 +27,7 @@ from brewline.functions.checks import FAULT_TYPES
 from brewline.functions.drinks import band_topic
 from brewline.functions.times import millis
 from brewline.operators.decode import with_fields, with_required_fields
-from brewline.operators.keyed import latest_per_key, union_all
+from brewline.operators.keyed import latest_per_key, union_all, union_tagged
 from brewline.operators.lateness import window_width
 from brewline.operators.latest_pairs import (
     COMPLETE_DRINK_SCHEMA,
@@ -47,7 +47,7 @@ from brewline.streaming.runner import Run, new_run
 # A joined record names the two records that it was made from.
 SOURCE_HEADERS = {"drink_offset": "bigint", "nutrition_offset": "bigint"}
 
-_OPEN_SCHEMA = f"{RECORD_SCHEMA}, product_name string"
+_OPEN_SCHEMA = f"{RECORD_SCHEMA}, product_name string, is_new boolean"
 
 
 @dataclass(frozen=True)
@@ -90,8 +90,9 @@ class Joiner:
             self.topics.forward(self._split(batch), tag)
             arrivals = batch.where(F.isnull("reason") & F.isnotnull("rec_key"))
             kept = self._still_open(self.open_records.read(before=tag))
-            self.open_records.replace(arrivals.select(*kept.columns).union(kept), tag)
-            self._candidates.append(self._pair(arrivals.select("rec_key").distinct()), tag)
+            state = union_tagged({True: arrivals, False: kept}, "is_new")
+            self.open_records.replace(state.select(*kept.columns), tag)
+        self._candidates.append(self._new_latest_pairs(), tag)
 
     def _sides(self, records: DataFrame) -> tuple[DataFrame, DataFrame]:
         topic = F.col("topic")
@@ -99,12 +100,12 @@ class Joiner:
 
     def _split(self, batch: DataFrame) -> DataFrame:
         """A drink with calories but no name is split, and is also a dead letter of the join."""
-        dead_letters = F.when(F.col("topic") == self.drinks, dead_letter_topic(self.drinks))
+        dead_letters = F.when(
+            F.col("topic") == self.drinks, dead_letter_topic(self.drinks)
+        ).otherwise(dead_letter_topic(self.nutrition))
         destinations = F.array(
             F.when(F.isnotnull("calories"), band_topic(self.threshold)),
-            F.when(
-                F.isnotnull("reason"), dead_letters.otherwise(dead_letter_topic(self.nutrition))
-            ),
+            F.when(F.isnotnull("reason"), dead_letters),
         )
         addressed = batch.withColumn("topic", F.explode(destinations)).where(F.isnotnull("topic"))
         return addressed.select(*RECORD_FIELDS, *FAULT_TYPES)
@@ -118,10 +119,11 @@ class Joiner:
         reach = millis(window_width(self.bound) + self.bound)
         return records.where(sent >= min(stream_times) - reach)
 
-    def _pair(self, keys: DataFrame) -> DataFrame:
-        records = self.open_records.read()
-        pairs = latest_pairs(*self._sides(records.join(keys, "rec_key", "left_semi")), self.bound)
-        return merge_payloads(pairs, *self._sides(records))
+    def _new_latest_pairs(self) -> DataFrame:
+        """A latest pair of two older records was already known in an earlier batch."""
+        sides = self._sides(self.open_records.read())
+        merged = merge_payloads(latest_pairs(*sides, self.bound), *sides, "is_new")
+        return merged.where("drink_is_new OR nutrition_is_new")
 
     def _publish(self, latest: DataFrame, tag: str) -> None:
         records = latest.withColumnsRenamed({"product_name": "rec_key", "pair_time": "rec_time"})

@@ -92,7 +92,8 @@ def test_lighter_alternatives_are_the_nearest(spark, data_dir):
         np.testing.assert_allclose([group["distance"], actual], [least, least], 1e-6, 1e-12)
 
 
-def test_nearest_points_look_beyond_their_own_tile(spark):
+def test_nearest_points_look_beyond_their_own_tile(spark, monkeypatch):
+    monkeypatch.setattr("brewline.operators.nearest_points._QUERIES_PER_TASK", 25)
     random = np.random.default_rng(0)
     targets, queries = random.normal(size=(1500, 3)), random.normal(1, 2, size=(400, 3))
 
