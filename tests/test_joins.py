@@ -16,9 +16,10 @@ from brewline.plans.joins.backfill import (
 from brewline.plans.joins.coverage import coverage_by_key
 from brewline.plans.joins.pairs import merge_open_payloads, merge_pairs, pair_records
 from brewline.schemas import PRODUCT_FIELDS
+from brewline.session import materialize
 from brewline.sources.dataset import DRINKS, NUTRITION, read_table
 from tests.brute_force import latest_merged_pairs, merged_pairs, near, read_field
-from tests.builders import START, record, records, stored_rows
+from tests.builders import START, record, records, settings, stored_rows
 from tests.comparison import assert_same_rows, rows_of
 from tests.odd_data import HOT_NAME
 
@@ -69,10 +70,32 @@ def test_merged_payloads_equal_brute_force(spark, request, data):
     assert_same_rows([(*row[:2], json.loads(row[2]), *row[3:]) for row in found], expected)
 
 
+def test_crowded_keys_get_as_many_lanes_as_pay_off(spark):
+    def sent(key, count, seconds=0):
+        return [record(0, key, "{}", seconds)] * count
+
+    drinks = sent("crowded", 200) + sent("costly to copy", 200) + sent("quiet", 3)
+    nutrition = sent("crowded", 5) + sent("costly to copy", 200, 7200) + sent("quiet", 3)
+    lanes = plan_lanes(records(spark, drinks), records(spark, nutrition), lane_work=100)
+    assert lanes == {"crowded": 8, "costly to copy": 3}
+
+
+def test_a_crowded_cell_is_found_in_a_sample_and_shared_among_tasks(spark):
+    def burst(size):
+        constants = {"rec_key": "busy", "payload": "{}", "rec_time": START}
+        offsets = spark.range(size).toDF("rec_offset")
+        return offsets.withColumns({name: F.lit(value) for name, value in constants.items()})
+
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, shuffled):
+        pairs = pair_records(materialize(burst(4000)), materialize(burst(1000)))
+        per_task = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4_000_000 and max(per_task) < 2_000_000
+
+
 def test_spreading_hot_keys_changes_no_pair(spark, odd_dir):
     drinks, nutrition = (read_table(spark, odd_dir, name) for name in (DRINKS, NUTRITION))
-    lanes = plan_lanes(drinks, nutrition, lane_work=50)
-    assert lanes[HOT_NAME] > 2
+    lanes = {HOT_NAME: 8, "latte": 3}
     pairs = interval_join(as_side(drinks, "drink"), as_side(nutrition, "nutrition"), lanes=lanes)
     left, right = join_inputs(odd_dir)
     expected = [(d["rec_offset"], n["rec_offset"]) for d in left for n in right if near(d, n)]
