@@ -20,7 +20,7 @@ from brewline.schemas import (
     VARIANT_FIELDS,
 )
 from brewline.session import constant_rows, materialize
-from brewline.sources.dataset import PRODUCTS, read_table
+from brewline.sources.dataset import PRODUCTS, read_for_parsing, read_table
 from brewline.sources.tables import Table, new_table
 
 CLEANED_SCHEMA = f"{PRODUCT_SCHEMA}, copies bigint, calories_conflict boolean"
@@ -172,7 +172,7 @@ def dedupe_product_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table with the copies of each variant collapsed into one best row."""
     cleaned = new_table(spark, "cleaned-products", CLEANED_SCHEMA)
     id_map = new_table(spark, "product-id-map", ID_MAP_SCHEMA)
-    collapse_variants(read_table(spark, data_dir, PRODUCTS), cleaned, id_map)
+    collapse_variants(read_for_parsing(spark, data_dir, PRODUCTS), cleaned, id_map)
     return cleaned.read()
 
 
