@@ -60,9 +60,9 @@ def scan(
     group = F.xxhash64(F.lit(0), *keys)
     place = [group.alias("_group"), *order]
     places = (rows if outline is None else outline).select(*place)
-    cuts = _cuts(places)
+    cuts = sample_cuts(places)
     sliced = rows.withColumns(
-        {"_slice": _rank_among(cuts, places.schema, F.struct(*place))}
+        {"_slice": rank_among(cuts, places.schema, F.struct(*place))}
         | {name: fold.value for name, fold in folds.items()}
     )
 
@@ -89,21 +89,10 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
 def slice_number(rows: DataFrame, order: Sequence[Column | str], slices: int) -> Column:
     """An expression that cuts ``rows`` into at most ``slices`` even runs, numbered from 0."""
     places = rows.select(*order)
-    return _rank_among(_cuts(places, slices), places.schema, F.struct(*order))
+    return rank_among(sample_cuts(places, slices), places.schema, F.struct(*order))
 
 
-def _fold(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]
-) -> DataFrame:
-    columns = {}
-    for name, fold in folds.items():
-        direction = F.desc_nulls_first if fold.backward else F.asc_nulls_first
-        window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-        columns[name] = fold.aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
-    return rows.withColumns(columns)
-
-
-def _cuts(places: DataFrame, slices: int | None = None) -> list[Row]:
+def sample_cuts(places: DataFrame, slices: int | None = None) -> list[Row]:
     """Where each slice but the first begins, judged from a sample of bounded size.
 
     The cuts become constants of the plan, so a retried task puts every row where it was before.
@@ -116,7 +105,7 @@ def _cuts(places: DataFrame, slices: int | None = None) -> list[Row]:
     return [sample[start] for start in sorted(starts)]
 
 
-def _rank_among(cuts: Sequence[Row], schema: StructType, place: Column) -> Column:
+def rank_among(cuts: Sequence[Row], schema: StructType, place: Column) -> Column:
     """How many cuts lie at or before ``place``, found by binary search."""
     table = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts])), ArrayType(schema))
     steps = [1 << power for power in reversed(range(max(len(cuts), 1).bit_length()))]
@@ -129,3 +118,14 @@ def _rank_among(cuts: Sequence[Row], schema: StructType, place: Column) -> Colum
 
     # As the only element of an array, the place is computed once instead of at every step.
     return F.transform(F.array(place), search)[0]
+
+
+def _fold(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]
+) -> DataFrame:
+    columns = {}
+    for name, fold in folds.items():
+        direction = F.desc_nulls_first if fold.backward else F.asc_nulls_first
+        window = Window.partitionBy(*keys).orderBy(*map(direction, order))
+        columns[name] = fold.aggregate(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    return rows.withColumns(columns)
