@@ -13,6 +13,7 @@ from brewline.functions.barrier import behind_barrier
 from brewline.functions.checks import FAULT_TYPES, fault
 from brewline.functions.payloads import read_field
 from brewline.schemas import ddl
+from brewline.session import REPEATED_NAMES_SETTING
 
 
 def with_fields(records: DataFrame, *names: str) -> DataFrame:
@@ -63,7 +64,8 @@ def _decode(records: DataFrame, names: Sequence[str]) -> DataFrame:
     Spark's parser stops after the first JSON value and overlooks what follows. So the payload is
     parsed as ``[payload, checksum]``, and is whole only if the checksum comes out second.
     """
-    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Spark reads this when the plan runs, so a session not made by build_session needs it for good.
+    records.sparkSession.conf.set(REPEATED_NAMES_SETTING, "true")
     payload = F.col("payload")
     checksum = F.xxhash64(payload)
     bracketed = F.concat(F.lit("["), payload, F.lit(","), checksum.cast("string"), F.lit("]"))

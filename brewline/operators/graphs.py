@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewline.operators.keyed import lookup
-from brewline.session import materialize
+from brewline.session import LoopState
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -16,9 +16,10 @@ def connected_groups(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("name"), F.least(*ends).alias("least"))
-    edges = materialize(edges.where(F.col("name") != F.col("least")).distinct())
+    passes = LoopState()
+    edges = passes.advance(edges.where(F.col("name") != F.col("least")).distinct())
     while True:
-        stepped = materialize(_small_star(_large_star(edges)))
+        stepped = passes.advance(_small_star(_large_star(edges)))
         edges = stepped.drop("moved")
         if stepped.where("moved").isEmpty():
             centres = edges.select(F.col("least").alias("name"), "least").distinct()
@@ -33,7 +34,8 @@ def chain_ends(steps: DataFrame) -> DataFrame:
     """
     has_next = steps.select(F.col("name").alias("end"), F.lit(False).alias("finished"))
     first = steps.select("name", F.col("next").alias("end"), F.lit(1).cast("bigint").alias("hops"))
-    walks = materialize(lookup(first, has_next, ["end"]).fillna({"finished": True}))
+    passes = LoopState()
+    walks = passes.advance(lookup(first, has_next, ["end"]).fillna({"finished": True}))
 
     finished = F.col("finished")
     open_before = None
@@ -44,7 +46,7 @@ def chain_ends(steps: DataFrame) -> DataFrame:
         )
         pending = walks.where(~finished).select("name", F.col("end").alias("via"), "hops")
         doubled = lookup(pending, onward, ["via"]).withColumn("hops", F.col("hops") + F.col("more"))
-        walks = materialize(walks.where(finished).unionByName(doubled.select(*walks.columns)))
+        walks = passes.advance(walks.where(finished).unionByName(doubled.select(*walks.columns)))
     return walks.select("name", *(F.when(finished, F.col(c)).alias(c) for c in ("end", "hops")))
 
 

@@ -9,6 +9,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewline.sources.folders import Folder
+
+# Lets a JSON object repeat a name, of which the last value then counts.
+REPEATED_NAMES_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 _SETTINGS_LOCK = threading.RLock()
 
 
@@ -23,6 +28,7 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
         "spark.sql.codegen.cache.maxEntries": "2000",
         # Unlike the default INT96, this type has statistics, so time filters skip row groups.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        REPEATED_NAMES_SETTING: "true",
     }
     builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
     return builder.getOrCreate()
@@ -65,10 +71,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     They are written as Parquet, so later steps read only the columns they use, and joins are
     planned with their true size.
     """
+    return _through_parquet(rows, work_folder(rows.sparkSession, "rows"))
+
+
+class LoopState:
+    """Materializes the passes of a loop in which each needs only the one before it."""
+
+    def __init__(self) -> None:
+        self._folder: Folder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, and then remove what the last call stored."""
+        spark = rows.sparkSession
+        folder = Folder.fresh(spark, f"{shared_folder(spark)}/brewline/pass-")
+        stored = _through_parquet(rows, folder.path)
+        if self._folder:
+            self._folder.discard()
+        self._folder = folder
+        return stored
+
+
+def pinned(rows: DataFrame) -> DataFrame:
+    """``rows`` with their present partitions, so that every pass over them reads the same splits.
+
+    Nothing is stored, and the rows stay in the JVM.
+    """
     spark = rows.sparkSession
-    path = work_folder(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    fixed = spark._jsparkSession.createDataFrame(rows._jdf.javaRDD(), rows._jdf.schema())
+    return DataFrame(fixed, spark)
 
 
 def constant_rows(spark: SparkSession, **columns: Sequence[object]) -> DataFrame:
@@ -99,3 +129,8 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
         finally:
             for name in unset:
                 spark.conf.unset(name)
+
+
+def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

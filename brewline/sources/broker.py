@@ -1,5 +1,6 @@
 """Topics on a Kafka broker. The session needs the ``spark-sql-kafka`` package."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -7,14 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewline.schemas import RECORD_FIELDS
+from brewline.sources.positions import Positions, interleaved, is_unread
 from brewline.sources.topics import Topics
 
-# A broker counts offsets per partition. Interleaving them makes them unique within a topic.
-MAX_PARTITIONS = 1 << 16
-
 # Spark's Kafka sink can't set a record's time, so an existing time travels in this header.
 _TIME_HEADER = "rec_time_ms"
 
+# The connector's code for the beginning of a partition.
+_EARLIEST = -2
+
 
 @dataclass(frozen=True)
 class BrokerTopics(Topics):
@@ -23,31 +25,58 @@ class BrokerTopics(Topics):
     The broker assigns offsets and knows nothing of tags, so a repeated batch is delivered again:
     delivery is at least once. ``options`` go to the connector, for example for authentication.
 
-    A broker orders records only within a partition. Jobs that go by one order of arrival, as
-    reader positions and the test for late records do, need topics with a single partition.
+    A broker orders records only within a partition. Reader positions are kept for each one, but
+    jobs that go by one order of arrival, as the test for late records does, need a single partition.
+    A stream takes ``batch_records`` at a time. If ``partitions`` has the topics' numbers of
+    partitions, it asks the broker to begin at its start; otherwise it skips the records before that.
     """
 
     spark: SparkSession
     servers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connector: str = "kafka"
+    batch_records: int = 50_000_000
+    partitions: Mapping[str, int] = field(default_factory=dict)
+
+    partitioned = True
 
     def read(self, *topics: str, headers: Mapping[str, str] | None = None) -> DataFrame:
         messages = self.spark.read.load(format=self.connector, **self._subscription(topics))
         return _to_records(messages, headers or {})
 
-    def stream(self, *topics: str) -> DataFrame:
-        messages = self.spark.readStream.load(format=self.connector, **self._subscription(topics))
-        return _to_records(messages, {})
+    def stream(
+        self, *topics: str, start: Positions | None = None, any_order: bool = False
+    ) -> DataFrame:
+        options = {"maxOffsetsPerTrigger": self.batch_records, **self._subscription(topics)}
+        if start and self.partitions.keys() >= set(topics):
+            options["startingOffsets"] = self._starting_offsets(topics, start)
+        messages = self.spark.readStream.load(format=self.connector, **options)
+        return _to_records(messages, {}).where(is_unread(start or {}, self.partitioned))
 
     def forward(self, records: DataFrame, tag: str | None = None) -> None:
         _to_messages(records).write.save(format=self.connector, mode="append", **self._connection())
 
     def publish_to_each(
-        self, records: DataFrame, topics: Sequence[str], tag: str | None = None
+        self,
+        records: DataFrame,
+        topics: Sequence[str],
+        tag: str | None = None,
+        order: str | None = None,
     ) -> None:
+        if order:
+            # Only records that one task sends keep their order. Those without a key have none.
+            sender = F.coalesce("rec_key", F.col(order).cast("string"))
+            records = records.repartition(sender).sortWithinPartitions(order)
         self.forward(records, tag)
 
+    def _starting_offsets(self, topics: tuple[str, ...], start: Positions) -> str:
+        def first(topic: str, partition: int) -> int:
+            return max(start.get((topic, partition), _EARLIEST), _EARLIEST)
+
+        return json.dumps(
+            {name: {n: first(name, n) for n in range(self.partitions[name])} for name in topics}
+        )
+
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
@@ -63,7 +92,7 @@ class BrokerTopics(Topics):
 def _to_records(messages: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     sent = F.timestamp_millis(_header(_TIME_HEADER).try_cast("bigint"))
     return messages.select(
-        (F.col("offset") * MAX_PARTITIONS + F.col("partition")).alias("rec_offset"),
+        interleaved(F.col("partition"), F.col("offset")).alias("rec_offset"),
         "topic",
         F.col("key").cast("string").alias("rec_key"),
         F.col("value").cast("string").alias("payload"),

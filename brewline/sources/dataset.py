@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from brewline.conventions import DRINKS_TOPIC, NUTRITION_TOPIC, PRODUCTS_TOPIC
 from brewline.operators.keyed import union_all, union_tagged
 from brewline.schemas import LINE_SCHEMA, POSITION_SCHEMA, PRODUCT_SCHEMA, RECORD_SCHEMA
-from brewline.sources.topics import TopicSource
+from brewline.sources.positions import Positions, is_unread
+from brewline.sources.topics import TopicSource, default_batch_bytes
 
 CSV_LINES = "product_csv"
 PRODUCTS = "coffee_products"
@@ -33,8 +34,6 @@ SCHEMAS = {
     **dict.fromkeys(ALL_RECORDS, RECORD_SCHEMA),
 }
 
-_BATCH_BYTES_PER_CORE = 256 << 20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table with its declared schema."""
@@ -70,7 +69,7 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> Dat
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table as a stream of bounded batches, read in place and in no particular order."""
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    batch_bytes = default_batch_bytes(spark)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     stream = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
@@ -79,7 +78,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class StoredTopics(TopicSource):
-    """The topics in the tables of a data folder."""
+    """The topics in the tables of a data folder. Their streams are in no order; see ``replay``."""
 
     spark: SparkSession
     data_dir: str
@@ -87,8 +86,10 @@ class StoredTopics(TopicSource):
     def read(self, *topics: str) -> DataFrame:
         return self._load(read_table, topics)
 
-    def stream(self, *topics: str) -> DataFrame:
-        return self._load(stream_table, topics)
+    def stream(
+        self, *topics: str, start: Positions | None = None, any_order: bool = False
+    ) -> DataFrame:
+        return self._load(stream_table, topics).where(is_unread(start or {}, self.partitioned))
 
     def _load(self, load: Callable[..., DataFrame], topics: tuple[str, ...]) -> DataFrame:
         parts = [

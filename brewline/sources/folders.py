@@ -1,13 +1,19 @@
 """Folder operations on whichever file system Spark uses for a path."""
 
+import json
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# A file stream skips files much older than its newest one, and a copied file may keep its date.
+ANY_FILE_AGE = "36500d"
+
 _VISIBLE = "[^_.]*"
+_UNWRITTEN_NOTE_ERRORS = ("FileNotFoundException", "ChecksumException", "EOFException")
 
 
 class Folder:
@@ -20,8 +26,18 @@ class Folder:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    def fresh(cls, spark: SparkSession, prefix: str) -> "Folder":
+        """A folder with a name that nothing has had before, which this run may therefore remove."""
+        folder = cls(spark, f"{prefix}{uuid.uuid4().hex}")
+        folder._made_in_this_run = True
+        return folder
+
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self._spark, f"{self.path}/{name}")
+        child = Folder(self._spark, f"{self.path}/{name}")
+        # What lies directly in a folder that this run made is this run's too; ".." doesn't.
+        child._made_in_this_run = self._made_in_this_run and child._path.getParent() == self._path
+        return child
 
     def names(self, pattern: str = _VISIBLE) -> list[str]:
         """The entries that match a glob, sorted. By default, those that Spark doesn't hide."""
@@ -40,6 +56,34 @@ class Folder:
         """The path as Spark reports it in file metadata."""
         return self._files.makeQualified(self._path).toUri().toString()
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def modified(self) -> int:
+        """When the folder last changed, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._path).getModificationTime()
+
+    def note(self, name: str, value: object) -> None:
+        """Keep a small value in a file of the folder."""
+        with closing(self._files.create((self / name)._path, True)) as file:
+            file.write(json.dumps([value]).encode())
+
+    def noted(self, name: str) -> object:
+        """What ``note`` kept, or ``None`` if it never did or was interrupted."""
+        try:
+            with closing(self._files.open((self / name)._path)) as file:
+                return json.loads(file.readAllBytes())[0]
+        except json.JSONDecodeError:
+            return None
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() in _UNWRITTEN_NOTE_ERRORS:
+                return None
+            raise
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
@@ -52,7 +96,7 @@ class Folder:
         target._made_in_this_run = self._made_in_this_run
 
     def discard(self) -> None:
-        """Remove a folder that ``staging`` made, wherever it was moved since. No other can be."""
+        """Remove a ``fresh`` folder, wherever it was moved since. No other can be."""
         if not self._made_in_this_run:
             raise PermissionError(f"{self.path} wasn't made in this run.")
         self._files.delete(self._path, True)
@@ -65,8 +109,7 @@ class Folder:
 @contextmanager
 def staging(spark: SparkSession, root: str) -> Iterator[Folder]:
     """A new hidden folder under ``root``. What the block doesn't move out of it is discarded."""
-    folder = Folder(spark, f"{root}/_staging/{uuid.uuid4().hex}")
-    folder._made_in_this_run = True
+    folder = Folder.fresh(spark, f"{root}/_staging/")
     try:
         yield folder
     finally:

@@ -1,4 +1,4 @@
-"""Reader positions: a log of how far each consumer has read each topic."""
+"""Reader positions: how far each consumer has read each partition of each topic."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -8,7 +8,26 @@ from pyspark.sql import functions as F
 
 from brewline.sources.tables import Table
 
-SAVED_POSITION_SCHEMA = "consumer string, topic string, next_offset bigint"
+# The next offset to read, by topic and partition, in that partition's own numbering.
+Positions = Mapping[tuple[str, int], int]
+
+SAVED_POSITION_SCHEMA = "consumer string, topic string, partition_no int, next_offset bigint"
+
+_PARTITION_BITS = 16
+MAX_PARTITIONS = 1 << _PARTITION_BITS
+
+
+def interleaved(partition: Column, offset: Column) -> Column:
+    """A ``rec_offset`` that is unique in a topic whose partitions each count their own offsets."""
+    return offset * MAX_PARTITIONS + partition
+
+
+def place_of(partitioned: bool) -> tuple[Column, Column]:
+    """A record's partition and its offset there. A topic with one order has just partition 0."""
+    offset = F.col("rec_offset")
+    if not partitioned:
+        return F.lit(0), offset
+    return F.pmod(offset, F.lit(MAX_PARTITIONS)).cast("int"), F.shiftright(offset, _PARTITION_BITS)
 
 
 def positions_in_force(commits: DataFrame) -> DataFrame:
@@ -19,40 +38,58 @@ def positions_in_force(commits: DataFrame) -> DataFrame:
     )
 
 
-def from_positions(starts: Mapping[str, int]) -> Column:
-    """Whether a record lies at or after the start given for its topic."""
-    unread = F.lit(False)
-    for topic, start in starts.items():
-        unread |= (F.col("topic") == topic) & (F.col("rec_offset") >= start)
+def positions_after(records: DataFrame, partitioned: bool, *keys: str) -> DataFrame:
+    """The ``next_offset`` after ``records``, per ``topic``, ``partition_no`` and further ``keys``."""
+    partition, offset = place_of(partitioned)
+    grouped = records.groupBy(*keys, "topic", partition.alias("partition_no"))
+    return grouped.agg((F.max(offset) + 1).alias("next_offset"))
+
+
+def collect_positions(rows: DataFrame) -> dict[tuple[str, int], int]:
+    """One reader's positions, of which there is one per partition."""
+    return {(row.topic, row.partition_no): row.next_offset for row in rows.collect()}
+
+
+def is_unread(positions: Positions, partitioned: bool) -> Column:
+    """Whether a record lies at or after its partition's position, or that has none."""
+    partition, offset = place_of(partitioned)
+    unread = F.lit(True)
+    for topic in {topic for topic, _ in positions}:
+        own = {number: start for (name, number), start in positions.items() if name == topic}
+        start = F.map_from_arrays(F.lit(list(own)), F.lit(list(own.values())))[partition]
+        unread &= (F.col("topic") != topic) | start.isNull() | (offset >= start)
     return unread
 
 
 @dataclass(frozen=True)
 class Bookmark:
-    """Where one consumer stands.
+    """Where one consumer stands in topics that are ``partitioned``, or that have a single order.
 
-    It starts from ``commits``, a commit log that is only read, and from then on from what it has
-    written to its own table ``saved``.
+    It starts from ``commits``, a commit log of one-partition topics that is only read, and from
+    then on from what it has written to its own table ``saved``.
     """
 
     consumer: str
     saved: Table
     commits: DataFrame | None = None
+    partitioned: bool = False
 
-    def positions(self, topics: Sequence[str]) -> dict[str, int]:
-        """The next offset to read, for those of ``topics`` that have one."""
-        known = [self.saved.read()]
-        if self.commits is not None:
-            known.insert(0, positions_in_force(self.commits))
+    def positions(self, topics: Sequence[str]) -> dict[tuple[str, int], int]:
+        """The positions in those partitions of ``topics`` that have one."""
         mine = (F.col("consumer") == self.consumer) & F.col("topic").isin(*topics)
-        return {row.topic: row.next_offset for rows in known for row in rows.where(mine).collect()}
+        saved = collect_positions(self.saved.read().where(mine))
+        if self.commits is None:
+            return saved
+        committed = positions_in_force(self.commits.where(mine)).withColumn("partition_no", F.lit(0))
+        return collect_positions(committed) | saved
 
     def advance(self, records: DataFrame, tag: str | None = None) -> None:
         """Save that ``records`` have been read."""
-        reached = records.select(
-            F.lit(self.consumer).alias("consumer"),
-            "topic",
-            (F.col("rec_offset") + 1).alias("next_offset"),
-        )
-        merged = reached.unionByName(self.saved.read()).groupBy("consumer", "topic")
-        self.saved.replace(merged.agg(F.max("next_offset").alias("next_offset")), tag)
+        reached = positions_after(records, self.partitioned)
+        save_positions(self.saved, reached.withColumn("consumer", F.lit(self.consumer)), tag)
+
+
+def save_positions(saved: Table, reached: DataFrame, tag: str | None = None) -> None:
+    """Move the positions in ``saved`` forward to the rows of ``reached``, never back."""
+    merged = reached.unionByName(saved.read()).groupBy("consumer", "topic", "partition_no")
+    saved.replace(merged.agg(F.max("next_offset").alias("next_offset")), tag)

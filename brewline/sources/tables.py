@@ -3,6 +3,9 @@
 Every write goes to a hidden folder and is then renamed into place as one *commit*. A commit may
 carry a tag, such as a stream's batch number, and a tag is committed only once. A table has one
 writer at a time.
+
+Before the rename, the commit's name is noted as the newest and under its tag. A note counts only if
+the folder that it names exists, so a write never has to list the earlier commits.
 """
 
 import re
@@ -15,20 +18,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewline.operators.keyed import latest_per_key
+from brewline.schemas import ddl
 from brewline.session import work_folder
-from brewline.sources.folders import Folder, staging
+from brewline.sources.folders import ANY_FILE_AGE, Folder, staging
+
+APPEND = "append"
+REPLACE = "replace"
 
-_APPEND = "append"
-_REPLACE = "replace"
-_PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
-_COMMIT_NAME = re.compile(rf"(\d+)-({_APPEND}|{_REPLACE})-(.+)")
+_DIGITS = 10
+_NEWEST_NOTE = "_newest"
+_PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9 ._-]*")
+_COMMIT_NAME = re.compile(rf"(\d+)-({APPEND}|{REPLACE})(?:\.(\d+))?-(.+)")
 
 
 class Commit(NamedTuple):
-    """One finished write of a table."""
+    """One finished write of a table. Its writer may have left a number in ``mark``."""
 
     number: int
     kind: str
+    mark: int | None
     tag: str
     path: str
 
@@ -36,7 +44,7 @@ class Commit(NamedTuple):
 def plain_name(name: str) -> str:
     """Check that ``name`` is safe as the name of a folder."""
     if not _PLAIN_NAME.fullmatch(name):
-        raise ValueError(f"{name!r} must be letters and digits, with '.', '_' or '-' inside.")
+        raise ValueError(f"{name!r} must be letters and digits, with ' ', '.', '_' or '-' inside.")
     return name
 
 
@@ -53,7 +61,7 @@ class Table:
     schema: str
     file_format: str = "parquet"
     prune: bool = False
-    _written: dict[str, Folder] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _written: dict[int, Folder] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def with_schema(self, schema: str) -> "Table":
         """The same table, read with other columns. Those that a commit lacks are null."""
@@ -61,41 +69,82 @@ class Table:
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the whole contents. They may be computed from the present contents."""
-        self._write(rows, _REPLACE, tag)
+        self._write(rows, REPLACE, tag)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add ``rows`` to the contents."""
-        self._write(rows, _APPEND, tag)
+        self._write(rows, APPEND, tag)
+
+    def rewrite(self, rows: DataFrame, mark: int | None = None) -> None:
+        """Like ``replace``, and free the space of the replaced commits that this object wrote."""
+        self._write(rows, REPLACE, None, mark)
+        self.release(self.last_commit().number)
+
+    def commit(
+        self, staged: Folder, tag: str | None = None, kind: str = APPEND, mark: int | None = None
+    ) -> None:
+        """Take in files that were already written to a ``staging`` folder."""
+        if tag and self.has(tag):
+            return
+        last = self.last_commit()
+        number = last.number + 1 if last else 1
+        marked = kind if mark is None else f"{kind}.{mark}"
+        name = f"{number:0{_DIGITS}d}-{marked}-{tag or uuid.uuid4().hex}"
+        for note in [_NEWEST_NOTE, _tag_note(tag)] if tag else [_NEWEST_NOTE]:
+            self._folder.note(note, name)
+        self._written[number] = target = self._folder / name
+        staged.move_to(target)
+        # What was live before this commit stays, in case its batch has to be repeated.
+        if self.prune and last and last.kind == REPLACE:
+            self.release(last.number)
 
-    def append_staged(self, staged: Folder, tag: str | None = None) -> None:
-        """Add files that were already written to a ``staging`` folder."""
-        self._commit(staged, _APPEND, tag)
+    def release(self, before: int) -> None:
+        """Remove the commits with numbers below ``before`` that this object wrote itself."""
+        for number in [number for number in list(self._written) if number < before]:
+            self._written.pop(number).discard()
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag was finished."""
-        similar = self._folder.names(f"*-{plain_name(tag)}")
-        return any(self._named(name).tag == tag for name in similar)
+        return self._noted(_tag_note(tag)) is not None
+
+    def history(self) -> list[Commit]:
+        """All commits that are still there, replaced ones included, oldest first."""
+        return [self._named(name) for name in self._folder.names()]
 
     def commits(self, before: str | None = None) -> list[Commit]:
         """The commits that make up the contents, or did until the tag ``before`` was written."""
         live: list[Commit] = []
-        for commit in map(self._named, self._folder.names()):
+        for commit in self.history():
             if commit.tag == before:
                 break
-            if commit.kind == _REPLACE:
+            if commit.kind == REPLACE:
                 live.clear()
             live.append(commit)
         return live
 
+    def first_live(self) -> int:
+        """The number of the commit with which the contents begin, or will."""
+        return next((commit.number for commit in self.commits()), 1)
+
     def last_commit(self) -> Commit | None:
         """The newest commit, if there is any."""
-        name = self._folder.last_name()
+        name = self._noted(_NEWEST_NOTE) or self._folder.last_name()
         return self._named(name) if name else None
 
     def read(self, before: str | None = None) -> DataFrame:
         """The contents. A repeated batch passes its tag, to see what its first attempt saw."""
         return self.read_commits(self.commits(before))
 
+    def read_whole(self) -> DataFrame:
+        """The contents with every column that any commit has, whether declared or not."""
+        declared = self.read()
+        if not declared.inputFiles():
+            return declared
+        paths = [commit.path for commit in self.commits()]
+        types = dict(declared.dtypes)
+        found = dict(self.spark.read.parquet(*paths, mergeSchema=True).dtypes)
+        return self.with_schema(ddl(types | found | types)).read()
+
     def read_commits(self, commits: list[Commit]) -> DataFrame:
         """The rows of the given commits."""
         if not commits:
@@ -103,41 +152,44 @@ class Table:
         paths = [commit.path for commit in commits]
         return self.spark.read.load(paths, self.file_format, self.schema)
 
-    def stream(self) -> DataFrame:
-        """Follow a table that is only appended to, from its first commit."""
+    def stream(
+        self, first: int | None = None, last: int | None = None, batch_bytes: int | None = None
+    ) -> DataFrame:
+        """Follow commit ``first``, by default ``first_live``, and what is appended up to ``last``.
+
+        A batch takes all new commits. With ``batch_bytes`` it takes the oldest files that fit, and
+        may then hold only some of a commit's rows.
+        """
         self._folder.create()
-        return self.spark.readStream.load(
-            self.path, self.file_format, self.schema, recursiveFileLookup=True
-        )
+        first = first or self.first_live()
+        later = _number_patterns(first + 1, 10**_DIGITS - 1 if last is None else last)
+        names = [f"{first:0{_DIGITS}d}-*", *(f"{pattern}-{APPEND}*" for pattern in later)]
+        if last is not None and last < first:
+            names = [f"{0:0{_DIGITS}d}-*"]
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+        if batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
+        return reader.load(f"{self.path}/{{{','.join(names)}}}", self.file_format, self.schema)
 
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
+    def _noted(self, note: str) -> str | None:
+        name = self._folder.noted(note)
+        return name if name and (self._folder / name).exists() else None
+
     def _named(self, name: str) -> Commit:
         parts = _COMMIT_NAME.fullmatch(name)
         if parts is None:
             raise ValueError(f"{self.path} is not a table: it holds {name!r}.")
-        return Commit(int(parts[1]), parts[2], parts[3], f"{self.path}/{name}")
+        number, kind, mark, tag = parts.groups()
+        return Commit(int(number), kind, mark and int(mark), tag, f"{self.path}/{name}")
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> None:
+    def _write(self, rows: DataFrame, kind: str, tag: str | None, mark: int | None = None) -> None:
         with staging(self.spark, self.path) as staged:
             rows.write.save(staged.path, self.file_format)
-            self._commit(staged, kind, tag)
-
-    def _commit(self, staged: Folder, kind: str, tag: str | None) -> None:
-        tag = tag or uuid.uuid4().hex
-        if self.has(tag):
-            return
-        # What is live before this commit stays, in case its batch has to be repeated.
-        needed = {commit.tag for commit in self.commits()} if self.prune else set()
-        last = self.last_commit()
-        target = self._folder / f"{last.number + 1 if last else 1:010d}-{kind}-{tag}"
-        staged.move_to(target)
-        if self.prune:
-            for superseded in self._written.keys() - needed:
-                self._written.pop(superseded).discard()
-            self._written[tag] = target
+            self.commit(staged, tag, kind, mark)
 
 
 @dataclass(frozen=True)
@@ -157,7 +209,8 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
         """Insert ``rows``, one per key, or replace stored rows that come earlier in the order."""
-        if len(self.table.commits()) < self.max_commits:
+        last = self.table.last_commit()
+        if last is None or last.number % self.max_commits:
             self.table.append(rows, tag)
         else:
             merged = self.table.read().unionByName(rows)
@@ -167,10 +220,6 @@ class KeyedTable:
         """The current row of every key."""
         return self._winners(self.table.read())
 
-    def read_keys_of(self, rows: DataFrame, before: str | None = None) -> DataFrame:
-        """The rows that were current for the keys of ``rows``, until the tag ``before``."""
-        return self._winners(self.table.read(before).join(rows, list(self.keys), "left_semi"))
-
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.order).where(~F.expr(self.deleted))
 
@@ -182,7 +231,20 @@ def new_table(spark: SparkSession, label: str, schema: str) -> Table:
 
 def store(rows: DataFrame, label: str) -> Table:
     """Write ``rows`` to a new table in the shared work folder."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-    table = new_table(rows.sparkSession, label, schema)
+    table = new_table(rows.sparkSession, label, ddl(dict(rows.dtypes)))
     table.replace(rows)
     return table
+
+
+def _tag_note(tag: str) -> str:
+    return f"_tags/{plain_name(tag)}"
+
+
+def _number_patterns(low: int, high: int) -> list[str]:
+    """A few globs that together match the commit numbers from ``low`` to ``high``."""
+    patterns = []
+    while low <= high:
+        free = max(n for n in range(_DIGITS) if low % 10**n == 0 and low + 10**n <= high + 1)
+        patterns.append(f"{low:0{_DIGITS}d}"[: _DIGITS - free] + "?" * free)
+        low += 10**free
+    return patterns

@@ -2,16 +2,19 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewline.operators.keyed import union_tagged
-from brewline.schemas import RECORD_TYPES, ddl
+from brewline.schemas import RECORD_SCHEMA, RECORD_TYPES, ddl
 from brewline.session import work_folder
 from brewline.sources.folders import Folder, staging
-from brewline.sources.tables import Table, plain_name
+from brewline.sources.positions import Positions, is_unread
+from brewline.sources.tables import REPLACE, Table, plain_name
+
+_BATCH_BYTES_PER_CORE = 256 << 20
 
 # A monotonically increasing id holds the row's place within its task in this many low bits.
 _ROW_BITS = 33
@@ -21,18 +24,25 @@ _MAX_TASKS = 1 << 22
 class TopicSource(ABC):
     """A place from which topics can be read.
 
-    Records have ``rec_offset``, ``topic``, ``rec_key``, ``payload`` and ``rec_time``.
+    Records have ``rec_offset``, ``topic``, ``rec_key``, ``payload`` and ``rec_time``. If the place
+    is ``partitioned``, an offset also tells the partition, as ``positions.place_of`` describes.
     """
 
     spark: SparkSession
+    partitioned = False
 
     @abstractmethod
     def read(self, *topics: str) -> DataFrame:
         """The records of ``topics`` up to their present end."""
 
     @abstractmethod
-    def stream(self, *topics: str) -> DataFrame:
-        """The records of ``topics`` as one stream, from their start."""
+    def stream(
+        self, *topics: str, start: Positions | None = None, any_order: bool = False
+    ) -> DataFrame:
+        """The records of ``topics`` as one stream, from ``start`` or else from their beginning.
+
+        A job that can take records in ``any_order`` lets a batch end in the middle of a write.
+        """
 
 
 class Topics(TopicSource):
@@ -52,65 +62,155 @@ class Topics(TopicSource):
 
     @abstractmethod
     def publish_to_each(
-        self, records: DataFrame, topics: Sequence[str], tag: str | None = None
+        self,
+        records: DataFrame,
+        topics: Sequence[str],
+        tag: str | None = None,
+        order: str | None = None,
     ) -> None:
-        """Append new records, each to the one of ``topics`` that its ``topic`` column names."""
+        """Append new records, each to the one of ``topics`` that its ``topic`` column names.
+
+        With ``order``, the offsets of each key's records follow that column, at the cost of a sort.
+        """
 
-    def publish(self, records: DataFrame, topic: str, tag: str | None = None) -> None:
+    def publish(
+        self, records: DataFrame, topic: str, tag: str | None = None, order: str | None = None
+    ) -> None:
         """Append new records to ``topic``. Without a ``rec_time`` they count as sent now."""
-        self.publish_to_each(records.withColumn("topic", F.lit(topic)), [topic], tag)
+        self.publish_to_each(records.withColumn("topic", F.lit(topic)), [topic], tag, order)
+
+    def publish_again(
+        self, records: DataFrame, topics: Sequence[str], tag: str | None = None
+    ) -> None:
+        """Append old records in their order under new offsets; ``source_offset`` keeps the old."""
+        renamed = records.withColumnRenamed("rec_offset", "source_offset")
+        self.publish_to_each(renamed, topics, tag, order="source_offset")
 
 
 @dataclass(frozen=True)
 class FolderTopics(Topics):
     """Topics as Parquet tables under ``root``. A write with a tag happens exactly once.
 
-    Forwarded records keep their offsets, which traces them to their source. Published records get
-    offsets beyond the topic's end. Either way offsets are unique and have gaps.
+    Published records get offsets beyond every one that the topic ever held. Forwarded records keep
+    theirs, which traces them to their source, so forward only to a topic that has no other writer.
+
+    A stream in any order takes ``batch_bytes`` at a time. One in order takes whole commits: those
+    in the topic's range of ``followed`` commit numbers, which ``streaming.backlog`` moves along.
     """
 
     spark: SparkSession
     root: str
+    partitioned: bool = False
+    batch_bytes: int | None = None
+    followed: Mapping[str, tuple[int, int | None]] = field(default_factory=dict)
+    _tables: dict[str, Table] = field(default_factory=dict, repr=False, compare=False)
 
     def read(self, *topics: str, headers: Mapping[str, str] | None = None) -> DataFrame:
-        return union_tagged({name: self.table(name, headers).read() for name in topics}, "topic")
-
-    def stream(self, *topics: str) -> DataFrame:
-        return union_tagged({name: self.table(name).stream() for name in topics}, "topic")
+        schema = ddl({**RECORD_TYPES, **(headers or {})})
+        if not topics:
+            return self.spark.createDataFrame([], schema).limit(0)
+        tables = {name: self.table(name).with_schema(schema) for name in topics}
+        return union_tagged({name: table.read() for name, table in tables.items()}, "topic")
+
+    def stream(
+        self, *topics: str, start: Positions | None = None, any_order: bool = False
+    ) -> DataFrame:
+        limit = (self.batch_bytes or default_batch_bytes(self.spark)) if any_order else None
+        streams = {
+            name: self.table(name).stream(*self.followed.get(name, ()), batch_bytes=limit)
+            for name in topics
+        }
+        # The start reaches the scan, which skips the earlier row groups by their statistics.
+        return union_tagged(streams, "topic").where(is_unread(start or {}, self.partitioned))
 
     def forward(self, records: DataFrame, tag: str | None = None) -> None:
-        with staging(self.spark, self.root) as staged:
-            records.write.parquet(staged.path, partitionBy="topic")
-            self.append_staged(staged, tag)
+        self._append(records, tag)
 
     def publish_to_each(
-        self, records: DataFrame, topics: Sequence[str], tag: str | None = None
+        self,
+        records: DataFrame,
+        topics: Sequence[str],
+        tag: str | None = None,
+        order: str | None = None,
     ) -> None:
-        columns = {"rec_offset": _unique_number() + max(map(self.end, topics))}
+        end, number = max(map(self.end, topics)), _unique_number()
+        if order:
+            records = records.repartitionByRange(order).sortWithinPartitions(order)
+            number = F.monotonically_increasing_id()
+        columns = {"rec_offset": number + end}
         if "rec_time" not in records.columns:
             columns["rec_time"] = F.date_trunc("millisecond", F.current_timestamp())
-        self.forward(records.withColumns(columns), tag)
+        self._append(records.withColumns(columns), tag, end)
 
-    def append_staged(self, staged: Folder, tag: str | None = None) -> None:
+    def append_staged(self, staged: Folder, tag: str | None = None, mark: int | None = None) -> None:
         """Append records that were written to ``staged``, partitioned by topic."""
         for topic, files in staged.partitions().items():
-            self.table(topic).append_staged(files, tag)
+            self.table(topic).commit(files, tag, mark=mark)
+
+    def keep_only(self, records: DataFrame, topics: Sequence[str]) -> None:
+        """Replace each of ``topics``, whole or not at all, with those of its records given here.
+
+        The space of what this object wrote earlier is freed. Commits from other runs no longer
+        count, but their folders stay until their owner removes them.
+        """
+        marks = {name: self.end(name) for name in topics}
+        with staging(self.spark, self.root) as staged:
+            records.write.parquet(staged.path, partitionBy="topic")
+            for name, mark in marks.items():
+                table, files = self.table(name), staged / f"topic={name}"
+                files.create()
+                table.commit(files, kind=REPLACE, mark=mark)
+                table.release(table.last_commit().number)
+
+    def read_whole(self, *topics: str) -> DataFrame:
+        """Like ``read``, with every header that any of the records has."""
+        parts = {name: self.table(name).read_whole() for name in topics}
+        return union_tagged(parts, "topic") if parts else self.read()
+
+    def names(self) -> list[str]:
+        """The topics that exist."""
+        return Folder(self.spark, self.root).names()
 
     def end(self, topic: str) -> int:
-        """The offset after the topic's last record."""
-        table = self.table(topic)
-        last = table.commits()[-1:]
-        return table.read_commits(last).agg(F.max("rec_offset") + 1).first()[0] if last else 0
+        """An offset beyond all that the topic ever held."""
+        return end_of(self.table(topic))
 
-    def table(self, topic: str, headers: Mapping[str, str] | None = None) -> Table:
+    def table(self, topic: str) -> Table:
         """The table behind a topic."""
-        schema = ddl({**RECORD_TYPES, **(headers or {})})
-        return Table(self.spark, f"{self.root}/{plain_name(topic)}", schema)
+        path = f"{self.root}/{plain_name(topic)}"
+        return self._tables.setdefault(path, Table(self.spark, path, RECORD_SCHEMA))
+
+    def _append(self, records: DataFrame, tag: str | None, mark: int | None = None) -> None:
+        with staging(self.spark, self.root) as staged:
+            records.write.parquet(staged.path, partitionBy="topic")
+            self.append_staged(staged, tag, mark)
 
 
-def new_topics(spark: SparkSession, label: str) -> FolderTopics:
+def new_topics(spark: SparkSession, label: str, partitioned: bool = False) -> FolderTopics:
     """An empty set of topics in the shared work folder."""
-    return FolderTopics(spark, work_folder(spark, label))
+    return FolderTopics(spark, work_folder(spark, label), partitioned)
+
+
+def default_batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog of files a stream takes at a time: a few splits for every core."""
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def end_of(topic: Table) -> int:
+    """An offset beyond all that a topic's table ever held.
+
+    A commit's mark lies beyond the offsets of all commits before it, so those needn't be read.
+    """
+    if (last := topic.last_commit()) is None:
+        return 0
+    commits = topic.commits() if last.mark is None else [last]
+    stored = topic.read_commits(commits).agg(F.max("rec_offset") + 1).first()[0]
+    return max(stored or 0, *(commit.mark or 0 for commit in commits))
+
+
+def place_in_task() -> Column:
+    """A row's place among those of its task, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
 
 
 def _unique_number() -> Column:
@@ -119,5 +219,4 @@ def _unique_number() -> Column:
     The tasks take turns, rather than a range of 2**33 each, so that a small write uses up few
     offsets.
     """
-    row = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-    return row * _MAX_TASKS + F.spark_partition_id()
+    return place_in_task() * _MAX_TASKS + F.spark_partition_id()

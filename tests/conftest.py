@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -7,10 +8,16 @@ from pyspark.sql import SparkSession
 
 from brewline.sources.topics import FolderTopics
 from brewline.streaming.runner import Run
-from tests.builders import local_session, write_data_folder
+from tests.builders import local_session, record, records, write_data_folder
 from tests.odd_data import odd_tables
 
 
+def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder of the sample data.")
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = local_session()
@@ -20,12 +27,12 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +53,14 @@ def topics(spark: SparkSession, tmp_path: Path) -> FolderTopics:
 @pytest.fixture
 def run(tmp_path: Path) -> Run:
     return Run(str(tmp_path / "checkpoint"))
+
+
+@pytest.fixture
+def send(spark: SparkSession, topics: FolderTopics) -> Callable[..., None]:
+    """Append ``(key, payload, seconds)`` records to a topic."""
+    offsets = count()
+
+    def append(topic: str, *rows: tuple) -> None:
+        topics.forward(records(spark, [record(next(offsets), *row, topic) for row in rows]))
+
+    return append

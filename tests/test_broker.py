@@ -1,7 +1,10 @@
 """Broker topics, against a stand-in that has the Kafka connector's columns and options."""
 
+import json
 import pickle
 import time
+from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -15,32 +18,34 @@ from pyspark.sql.datasource import (
 )
 
 from brewline.sources.broker import BrokerTopics
+from brewline.sources.positions import SAVED_POSITION_SCHEMA, Bookmark
+from brewline.sources.tables import new_table
 from brewline.sources.topics import FolderTopics
 from brewline.streaming.copies import start_mirror
+from brewline.streaming.subscriptions import start_reader
 from tests.builders import START, record, records
 from tests.comparison import assert_same_rows, rows_of
 
 
 def stand_in_connector():
-    """It takes a folder for a server address, and deals messages into two partitions."""
+    """It takes a folder for a server address, and puts a message in partition 0 or 1 by its key."""
 
     def messages(options):
-        assert options["startingOffsets"] == "earliest" and options["includeHeaders"] == "true"
+        assert options["includeHeaders"] == "true"
+        asked = options["startingOffsets"]
+        starts = {} if asked == "earliest" else json.loads(asked)
         files = sorted(Path(options["kafka.bootstrap.servers"]).iterdir())
         log = [message for file in files for message in pickle.loads(file.read_bytes())]
-        return [
-            (
-                key and key.encode(),
-                value and value.encode(),
-                topic,
-                place % 2,
-                place // 2,
-                START,
-                headers,
-            )
-            for place, (topic, key, value, headers) in enumerate(log)
-            if topic in options["subscribe"].split(",")
-        ]
+        found, sizes = [], Counter()
+        for topic, key, value, headers in log:
+            partition = len(key or "") % 2
+            offset = sizes[topic, partition]
+            sizes[topic, partition] += 1
+            start = starts[topic][str(partition)] if topic in starts else 0
+            if topic in options["subscribe"].split(",") and offset >= start:
+                texts = key and key.encode(), value and value.encode()
+                found.append((*texts, topic, partition, offset, START, headers))
+        return found
 
     class Connector(DataSource):
         @classmethod
@@ -57,6 +62,7 @@ def stand_in_connector():
             return Reader(self.options)
 
         def simpleStreamReader(self, schema):
+            assert int(self.options["maxOffsetsPerTrigger"]) > 0
             return StreamReader(self.options)
 
         def writer(self, schema, overwrite):
@@ -120,3 +126,21 @@ def test_mirroring_there_and_back_keeps_keys_payloads_and_times(
         start_mirror(topics, broker, ["a", "b"], run.part("out"))
     start_mirror(broker, returned, ["a", "b"], run.part("back"))
     assert_same_rows(returned.read("a", "b").drop("rec_offset"), rows_of(sent.drop("rec_offset")))
+
+
+@pytest.mark.parametrize("partitions", [{}, {"t": 2}], ids=["skipping", "seeking"])
+def test_a_reader_starts_at_the_end_and_loses_nothing_on_uneven_partitions(
+    spark, broker, run, partitions
+):
+    broker = replace(broker, partitions=partitions)
+    saved = new_table(spark, "positions", SAVED_POSITION_SCHEMA)
+    bookmark, received = Bookmark("reader", saved, partitioned=True), []
+
+    def write(batch, tag):
+        received.extend(row.payload for row in batch.collect())
+
+    for number, (key, count) in enumerate([("even", 3), ("even", 10), ("odd", 5)]):
+        broker.forward(records(spark, [record(0, key, str(number), topic="t")] * count).coalesce(1))
+        start_reader(broker, ["t"], bookmark, "latest", write, run.part(str(number)))
+    assert Counter(received) == {"1": 10, "2": 5}
+    assert bookmark.positions(["t"]) == {("t", 0): 13, ("t", 1): 5}

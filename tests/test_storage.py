@@ -8,10 +8,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from brewline.session import materialize, shared_folder
+from brewline.session import LoopState, materialize, shared_folder
 from brewline.sources.folders import Folder
 from brewline.sources.tables import KeyedTable, Table
-from tests.builders import frame, record, records
+from brewline.sources.topics import FolderTopics
+from brewline.streaming.copies import restore_days
+from tests.builders import START, frame, record, records
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -57,8 +59,9 @@ def test_a_folder_of_other_files_is_refused(spark, table):
 
 
 def test_a_given_folder_cannot_be_discarded(spark, tmp_path):
-    with pytest.raises(PermissionError):
-        Folder(spark, str(tmp_path)).discard()
+    for folder in (Folder(spark, str(tmp_path)), Folder.fresh(spark, f"{tmp_path}/") / ".."):
+        with pytest.raises(PermissionError):
+            folder.discard()
     assert tmp_path.exists()
 
 
@@ -93,6 +96,51 @@ def test_publishing_appends_with_new_offsets_and_a_send_time(spark, topics):
     assert topics.end("t") == sent[-1].rec_offset + 1
 
 
+def test_offsets_keep_rising_through_restores_and_expiry(spark, topics):
+    new = spark.range(3).select(F.lit("k").alias("rec_key"), F.lit("new").alias("payload"))
+    old = records(spark, [record(0, "k", "old", topic="t")]).withColumn("rec_date", F.lit(START.date()))
+    topics.publish(new, "t")
+    restore_days(old, topics, START.date(), START.date())
+    topics.publish(new, "t")
+    sent = topics.read("t", headers={"source_offset": "bigint"}).orderBy("rec_offset").collect()
+    assert [row.source_offset for row in sent] == [None] * 3 + [0] + [None] * 3
+    assert len({row.rec_offset for row in sent}) == 7
+
+    topics.keep_only(topics.read("t").where("payload = 'old'"), ["t"])
+    topics.forward(old.drop("rec_date"))
+    assert topics.end("t") == sent[-1].rec_offset + 1
+
+
+def test_a_write_does_not_list_the_earlier_commits(spark, topics, monkeypatch):
+    new = spark.range(1).select(F.lit("k").alias("rec_key"), F.lit("{}").alias("payload"))
+    topics.publish(new, "t", "first")
+    matches, listed = Folder._matches, []
+    monkeypatch.setattr(Folder, "_matches", lambda f, glob: listed.append(f.path) or matches(f, glob))
+    for tag in ("second", "first", "third"):
+        FolderTopics(spark, topics.root).publish(new, "t", tag)
+    assert topics.table("t").path not in listed
+    assert [commit.tag for commit in topics.table("t").commits()] == ["first", "second", "third"]
+
+
+def test_an_interrupted_note_misleads_no_write(spark, table, monkeypatch):
+    table.append(spark.range(1), "a")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "move_to", lambda *_: 1 / 0)
+        table.append(spark.range(2), "b")
+    table.append(spark.range(2), "b")
+    Path(table.path, "_newest").write_text("")
+    table.append(spark.range(3), "c")
+    assert [(each.number, each.tag) for each in table.commits()] == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_a_loop_leaves_only_its_last_pass(spark):
+    passes = LoopState()
+    first = passes.advance(spark.range(3))
+    files = first.inputFiles()
+    assert ids(passes.advance(first.where("id > 0"))) == [1, 2]
+    assert not any(Folder(spark, path).exists() for path in files)
+
+
 def test_forwarding_keeps_records_and_headers(spark, topics):
     rows = records(spark, [record(5, None, "x", topic="a"), record(9, "k", None, topic="b")])
     sent = rows.withColumn("note", F.lit("hello"))
