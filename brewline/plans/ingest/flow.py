@@ -21,6 +21,10 @@ from brewline.streaming.router import current_totals, start_router
 from brewline.streaming.runner import Run
 
 
+class TopicsInUse(ValueError):
+    """The flow was given topics that another delivery has been published to."""
+
+
 def run_flow(
     folder: str,
     delivery_name: str,
@@ -33,8 +37,11 @@ def run_flow(
     """Take the CSV files in ``folder`` to the router's five topics, and return ``verify_topics``.
 
     Each stage's write carries ``delivery_name``. Running again with that name after a stop skips
-    the finished stages, so nothing is published twice.
+    the finished stages, so nothing is published twice. Topics that hold anything else are refused,
+    since their totals could never agree with the table.
     """
+    if any(commit.tag != delivery_name for commit in topics.table(PRODUCTS_TOPIC).commits()):
+        raise TopicsInUse(f"{topics.root} already holds other records. Use new topics.")
     if not table.has(delivery_name):
         load_products(read_delivery(table.spark, folder), table, quarantine, tag=delivery_name)
     if not topics.table(PRODUCTS_TOPIC).has(delivery_name):

@@ -22,7 +22,7 @@ def merge_delivery(lines: DataFrame, table: Table, quarantine: Table) -> DataFra
     table changes in one step at the end, or not at all.
     """
     variant = list(VARIANT_FIELDS)
-    with validated(lines, quarantine) as valid:
+    with validated(lines.drop("split"), quarantine) as valid:
         delivered = materialize(latest_per_key(valid, variant, ["line_id"]))
 
     stored = table.read()

@@ -1,67 +1,85 @@
 """A delivery: a folder of CSV files, read as numbered raw lines.
 
-The raw text and its place are kept so that a rejected line can be shown to the supplier. Large
-files are split among tasks, since no field holds a line break.
+The raw text and its place are kept so that a rejected line can be shown to the supplier. Lines end
+with LF, CRLF or CR, and large files are split among tasks. If quoted fields may hold line breaks,
+``multi_line`` names the files' line end, and a "line" is then a whole record.
 """
 
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from brewline.session import materialize
-from brewline.sources.folders import Folder
+from brewline.operators.runs import count_runs, with_place, with_run_values
+from brewline.schemas import PRODUCT_FIELDS
+from brewline.session import pinned
+from brewline.sources.folders import ANY_FILE_AGE, Folder
+from brewline.sources.quoted_csv import csv_record, read_quoted
+from brewline.sources.topics import default_batch_bytes
 
-_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
-# A file stream skips files much older than its newest one, and a copied file may keep its date.
-_ANY_FILE_AGE = "36500d"
-
-
-def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
+def read_delivery(
+    spark: SparkSession, folder: str, by_arrival: bool = False, multi_line: str | None = None
+) -> DataFrame:
     """Every line of every file under ``folder``, numbered as by ``number_lines``."""
-    return number_lines(_raw_lines(spark.read.options(**_TEXT_OPTIONS).text(folder)), folder)
+    return number_lines(pinned(_raw_lines(spark, spark.read, folder, multi_line)), by_arrival)
 
 
-def watch_delivery(spark: SparkSession, folder: str) -> DataFrame:
+def watch_delivery(spark: SparkSession, folder: str, multi_line: str | None = None) -> DataFrame:
     """The lines of the files that arrive under ``folder``; each batch goes to ``number_lines``."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge=_ANY_FILE_AGE)
-    return _raw_lines(reader.text(folder))
+    reader = spark.readStream.options(
+        maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=default_batch_bytes(spark)
+    )
+    return _raw_lines(spark, reader, folder, multi_line)
 
 
-def number_lines(raw_lines: DataFrame, folder: str) -> DataFrame:
-    """Give each line its ``file_name`` within ``folder``, its ``line_no``, and a ``line_id``.
+def number_lines(raw_lines: DataFrame, by_arrival: bool) -> DataFrame:
+    """Give each line a ``line_id``, and its ``line_no`` in the file ``file_name``.
 
-    Ids run through the files in the order of their names. A task reads a split of a file in order,
-    so a line's number is its place in the split plus the lines of earlier splits. The lines are
-    never sorted; only one row per split is, which is no more than Spark holds to plan the scan.
+    Ids run through the files in the order of their names, or first of their times if ``by_arrival``.
+    This pass only counts the lines of each split; none is copied or shuffled. ``split`` is the id of
+    the first line in a line's split.
     """
-    split = ["file_path", "file_block_start"]
-    lines = materialize(raw_lines.withColumn("place", F.monotonically_increasing_id()))
-    in_order = Window.orderBy("file_name", "file_block_start")
-    splits = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.min("place").alias("first"))
-        .withColumn("file_name", _name_within(Folder(lines.sparkSession, folder)))
-        .withColumn("earlier", F.sum("lines").over(in_order) - F.col("lines"))
-        .withColumn("earlier_files", F.min("earlier").over(Window.partitionBy("file_name")))
-    )
-    line_id = F.col("earlier") + F.col("place") - F.col("first") + 1
-    text = F.col("value")
-    without_line_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return lines.join(materialize(splits), split).select(
+    lines = with_place(raw_lines)
+    splits = count_runs(lines, *["arrived"] * by_arrival, "file_name", "first_byte", "split_key")
+    splits["split"] = splits["earlier"] + 1
+    splits["earlier_files"] = splits.groupby("file_name")["earlier"].transform("min")
+    line_id = F.col("split") + F.col("place") - F.col("first")
+    return with_run_values(lines, splits, "split_key", ["split", "first", "earlier_files"]).select(
         line_id.alias("line_id"),
         "file_name",
         (line_id - F.col("earlier_files")).alias("line_no"),
-        without_line_end.alias("line_text"),
+        "line_text",
+        "split",
     )
 
 
-def _raw_lines(text: DataFrame) -> DataFrame:
-    return text.select("value", "_metadata.file_path", "_metadata.file_block_start")
+def _raw_lines(
+    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
+    folder: str,
+    multi_line: str | None,
+) -> DataFrame:
+    reader = reader.options(recursiveFileLookup=True)
+    if multi_line:
+        rows = read_quoted(reader, folder, PRODUCT_FIELDS, multi_line)
+        as_delivered = F.btrim("malformed", F.lit("\r\n"))
+        text = F.coalesce(as_delivered, csv_record([F.col(name) for name in PRODUCT_FIELDS]))
+    else:
+        rows, text = reader.text(folder), F.col("value")
+    path, first_byte = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    return rows.select(
+        text.alias("line_text"),
+        _name_within(Folder(spark, folder), path).alias("file_name"),
+        F.unix_millis("_metadata.file_modification_time").alias("arrived"),
+        first_byte.alias("first_byte"),
+        F.xxhash64(path, first_byte).alias("split_key"),
+    )
 
 
-def _name_within(folder: Folder) -> Column:
+def _name_within(folder: Folder, path: Column) -> Column:
     prefix = urlsplit(folder.uri()).path + "/"
-    relative = F.substr("file_path", F.instr("file_path", prefix) + len(prefix))
-    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+    relative = F.substr(path, F.instr(path, prefix) + len(prefix))
+    decoded = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+    return F.when(relative.contains("%"), decoded).otherwise(relative)

@@ -9,15 +9,18 @@ from brewline.sources.tables import Table
 from brewline.streaming.runner import Run
 
 
-def start_csv_watch(folder: str, table: Table, quarantine: Table, run: Run) -> list[StreamingQuery]:
+def start_csv_watch(
+    folder: str, table: Table, quarantine: Table, run: Run, multi_line: str | None = None
+) -> list[StreamingQuery]:
     """Append the valid lines of each new file under ``folder`` once, continuing the table's ids.
 
-    Files that arrive together are taken in the order of their names. A file must appear whole, for
+    Files are taken in the order of their times, then of their names. A file must appear whole, for
     example by being renamed into the folder.
     """
 
     def append(raw_lines: DataFrame, tag: str) -> None:
-        with validated(number_lines(raw_lines, folder), quarantine, tag=tag) as valid:
+        with validated(number_lines(raw_lines, by_arrival=True), quarantine, tag=tag) as valid:
             table.append(with_new_ids(valid, after=table.read(before=tag)), tag)
 
-    return run.catch_up(run.each_batch("files", watch_delivery(table.spark, folder), append))
+    arriving = watch_delivery(table.spark, folder, multi_line)
+    return run.catch_up(run.each_batch("files", arriving, append))

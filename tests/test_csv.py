@@ -9,16 +9,24 @@ from random import Random
 import pytest
 
 from brewline.conventions import UNKEYED_PRODUCTS_TOPIC
+from brewline.operators import runs
 from brewline.operators.csv_lines import REJECT_SCHEMA, check_lines
 from brewline.plans.ingest import flow
-from brewline.plans.ingest.load import InvalidDelivery, load_accepted_files, load_products
+from brewline.plans.ingest.load import (
+    InvalidDelivery,
+    load_accepted_files,
+    load_products,
+    validated,
+    with_new_ids,
+)
 from brewline.plans.ingest.merge import merge_delivery
 from brewline.plans.ingest.publish import publish_delivery
 from brewline.schemas import LINE_SCHEMA, PRODUCT_SCHEMA
 from brewline.sources.delivery import read_delivery
+from brewline.sources.quoted_csv import LINE_ENDS
 from brewline.sources.tables import Table
 from brewline.streaming.csv_watch import start_csv_watch
-from tests.builders import frame, line, product, products, settings, write_delivery
+from tests.builders import HEADER, frame, line, product, products, settings, write_delivery
 from tests.comparison import assert_same_rows, rows_of
 from tests.crashes import crash_after_every_commit
 
@@ -83,16 +91,43 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     (folder / "inner").mkdir(parents=True)
     files = {
         "a b+%20é.csv": [f"long {number}" for number in range(3000)],
-        "b.csv": ["head", "", "inner\rreturn", "last"],
+        "b.csv": ["head", "", "inner", "last"],
         "inner/c.csv.gz": ["head", "packed"],
     }
-    for name, lines in files.items():
-        data = ("﻿" + "\r\n".join(lines)).encode()
+    for (name, lines), line_end in zip(files.items(), ["\r", "\r\n", "\n"]):
+        data = ("﻿" + line_end.join(lines)).encode()
         (folder / name).write_bytes(gzip.compress(data) if name.endswith(".gz") else data)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         found = read_delivery(spark, str(folder))
     in_order = [(name, *each) for name, lines in files.items() for each in enumerate(lines, 1)]
-    assert_same_rows(found, [(line_id, *each) for line_id, each in enumerate(in_order, 1)])
+    expected = [(line_id, *each) for line_id, each in enumerate(in_order, 1)]
+    assert_same_rows(found.drop("split"), expected)
+
+
+@pytest.mark.parametrize("max_broadcast_runs", [1_000, 0])
+def test_ids_follow_the_lines_of_a_split_file(spark, tmp_path, quarantine, monkeypatch, max_broadcast_runs):
+    monkeypatch.setattr(runs, "_MAX_BROADCAST_RUNS", max_broadcast_runs)
+    texts = [line(product_name=n) if n % 7 else "bad" for n in range(500)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        lines = read_delivery(spark, write_delivery(tmp_path / "in", {"1.csv": texts}))
+    with validated(lines, quarantine) as valid:
+        numbered = with_new_ids(valid).select("id", "product_name")
+        assert_same_rows(numbered, enumerate((str(n) for n in range(500) if n % 7), start=1))
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert ("Exchange hash" in plan) == (max_broadcast_runs == 0)
+
+
+@pytest.mark.parametrize("line_end", LINE_ENDS)
+def test_quoted_fields_may_hold_line_breaks(spark, tmp_path, table, quarantine, line_end):
+    names = ["Two\nLines", "a\r\nb", "c\rd", 'quote after\n"break']
+    quoted = [line(product_name='"' + name.replace('"', '""') + '"') for name in names]
+    records = [HEADER, *quoted, '"too\nshort",tall', line(product_name="Long") + ",16th", ""]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "1.csv").write_bytes(LINE_ENDS[line_end].join(records).encode())
+    load_products(read_delivery(spark, str(tmp_path / "in"), multi_line=line_end), table, quarantine)
+    assert names_by_id(table) == dict(enumerate([*names, "Long"], start=1))
+    rejected = quarantine.read().select("line_no", "line_text", "reason")
+    assert rows_of(rejected) == [(6, '"too\nshort",tall', "too_few_fields")]
 
 
 def test_loading_replaces_the_table_and_accounts_for_every_line(spark, tmp_path, table, quarantine):
@@ -180,6 +215,10 @@ def test_the_flow_resumes_without_publishing_twice(
     }
     assert_same_rows(flow.run_flow(*arguments), [(topic, n, n) for topic, n in figures.items()])
 
+    with pytest.raises(flow.TopicsInUse):
+        flow.run_flow(folder, "february", *arguments[2:])
+    assert not table.has("february")
+
 
 def test_watching_appends_each_file_once(spark, tmp_path, table, quarantine, run, monkeypatch):
     table.replace(products(spark, [product(40, product_name="Old")]))
