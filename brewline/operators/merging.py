@@ -5,8 +5,13 @@ over it: nutrition wins a clash, even with a null, and nested values are replace
 
 A record may be in many pairs, so its members are spelt out as text once, before the join. Merging
 then only puts texts together, unless names clash.
+
+A variant holds a number with an exponent or with more than 38 digits as a double, which would round
+it or make it infinite. Such a number travels as a marked string and is put back as it was written.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +19,24 @@ from brewline.functions.payloads import join_id
 
 _NOT_TAKEN_FROM = {"drink": "join_id", "nutrition": "product_name"}
 
+_NUMBER_MARK = uuid.uuid4().hex
+_MAY_HAVE_WIDE_NUMBER = r"\d(?:[eE]|[\d.]{38})"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NARROW_NUMBER = r"-?+[\d.]{1,38}+(?![\d.eE])"
+_UP_TO_WIDE_NUMBER = rf'\G((?:{_STRING}|{_NARROW_NUMBER}|[^"\d-]++)*+)([\d.eE+-]++)'
+
 
 def merge_inputs(side: str) -> list[Column]:
-    """What the merge needs of the ``members`` of a record on the "drink" or "nutrition" side."""
+    """What the merge needs of the ``members`` and ``payload`` of a "drink" or of "nutrition"."""
     left_out = F.lit([_NOT_TAKEN_FROM[side]])
+    marked = F.regexp_replace("payload", _UP_TO_WIDE_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    members = F.when(
+        F.isnotnull("members") & F.col("payload").rlike(_MAY_HAVE_WIDE_NUMBER),
+        F.parse_json(marked).cast("map<string,variant>"),
+    ).otherwise(F.col("members"))
     return [
         F.array_except(F.map_keys("members"), left_out).alias(f"{side}_names"),
-        _spelt_without(F.col("members"), left_out).alias(f"{side}_text"),
+        _spelt_without(members, left_out).alias(f"{side}_text"),
     ]
 
 
@@ -41,12 +57,15 @@ def with_merged_payload(pairs: DataFrame) -> DataFrame:
     own_id = F.when(
         ~F.array_contains("overwritten", "join_id"), F.concat(F.lit('"join_id":'), identifier)
     )
-    return pairs.withColumn("overwritten", overwritten).withColumns(
+    merged = pairs.withColumn("overwritten", overwritten).withColumns(
         {
             "merged": _braced(kept, own_id, F.col("nutrition_text")),
             "field_count": F.size("drink_names") + 1 + F.size("nutrition_names") - clashes,
         }
     )
+    text = F.col("merged")
+    unmarked = F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*)"', "$1")
+    return merged.withColumn("merged", F.when(text.contains(_NUMBER_MARK), unmarked).otherwise(text))
 
 
 def _spelt_without(members: Column, names: Column) -> Column:

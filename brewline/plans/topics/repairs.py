@@ -1,15 +1,22 @@
 """Putting a topic right: mending broken payloads, and sending what it lacks from the table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewline.conventions import PRODUCTS_TOPIC
-from brewline.operators.decode import readable, with_fields
-from brewline.operators.keyed import union_all, union_tagged
+from brewline.conventions import PRODUCTS_TOPIC, dead_letter_topic
+from brewline.functions.checks import FAULT_TYPES
+from brewline.operators.decode import readable, with_fields, with_required_fields
+from brewline.operators.keyed import union_all
+from brewline.operators.routing import address
 from brewline.plans.ingest.publish import as_drinks, publish_products
-from brewline.schemas import DRINK_FIELDS, VARIANT_FIELDS
+from brewline.plans.topics.payloads import REQUIRED_FIELDS
+from brewline.schemas import DRINK_FIELDS, NUTRIENT_FIELDS, VARIANT_FIELDS
+from brewline.session import materialize
 from brewline.sources.dataset import (
     INPUT_RECORDS,
+    NUTRITION,
     PRODUCT_RECORDS,
     PRODUCTS,
     TOPIC_OF_TABLE,
@@ -43,6 +50,22 @@ def mend_payloads(records: DataFrame) -> DataFrame:
     return readable(broken.select(*kept, F.explode(attempts).alias("repair", "payload")))
 
 
+def address_mended(
+    mended: DataFrame, topic: str, required: Sequence[str], whole: Sequence[str]
+) -> DataFrame:
+    """Address to ``topic`` the mended records that can be sent again, the rest to its dead letters.
+
+    Each needs the fields ``required`` by the topic's job. One that was cut off needs all those of a
+    ``whole`` record, or it would count as sound and could displace a complete one.
+    """
+    was_cut = F.col("repair") == "closed"
+    checked = [
+        with_required_fields(mended.where(was_cut), *dict.fromkeys([*required, *whole])),
+        with_required_fields(mended.where(~was_cut), *required),
+    ]
+    return union_all(address(part, F.lit(topic), topic, "repair") for part in checked)
+
+
 def unpublished_drinks(products: DataFrame, records: DataFrame) -> DataFrame:
     """Each variant's newest drink in the table, unless that is its last one in the topic too.
 
@@ -52,21 +75,26 @@ def unpublished_drinks(products: DataFrame, records: DataFrame) -> DataFrame:
     sent = readable(records, *DRINK_FIELDS).select(*DRINK_FIELDS, "rec_offset")
     variants = union_all([as_drinks(products, "id"), sent]).groupBy(*VARIANT_FIELDS)
     newest = variants.agg(
-        F.max_by(drink, "id").alias("listed"), F.max_by(drink, "rec_offset").alias("sent")
+        F.max("id").alias("id"),
+        F.max_by(drink, "id").alias("listed"),
+        F.max_by(drink, "rec_offset").alias("sent"),
     )
     listed = F.col("listed")
     is_whole = F.isnotnull("product_name") & F.isnotnull("size") & listed.isNotNull()
-    return newest.where(is_whole & ~listed.eqNullSafe(F.col("sent"))).select("listed.*")
+    return newest.where(is_whole & ~listed.eqNullSafe(F.col("sent"))).select("id", "listed.*")
 
 
 def repair_broken_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The broken input records that can be mended, in new topics from which to send them again."""
-    stored = {
-        TOPIC_OF_TABLE[name]: read_for_parsing(spark, data_dir, name) for name in INPUT_RECORDS
-    }
+    """The mended input records: in new topics if fit to be sent again, else in their dead letters."""
     topics = new_topics(spark, "repaired")
-    topics.forward(mend_payloads(union_tagged(stored, "topic")))
-    return topics.read(*stored, headers={"repair": "string"})
+    addressed = []
+    for name in INPUT_RECORDS:
+        mended = materialize(mend_payloads(read_for_parsing(spark, data_dir, name)))
+        whole = NUTRIENT_FIELDS if name == NUTRITION else DRINK_FIELDS
+        addressed.append(address_mended(mended, TOPIC_OF_TABLE[name], REQUIRED_FIELDS[name], whole))
+    topics.forward(union_all(addressed))
+    names = [*TOPIC_OF_TABLE.values(), *map(dead_letter_topic, TOPIC_OF_TABLE.values())]
+    return topics.read(*names, headers={"repair": "string"} | FAULT_TYPES)
 
 
 def publish_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,16 @@
 
 import json
 
-from brewline.conventions import PRODUCTS_TOPIC
+from brewline.conventions import DRINKS_TOPIC, PRODUCTS_TOPIC, dead_letter_topic
 from brewline.plans.ingest.publish import publish_products
-from brewline.plans.topics.repairs import mend_payloads, repair_broken_payloads, unpublished_drinks
+from brewline.plans.topics.repairs import (
+    address_mended,
+    mend_payloads,
+    repair_broken_payloads,
+    unpublished_drinks,
+)
 from brewline.sources.dataset import INPUT_RECORDS, PRODUCT_RECORDS, PRODUCTS, read_table
-from tests.brute_force import parse_object
+from tests.brute_force import parse_object, read_field
 from tests.builders import record, records, stored_rows
 from tests.comparison import assert_same_rows
 
@@ -44,7 +49,9 @@ def test_repairs_of_the_sample_data_invent_nothing(spark, medium_dir):
     found = repair_broken_payloads(spark, medium_dir).collect()
     assert {row.repair for row in found} >= {"closed", "unwrapped"}
     for row in found:
-        sent = stored.pop((row.topic, row.rec_offset))["payload"]
+        sent = stored.pop((row.topic.removesuffix(dead_letter_topic("")), row.rec_offset))["payload"]
+        if row.topic in (PRODUCTS_TOPIC, DRINKS_TOPIC):
+            assert read_field(parse_object(row.payload), "calories") is not None
         assert parse_object(sent) is None and parse_object(row.payload) is not None
         assert row.repair == "escaped" or row.payload[:-1] in sent
 
@@ -56,3 +63,18 @@ def test_after_publishing_the_changes_none_are_left(spark, odd_dir, topics):
     assert not changes.isEmpty()
     publish_products(changes, topics)
     assert unpublished_drinks(products, topics.read(PRODUCTS_TOPIC)).isEmpty()
+
+
+def test_nothing_is_stale_after_publishing_a_table_of_many_files(spark, odd_dir, topics):
+    products = read_table(spark, odd_dir, PRODUCTS).repartition(4)
+    publish_products(products, topics)
+    assert unpublished_drinks(products, topics.read(PRODUCTS_TOPIC)).isEmpty()
+
+
+def test_only_complete_repairs_are_offered_for_sending_again(spark):
+    payloads = ['{"milk":1,"whip":0,"n', '{"milk":1,"whip":', '[{"milk":1}]', '[{"whip":0}]']
+    fixed = mend_payloads(records(spark, [record(n, "k", text) for n, text in enumerate(payloads)]))
+    addressed = address_mended(fixed, "t", required=["milk"], whole=["milk", "whip"])
+    dead = dead_letter_topic("t")
+    expected = [(0, "t", None), (1, dead, "whip"), (2, "t", None), (3, dead, "milk")]
+    assert_same_rows(addressed.select("rec_offset", "topic", "field_name"), expected)
