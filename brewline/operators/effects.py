@@ -2,45 +2,34 @@
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewline.operators.keyed import lookup
-from brewline.session import constant_rows, materialize
-
-_MAX_DIRECT_LEVELS = 200
-_NULL_EIGENVALUE = 1e-11
-_TOLERANCE = 1e-5
-_RELATIVE_TOLERANCE = 1e-13
-_MAX_STEPS = 1_000
-
-
-def with_additive_fit(
-    rows: DataFrame,
-    target: str,
-    main: str,
-    others: Sequence[str],
-    max_direct_levels: int = _MAX_DIRECT_LEVELS,
-) -> DataFrame:
+from brewline.session import LoopState, materialize
+
+_TOLERANCE = 1e-4
+
+# Below this share of the numbers that it was computed from, a difference is a rounding error.
+_ROUNDING = 1e-13
+
+
+def with_additive_fit(rows: DataFrame, target: str, main: str, others: Sequence[str]) -> DataFrame:
     """Add ``fitted``: the best fit of ``target`` by effects of the factors ``main`` and ``others``.
 
-    ``main`` may have any number of levels, because its effects are just the means of what the
-    other effects leave over. If the other factors have few levels, their equations are summed up
-    by Spark and solved in one step; otherwise they are solved on the cluster, iteratively.
+    The effects of ``main``, the factor with the most levels, are just the means of what the other
+    effects leave over. So it is taken out of the equations first, which leaves a row for every two
+    levels of the other factors that meet. Those are solved on the cluster, however many there are.
     """
-    cells = rows.groupBy(main, *others).agg(F.count("*").alias("rows"), F.sum(target).alias("sum"))
-    cells = materialize(cells)
-    level_sizes = _by_level(cells, others).groupBy("level").sum("rows").take(max_direct_levels + 1)
-    if len(level_sizes) <= max_direct_levels:
-        effects = _solve_directly(cells, main, others, dict(level_sizes))
-    else:
-        effects = _solve_iteratively(cells, [main, *others])
+    cells = rows.groupBy(main, *others).agg(
+        F.count("*").cast("double").alias("rows"), F.sum(target).cast("double").alias("sum")
+    )
+    effects = _solve(materialize(_absorbed_equations(materialize(cells), main, others)))
 
     explained = rows.withColumn("_others", F.lit(0.0))
     for factor in others:
         explained = lookup(explained.withColumn("level", _level(factor)), effects, ["level"])
-        explained = explained.withColumn("_others", F.col("_others") + F.col("effect"))
+        explained = explained.withColumn("_others", F.col("_others") + F.zeroifnull("effect"))
         explained = explained.drop("level", "effect")
     left_over = F.avg(F.col(target) - F.col("_others")).alias("_main")
     fitted = lookup(explained, explained.groupBy(main).agg(left_over), [main])
@@ -55,79 +44,61 @@ def _by_level(cells: DataFrame, factors: Sequence[str], name: str = "level") ->
     return cells.withColumn(name, F.explode(F.array(*map(_level, factors))))
 
 
-def _normal_equations(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """How many ``rows`` each two levels share; on the diagonal, ``sum`` is the right-hand side."""
-    entries = _by_level(_by_level(cells, factors), factors, "other")
-    return entries.groupBy("level", "other").agg(
-        F.sum("rows").cast("double").alias("rows"), F.sum("sum").cast("double").alias("sum")
+def _absorbed_equations(cells: DataFrame, main: str, others: Sequence[str]) -> DataFrame:
+    """The normal equations of ``others``, less what ``main`` explains (a Schur complement).
+
+    ``weight`` is the entry for ``level`` and ``other``. On the diagonal, ``wanted`` is the
+    right-hand side, and ``rows`` and ``sum`` are the level's own.
+    """
+    rows, total = F.col("rows"), F.col("sum")
+    shared = _by_level(_by_level(cells, others), others, "other").select(
+        "level", "other", rows, total, rows.alias("weight"), total.alias("wanted")
+    )
+    sizes = cells.groupBy(main).agg(
+        F.sum(rows).alias("size"), (F.sum(total) / F.sum(rows)).alias("mean")
     )
+    per_level = _by_level(cells, others).groupBy(main, "level").agg(F.sum(rows).alias("rows"))
+    partners = per_level.toDF(main, "other", "other_rows")
+    absorbed = lookup(lookup(per_level, sizes, [main]), partners, [main]).select(
+        "level",
+        "other",
+        (-rows / F.col("size") * F.col("other_rows")).alias("weight"),
+        (-rows * F.col("mean")).alias("wanted"),
+    )
+    entries = shared.unionByName(absorbed, allowMissingColumns=True).groupBy("level", "other")
+    return entries.agg(*(F.sum(name).alias(name) for name in ("weight", "wanted", "rows", "sum")))
 
 
-def _solve_directly(
-    cells: DataFrame, main: str, others: Sequence[str], level_sizes: dict[str, int]
-) -> DataFrame:
-    """Subtract what the main factor explains (a Schur complement), and solve the small rest."""
-    per_level = _by_level(cells, others).groupBy(main, "level").sum("rows", "sum")
-    per_main = per_level.toDF(main, "level", "rows", "sum").groupBy(main)
-    absorbed = (
-        per_main.agg(
-            F.collect_list(F.struct("level", "rows")).alias("levels"),
-            (F.sum("rows") / len(others)).alias("size"),
-            (F.sum("sum") / F.sum("rows")).alias("mean"),
-        )
-        .withColumn("a", F.explode("levels"))
-        .withColumn("b", F.explode("levels"))
-        .select(
-            F.col("a.level"),
-            F.col("b.level").alias("other"),
-            (-F.col("a.rows") / F.col("size") * F.col("b.rows")).alias("rows"),
-            (-F.col("a.rows") * F.col("mean")).alias("sum"),
-        )
-    )
-    reduced = _normal_equations(cells, others).unionByName(absorbed).groupBy("level", "other")
-
-    index = {level: number for number, level in enumerate(level_sizes)}
-    matrix, sums = np.zeros((2, len(index), len(index)))
-    for level, other, shared, total in reduced.sum("rows", "sum").collect():
-        matrix[index[level], index[other]], sums[index[level], index[other]] = shared, total
-
-    # Effects are only fixed up to constants. Scaling by level size tells those free directions
-    # from the ones that rare levels determine weakly.
-    scale = 1 / np.sqrt(list(level_sizes.values()))
-    values, vectors = np.linalg.eigh(matrix * np.outer(scale, scale))
-    fixed = values > _NULL_EIGENVALUE
-    weights = vectors[:, fixed].T @ (sums.diagonal() * scale) / values[fixed]
-    effects = scale * (vectors[:, fixed] @ weights)
-    return constant_rows(cells.sparkSession, level=list(index), effect=effects.tolist())
-
-
-def _solve_iteratively(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Conjugate gradients, preconditioned by level size, with every vector kept as a table."""
-    equations = materialize(_normal_equations(cells, factors))
-    size, residual, direction, image = map(F.col, ("size", "residual", "direction", "image"))
-    state = equations.where(F.col("level") == F.col("other")).select(
+def _solve(equations: DataFrame) -> DataFrame:
+    """Each level's ``effect``, by conjugate gradients with every vector kept as a table.
+
+    The diagonal is the preconditioner. A level without one is explained wholly by the main factor.
+    """
+    scale, residual, direction, image = map(F.col, ("scale", "residual", "direction", "image"))
+    is_free = (F.col("level") == F.col("other")) & (F.col("weight") > _ROUNDING * F.col("rows"))
+    diagonal = equations.where(is_free)
+    magnitude = diagonal.agg(F.sum(F.col("sum") ** 2 / F.col("weight"))).first()[0] or 0
+    good_enough = max(_TOLERANCE**2, _ROUNDING**2 * magnitude)
+    state = diagonal.select(
         "level",
-        F.col("rows").alias("size"),
+        F.col("weight").alias("scale"),
         F.lit(0.0).alias("effect"),
-        F.col("sum").alias("residual"),
-        (F.col("sum") / F.col("rows")).alias("direction"),
+        F.col("wanted").alias("residual"),
+        (F.col("wanted") / F.col("weight")).alias("direction"),
     )
 
-    def squared_error(vectors: DataFrame) -> float:
-        return vectors.agg(F.sum(residual * residual / size)).first()[0]
-
-    error = squared_error(state)
-    good_enough = max(_TOLERANCE**2, error * _RELATIVE_TOLERANCE**2)
-    for _ in range(_MAX_STEPS):
-        if error <= good_enough:
-            return state.select("level", "effect")
+    passes = LoopState()
+    while True:
         terms = lookup(equations, state.select(F.col("level").alias("other"), direction), ["other"])
-        images = terms.groupBy("level").agg(F.sum(F.col("rows") * direction).alias("image"))
-        state = materialize(state.join(images, "level"))
-        step = error / state.agg(F.sum(direction * image)).first()[0]
+        images = terms.groupBy("level").agg(F.sum(F.col("weight") * direction).alias("image"))
+        state = passes.advance(state.join(images, "level"))
+        products = [residual**2 / scale, direction * image, residual * image / scale, image**2 / scale]
+        error, curvature, overlap, image_size = state.agg(*map(F.sum, products)).first()
+        if (error or 0) <= good_enough or curvature <= 0:
+            return state.select("level", "effect")
+        step = error / curvature
+        next_error = max(error - 2 * step * overlap + step**2 * image_size, 0.0)
         state = state.withColumns(
             {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
         ).drop("image")
-        error, previous = squared_error(state), error
-        state = state.withColumn("direction", residual / size + error / previous * direction)
-    raise ArithmeticError(f"The additive fit didn't converge in {_MAX_STEPS} steps.")
+        state = state.withColumn("direction", residual / scale + next_error / error * direction)

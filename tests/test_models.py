@@ -70,12 +70,13 @@ def test_additive_effects_are_the_least_squares_fit(spark, data_dir):
     np.testing.assert_allclose(found["fitted"], additive_fit(rows, list(VARIANT_FIELDS)), 0, 0.01)
 
 
-def test_additive_effects_with_too_many_levels_to_solve_directly(spark):
+@pytest.mark.parametrize("sizes", [10, 1_000])
+def test_additive_effects_are_as_exact_with_few_levels_as_with_many(spark, sizes):
     random = np.random.default_rng(0)
-    levels = {"name": 25, "size": 3, "calories": 500}
-    rows = pd.DataFrame({name: random.integers(count, size=80) for name, count in levels.items()})
+    levels = {"name": 100, "size": sizes, "calories": 500}
+    rows = pd.DataFrame({name: random.integers(count, size=4_000) for name, count in levels.items()})
     table = spark.createDataFrame(rows.reset_index(names="id"))
-    found = by_id(with_additive_fit(table, "calories", "name", ["size"], max_direct_levels=1))
+    found = by_id(with_additive_fit(table, "calories", "name", ["size"]))
     np.testing.assert_allclose(found["fitted"], additive_fit(rows, ["name", "size"]), 0, 0.01)
 
 
