@@ -31,6 +31,11 @@ def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("int"))
 
 
+def parse_long(text: Column) -> Column:
+    """Like ``parse_integer``, within 64 bits."""
+    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+
+
 def parse_decimal(text: Column) -> Column:
     """A finite decimal, with optional exponent and surrounding spaces, else null."""
     return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
