@@ -1,7 +1,6 @@
 """The join of drinks to the nutrition records of their key that were sent close in time."""
 
 import math
-from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +12,13 @@ from brewline.functions.times import millis
 from brewline.operators.keyed import union_tagged
 from brewline.session import shuffle_partitions
 
+LANE_SCHEMA = "rec_key string, lanes int"
+
 # Work is counted in pairs.
 _WORK_PER_LANE = 200_000
 _WORK_PER_RECORD = 10
 _SAMPLED_PER_CROWDED_SIDE = 10
-_MAX_CROWDED_KEYS = 1_000
+_RECORDS_PER_LANE = 100_000
 
 
 def as_side(records: DataFrame, side: str, *columns: Column | str) -> DataFrame:
@@ -45,7 +46,7 @@ def interval_join(
     nutrition: DataFrame,
     bound: timedelta = JOIN_BOUND,
     how: str = "inner",
-    lanes: Mapping[str, int] | None = None,
+    lanes: DataFrame | None = None,
 ) -> DataFrame:
     """Every pair of one key at most ``bound`` apart, with the later time as ``pair_time``.
 
@@ -57,17 +58,17 @@ def interval_join(
     """
     reach = millis(bound)
     sent = F.unix_millis("nutrition_time")
-    lane_count = _lane_count(lanes or {})
-    left = drinks.withColumns(
+    left = with_lanes(drinks, lanes).withColumns(
         {
             "_cell": time_cell(F.unix_millis("drink_time"), bound),
-            "_lane": F.pmod(F.hash("drink_offset"), lane_count),
+            "_lane": F.pmod(F.hash("drink_offset"), F.col("lanes")),
         }
     )
     cells = F.sequence(time_cell(sent - reach, bound), time_cell(sent + reach, bound))
     right = (
-        nutrition.withColumn("_right_cell", F.explode(cells))
-        .withColumn("_right_lane", F.explode(F.sequence(F.lit(0), lane_count - 1)))
+        with_lanes(nutrition, lanes)
+        .withColumn("_right_cell", F.explode(cells))
+        .withColumn("_right_lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
         .withColumnRenamed("rec_key", "_right_key")
     )
     drink_time = F.col("drink_time")
@@ -80,7 +81,7 @@ def interval_join(
     ]
     return (
         left.join(right, matches, how)
-        .drop("_cell", "_lane", "_right_key", "_right_cell", "_right_lane")
+        .drop("lanes", "_cell", "_lane", "_right_key", "_right_cell", "_right_lane")
         .withColumn("pair_time", F.greatest("drink_time", "nutrition_time"))
     )
 
@@ -90,12 +91,12 @@ def plan_lanes(
     nutrition: DataFrame,
     bound: timedelta = JOIN_BOUND,
     lane_work: int = _WORK_PER_LANE,
-) -> dict[str, int]:
-    """The ``lanes`` that the most crowded keys need, judging by a sample of stored records.
+) -> DataFrame:
+    """A table of every crowded key and the ``lanes`` it needs, judging by a sample of records.
 
     A cell's work is its drinks and their pairs. A key gets enough lanes for its busiest cell, but
-    no more than pay for copying its nutrition. This only balances the join: keys beyond the most
-    crowded ones are joined all the same.
+    no more than pay for copying its nutrition. This only balances the join. Store the table before
+    using it, so that Spark knows its size and broadcasts it only if that is small.
     """
     share = min(1.0, _SAMPLED_PER_CROWDED_SIDE / math.sqrt(lane_work))
     tasks = shuffle_partitions(drinks.sparkSession)
@@ -109,22 +110,31 @@ def plan_lanes(
     busiest = F.max(F.col("drinks") * (F.col("nutrition") + _WORK_PER_RECORD))
     copying = _WORK_PER_RECORD * (F.sum("nutrition") + 1) / tasks
     lanes = F.least(busiest / lane_work, F.sqrt(busiest / copying), F.lit(tasks))
-    crowded = (
+    return (
         union_tagged(sides, "side")
         .where(F.isnotnull("rec_key"))
         .sample(share, seed=0)
         .groupBy("rec_key", time_cell(F.unix_millis("rec_time"), bound))
         .agg(*map(estimate, sides))
         .groupBy("rec_key")
-        .agg(F.ceil(lanes).alias("lanes"))
+        .agg(F.ceil(lanes).cast("int").alias("lanes"))
         .where(F.col("lanes") > 1)
     )
-    return dict(crowded.orderBy(F.desc("lanes")).take(_MAX_CROWDED_KEYS))
 
 
-def _lane_count(lanes: Mapping[str, int]) -> Column:
-    key = F.col("rec_key")
-    if not lanes:
-        return F.lit(1)
-    listed = F.map_from_arrays(F.lit(list(lanes)), F.lit(list(lanes.values())))
-    return F.when(key.isin(*lanes), listed[key]).otherwise(1)
+def plan_cell_lanes(
+    drinks: DataFrame, nutrition: DataFrame, bound: timedelta, lane_records: int = _RECORDS_PER_LANE
+) -> DataFrame:
+    """Like ``plan_lanes``, for a job that forms no pairs and only has to bound a cell's records."""
+    share = min(1.0, _SAMPLED_PER_CROWDED_SIDE**2 / lane_records)
+    sampled = drinks.unionByName(nutrition).dropna(subset="rec_key").sample(share, seed=0)
+    cells = sampled.groupBy("rec_key", time_cell(F.unix_millis("rec_time"), bound)).count()
+    lanes = F.ceil(F.max("count") / (share * lane_records)).cast("int").alias("lanes")
+    return cells.groupBy("rec_key").agg(lanes).where(F.col("lanes") > 1)
+
+
+def with_lanes(records: DataFrame, lanes: DataFrame | None) -> DataFrame:
+    """Add the number of ``lanes`` of each record's key, which is 1 unless the table lists more."""
+    if lanes is None:
+        return records.withColumn("lanes", F.lit(1))
+    return records.join(lanes, "rec_key", "left").withColumn("lanes", F.coalesce("lanes", F.lit(1)))

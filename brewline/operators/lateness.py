@@ -11,6 +11,9 @@ from brewline.functions.times import duration
 from brewline.operators.keyed import lookup
 from brewline.operators.ordered import before, scan
 
+# Spark's watermark starts in 1970 and drops what is older. Moved by this, even the year 1 is later.
+WATERMARK_SHIFT = timedelta(days=720_000)
+
 
 def window_width(bound: timedelta) -> timedelta:
     """The full width of a join window, and so how far a record may trail without being late."""
@@ -35,12 +38,25 @@ def with_watermark(stream: DataFrame, grace: timedelta) -> DataFrame:
 
     Every record moves the watermark, so windows also close while nothing of interest arrives.
     For that, later filters are kept from being moved ahead of it.
+
+    ``rec_time`` is moved by ``WATERMARK_SHIFT``; times that a job puts out go through ``unshifted``.
     """
-    marked = stream.withWatermark("rec_time", duration(grace + timedelta(milliseconds=1)))
+    shifted = stream.withColumn("rec_time", _moved("rec_time", WATERMARK_SHIFT))
+    marked = shifted.withWatermark("rec_time", duration(grace + timedelta(milliseconds=1)))
     return marked.select("rec_time", behind_barrier(*stream.drop("rec_time").columns))
 
 
+def unshifted(time: Column | str) -> Column:
+    """The true time for one that came out of ``with_watermark``."""
+    return _moved(time, -WATERMARK_SHIFT)
+
+
 def is_late(bound: timedelta = JOIN_BOUND) -> Column:
     """Whether a record trails its ``stream_time`` by more than the window's width."""
     closed = F.col("rec_time") < F.col("stream_time") - F.lit(window_width(bound))
     return F.coalesce(closed, F.lit(False))
+
+
+def _moved(time: Column | str, by: timedelta) -> Column:
+    """Adding an interval of days would go by the session's time zone."""
+    return F.timestamp_micros(F.unix_micros(time) + by // timedelta(microseconds=1))

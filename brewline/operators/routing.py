@@ -39,7 +39,11 @@ def route_by_milk(
     records: DataFrame, threshold: int = CALORIE_THRESHOLD, source: str = PRODUCTS_TOPIC
 ) -> DataFrame:
     """Address the drinks over ``threshold`` to their milk topic, and drop the lighter ones."""
-    checked = with_required_fields(records, *ROUTER_FIELDS)
+    return route_checked(with_required_fields(records, *ROUTER_FIELDS), threshold, source)
+
+
+def route_checked(checked: DataFrame, threshold: int, source: str) -> DataFrame:
+    """``route_by_milk`` for records whose ``ROUTER_FIELDS`` have already been read."""
     return address(checked, F.when(is_over(threshold), milk_topic()), source)
 
 
@@ -55,13 +59,17 @@ def total_contributions(records: DataFrame, threshold: int = CALORIE_THRESHOLD)
 
     The count takes drinks over ``threshold``; the sum takes every drink without milk.
     """
+    return drink_contributions(readable(records, *ROUTER_FIELDS), threshold)
+
+
+def drink_contributions(drinks: DataFrame, threshold: int) -> DataFrame:
+    """``total_contributions`` for records with a ``milk`` and ``calories`` that were readable."""
     amounts = F.create_map(
         F.lit(COUNT_TOPIC),
         F.when(is_over(threshold), 1),
         F.lit(SUM_TOPIC),
         F.when(F.col("milk") == NO_MILK_CODE, F.col("calories")),
     )
-    drinks = readable(records, *ROUTER_FIELDS)
     return drinks.select("rec_offset", F.explode(amounts).alias("topic", "amount")).dropna()
 
 
@@ -75,5 +83,9 @@ def running_totals(records: DataFrame, threshold: int = CALORIE_THRESHOLD) -> Da
 
     Tasks add up their own rows first, so that all drinks sharing one key costs nothing.
     """
-    totals = total_contributions(records, threshold).groupBy("topic")
-    return totals.agg(*total_record(F.sum("amount")))
+    return sum_contributions(total_contributions(records, threshold))
+
+
+def sum_contributions(contributions: DataFrame) -> DataFrame:
+    """The record of each total that the rows of ``topic`` and ``amount`` feed."""
+    return contributions.groupBy("topic").agg(*total_record(F.sum("amount")))

@@ -10,6 +10,7 @@ from brewline.functions.payloads import join_id
 from brewline.operators.decode import with_fields, with_members
 from brewline.operators.interval_join import as_side, interval_join, joinable, plan_lanes
 from brewline.operators.merging import merge_inputs, with_merged_payload
+from brewline.session import materialize
 from brewline.sources.dataset import DRINKS, NUTRITION, read_for_parsing, read_table
 
 _SHOWN_FIELDS = ("size", "calories", "join_id")
@@ -24,7 +25,7 @@ def pair_records(
         as_side(named, "drink", "product_name"),
         as_side(joinable(nutrition), "nutrition"),
         bound,
-        lanes=plan_lanes(drinks, nutrition, bound),
+        lanes=materialize(plan_lanes(drinks, nutrition, bound)),
     )
     return pairs.select(
         "drink_offset",
@@ -56,7 +57,7 @@ def merge_pairs(
             F.struct(*_SHOWN_FIELDS).alias("copied"),
         ),
         bound,
-        lanes=plan_lanes(drinks, nutrition, bound),
+        lanes=materialize(plan_lanes(drinks, nutrition, bound)),
     ).withColumn("join_id", join_id(F.col("product_name"), F.col("pair_time")))
 
     def merged_field(name: str) -> Column:

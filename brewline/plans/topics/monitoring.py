@@ -17,7 +17,13 @@ from brewline.sources.dataset import (
     read_table,
     read_tables,
 )
-from brewline.sources.positions import SAVED_POSITION_SCHEMA, Bookmark, positions_in_force
+from brewline.sources.positions import (
+    SAVED_POSITION_SCHEMA,
+    Bookmark,
+    is_unread,
+    place_of,
+    positions_in_force,
+)
 from brewline.sources.tables import new_table, store
 
 COUNTER_CONSUMER = "joined_counter"
@@ -47,24 +53,24 @@ def count_and_preview(
     are the records with the lowest offsets.
     """
     records = records.where(F.col("topic") == topic)
-    start = bookmark.positions([topic]).get(topic)
-    is_new = F.lit(True) if start is None else F.col("rec_offset") >= start
-    counts = materialize(
-        records.agg(
-            F.lit(0).alias("place"),
+    is_new = is_unread(bookmark.positions([topic]), bookmark.partitioned)
+    per_partition = materialize(
+        records.groupBy("topic", place_of(bookmark.partitioned)[0].alias("partition_no")).agg(
             F.count("*").alias("records"),
             F.count_if(is_new).alias("new_records"),
             F.max("rec_offset").alias("rec_offset"),
         )
     )
-    bookmark.advance(counts.dropna().withColumn("topic", F.lit(topic)))
+    bookmark.advance(per_partition)
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("records", "new_records"))
+    counts = per_partition.agg(F.lit(0).alias("place"), *sums)
 
     first = records.select("rec_offset", "rec_key", "payload").orderBy("rec_offset").limit(preview)
     listed = first.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("records"))
     shown = listed.select(F.posexplode("records")).select(
         (F.col("pos") + 1).alias("place"), "col.*"
     )
-    return union_all([counts.drop("rec_offset"), shown])
+    return union_all([counts, shown])
 
 
 def measure_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
@@ -91,10 +97,15 @@ def measure_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
 def find_late(records: DataFrame, source: str, bound: timedelta = JOIN_BOUND) -> DataFrame:
     """The records that arrived after their join window had closed, and how late they were.
 
-    Each value of the column ``source`` is a log of its own.
+    Each value of the column ``source`` is a log of its own. Only offsets and times are sorted; the
+    keys and payloads of the few late records are fetched afterwards.
     """
     late_ms = F.unix_millis("stream_time") - F.unix_millis("rec_time")
-    return with_stream_time(records, source).where(is_late(bound)).withColumn("late_ms", late_ms)
+    timed = with_stream_time(records.select(source, "rec_offset", "rec_time"), source)
+    late = timed.where(is_late(bound)).select(
+        source, "rec_offset", "stream_time", late_ms.alias("late_ms")
+    )
+    return records.join(materialize(late), [source, "rec_offset"])
 
 
 def topic_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,8 @@ from brewline.functions.times import utc_date
 from brewline.operators.keyed import union_tagged
 from brewline.schemas import RECORD_FIELDS, RECORD_SCHEMA
 from brewline.session import work_folder
-from brewline.sources.dataset import INPUT_RECORDS, TOPIC_OF_TABLE, StoredTopics
+from brewline.sources.dataset import INPUT_RECORDS, TOPIC_OF_TABLE, StoredTopics, stream_table
 from brewline.sources.topics import Topics, TopicSource, new_topics
-from brewline.streaming.replay import replay, stored_topics
 from brewline.streaming.runner import Run, new_run
 
 _ARCHIVE_FOLDERS = ["source_table", "rec_date"]
@@ -40,25 +39,37 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def restore_days(archive: DataFrame, topics: Topics, first_day: date, last_day: date) -> None:
-    """Put the archived records of a range of days back into their topics, to be replayed."""
-    days = archive.where(F.col("rec_date").between(first_day, last_day))
-    topics.forward(days.select(*RECORD_FIELDS))
+    """Put the archived records of a range of days back into their topics, to be replayed.
+
+    They get new offsets, so readers that have passed the old ones see them too.
+    """
+    days = archive.where(F.col("rec_date").between(first_day, last_day)).select(*RECORD_FIELDS)
+    if names := [row.topic for row in days.select("topic").distinct().collect()]:
+        topics.publish_again(days, names)
 
 
 def start_mirror(
     source: TopicSource, target: Topics, names: Sequence[str], run: Run
 ) -> list[StreamingQuery]:
-    """Copy the topics ``names`` from ``source`` to ``target``, each a broker or folders."""
-    return run.catch_up(run.each_batch("mirror", source.stream(*names), target.forward))
+    """Copy the topics ``names`` from ``source`` to ``target``, each a broker or folders.
+
+    Partitions advance unevenly, so their records get new offsets in a target with a single order.
+    """
+
+    def copy(records: DataFrame, tag: str) -> None:
+        if source.partitioned or target.partitioned:
+            target.publish_again(records, names, tag)
+        else:
+            target.forward(records, tag)
+
+    return run.catch_up(run.each_batch("mirror", source.stream(*names), copy))
 
 
 def archive_topics_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the archive holds per topic and day, after several runs over the input topics."""
-    topics, run = new_topics(spark, "archive-input"), new_run(spark, "archive")
+    """What the archive holds per topic and day, after streaming the input topics into it."""
     archive = work_folder(spark, "archive")
-    sources = {name: topics.stream(TOPIC_OF_TABLE[name]) for name in INPUT_RECORDS}
-    inputs = stored_topics(spark, data_dir, *INPUT_RECORDS)
-    replay(inputs, topics, lambda: start_archive(sources, archive, run))
+    sources = {name: stream_table(spark, data_dir, name) for name in INPUT_RECORDS}
+    start_archive(sources, archive, new_run(spark, "archive"))
     return (
         read_archive(spark, archive)
         .groupBy(*_ARCHIVE_FOLDERS)

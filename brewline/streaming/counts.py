@@ -1,7 +1,6 @@
 """Running counts of the records in a stream: per topic, and for the keys that dominate it."""
 
 import math
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from brewline.sources.dataset import DRINKS, RESULT_RECORDS, stream_table
 from brewline.sources.tables import Table, new_table
-from brewline.streaming.replay import replay_table
 from brewline.streaming.runner import Run, new_run
 
 TOPIC_COUNT_SCHEMA = "topic string, records bigint"
@@ -57,5 +55,5 @@ def stream_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that dominate the stored drink stream, with their estimated numbers of records."""
     heavy = new_table(spark, "heavy-keys", HEAVY_KEY_SCHEMA)
-    replay_table(spark, data_dir, DRINKS, partial(start_heavy_keys, heavy=heavy))
+    start_heavy_keys(stream_table(spark, data_dir, DRINKS), heavy, new_run(spark, "heavy-keys"))
     return heavy.read()

@@ -14,17 +14,17 @@ from brewline.operators.keyed import latest_per_key, union_all
 from brewline.operators.ordered import before, scan
 from brewline.schemas import PRODUCT_TYPES, VARIANT_FIELDS, ddl
 from brewline.session import cached, work_folder
-from brewline.sources.dataset import DRINKS, JOIN_INPUTS, PRODUCT_RECORDS
+from brewline.sources.dataset import DRINKS, PRODUCT_RECORDS, StoredTopics, stream_table
 from brewline.sources.tables import KeyedTable, Table
-from brewline.sources.topics import Topics, new_topics
-from brewline.streaming.replay import replay, replay_table, stored_topics
+from brewline.sources.topics import Topics, TopicSource, new_topics
+from brewline.streaming.replay import replay_table
 from brewline.streaming.runner import Run, new_run
+from brewline.streaming.variants import LAST_RECORD_TYPES, last_record_changes
 
 MILK_TOTALS_TOPIC = "current-milk-totals"
 ALERTS_TOPIC = "calorie-band-alerts"
 
 _VARIANT_TYPES = {name: PRODUCT_TYPES[name] for name in VARIANT_FIELDS}
-_LAST_RECORD_TYPES = _VARIANT_TYPES | {"rec_offset": "bigint", "calories": "int"}
 _TOTAL_TYPES = dict.fromkeys(("variants", "over_200", "total_calories"), "bigint")
 _ALERT_TYPES = _VARIANT_TYPES | {"old_calories": "int", "new_calories": "int", "new_band": "string"}
 _CURRENT_SCHEMA = (
@@ -43,15 +43,18 @@ def current_products_table(spark: SparkSession, path: str) -> KeyedTable:
     )
 
 
-def start_current_products(topics: Topics, table: KeyedTable, run: Run) -> list[StreamingQuery]:
+def start_current_products(
+    topics: TopicSource, table: KeyedTable, run: Run
+) -> list[StreamingQuery]:
     """Keep each key's current drink and current nutrition in ``table``.
 
     On each side the record sent last is current, so a late older one changes nothing. A deletion
     empties its side, and a key with both sides empty leaves the table.
     """
     sides = ("drink", "nutrition")
-    drinks = _versions(topics.stream(DRINKS_TOPIC), "drink", "milk", "calories")
-    nutrition = _versions(topics.stream(NUTRITION_TOPIC), "nutrition", "sugar_g", "caffeine_mg")
+    stream = partial(topics.stream, any_order=True)
+    drinks = _versions(stream(DRINKS_TOPIC), "drink", "milk", "calories")
+    nutrition = _versions(stream(NUTRITION_TOPIC), "nutrition", "sugar_g", "caffeine_mg")
     current = (
         union_all([drinks, nutrition])
         .groupBy("rec_key")
@@ -78,33 +81,26 @@ def start_current_totals(
 
     A newer record withdraws what its predecessor added, so republishing a table changes nothing.
     """
-    last_records = _last_records(topics.spark, run)
     totals = run.state_table(topics.spark, "totals", ddl({"rec_key": "string"} | _TOTAL_TYPES))
 
-    def update(batch: DataFrame, tag: str) -> None:
-        newest = latest_per_key(batch.select(*_LAST_RECORD_TYPES), VARIANT_FIELDS, ["rec_offset"])
-        with cached(newest):
-            last_records.upsert(newest, tag)
-            terms = [
-                totals.read(before=tag),
-                _shares(last_records.read_keys_of(newest, before=tag), -1),
-                _shares(last_records.read_keys_of(newest), 1),
-            ]
-            sums = (F.sum(name).alias(name) for name in _TOTAL_TYPES)
-            totals.replace(union_all(terms).groupBy("rec_key").agg(*sums), tag)
+    def update(changes: DataFrame, tag: str) -> None:
+        terms = union_all([totals.read(before=tag), _shares(changes)])
+        sums = (F.sum(name).alias(name) for name in _TOTAL_TYPES)
+        totals.replace(terms.groupBy("rec_key").agg(*sums), tag)
         updates = totals.read().select("rec_key", encode(_TOTAL_TYPES).alias("payload"))
         topics.publish(updates, target, tag)
 
-    drinks = readable(records, *VARIANT_FIELDS, "calories")
-    return run.catch_up(run.each_batch("variants", drinks, update))
+    changes = last_record_changes(readable(records, *VARIANT_FIELDS, "calories"))
+    return run.catch_up(run.each_batch("variants", changes, update, "update"))
 
 
-def _shares(variants: DataFrame, sign: int) -> DataFrame:
-    return variants.select(
+def _shares(changes: DataFrame) -> DataFrame:
+    sign = F.col("sign").cast("bigint")
+    return changes.select(
         milk_category().alias("rec_key"),
-        F.lit(sign).alias("variants"),
+        sign.alias("variants"),
         (is_over().cast("int") * sign).alias("over_200"),
-        (F.col("calories").cast("bigint") * sign).alias("total_calories"),
+        (F.col("calories") * sign).alias("total_calories"),
     )
 
 
@@ -117,25 +113,20 @@ def start_band_alerts(
 ) -> list[StreamingQuery]:
     """Send an alert for each record that is in another calorie band than its variant's last one.
 
-    The stored last records are put in front of the batch, and an ordered scan then compares
+    The last records that a batch replaces are put in front of it, and an ordered scan then compares
     neighbours, so a busy variant is shared among tasks instead of being stepped through by one.
     """
-    last_records = _last_records(topics.spark, run)
 
     def compare(batch: DataFrame, tag: str) -> None:
-        with cached(batch.select(*_LAST_RECORD_TYPES, "rec_time")) as arrived:
-            newest = latest_per_key(arrived.drop("rec_time"), VARIANT_FIELDS, ["rec_offset"])
-            known = last_records.read_keys_of(newest, before=tag)
+        with cached(batch):
             previous = {"previous": before(F.max, F.struct("rec_offset", "calories"))}
-            scanned = scan(
-                union_all([arrived, known]), VARIANT_FIELDS, ["rec_offset"], previous, arrived
-            )
+            scanned = scan(batch, VARIANT_FIELDS, ["rec_offset"], previous)
             alerts = _band_changes(scanned.where(F.isnotnull("rec_time")), threshold)
             topics.forward(alerts.withColumn("topic", F.lit(target)), tag)
-            last_records.upsert(newest, tag)
 
-    drinks = readable(records, *VARIANT_FIELDS, "calories")
-    return run.catch_up(run.each_batch("alerts", drinks, compare))
+    drinks = readable(records, *VARIANT_FIELDS, "calories").select(*LAST_RECORD_TYPES, "rec_time")
+    replaced = last_record_changes(drinks).where(F.col("sign") < 0).drop("sign")
+    return run.catch_up(run.each_batch("alerts", union_all([drinks, replaced]), compare, "update"))
 
 
 def _band_changes(records: DataFrame, threshold: int) -> DataFrame:
@@ -153,25 +144,18 @@ def _band_changes(records: DataFrame, threshold: int) -> DataFrame:
     )
 
 
-def _last_records(spark: SparkSession, run: Run) -> KeyedTable:
-    """A job's memory of each variant. Unlike a streaming aggregate, it shows the old value too."""
-    table = run.state_table(spark, "last-records", ddl(_LAST_RECORD_TYPES))
-    return KeyedTable(table, VARIANT_FIELDS, ("rec_offset",))
-
-
 def stream_upsert_current_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's current drink and nutrition after streaming both stored topics."""
-    topics, run = new_topics(spark, "current-products"), new_run(spark, "current-products")
     table = current_products_table(spark, work_folder(spark, "current-products"))
-    inputs = stored_topics(spark, data_dir, *JOIN_INPUTS)
-    replay(inputs, topics, partial(start_current_products, topics, table, run))
+    start_current_products(StoredTopics(spark, data_dir), table, new_run(spark, "current-products"))
     return table.read().drop("revision")
 
 
 def stream_current_milk_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last totals over current variants that streaming the stored product topic publishes."""
     topics = new_topics(spark, "current-totals")
-    replay_table(spark, data_dir, PRODUCT_RECORDS, partial(start_current_totals, topics=topics))
+    records = stream_table(spark, data_dir, PRODUCT_RECORDS)
+    start_current_totals(records, topics, new_run(spark, "current-totals"))
     last = latest_per_key(topics.read(MILK_TOTALS_TOPIC), ["rec_key"], ["rec_offset"])
     return unpack(last, _TOTAL_TYPES).select(F.col("rec_key").alias("category"), *_TOTAL_TYPES)
 

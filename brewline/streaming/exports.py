@@ -16,14 +16,14 @@ from brewline.conventions import (
     TOTAL_TOPICS,
 )
 from brewline.functions.lines import captioned_total, one_line, record_line
-from brewline.operators.keyed import lookup
-from brewline.session import cached, constant_rows, work_folder
+from brewline.session import cached, work_folder
 from brewline.sources.dataset import POSITIONS, StoredTopics, read_table
 from brewline.sources.folders import staging
-from brewline.sources.positions import SAVED_POSITION_SCHEMA, Bookmark, from_positions
+from brewline.sources.positions import SAVED_POSITION_SCHEMA, Bookmark
 from brewline.sources.tables import Table, new_table, plain_name
 from brewline.sources.topics import TopicSource
 from brewline.streaming.runner import Run, new_run
+from brewline.streaming.subscriptions import start_reader
 
 RESULT_FEEDS = {"milk": tuple(MILK_TOPICS.values()), "join": (*BAND_TOPICS, JOINED_TOPIC)}
 TOTALS_FEED = "totals"
@@ -50,12 +50,12 @@ class TextExport:
         return Table(self.spark, f"{self.root}/feeds/{plain_name(name)}", "value string", "text")
 
     def append(self, lines: DataFrame, tag: str) -> None:
-        """Write a batch of rows shaped like the index."""
-        with cached(lines), staging(self.spark, self.root) as staged:
+        """Write a batch of rows shaped like the index. They are read twice."""
+        with staging(self.spark, self.root) as staged:
             text = lines.select("feed", one_line(F.col("line_text")).alias("value"))
             text.write.partitionBy("feed").text(staged.path)
             for name, files in staged.partitions().items():
-                self.feed(name).append_staged(files, tag)
+                self.feed(name).commit(files, tag)
             self.index.append(lines, tag)
 
 
@@ -72,8 +72,13 @@ def start_export(
     """
     feed_of = {topic: feed for feed, members in feeds.items() for topic in members}
     feed = F.map_from_arrays(F.lit(list(feed_of)), F.lit(list(feed_of.values())))[F.col("topic")]
-    lines = _as_lines(topics.stream(*feed_of), feed, record_line() if line is None else line)
-    return run.catch_up(run.each_batch("export", lines, export.append))
+    records = topics.stream(*feed_of, any_order=True)
+
+    def write(batch: DataFrame, tag: str) -> None:
+        with cached(_as_lines(batch, feed, record_line() if line is None else line)) as lines:
+            export.append(lines, tag)
+
+    return run.catch_up(run.each_batch("export", records, write))
 
 
 def start_captions(topics: TopicSource, export: TextExport, run: Run) -> list[StreamingQuery]:
@@ -90,29 +95,13 @@ def start_following(
 ) -> list[StreamingQuery]:
     """Export the records from the bookmark's positions on, and move it along.
 
-    A topic without a position is followed from its present end. Where each topic started is kept
-    with the checkpoint, so that a repeated batch selects the same records.
+    A topic without a position is followed from its present end.
     """
-    starts = Table(topics.spark, run.path("starts"), "topic string, next_offset bigint")
-    if not starts.commits():
-        positions = bookmark.positions(names)
-        positions |= _ends(topics, [name for name in names if name not in positions])
-        offsets = constant_rows(
-            topics.spark, topic=list(positions), offset=list(positions.values())
-        )
-        starts.replace(offsets.select("topic", F.col("offset").cast("bigint").alias("next_offset")))
-
-    def export_and_advance(lines: DataFrame, tag: str) -> None:
-        export.append(lines, tag)
-        bookmark.advance(lines, tag)
-
-    unread = topics.stream(*names).where(from_positions(dict(starts.read().collect())))
-    lines = _as_lines(unread, F.lit(INPUT_FEED), record_line())
-    return run.catch_up(run.each_batch("export", lines, export_and_advance))
 
+    def write(records: DataFrame, tag: str) -> None:
+        export.append(_as_lines(records, F.lit(INPUT_FEED), record_line()), tag)
 
-def _ends(topics: TopicSource, names: Sequence[str]) -> dict[str, int]:
-    return {name: topics.read(name).agg(F.max("rec_offset") + 1).first()[0] or 0 for name in names}
+    return start_reader(topics, names, bookmark, "latest", write, run)
 
 
 def _as_lines(records: DataFrame, feed: Column, line: Column) -> DataFrame:
@@ -140,6 +129,7 @@ def caption_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     export = TextExport(spark, work_folder(spark, "captions"))
     start_captions(StoredTopics(spark, data_dir), export, new_run(spark, "captions"))
     lines = export.index.read().drop("feed")
-    ends = lines.groupBy("topic").agg(F.max("rec_offset").alias("last_offset"))
-    is_current = (F.col("rec_offset") == F.col("last_offset")).alias("is_current")
-    return lookup(lines, ends, ["topic"]).select(*lines.columns, is_current)
+    is_current = F.lit(False)
+    for topic, last_offset in lines.groupBy("topic").max("rec_offset").collect():
+        is_current |= (F.col("topic") == topic) & (F.col("rec_offset") == last_offset)
+    return lines.withColumn("is_current", is_current)

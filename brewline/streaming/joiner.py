@@ -1,16 +1,16 @@
 """The joiner: splits drinks by calories, and keeps each product's latest complete record.
 
 Only one pair per product is wanted, and a stream-stream join would first produce them all, which
-for a busy key is the square of its traffic. So the joiner keeps the records that can still find a
-partner in a state table, and runs the linear ``latest_pairs`` over them in each batch.
-A second query remembers each product's best pair so far and publishes its updates.
+for a busy key is the square of its traffic. So a streaming aggregate keeps the records in Spark's
+state store, by key and time cell, until the watermark closes the cell. A new record touches the
+cells that its window reaches. Only those come out of the state, and the linear ``latest_pairs`` runs
+over them. A second query remembers each product's best pair so far and publishes its updates.
 """
 
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,10 +25,11 @@ from brewline.conventions import (
 )
 from brewline.functions.checks import FAULT_TYPES
 from brewline.functions.drinks import band_topic
-from brewline.functions.times import millis
+from brewline.functions.times import duration
 from brewline.operators.decode import with_fields, with_required_fields
-from brewline.operators.keyed import latest_per_key, union_all, union_tagged
-from brewline.operators.lateness import window_width
+from brewline.operators.interval_join import plan_cell_lanes, with_lanes
+from brewline.operators.keyed import latest_per_key, union_all
+from brewline.operators.lateness import unshifted, window_width, with_watermark
 from brewline.operators.latest_pairs import (
     COMPLETE_DRINK_SCHEMA,
     PAIR_ORDER,
@@ -36,27 +37,32 @@ from brewline.operators.latest_pairs import (
     merge_payloads,
 )
 from brewline.operators.routing import JOINER_FIELDS
-from brewline.schemas import RECORD_FIELDS, RECORD_SCHEMA
+from brewline.schemas import RECORD_FIELDS
 from brewline.session import cached
 from brewline.sources.dataset import JOIN_INPUTS
-from brewline.sources.tables import Table
 from brewline.sources.topics import Topics, new_topics
+from brewline.streaming.handover import Handover
+from brewline.streaming.lanes import kept_lanes
 from brewline.streaming.replay import replay, stored_topics
 from brewline.streaming.runner import Run, new_run
 
 # A joined record names the two records that it was made from.
 SOURCE_HEADERS = {"drink_offset": "bigint", "nutrition_offset": "bigint"}
 
-_OPEN_SCHEMA = f"{RECORD_SCHEMA}, product_name string, is_new boolean"
+LATE = "late"
+
+# Closed cells leave the state with the next records. A batch without any would do nothing else.
+_ONLY_BATCHES_WITH_RECORDS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 @dataclass(frozen=True)
 class Joiner:
     """The job's topics and limits.
 
-    A record that trails the slower input by more than the join window's width is late. It is
-    still split by calories, but its partners may have been released. While one input is silent,
-    nothing is released.
+    Both inputs move one clock, so state is also released while one of them is silent. A record that
+    trails the clock by no more than the join window's width always finds all its partners. One that
+    reaches a closed cell is *late*: it is still split by calories and paired with what is left, and
+    it also becomes a dead letter with that reason. A crowded key's cells are dealt into ``lanes``.
     """
 
     topics: Topics
@@ -66,40 +72,67 @@ class Joiner:
     joined: str = JOINED_TOPIC
     threshold: int = CALORIE_THRESHOLD
     bound: timedelta = JOIN_BOUND
+    lanes: DataFrame | None = None
 
     def start(self) -> list[StreamingQuery]:
         """Start both queries; the second once the first has caught up."""
+        candidates = Handover(self.topics.spark, self.run, "candidates", COMPLETE_DRINK_SCHEMA)
+
+        def split_and_pair(batch: DataFrame, tag: str) -> None:
+            with cached(batch):
+                self.topics.forward(self._split(batch), tag)
+                candidates.table.append(self._new_latest_pairs(batch), tag)
+
         drinks = with_required_fields(self.topics.stream(self.drinks), *JOINER_FIELDS)
-        inputs = union_all([drinks, with_required_fields(self.topics.stream(self.nutrition))])
-        pairing = self.run.catch_up(self.run.each_batch("pairing", inputs, self._split_and_pair))
-        latest = latest_per_key(self._candidates.stream(), ["product_name"], PAIR_ORDER)
-        publishing = self.run.each_batch("latest", latest, self._publish, "update")
-        return self.run.catch_up(*pairing, publishing)
-
-    @cached_property
-    def open_records(self) -> Table:
-        """The join's state: the last batch, and the earlier records that could still pair."""
-        return self.run.state_table(self.topics.spark, "open-records", _OPEN_SCHEMA)
-
-    @property
-    def _candidates(self) -> Table:
-        return Table(self.topics.spark, self.run.path("candidates"), COMPLETE_DRINK_SCHEMA)
-
-    def _split_and_pair(self, batch: DataFrame, tag: str) -> None:
-        with cached(batch):
-            self.topics.forward(self._split(batch), tag)
-            arrivals = batch.where(F.isnull("reason") & F.isnotnull("rec_key"))
-            kept = self._still_open(self.open_records.read(before=tag))
-            state = union_tagged({True: arrivals, False: kept}, "is_new")
-            self.open_records.replace(state.select(*kept.columns), tag)
-        self._candidates.append(self._new_latest_pairs(), tag)
-
-    def _sides(self, records: DataFrame) -> tuple[DataFrame, DataFrame]:
-        topic = F.col("topic")
-        return records.where(topic == self.drinks), records.where(topic == self.nutrition)
+        arrivals = union_all([drinks, with_required_fields(self.topics.stream(self.nutrition))])
+        both = union_all([arrivals, self._touched_cells(arrivals)])
+        pairing = self.run.each_batch(
+            "pairing", both, split_and_pair, "update", _ONLY_BATCHES_WITH_RECORDS
+        )
+        latest = latest_per_key(candidates.stream(), ["product_name"], PAIR_ORDER)
+        return candidates.continue_with(pairing, "latest", latest, self._publish, "update")
+
+    def _touched_cells(self, arrivals: DataFrame) -> DataFrame:
+        """A row per open cell that the batch reaches: its ``cell_start`` and the records ``held``."""
+        lanes = kept_lanes(self.topics.spark, self.run, self.lanes, self._plan_lanes)
+        reach = self.bound // timedelta(microseconds=1)
+
+        # A record visits every lane at both ends of its window, and is held at its own time only.
+        # The time of the batch, which is the same when that is repeated, tells it from older ones.
+        record = F.struct(*RECORD_FIELDS, "product_name", F.current_timestamp().alias("arrived"))
+        is_home = (F.col("away") == 0) & (F.col("lane") == F.pmod(F.hash("rec_offset"), "lanes"))
+        visits = (
+            with_lanes(arrivals.where(_can_pair()), lanes)
+            .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+            .withColumn("away", F.explode(F.lit(sorted({-reach, 0, reach}))))
+            .select(
+                "rec_key",
+                "lane",
+                F.timestamp_micros(F.unix_micros("rec_time") + F.col("away")).alias("rec_time"),
+                F.when(is_home, record).alias("record"),
+            )
+        )
+        width = max(window_width(self.bound), timedelta(milliseconds=1))
+        return (
+            with_watermark(visits, 2 * width)
+            .groupBy("rec_key", "lane", F.window("rec_time", duration(width)))
+            .agg(F.collect_list("record").alias("held"))
+            .select(
+                unshifted("window.start").alias("cell_start"),
+                "held",
+                F.current_timestamp().alias("now"),
+            )
+        )
+
+    def _plan_lanes(self) -> DataFrame:
+        return plan_cell_lanes(*map(self.topics.read, (self.drinks, self.nutrition)), self.bound)
 
     def _split(self, batch: DataFrame) -> DataFrame:
         """A drink with calories but no name is split, and is also a dead letter of the join."""
+        # Every open cell that a record reaches is in the batch, so any earlier one was closed.
+        open_from = batch.agg(F.unix_micros(F.min("cell_start"))).first()[0]
+        reaches_back = F.unix_micros("rec_time") - self.bound // timedelta(microseconds=1)
+        is_late = _can_pair() & (F.lit(True) if open_from is None else reaches_back < open_from)
         dead_letters = F.when(
             F.col("topic") == self.drinks, dead_letter_topic(self.drinks)
         ).otherwise(dead_letter_topic(self.nutrition))
@@ -107,21 +140,15 @@ class Joiner:
             F.when(F.isnotnull("calories"), band_topic(self.threshold)),
             F.when(F.isnotnull("reason"), dead_letters),
         )
-        addressed = batch.withColumn("topic", F.explode(destinations)).where(F.isnotnull("topic"))
+        judged = batch.withColumn("reason", F.when(is_late, LATE).otherwise(F.col("reason")))
+        addressed = judged.withColumn("topic", F.explode(destinations)).where(F.isnotnull("topic"))
         return addressed.select(*RECORD_FIELDS, *FAULT_TYPES)
 
-    def _still_open(self, records: DataFrame) -> DataFrame:
-        """Release the records that nothing but a late one could pair with any more."""
-        sent = F.unix_millis("rec_time")
-        stream_times = [row[1] for row in records.groupBy("topic").agg(F.max(sent)).collect()]
-        if len(stream_times) < 2:
-            return records
-        reach = millis(window_width(self.bound) + self.bound)
-        return records.where(sent >= min(stream_times) - reach)
-
-    def _new_latest_pairs(self) -> DataFrame:
+    def _new_latest_pairs(self, batch: DataFrame) -> DataFrame:
         """A latest pair of two older records was already known in an earlier batch."""
-        sides = self._sides(self.open_records.read())
+        is_new = F.col("arrived") == F.col("now")
+        held = batch.select("now", F.inline("held")).withColumn("is_new", is_new)
+        sides = [held.where(F.col("topic") == name) for name in (self.drinks, self.nutrition)]
         merged = merge_payloads(latest_pairs(*sides, self.bound), *sides, "is_new")
         return merged.where("drink_is_new OR nutrition_is_new")
 
@@ -137,10 +164,15 @@ def current_complete_drinks(topics: Topics, joined: str = JOINED_TOPIC) -> DataF
 
 def split_join_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two calorie topics and each product's complete record, after streaming both inputs."""
-    topics = new_topics(spark, "joiner")
-    joiner = Joiner(topics, new_run(spark, "joiner"))
-    replay(stored_topics(spark, data_dir, *JOIN_INPUTS), topics, joiner.start, by_time=True)
+    topics, inputs = new_topics(spark, "joiner"), stored_topics(spark, data_dir, *JOIN_INPUTS)
+    lanes = plan_cell_lanes(*inputs.values(), JOIN_BOUND)
+    joiner = Joiner(topics, new_run(spark, "joiner"), lanes=lanes)
+    replay(inputs, topics, joiner.start, by_time=True)
     split = topics.read(*BAND_TOPICS).withColumnRenamed("rec_offset", "drink_offset")
     results = union_all([split, current_complete_drinks(topics)])
     shown = results.select("topic", *SOURCE_HEADERS, "rec_key", "payload")
     return with_fields(shown, "join_id", "calories", "sugar_g").drop("is_object")
+
+
+def _can_pair() -> Column:
+    return F.isnull("reason") & F.isnotnull("rec_key")

@@ -1,6 +1,6 @@
 """Stream-stream joins that publish every pair, with state bounded by watermarks."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from datetime import timedelta
 from functools import partial
 
@@ -13,11 +13,19 @@ from brewline.functions.payloads import encode
 from brewline.operators.decode import unpack, with_fields
 from brewline.operators.interval_join import as_side, interval_join, plan_lanes
 from brewline.operators.keyed import union_all
-from brewline.operators.lateness import is_late, window_width, with_stream_time, with_watermark
+from brewline.operators.lateness import (
+    is_late,
+    unshifted,
+    window_width,
+    with_stream_time,
+    with_watermark,
+)
 from brewline.session import cached
 from brewline.sources.dataset import JOIN_INPUTS
 from brewline.sources.tables import Table
-from brewline.sources.topics import FolderTopics, Topics, new_topics
+from brewline.sources.topics import Topics, new_topics
+from brewline.streaming.handover import Handover
+from brewline.streaming.lanes import kept_lanes
 from brewline.streaming.replay import replay, stored_topics
 from brewline.streaming.runner import Run, new_run
 
@@ -26,6 +34,7 @@ OUTER_PAIRS_TOPIC = "drinks-with-any-nutrition"
 
 _PAIR_TYPES = {"drink_offset": "bigint", "nutrition_offset": "bigint"}
 _OUTER_PAIR_TYPES = _PAIR_TYPES | {"calories": "int", "sugar_g": "double"}
+_ARRIVAL_SCHEMA = "topic string, rec_offset bigint, rec_time timestamp, rec_key string"
 _LATENESS_SCHEMA = "topic string, stream_time timestamp, records bigint, dropped_late bigint"
 
 
@@ -34,7 +43,7 @@ def start_join_without_grace(
     run: Run,
     target: str = PAIRS_TOPIC,
     bound: timedelta = JOIN_BOUND,
-    lanes: Mapping[str, int] | None = None,
+    lanes: DataFrame | None = None,
 ) -> list[StreamingQuery]:
     """Publish the offsets of every pair to ``target``, giving up on records that come late.
 
@@ -42,7 +51,7 @@ def start_join_without_grace(
     therefore drops late records by the stream time at each record, and counts them in
     ``lateness_report``. The second joins the rest, and uses its watermark only to release state.
     """
-    on_time = FolderTopics(topics.spark, run.path("on-time"))
+    on_time = Handover(topics.spark, run, "on-time", _ARRIVAL_SCHEMA)
     report = lateness_report(topics.spark, run)
 
     def drop_late(batch: DataFrame, tag: str) -> None:
@@ -55,21 +64,20 @@ def start_join_without_grace(
             F.when(F.isnotnull("payload"), F.col("rec_key")).alias("rec_key"),
         )
         with cached(with_stream_time(arrivals, "topic", so_far)) as timed:
-            on_time.forward(timed.where(~is_late(bound)).drop("stream_time"), tag)
+            on_time.table.append(timed.where(~is_late(bound)).drop("stream_time"), tag)
             report.replace(_add_to_report(so_far, timed, bound), tag)
 
     def publish(pairs: DataFrame, tag: str) -> None:
         topics.publish(_as_records(pairs, "pair_time", _PAIR_TYPES), target, tag)
 
-    inputs = topics.stream(DRINKS_TOPIC, NUTRITION_TOPIC)
-    gate = run.catch_up(run.each_batch("gate", inputs, drop_late))
-    pairs = interval_join(
-        as_side(with_watermark(on_time.stream(DRINKS_TOPIC), window_width(bound)), "drink"),
-        as_side(with_watermark(on_time.stream(NUTRITION_TOPIC), window_width(bound)), "nutrition"),
-        bound,
-        lanes=lanes,
-    )
-    return run.catch_up(*gate, run.each_batch("pairs", pairs, publish))
+    def side(topic: str, name: str) -> DataFrame:
+        records = on_time.stream().where(F.col("topic") == topic)
+        return as_side(with_watermark(records, window_width(bound)), name)
+
+    sides = side(DRINKS_TOPIC, "drink"), side(NUTRITION_TOPIC, "nutrition")
+    pairs = interval_join(*sides, bound, lanes=_lanes(topics, run, bound, lanes))
+    gate = run.each_batch("gate", topics.stream(DRINKS_TOPIC, NUTRITION_TOPIC), drop_late)
+    return on_time.continue_with(gate, "pairs", pairs, publish)
 
 
 def lateness_report(spark: SparkSession, run: Run) -> Table:
@@ -100,7 +108,7 @@ def start_outer_join(
     run: Run,
     target: str = OUTER_PAIRS_TOPIC,
     bound: timedelta = JOIN_BOUND,
-    lanes: Mapping[str, int] | None = None,
+    lanes: DataFrame | None = None,
 ) -> list[StreamingQuery]:
     """Publish every pair as it forms, and a drink alone once its window has closed without one."""
 
@@ -113,12 +121,20 @@ def start_outer_join(
 
     drinks = side(DRINKS_TOPIC, "drink", "calories")
     nutrition = side(NUTRITION_TOPIC, "nutrition", "sugar_g")
-    pairs = interval_join(drinks, nutrition, bound, "left", lanes)
+    pairs = interval_join(drinks, nutrition, bound, "left", _lanes(topics, run, bound, lanes))
     return run.catch_up(run.each_batch("pairs", pairs, publish))
 
 
+def _lanes(topics: Topics, run: Run, bound: timedelta, given: DataFrame | None) -> DataFrame | None:
+    def plan() -> DataFrame:
+        return plan_lanes(topics.read(DRINKS_TOPIC), topics.read(NUTRITION_TOPIC), bound)
+
+    return kept_lanes(topics.spark, run, given, plan)
+
+
 def _as_records(pairs: DataFrame, time: str, fields: Iterable[str]) -> DataFrame:
-    return pairs.select("rec_key", encode(fields).alias("payload"), F.col(time).alias("rec_time"))
+    sent = unshifted(time).alias("rec_time")
+    return pairs.select("rec_key", encode(fields).alias("payload"), sent)
 
 
 def stream_join_no_grace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,31 +4,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from brewline.conventions import CALORIE_THRESHOLD, MILK_TOPICS, PRODUCTS_TOPIC, TOTAL_TOPICS
+from brewline.conventions import (
+    CALORIE_THRESHOLD,
+    MILK_TOPICS,
+    NO_MILK_CODE,
+    PRODUCTS_TOPIC,
+    TOTAL_TOPICS,
+)
+from brewline.functions.drinks import is_over
+from brewline.operators.decode import with_required_fields
 from brewline.operators.keyed import latest_per_key, union_all
-from brewline.operators.routing import route_by_milk, running_totals
-from brewline.sources.dataset import PRODUCT_RECORDS
-from brewline.sources.topics import Topics, new_topics
-from brewline.streaming.replay import replay, stored_topics
+from brewline.operators.routing import (
+    ROUTER_FIELDS,
+    drink_contributions,
+    route_checked,
+    sum_contributions,
+)
+from brewline.session import cached
+from brewline.sources.dataset import StoredTopics
+from brewline.sources.topics import Topics, TopicSource, new_topics
+from brewline.streaming.handover import Handover
 from brewline.streaming.runner import Run, new_run
 
 
 def start_router(
-    topics: Topics, run: Run, source: str = PRODUCTS_TOPIC, threshold: int = CALORIE_THRESHOLD
+    topics: Topics,
+    run: Run,
+    source: str = PRODUCTS_TOPIC,
+    threshold: int = CALORIE_THRESHOLD,
+    inputs: TopicSource | None = None,
 ) -> list[StreamingQuery]:
     """Route the records of ``source``, and publish each total once per batch that feeds it.
 
-    Records without readable milk and calories count for nothing and become dead letters.
+    ``source`` is read from ``inputs`` if given. Records without readable milk and calories count
+    for nothing and become dead letters. Each is parsed once: the routing query hands a batch's two
+    sums to a second query, which keeps the totals.
     """
-    records = topics.stream(source)
+    sums = Handover(topics.spark, run, "batch-sums", "topic string, amount bigint")
+
+    def route(checked: DataFrame, tag: str) -> None:
+        with cached(checked):
+            topics.forward(route_checked(checked, threshold, source), tag)
+            added = drink_contributions(checked.where(F.isnull("reason")), threshold)
+            sums.table.append(added.groupBy("topic").agg(F.sum("amount").alias("amount")), tag)
 
     def publish_totals(totals: DataFrame, tag: str) -> None:
         topics.publish_to_each(totals, TOTAL_TOPICS, tag)
 
-    return run.catch_up(
-        run.each_batch("routes", route_by_milk(records, threshold, source), topics.forward),
-        run.each_batch("totals", running_totals(records, threshold), publish_totals, "update"),
-    )
+    records = with_required_fields((inputs or topics).stream(source, any_order=True), *ROUTER_FIELDS)
+    matters = F.isnotnull("reason") | is_over(threshold) | (F.col("milk") == NO_MILK_CODE)
+    routing = run.each_batch("routes", records.where(matters), route)
+    totals = sum_contributions(sums.stream())
+    return sums.continue_with(routing, "totals", totals, publish_totals, "update")
 
 
 def current_totals(topics: Topics) -> DataFrame:
@@ -38,10 +65,8 @@ def current_totals(topics: Topics) -> DataFrame:
 
 def route_and_total_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routed records and the two final totals after streaming the stored product topic."""
-    topics, run = new_topics(spark, "router"), new_run(spark, "router")
-    replay(
-        stored_topics(spark, data_dir, PRODUCT_RECORDS), topics, lambda: start_router(topics, run)
-    )
+    topics = new_topics(spark, "router")
+    start_router(topics, new_run(spark, "router"), inputs=StoredTopics(spark, data_dir))
     routed = topics.read(*MILK_TOPICS.values()).select(
         "topic", F.col("rec_offset").alias("source_offset"), "rec_key", "payload"
     )

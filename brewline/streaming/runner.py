@@ -1,7 +1,7 @@
 """Starting the streaming queries of a job."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,7 @@ class Run:
 
     checkpoint: str
     every: timedelta | None = None
+    _tables: dict[str, Table] = field(default_factory=dict, repr=False, compare=False)
 
     def part(self, name: str) -> "Run":
         """The run of one of several jobs that share this checkpoint folder."""
@@ -47,11 +48,21 @@ class Run:
         return f"{self.checkpoint}/{name}"
 
     def state_table(self, spark: SparkSession, name: str, schema: str) -> Table:
-        """A table in which a job carries what it needs from one batch to the next."""
-        return Table(spark, self.path(name), schema, prune=True)
+        """A table of a few rows, such as totals, that a job carries from batch to batch."""
+        return self.table(spark, name, schema, prune=True)
+
+    def table(self, spark: SparkSession, name: str, schema: str, prune: bool = False) -> Table:
+        """A table under the checkpoint. It knows what it wrote across restarts of the queries."""
+        path = self.path(name)
+        return self._tables.setdefault(path, Table(spark, path, schema, prune=prune))
 
     def each_batch(
-        self, name: str, stream: DataFrame, write: BatchWriter, mode: str = "append"
+        self,
+        name: str,
+        stream: DataFrame,
+        write: BatchWriter,
+        mode: str = "append",
+        settings: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
         """Start a query that hands each batch to ``write``, together with a tag.
 
@@ -64,12 +75,18 @@ class Run:
             write(batch, f"{query}-{number}")
 
         writer = stream.writeStream.outputMode(mode).foreachBatch(tagged)
-        return self.start(stream.sparkSession, name, writer)
-
-    def start(self, spark: SparkSession, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a query with this run's checkpoint, trigger and state settings."""
+        return self.start(stream.sparkSession, name, writer, settings)
+
+    def start(
+        self,
+        spark: SparkSession,
+        name: str,
+        writer: DataStreamWriter,
+        settings: Mapping[str, str] | None = None,
+    ) -> StreamingQuery:
+        """Start a query with this run's checkpoint, trigger, state settings and ``settings``."""
         trigger = {"processingTime": duration(self.every)} if self.every else {"availableNow": True}
-        settings = dict(_STATE_SETTINGS)
+        settings = {**_STATE_SETTINGS, **(settings or {})}
         if is_local(spark):
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         with default_settings(spark, settings):

@@ -3,14 +3,15 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from brewline.conventions import JOINED_TOPIC, PUBLISH_INTERVAL, TOTAL_TOPICS
-from brewline.operators.keyed import union_tagged
+from brewline.conventions import JOINED_TOPIC, TOTAL_TOPICS
+from brewline.operators.keyed import union_all
 from brewline.sources.dataset import INPUT_RECORDS
-from brewline.sources.topics import Topics, new_topics
+from brewline.sources.topics import FolderTopics, Topics, new_topics
 from brewline.streaming.joiner import Joiner
-from brewline.streaming.replay import stored_topics
+from brewline.streaming.replay import replay, stored_topics
 from brewline.streaming.router import start_router
 from brewline.streaming.runner import Run, new_run, stop_all
 
@@ -30,10 +31,34 @@ def start_service(topics: Topics, run: Run) -> list[StreamingQuery]:
 
 
 def stream_timed_updates(
-    spark: SparkSession, data_dir: str, every: timedelta = PUBLISH_INTERVAL
+    spark: SparkSession, data_dir: str, every: timedelta = timedelta(seconds=1), ticks: int = 3
 ) -> DataFrame:
-    """What the service publishes at its first tick, when the stored topics are its backlog."""
+    """Every update that the running service publishes while the stored topics arrive in it.
+
+    They arrive in the order of sending, in ``ticks`` parts, each once the one before is published.
+    Months of records pass in those few ticks, so the clock is quicker than a live service's too.
+    ``tick`` counts the publications of an update's topic from 1.
+    """
     topics = new_topics(spark, "service")
-    topics.forward(union_tagged(stored_topics(spark, data_dir, *INPUT_RECORDS), "topic"))
-    stop_all(start_service(topics, new_run(spark, "service", every)))
-    return topics.read(*TOTAL_TOPICS, JOINED_TOPIC).select("topic", "rec_key", "payload")
+    queries = start_service(topics, new_run(spark, "service", every))
+
+    def await_publication() -> None:
+        for query in queries:
+            query.processAllAvailable()
+
+    try:
+        inputs = stored_topics(spark, data_dir, *INPUT_RECORDS)
+        replay(inputs, topics, await_publication, by_time=True, parts=ticks)
+    finally:
+        stop_all(queries)
+    updates = union_all(_by_tick(topics, name) for name in (*TOTAL_TOPICS, JOINED_TOPIC))
+    return updates.select("tick", "topic", "rec_key", "payload")
+
+
+def _by_tick(topics: FolderTopics, name: str) -> DataFrame:
+    table = topics.table(name)
+    publications = [[commit] for commit in table.commits()] or [[]]
+    return union_all(
+        table.read_commits(commits).withColumns({"tick": F.lit(tick), "topic": F.lit(name)})
+        for tick, commits in enumerate(publications, start=1)
+    )

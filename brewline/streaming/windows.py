@@ -12,9 +12,9 @@ from brewline.functions.times import duration, utc_hour
 from brewline.operators.decode import readable, with_fields
 from brewline.operators.interval_join import joinable
 from brewline.operators.keyed import top_per_key
-from brewline.operators.lateness import with_watermark
+from brewline.operators.lateness import WATERMARK_SHIFT, unshifted, with_watermark
 from brewline.session import work_folder
-from brewline.sources.dataset import DRINKS
+from brewline.sources.dataset import DRINKS, stream_table
 from brewline.sources.tables import KeyedTable, Table, new_table
 from brewline.streaming.replay import replay_table
 from brewline.streaming.runner import Run
@@ -66,12 +66,13 @@ def start_trending(
 
     All counts of a window leave the state in the same batch, so each ranking is final.
     """
+    window = F.window("rec_time", *map(duration, (length, step, WATERMARK_SHIFT % step)))
     counts = (
         readable(with_watermark(drinks, GRACE), "product_name", "calories")
         .where(is_high())
-        .groupBy(F.window("rec_time", duration(length), duration(step)), "product_name")
+        .groupBy(window, "product_name")
         .agg(F.count("*").alias("drinks"))
-        .select(F.col("window.start").alias("window_start"), "product_name", "drinks")
+        .select(unshifted("window.start").alias("window_start"), "product_name", "drinks")
     )
 
     def rank(closed: DataFrame, tag: str) -> None:
@@ -89,8 +90,8 @@ def start_sessions(
         with_fields(joinable(with_watermark(drinks, GRACE)), "calories")
         .groupBy("rec_key", F.session_window("rec_time", duration(gap)))
         .agg(
-            F.min("rec_time").alias("first_time"),
-            F.max("rec_time").alias("last_time"),
+            unshifted(F.min("rec_time")).alias("first_time"),
+            unshifted(F.max("rec_time")).alias("last_time"),
             F.count("*").alias("records"),
             F.max("calories").alias("max_calories"),
         )
@@ -100,9 +101,9 @@ def start_sessions(
 
 
 def stream_hourly_milk_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of hourly totals after streaming the stored drinks in their order of arrival."""
+    """The table of hourly totals after streaming the stored drinks, in whatever order."""
     table = hourly_totals_table(spark, work_folder(spark, "hourly-totals"))
-    replay_table(spark, data_dir, DRINKS, partial(start_hourly_totals, table=table))
+    start_hourly_totals(stream_table(spark, data_dir, DRINKS), table, new_run(spark, "hours"))
     return table.read()
 
 

@@ -2,11 +2,18 @@
 
 import json
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from brewline.operators.interval_join import as_side, interval_join, plan_lanes
+from brewline.operators.interval_join import (
+    LANE_SCHEMA,
+    as_side,
+    interval_join,
+    plan_cell_lanes,
+    plan_lanes,
+)
 from brewline.operators.latest_pairs import latest_pairs
 from brewline.plans.joins.backfill import (
     backfill_complete_drinks,
@@ -19,7 +26,7 @@ from brewline.schemas import PRODUCT_FIELDS
 from brewline.session import materialize
 from brewline.sources.dataset import DRINKS, NUTRITION, read_table
 from tests.brute_force import latest_merged_pairs, merged_pairs, near, read_field
-from tests.builders import START, record, records, settings, stored_rows
+from tests.builders import START, frame, record, records, settings, stored_rows, write_data_folder
 from tests.comparison import assert_same_rows, rows_of
 from tests.odd_data import HOT_NAME
 
@@ -77,7 +84,28 @@ def test_crowded_keys_get_as_many_lanes_as_pay_off(spark):
     drinks = sent("crowded", 200) + sent("costly to copy", 200) + sent("quiet", 3)
     nutrition = sent("crowded", 5) + sent("costly to copy", 200, 7200) + sent("quiet", 3)
     lanes = plan_lanes(records(spark, drinks), records(spark, nutrition), lane_work=100)
-    assert lanes == {"crowded": 8, "costly to copy": 3}
+    assert dict(lanes.collect()) == {"crowded": 8, "costly to copy": 3}
+
+
+def test_every_crowded_key_gets_lanes_however_many_there_are(spark):
+    sent = records(spark, [record(0, str(n % 1_500), "{}") for n in range(30_000)])
+    assert plan_lanes(sent, sent, lane_work=100).count() == 1_500
+    cell_lanes = plan_cell_lanes(sent, sent, timedelta(minutes=5), lane_records=15)
+    assert rows_of(cell_lanes.groupBy("lanes").count()) == [(3, 1_500)]
+
+
+def test_numbers_beyond_a_double_survive_a_merge_as_written(spark, tmp_path):
+    wide = ["1e999", "-1E-999", "7" * 43, "0." + "3" * 50]
+    text = json.dumps('"1e999')
+    drink = f'{{"product_name":"A","calories":2e2,"a":[1.5,{",".join(wide)}],"text":{text},"x":1e1}}'
+    sides = {DRINKS: [record(1, "k", drink)], NUTRITION: [record(1, "k", '{"size":1e999,"x":0}')]}
+    data_dir = write_data_folder(tmp_path, sides)
+
+    (pair,) = merge_open_payloads(spark, data_dir).collect()
+    merged = json.loads(pair.merged, parse_float=Decimal, parse_int=Decimal)
+    assert merged["a"] == [Decimal(each) for each in ("1.5", *wide)]
+    assert (merged["size"], merged["text"], pair.calories) == (Decimal("1e999"), '"1e999', 200)
+    assert rows_of(backfill_complete_drinks(spark, data_dir).select("size")) == [(None,)]
 
 
 def test_a_crowded_cell_is_found_in_a_sample_and_shared_among_tasks(spark):
@@ -95,7 +123,7 @@ def test_a_crowded_cell_is_found_in_a_sample_and_shared_among_tasks(spark):
 
 def test_spreading_hot_keys_changes_no_pair(spark, odd_dir):
     drinks, nutrition = (read_table(spark, odd_dir, name) for name in (DRINKS, NUTRITION))
-    lanes = {HOT_NAME: 8, "latte": 3}
+    lanes = frame(spark, [(HOT_NAME, 8), ("latte", 3)], LANE_SCHEMA)
     pairs = interval_join(as_side(drinks, "drink"), as_side(nutrition, "nutrition"), lanes=lanes)
     left, right = join_inputs(odd_dir)
     expected = [(d["rec_offset"], n["rec_offset"]) for d in left for n in right if near(d, n)]

@@ -13,10 +13,12 @@ from brewline.plans.catalog.reports import milk_distribution, top_calorie_drinks
 from brewline.plans.joins.coverage import join_window_sweep, unmatched_records
 from brewline.plans.joins.nearest import nutrition_as_of_drink
 from brewline.plans.joins.pairs import drink_nutrition_pairs, merge_open_payloads
+from brewline.plans.topics import monitoring
 from brewline.plans.topics.audits import stratified_audit_sample
-from brewline.plans.topics.monitoring import consumer_lag
+from brewline.plans.topics.monitoring import consumer_lag, find_late
 from brewline.plans.topics.totals import running_totals_history
 from brewline.sources.dataset import CSV_LINES, PRODUCT_RECORDS, read_table
+from brewline.streaming.exports import caption_running_totals
 from tests.builders import settings
 
 
@@ -84,3 +86,16 @@ def test_a_lookup_splits_a_hot_key_when_it_cannot_broadcast(spark, plan_of):
         found = lookup(rows, rows.groupBy("key").count(), ["key"])
         assert found.toArrow().num_rows == 200_000
         assert "SortMergeJoin(skew=true)" in plan_of(found)
+
+
+def test_captions_are_not_shuffled(spark, small_dir, plan_of):
+    assert "Exchange" not in plan_of(caption_running_totals(spark, small_dir))
+
+
+def test_late_records_are_found_without_sorting_payloads(spark, small_dir, plan_of, monkeypatch):
+    materialize, sorted_plans = monitoring.materialize, []
+    monkeypatch.setattr(
+        monitoring, "materialize", lambda rows: sorted_plans.append(plan_of(rows)) or materialize(rows)
+    )
+    fetching = plan_of(find_late(read_table(spark, small_dir, PRODUCT_RECORDS), "topic"))
+    assert "Sort" in sorted_plans[0] and "payload" not in sorted_plans[0] and "Sort" not in fetching

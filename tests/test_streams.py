@@ -3,11 +3,13 @@
 import json
 import time
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from brewline.conventions import (
     COUNT_TOPIC,
@@ -21,33 +23,25 @@ from brewline.conventions import (
 )
 from brewline.definitions import sql_definition
 from brewline.functions.checks import FAULT_TYPES
+from brewline.operators.interval_join import LANE_SCHEMA
+from brewline.operators.keyed import latest_per_key
 from brewline.plans.topics.monitoring import count_and_preview
 from brewline.plans.topics.totals import final_totals
 from brewline.sources.dataset import DRINKS, INPUT_RECORDS, NUTRITION, read_tables
 from brewline.sources.positions import SAVED_POSITION_SCHEMA, Bookmark
 from brewline.sources.tables import new_table
-from brewline.streaming import copies, exports, joins, windows
+from brewline.streaming import copies, current, exports, joins, windows
+from brewline.streaming.backlog import start_in_steps
 from brewline.streaming.joiner import Joiner
 from brewline.streaming.router import start_router
 from brewline.streaming.runner import Run, stop_all
 from brewline.streaming.timed import stream_timed_updates
 from tests.brute_force import latest_merged_pairs
-from tests.builders import drink, record, records, stored_rows
+from tests.builders import START, drink, frame, record, stored_rows, write_data_folder
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.odd_data import HOT_NAME
 
 
-@pytest.fixture
-def send(spark, topics):
-    """Append ``(key, payload, seconds)`` records to a topic."""
-    offsets = iter(range(1000))
-
-    def append(topic, *rows):
-        topics.forward(records(spark, [record(next(offsets), *row, topic) for row in rows]))
-
-    return append
-
-
 def payloads(topics, topic):
     return [row.payload for row in topics.read(topic).orderBy("rec_offset").collect()]
 
@@ -85,14 +79,97 @@ def test_joiner_publishes_updates_and_releases_old_records(topics, run, send):
     send(DRINKS_TOPIC, ("k", drink(product_name="Iced_Tea"), 7200))
     joiner.start()
     send(DRINKS_TOPIC, ("other", drink(), 7200))
-    joiner.start()
+    pairing, _ = joiner.start()
     assert [json.loads(text)["sugar_g"] for text in payloads(topics, JOINED_TOPIC)] == [1, 2]
-    assert joiner.open_records.read().count() == 3
+    assert state_rows([pairing]) == 4
     assert payloads(topics, "high-calorie-drinks") == ['{"calories":200}']
     assert faults(topics, DRINKS_TOPIC) == [("missing_field", "product_name")]
     assert faults(topics, NUTRITION_TOPIC) == [("not_object", None)]
 
 
+def test_joiner_holds_no_more_as_time_passes_with_one_input_silent(topics, run, send):
+    joiner, held = Joiner(topics, run), []
+    for day in range(4):
+        send(DRINKS_TOPIC, *((f"key {n}", drink(), day * 86_400) for n in range(10)))
+        held.append(state_rows(joiner.start()[:1]))
+    assert held == [20, 40, 40, 40]
+    assert len(list(Path(run.path("candidates")).glob("0*"))) == 1
+
+
+def test_joiner_pairs_within_its_grace_and_reports_what_is_later(spark, topics, run, send):
+    joiner = Joiner(topics, run, lanes=frame(spark, [("edge", 5)], LANE_SCHEMA))
+    send(NUTRITION_TOPIC, ("old", "{}", 0), ("edge", "{}", 6300))
+    for _ in range(3):
+        send(NUTRITION_TOPIC, ("clock", "{}", 7200))
+        joiner.start()
+    late, in_time = drink(product_name="Late"), drink(product_name="In time")
+    send(DRINKS_TOPIC, ("old", late, 0), ("edge", in_time, 6600))
+    joiner.start()
+    assert rows_of(topics.read(JOINED_TOPIC).select("rec_key")) == [("In time",)]
+    assert payloads(topics, dead_letter_topic(DRINKS_TOPIC)) == [late]
+    assert faults(topics, DRINKS_TOPIC) == [("late", None)]
+    assert payloads(topics, "low-calorie-drinks") == [late, in_time]
+
+
+def test_a_small_batch_touches_only_its_own_products_state(topics, run, send):
+    stream = topics.stream(DRINKS_TOPIC)
+    send(DRINKS_TOPIC, *((None, drink(product_name=str(n)), 0) for n in range(50)))
+    current.start_current_totals(stream, topics, run)
+    send(DRINKS_TOPIC, *((None, drink(product_name="7", calories=n), 0) for n in range(300)))
+    (query,) = current.start_current_totals(stream, topics, run)
+    state = query.lastProgress.stateOperators[0]
+    assert (state.numRowsTotal, state.numRowsUpdated) == (50, 1)
+    totals = json.loads(payloads(topics, current.MILK_TOTALS_TOPIC)[-1])
+    assert totals == {"variants": 50, "over_200": 1, "total_calories": 49 * 150 + 299}
+
+
+def test_a_backlog_is_routed_in_bounded_batches(spark, topics, run, send):
+    for _ in range(3):
+        send(PRODUCTS_TOPIC, (None, drink(milk=0, calories=300), 0))
+    routing, _ = start_router(replace(topics, batch_bytes=1), run)
+    assert [progress.numInputRows for progress in routing.recentProgress] == [1, 1, 1]
+    assert [payloads(topics, topic)[-1] for topic in (COUNT_TOPIC, SUM_TOPIC)] == ["3", "900"]
+
+
+def test_an_ordered_job_takes_a_backlog_commit_by_commit_and_nothing_twice(topics, run, send):
+    batches = []
+
+    def note(batch, tag):
+        batches.append(sorted(row.rec_offset for row in batch.collect()))
+
+    def job(shown, run):
+        return run.catch_up(run.each_batch("job", shown.stream("t"), note))
+
+    for _ in range(3):
+        send("t", *[("k", "v", 0)] * 2)
+    start_in_steps(job, replace(topics, batch_bytes=1), ["t"], run)
+    topics.keep_only(topics.read("t").where("rec_offset > 2"), ["t"])
+    send("t", ("k", "v", 0))
+    start_in_steps(job, topics, ["t"], run)
+    assert batches == [[0, 1], [2, 3], [4, 5], [6]]
+
+    start_in_steps(job, topics, ["t"], run.part("newcomer"))
+    assert batches[-1] == [3, 4, 5, 6]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        joins.stream_join_no_grace,
+        joins.stream_outer_join,
+        windows.stream_product_sessions,
+        windows.stream_trending_products,
+    ],
+)
+def test_records_sent_before_1970_count_like_any_others(spark, tmp_path, query):
+    seconds = [-(START.timestamp() + 86_400 * 200), -START.timestamp(), 0]
+    sent = [record(n, "k", drink(calories=300), at) for n, at in enumerate(seconds)]
+    data_dir = write_data_folder(tmp_path, {DRINKS: sent, NUTRITION: sent})
+    result = query(spark, data_dir)
+    assert result.count() >= 3
+    assert_matches_sql(result, sql_definition(query), data_dir)
+
+
 def test_join_without_grace_reports_late_records_and_releases_state(spark, topics, run, send):
     send(DRINKS_TOPIC, ("old", "d", 0), ("clock", "d", 7200))
     send(NUTRITION_TOPIC, ("old", "n", 0), ("edge", "n", 6300), ("clock", "n", 7200))
@@ -105,6 +182,7 @@ def test_join_without_grace_reports_late_records_and_releases_state(spark, topic
     )
     report = joins.lateness_report(spark, run).read().drop("stream_time")
     assert_same_rows(report, [(DRINKS_TOPIC, 5, 2), (NUTRITION_TOPIC, 3, 0)])
+    assert len(list(Path(run.path("on-time")).glob("0*"))) == 1
 
 
 def test_a_lone_drink_waits_for_its_window_to_close(topics, run, send):
@@ -122,7 +200,8 @@ def test_a_lone_drink_waits_for_its_window_to_close(topics, run, send):
 
 
 def test_lanes_change_nothing_in_the_outer_join(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(joins, "plan_lanes", lambda *sides: {HOT_NAME: 3, "": 2})
+    lanes = frame(spark, [(HOT_NAME, 3), ("", 2)], LANE_SCHEMA)
+    monkeypatch.setattr(joins, "plan_lanes", lambda *sides: lanes)
     query = joins.stream_outer_join
     assert_matches_sql(query(spark, odd_dir), sql_definition(query), odd_dir)
 
@@ -160,13 +239,18 @@ def test_a_running_job_merges_the_updates_between_ticks(topics, tmp_path, send):
     assert payloads(topics, COUNT_TOPIC) == ["2", "5"]
 
 
-def test_the_first_tick_publishes_the_whole_backlog_once(spark, small_dir):
+def test_the_service_publishes_at_every_tick_and_ends_with_the_batch_answer(spark, small_dir):
     updates = stream_timed_updates(spark, small_dir)
-    is_joined = updates["topic"] == JOINED_TOPIC
     assert spark.streams.active == []
-    assert_matches_sql(updates.where(~is_joined), sql_definition(final_totals), small_dir)
+    per_tick = updates.groupBy("topic", "tick").agg(F.count("*") == F.count_distinct("rec_key"))
+    published = (COUNT_TOPIC, SUM_TOPIC, JOINED_TOPIC)
+    assert_same_rows(per_tick, [(topic, tick, True) for topic in published for tick in (1, 2, 3)])
+
+    last = latest_per_key(updates, ["topic", "rec_key"], ["tick"]).drop("tick")
+    is_joined = F.col("topic") == JOINED_TOPIC
+    assert_matches_sql(last.where(~is_joined), sql_definition(final_totals), small_dir)
     latest = latest_merged_pairs(stored_rows(small_dir, DRINKS), stored_rows(small_dir, NUTRITION))
-    joined = [(row.rec_key, json.loads(row.payload)) for row in updates.where(is_joined).collect()]
+    joined = [(row.rec_key, json.loads(row.payload)) for row in last.where(is_joined).collect()]
     assert_same_rows(joined, [(pair.merged["product_name"], pair.merged) for pair in latest])
 
 
@@ -202,7 +286,7 @@ def test_a_follower_starts_at_the_end_and_then_from_its_bookmark(
         exports.start_following(topics, export, bookmark, run.part(checkpoint))
     lines = export.feed(exports.INPUT_FEED).read().collect()
     assert sorted(row.value.split()[-1] for row in lines) == ["first", "second"]
-    assert bookmark.positions([DRINKS_TOPIC]) == {DRINKS_TOPIC: 3}
+    assert bookmark.positions([DRINKS_TOPIC]) == {(DRINKS_TOPIC, 0): 3}
 
 
 def test_the_counter_remembers_where_it_stopped(spark, topics, send):
