@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brewline.cli import batch, streams
 from brewline.cli.arguments import Outcome
+from brewline.plans.ingest.flow import TopicsInUse
 from brewline.plans.ingest.load import InvalidDelivery
+from brewline.plans.topics.dumps import IncompleteDump
 from brewline.session import build_session
 from brewline.streaming.runner import keep_running
 
@@ -30,7 +32,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     try:
         _finish(args.job(spark or build_session(f"brewline {args.command}"), args), args)
-    except InvalidDelivery as error:
+    except (IncompleteDump, InvalidDelivery, TopicsInUse) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

@@ -10,13 +10,21 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from brewline.conventions import CALORIE_THRESHOLD, JOIN_BOUND
+from brewline.conventions import (
+    CALORIE_THRESHOLD,
+    DRINKS_TOPIC,
+    JOIN_BOUND,
+    NUTRITION_TOPIC,
+    PRODUCTS_TOPIC,
+)
 from brewline.operators.csv_lines import REJECT_SCHEMA
 from brewline.schemas import PRODUCT_SCHEMA
 from brewline.sources.broker import BrokerTopics
 from brewline.sources.database import DatabaseTable
 from brewline.sources.dataset import PRODUCTS
+from brewline.sources.delivery import read_delivery
 from brewline.sources.positions import SAVED_POSITION_SCHEMA, Bookmark
+from brewline.sources.quoted_csv import LINE_ENDS
 from brewline.sources.tables import Table
 from brewline.sources.topics import FolderTopics, Topics
 from brewline.streaming.runner import Run
@@ -26,6 +34,7 @@ Job = Callable[[SparkSession, argparse.Namespace], Outcome]
 Argument = Callable[[argparse.ArgumentParser], object]
 
 _BROKER_SCHEME = "kafka://"
+_PARTITIONED_SCHEME = "partitioned:"
 
 
 @dataclass(frozen=True)
@@ -83,7 +92,16 @@ def json_file(path: str) -> dict[str, str]:
 FOLDER = argument("folder", "folder of CSV files")
 TABLE = argument("table", "folder of the product table")
 ANY_TABLE = argument("table", f"the product table: its folder, or a JDBC URL with table {PRODUCTS}")
-TOPICS = argument("topics", f"where the topics are: a folder, or {_BROKER_SCHEME}HOST:PORT")
+TOPICS = argument(
+    "topics",
+    f"where the topics are: FOLDER, {_PARTITIONED_SCHEME}FOLDER or {_BROKER_SCHEME}HOST:PORT",
+)
+NAMES = argument(
+    "--names", "topics to read", nargs="+", default=[PRODUCTS_TOPIC, DRINKS_TOPIC, NUTRITION_TOPIC]
+)
+MULTI_LINE = argument(
+    "--multi-line", "let quoted fields hold line breaks; records end with this", choices=LINE_ENDS
+)
 TARGET = argument("target", "folder to write to")
 QUARANTINE = argument("--quarantine", "folder of the table for invalid lines", required=True)
 POSITIONS = argument("--positions", "folder in which the reader keeps its position", required=True)
@@ -104,7 +122,13 @@ def open_topics(spark: SparkSession, args: argparse.Namespace, place: str | None
     place = place or args.topics
     if place.startswith(_BROKER_SCHEME):
         return BrokerTopics(spark, place.removeprefix(_BROKER_SCHEME), args.connection or {})
-    return FolderTopics(spark, place)
+    folder = place.removeprefix(_PARTITIONED_SCHEME)
+    return FolderTopics(spark, folder, partitioned=folder != place)
+
+
+def open_delivery(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The numbered lines of the files in the ``folder`` argument."""
+    return read_delivery(spark, args.folder, multi_line=args.multi_line)
 
 
 def open_table(spark: SparkSession, args: argparse.Namespace) -> Table:
@@ -134,9 +158,15 @@ def open_quarantine(spark: SparkSession, args: argparse.Namespace) -> Table:
     return Table(spark, args.quarantine, REJECT_SCHEMA)
 
 
+def open_positions(spark: SparkSession, args: argparse.Namespace) -> Table:
+    """The table in which readers keep their positions."""
+    return Table(spark, args.positions, SAVED_POSITION_SCHEMA, prune=True)
+
+
 def open_bookmark(spark: SparkSession, args: argparse.Namespace, consumer: str) -> Bookmark:
     """Where ``consumer`` stands."""
-    return Bookmark(consumer, Table(spark, args.positions, SAVED_POSITION_SCHEMA, prune=True))
+    partitioned = open_topics(spark, args).partitioned
+    return Bookmark(consumer, open_positions(spark, args), partitioned=partitioned)
 
 
 def open_run(args: argparse.Namespace) -> Run:

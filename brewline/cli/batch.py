@@ -2,7 +2,7 @@
 
 import inspect
 from argparse import Namespace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from brewline.cli.arguments import (
     BOUND,
     CHECKPOINT,
     FOLDER,
+    MULTI_LINE,
+    NAMES,
     OUTPUT,
     POSITIONS,
     QUARANTINE,
@@ -23,6 +25,8 @@ from brewline.cli.arguments import (
     argument,
     open_any_table,
     open_bookmark,
+    open_delivery,
+    open_positions,
     open_quarantine,
     open_table,
     open_topics,
@@ -43,21 +47,33 @@ from brewline.plans.ingest.merge import diff_delivery, merge_delivery
 from brewline.plans.ingest.publish import publish_delivery, publish_products, publish_trial_pairs
 from brewline.plans.joins.backfill import backfill_range, complete_drinks_table
 from brewline.plans.topics.audits import reconcile_counts
+from brewline.plans.topics.dumps import MALFORMED_SCHEMA, dump_records, restore_records
 from brewline.plans.topics.monitoring import COUNTER_CONSUMER, count_and_preview
+from brewline.plans.topics.retention import (
+    PURGE_LOG_SCHEMA,
+    RETENTION,
+    expire_topics,
+    purge_withdrawn,
+)
 from brewline.queries import all_queries
 from brewline.schemas import LINE_SCHEMA, PRODUCT_SCHEMA
 from brewline.sources.database import DatabaseTable
 from brewline.sources.dataset import PRODUCTS
-from brewline.sources.delivery import read_delivery
+from brewline.sources.positions import SAVED_POSITION_SCHEMA
+from brewline.sources.quoted_csv import LINE_ENDS
 from brewline.sources.tables import Table
 from brewline.sources.topics import FolderTopics
 from brewline.streaming.copies import read_archive, restore_days
+from brewline.streaming.partitions import move_to_partitions
 
 commands = Commands()
 
+_TOPIC_FOLDER = argument("topics", "folder of the topics")
+
 
 @commands.add(
     FOLDER,
+    MULTI_LINE,
     ANY_TABLE,
     QUARANTINE,
     argument(
@@ -66,12 +82,13 @@ commands = Commands()
 )
 def load(spark: SparkSession, args: Namespace) -> None:
     """Replace the product table with the valid lines of a delivery."""
-    lines = read_delivery(spark, args.folder)
+    lines = open_delivery(spark, args)
     load_products(lines, open_any_table(spark, args), open_quarantine(spark, args), args.strict)
 
 
 @commands.add(
     FOLDER,
+    MULTI_LINE,
     TABLE,
     argument("--refused", "folder for the lines of refused files", required=True),
     OUTPUT,
@@ -79,21 +96,21 @@ def load(spark: SparkSession, args: Namespace) -> None:
 def load_by_file(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the product table with the wholly valid files of a delivery."""
     refused = Table(spark, args.refused, LINE_SCHEMA)
-    return load_accepted_files(read_delivery(spark, args.folder), open_table(spark, args), refused)
+    return load_accepted_files(open_delivery(spark, args), open_table(spark, args), refused)
 
 
-@commands.add(FOLDER, TABLE, QUARANTINE, OUTPUT)
+@commands.add(FOLDER, MULTI_LINE, TABLE, QUARANTINE, OUTPUT)
 def merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a delivery into the product table, keeping its ids."""
-    lines = read_delivery(spark, args.folder)
+    lines = open_delivery(spark, args)
     merged = merge_delivery(lines, open_table(spark, args), open_quarantine(spark, args))
     return merged.groupBy("outcome").count()
 
 
-@commands.add(FOLDER, ANY_TABLE, OUTPUT)
+@commands.add(FOLDER, MULTI_LINE, ANY_TABLE, OUTPUT)
 def diff(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show what loading a delivery would add, remove and change."""
-    return diff_delivery(read_products(spark, args), read_delivery(spark, args.folder))
+    return diff_delivery(read_products(spark, args), open_delivery(spark, args))
 
 
 @commands.add(
@@ -119,13 +136,14 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 @commands.add(
     FOLDER,
+    MULTI_LINE,
     TOPICS,
     QUARANTINE,
     argument("--topic", "topic to append to", default=UNKEYED_PRODUCTS_TOPIC),
 )
 def publish_csv(spark: SparkSession, args: Namespace) -> None:
     """Publish a delivery as unkeyed 15-field records, bypassing the table."""
-    lines = read_delivery(spark, args.folder)
+    lines = open_delivery(spark, args)
     publish_delivery(lines, open_topics(spark, args), open_quarantine(spark, args), args.topic)
 
 
@@ -144,7 +162,7 @@ def generate(spark: SparkSession, args: Namespace) -> None:
 @commands.add(
     FOLDER,
     TABLE,
-    argument("topics", "folder of the topics"),
+    _TOPIC_FOLDER,
     argument("--delivery", "name of the delivery; rerun with it to resume", required=True),
     QUARANTINE,
     CHECKPOINT,
@@ -217,6 +235,65 @@ def restore(spark: SparkSession, args: Namespace) -> None:
     restore_days(archive, open_topics(spark, args), args.first_day, args.last_day)
 
 
+@commands.add(
+    TOPICS, TARGET, NAMES, argument("--line-end", "how records end", choices=LINE_ENDS, default="LF")
+)
+def dump(spark: SparkSession, args: Namespace) -> None:
+    """Write each topic as a folder of CSV files."""
+    for name in args.names:
+        dump_records(open_topics(spark, args).read(name), f"{args.target}/{name}", args.line_end)
+
+
+@commands.add(argument("dump", "folder that the command 'dump' wrote"), TOPICS, NAMES, QUARANTINE)
+def restore_dump(spark: SparkSession, args: Namespace) -> None:
+    """Fill empty topics from their CSV dumps, checking that no record is missing."""
+    quarantine = Table(spark, args.quarantine, MALFORMED_SCHEMA)
+    for name in args.names:
+        restore_records(f"{args.dump}/{name}", open_topics(spark, args), quarantine)
+
+
+@commands.add(
+    _TOPIC_FOLDER,
+    POSITIONS,
+    argument("--days", "how long records are kept", type=float, default=RETENTION.days),
+    OUTPUT,
+)
+def expire(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Remove old records from all topics, sparing unread ones and current values."""
+    topics, positions = FolderTopics(spark, args.topics), open_positions(spark, args).read()
+    return expire_topics(topics, topics.names(), positions, timedelta(days=args.days))
+
+
+@commands.add(
+    TABLE, _TOPIC_FOLDER, argument("--log", "folder of the log of removals", required=True), OUTPUT
+)
+def purge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Remove withdrawn products from the product table and from all topics."""
+    topics = FolderTopics(spark, args.topics)
+    tables = {f"topic.{name}": topics.table(name) for name in {DRINKS_TOPIC, *topics.names()}}
+    log = Table(spark, args.log, PURGE_LOG_SCHEMA)
+    return purge_withdrawn(open_table(spark, args), tables, f"topic.{DRINKS_TOPIC}", log)
+
+
+@commands.add(
+    _TOPIC_FOLDER,
+    TARGET,
+    POSITIONS,
+    argument("--new-positions", "folder for the positions in the new topics", required=True),
+    argument("--partitions", "partitions of each new topic", type=int, default=12),
+)
+def partition(spark: SparkSession, args: Namespace) -> None:
+    """Copy all topics into several partitions each, and carry their readers over."""
+    topics = FolderTopics(spark, args.topics)
+    move_to_partitions(
+        topics.read(*topics.names()),
+        open_positions(spark, args).read(),
+        FolderTopics(spark, args.target, partitioned=True),
+        Table(spark, args.new_positions, SAVED_POSITION_SCHEMA),
+        args.partitions,
+    )
+
+
 @commands.add(
     argument("name", "a name from the command 'queries'", metavar="NAME", choices=all_queries()),
     argument("data_dir", "folder of the stored tables"),

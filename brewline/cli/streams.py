@@ -1,8 +1,11 @@
 """Commands that run a stream job: until it has caught up, or with ``--every`` until stopped."""
 
 from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from brewline.cli.arguments import (
@@ -11,6 +14,8 @@ from brewline.cli.arguments import (
     CHECKPOINT,
     EVERY,
     FOLDER,
+    MULTI_LINE,
+    NAMES,
     POSITIONS,
     QUARANTINE,
     TABLE,
@@ -33,12 +38,20 @@ from brewline.conventions import (
     NUTRITION_TOPIC,
     PRODUCTS_TOPIC,
     PUBLISH_INTERVAL,
+    TOTAL_TOPICS,
 )
+from brewline.schemas import RECORD_SCHEMA
+from brewline.session import constant_rows
+from brewline.sources.database import CurrentDrinksTable
 from brewline.sources.tables import Table
-from brewline.streaming import cleaning, copies, counts, current, exports, joins, windows
+from brewline.sources.topics import Topics
+from brewline.streaming import cleaning, copies, counts, current, database, exports, joins, windows
+from brewline.streaming.backlog import start_in_steps
 from brewline.streaming.csv_watch import start_csv_watch
 from brewline.streaming.joiner import Joiner
 from brewline.streaming.router import start_router
+from brewline.streaming.runner import Run
+from brewline.streaming.subscriptions import Start, start_reader
 from brewline.streaming.timed import start_service
 
 Started = list[StreamingQuery]
@@ -46,15 +59,28 @@ Started = list[StreamingQuery]
 commands = Commands()
 
 _RUN = (CHECKPOINT, EVERY)
+_JOIN_INPUTS = (DRINKS_TOPIC, NUTRITION_TOPIC)
 _PRODUCTS = argument("--source", "topic of the product records", default=PRODUCTS_TOPIC)
 _DRINKS = argument("--source", "topic of the drinks", default=DRINKS_TOPIC)
-_NAMES = argument(
-    "--names", "topics to read", nargs="+", default=[PRODUCTS_TOPIC, DRINKS_TOPIC, NUTRITION_TOPIC]
-)
 
 
-def _source(spark: SparkSession, args: Namespace) -> DataFrame:
-    return open_topics(spark, args).stream(args.source)
+def _on_topics(
+    spark: SparkSession, args: Namespace, names: Sequence[str], job: Callable[..., Started]
+) -> Started:
+    """Start ``job(topics, run=...)``, which reads the topics ``names``."""
+    topics = open_topics(spark, args)
+    return start_in_steps(lambda shown, run: job(shown, run=run), topics, names, open_run(args))
+
+
+def _on_source(
+    spark: SparkSession, args: Namespace, job: Callable[..., Started], any_order: bool = False
+) -> Started:
+    """Start ``job(records, run=...)`` on the stream of the ``--source`` topic."""
+
+    def start(topics: Topics, run: Run) -> Started:
+        return job(topics.stream(args.source, any_order=any_order), run=run)
+
+    return _on_topics(spark, args, [args.source], start)
 
 
 def _lanes(text: str) -> tuple[str, int]:
@@ -67,17 +93,22 @@ def _feed(text: str) -> tuple[str, list[str]]:
     return name, topics.split(",")
 
 
-@commands.add(FOLDER, TABLE, QUARANTINE, *_RUN)
+def _start(text: str) -> Start:
+    return text if text in ("earliest", "latest") else datetime.fromisoformat(text)
+
+
+@commands.add(FOLDER, MULTI_LINE, TABLE, QUARANTINE, *_RUN)
 def watch(spark: SparkSession, args: Namespace) -> Started:
     """Append each CSV file that arrives in a folder to the product table."""
     table, quarantine = open_table(spark, args), open_quarantine(spark, args)
-    return start_csv_watch(args.folder, table, quarantine, open_run(args))
+    return start_csv_watch(args.folder, table, quarantine, open_run(args), args.multi_line)
 
 
 @commands.add(TOPICS, _PRODUCTS, THRESHOLD, *_RUN)
 def route(spark: SparkSession, args: Namespace) -> Started:
     """Route drinks over the threshold by milk, and keep the two running totals."""
-    return start_router(open_topics(spark, args), open_run(args), args.source, args.threshold)
+    job = partial(start_router, source=args.source, threshold=args.threshold)
+    return _on_topics(spark, args, [args.source], job)
 
 
 @commands.add(
@@ -91,9 +122,12 @@ def route(spark: SparkSession, args: Namespace) -> Started:
 )
 def join(spark: SparkSession, args: Namespace) -> Started:
     """Split drinks by calories, and publish each product's latest complete record."""
-    names = (args.drinks, args.nutrition, args.joined)
-    joiner = Joiner(open_topics(spark, args), open_run(args), *names, args.threshold, args.bound)
-    return joiner.start()
+    inputs = (args.drinks, args.nutrition)
+
+    def job(topics: Topics, run: Run) -> Started:
+        return Joiner(topics, run, *inputs, args.joined, args.threshold, args.bound).start()
+
+    return _on_topics(spark, args, inputs, job)
 
 
 @commands.add(
@@ -103,21 +137,22 @@ def join(spark: SparkSession, args: Namespace) -> Started:
 )
 def route_and_join(spark: SparkSession, args: Namespace) -> Started:
     """Keep the router and the joiner running, publishing their changes on a clock."""
-    return start_service(open_topics(spark, args), open_run(args))
+    return _on_topics(spark, args, [PRODUCTS_TOPIC, *_JOIN_INPUTS], start_service)
 
 
 @commands.add(
     TOPICS,
     argument("--outer", "also publish the drinks that find no partner", action="store_true"),
-    argument("--lanes", "KEY=N to spread a crowded key over N tasks", nargs="+", type=_lanes),
+    argument("--lanes", "KEY=N for a crowded key, instead of planned lanes", nargs="+", type=_lanes),
     BOUND,
     *_RUN,
 )
 def pair(spark: SparkSession, args: Namespace) -> Started:
     """Publish every pair of a drink and a nutrition record."""
     start = joins.start_outer_join if args.outer else joins.start_join_without_grace
-    lanes = dict(args.lanes or [])
-    return start(open_topics(spark, args), open_run(args), bound=args.bound, lanes=lanes)
+    given = dict(args.lanes or [])
+    lanes = constant_rows(spark, rec_key=given.keys(), lanes=given.values()) if given else None
+    return _on_topics(spark, args, _JOIN_INPUTS, partial(start, bound=args.bound, lanes=lanes))
 
 
 @commands.add(
@@ -129,98 +164,146 @@ def pair(spark: SparkSession, args: Namespace) -> Started:
 def export(spark: SparkSession, args: Namespace) -> Started:
     """Write the records of topics as text lines, in a folder per feed."""
     feeds = dict(args.feeds or exports.RESULT_FEEDS)
-    target = exports.TextExport(spark, args.target)
-    return exports.start_export(open_topics(spark, args), target, open_run(args), feeds)
+    job = partial(exports.start_export, export=exports.TextExport(spark, args.target), feeds=feeds)
+    return _on_topics(spark, args, [name for names in feeds.values() for name in names], job)
 
 
 @commands.add(TOPICS, TARGET, *_RUN)
 def captions(spark: SparkSession, args: Namespace) -> Started:
     """Write each update of the two totals as a captioned line."""
-    target = exports.TextExport(spark, args.target)
-    return exports.start_captions(open_topics(spark, args), target, open_run(args))
+    job = partial(exports.start_captions, export=exports.TextExport(spark, args.target))
+    return _on_topics(spark, args, TOTAL_TOPICS, job)
 
 
 @commands.add(TOPICS, TARGET, POSITIONS, *_RUN)
 def follow(spark: SparkSession, args: Namespace) -> Started:
     """Write the drink and nutrition records that are new to this reader as text lines."""
-    target = exports.TextExport(spark, args.target)
-    bookmark = open_bookmark(spark, args, exports.INPUT_CONSUMER)
-    return exports.start_following(open_topics(spark, args), target, bookmark, open_run(args))
+    job = partial(
+        exports.start_following,
+        export=exports.TextExport(spark, args.target),
+        bookmark=open_bookmark(spark, args, exports.INPUT_CONSUMER),
+    )
+    return _on_topics(spark, args, _JOIN_INPUTS, job)
 
 
-@commands.add(TOPICS, TARGET, _NAMES, *_RUN)
+@commands.add(
+    argument("reader", "name of the reader"),
+    TOPICS,
+    TARGET,
+    NAMES,
+    argument("--start", "earliest, latest or a time in ISO format", type=_start, default="latest"),
+    POSITIONS,
+    *_RUN,
+)
+def subscribe(spark: SparkSession, args: Namespace) -> Started:
+    """Append a reader's records to a table, from its start or from where it stopped."""
+    job = partial(
+        start_reader,
+        names=args.names,
+        bookmark=open_bookmark(spark, args, args.reader),
+        start=args.start,
+        write=Table(spark, args.target, RECORD_SCHEMA).append,
+    )
+    return _on_topics(spark, args, args.names, job)
+
+
+@commands.add(TOPICS, TARGET, NAMES, *_RUN)
 def archive(spark: SparkSession, args: Namespace) -> Started:
     """Add the new records of topics to an archive with a folder per topic and day."""
-    topics = open_topics(spark, args)
-    sources = {name: topics.stream(name) for name in args.names}
-    return copies.start_archive(sources, args.target, open_run(args))
 
+    def job(topics: Topics, run: Run) -> Started:
+        sources = {name: topics.stream(name, any_order=True) for name in args.names}
+        return copies.start_archive(sources, args.target, run)
+
+    return _on_topics(spark, args, args.names, job)
 
-@commands.add(TOPICS, argument("copy", "where the copies go, given likewise"), _NAMES, *_RUN)
+
+@commands.add(TOPICS, argument("copy", "where the copies go, given likewise"), NAMES, *_RUN)
 def mirror(spark: SparkSession, args: Namespace) -> Started:
     """Copy topics from a broker to folders, or the other way."""
-    source, target = open_topics(spark, args), open_topics(spark, args, args.copy)
-    return copies.start_mirror(source, target, args.names, open_run(args))
+    job = partial(copies.start_mirror, target=open_topics(spark, args, args.copy), names=args.names)
+    return _on_topics(spark, args, args.names, job)
+
+
+@commands.add(
+    TOPICS,
+    argument("url", "JDBC URL of the database"),
+    argument("--name", "name of the database table", default=database.CURRENT_DRINKS),
+    argument("--source", "topic of the complete records", default=JOINED_TOPIC),
+    argument("--set-aside", "folder for the records that don't fit", required=True),
+    *_RUN,
+)
+def feed_database(spark: SparkSession, args: Namespace) -> Started:
+    """Keep a database table at each key's current complete record."""
+    job = partial(
+        database.start_database_feed,
+        table=CurrentDrinksTable(spark, args.url, args.name, args.connection or {}),
+        set_aside=Table(spark, args.set_aside, database.SET_ASIDE_SCHEMA),
+    )
+    return _on_source(spark, args, job)
 
 
 @commands.add(TOPICS, _DRINKS, *_RUN)
 def drop_resends(spark: SparkSession, args: Namespace) -> Started:
     """Forward the first copy of each drink record to a clean topic."""
-    topics = open_topics(spark, args)
-    return cleaning.start_dropping_resends(_source(spark, args), topics, open_run(args))
+    job = partial(cleaning.start_dropping_resends, topics=open_topics(spark, args))
+    return _on_source(spark, args, job)
 
 
 @commands.add(TOPICS, ANY_TABLE, _DRINKS, *_RUN)
 def enrich(spark: SparkSession, args: Namespace) -> Started:
     """Forward drinks with their nutrients from the product table."""
     products, topics = read_products(spark, args), open_topics(spark, args)
-    return cleaning.start_enrichment(_source(spark, args), products, topics, open_run(args))
+    job = partial(cleaning.start_enrichment, products=products, topics=topics)
+    return _on_source(spark, args, job)
 
 
 @commands.add(TOPICS, TARGET, _DRINKS, *_RUN)
 def hourly_totals(spark: SparkSession, args: Namespace) -> Started:
     """Keep a table of totals per hour and milk category."""
-    table = windows.hourly_totals_table(spark, args.target)
-    return windows.start_hourly_totals(_source(spark, args), table, open_run(args))
+    job = partial(windows.start_hourly_totals, table=windows.hourly_totals_table(spark, args.target))
+    return _on_source(spark, args, job, any_order=True)
 
 
 @commands.add(TOPICS, TARGET, _DRINKS, *_RUN)
 def trending(spark: SparkSession, args: Namespace) -> Started:
     """Rank the most sent high-calorie products of each 24 hours."""
     table = Table(spark, args.target, windows.RANKING_SCHEMA)
-    return windows.start_trending(_source(spark, args), table, open_run(args))
+    return _on_source(spark, args, partial(windows.start_trending, rankings=table))
 
 
 @commands.add(TOPICS, TARGET, _DRINKS, *_RUN)
 def sessions(spark: SparkSession, args: Namespace) -> Started:
     """Record each product's bursts of activity."""
     table = Table(spark, args.target, windows.SESSION_SCHEMA)
-    return windows.start_sessions(_source(spark, args), table, open_run(args))
+    return _on_source(spark, args, partial(windows.start_sessions, sessions=table))
 
 
 @commands.add(TOPICS, TARGET, *_RUN)
 def current_products(spark: SparkSession, args: Namespace) -> Started:
     """Keep a table of each key's current drink and nutrition."""
     table = current.current_products_table(spark, args.target)
-    return current.start_current_products(open_topics(spark, args), table, open_run(args))
+    job = partial(current.start_current_products, table=table)
+    return _on_topics(spark, args, _JOIN_INPUTS, job)
 
 
 @commands.add(TOPICS, _PRODUCTS, *_RUN)
 def current_totals(spark: SparkSession, args: Namespace) -> Started:
     """Publish totals in which only the last record of each variant counts."""
-    topics = open_topics(spark, args)
-    return current.start_current_totals(_source(spark, args), topics, open_run(args))
+    job = partial(current.start_current_totals, topics=open_topics(spark, args))
+    return _on_source(spark, args, job, any_order=True)
 
 
 @commands.add(TOPICS, _DRINKS, THRESHOLD, *_RUN)
 def band_alerts(spark: SparkSession, args: Namespace) -> Started:
     """Send an alert when a variant moves between the low and the high calorie band."""
-    topics, run = open_topics(spark, args), open_run(args)
-    return current.start_band_alerts(_source(spark, args), topics, run, threshold=args.threshold)
+    topics = open_topics(spark, args)
+    job = partial(current.start_band_alerts, topics=topics, threshold=args.threshold)
+    return _on_source(spark, args, job)
 
 
 @commands.add(TOPICS, TARGET, _DRINKS, *_RUN)
 def heavy_keys(spark: SparkSession, args: Namespace) -> Started:
     """Keep a table of the keys that dominate a topic."""
     table = Table(spark, args.target, counts.HEAVY_KEY_SCHEMA)
-    return counts.start_heavy_keys(_source(spark, args), table, open_run(args))
+    return _on_source(spark, args, partial(counts.start_heavy_keys, heavy=table), any_order=True)
