@@ -39,6 +39,7 @@ _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INSTANCE_PART = re.compile(r"[0-9][a-z0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP_START = re.compile(r"<[A-Za-z!/?]")
 # Python refuses to read a number of thousands of digits. Eight tell that it is no character.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 
@@ -78,7 +79,9 @@ class PageOutline(HTMLParser):
         # Runs of text with their element. None ends a block.
         self._runs: list[tuple[_Element, str] | None] = []
         self.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
-        self.close()
+        # A tag or comment in which the page was cut off would otherwise come out as text.
+        if not _MARKUP_START.match(self.rawdata):
+            self.close()
         self.scores = self._score_containers()
 
     def best_path(self) -> str | None:
@@ -140,6 +143,10 @@ class PageOutline(HTMLParser):
             element.chars += chars
             element.weight += chars
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Browsers take ``<![...>`` for a comment, where the base class may raise an error."""
+        return self.parse_bogus_comment(start, report)
+
     def _score_containers(self) -> Counter[str]:
         """Text outside links counts in full for its container, and half as much for each above.
 
