@@ -7,14 +7,14 @@ WITH withdrawn AS (
         AND payload IS NULL
 ), bearers AS (
     SELECT source_table, coalesce(rec_key, product_name) AS name,
-        if(payload IS NULL, 'infinity', rec_time) AS goes_from
+        if(payload IS NULL, TIMESTAMPTZ 'infinity', rec_time) AS goes_from
     FROM (
         SELECT 'product_topic' AS source_table, * FROM typed_product_topic
         UNION ALL SELECT 'drinks_info', * FROM typed_drinks_info
         UNION ALL SELECT 'nutrition_info', * FROM typed_nutrition_info
         UNION ALL SELECT 'downstream_topics', * FROM typed_downstream_topics
     )
-    UNION ALL SELECT 'coffee_products', product_name, '-infinity' FROM coffee_products
+    UNION ALL SELECT 'coffee_products', product_name, TIMESTAMPTZ '-infinity' FROM coffee_products
 )
 SELECT name AS product_name, source_table, withdrawn_at,
     count(*) FILTER (goes_from <= withdrawn_at) AS removed,
