@@ -1,5 +1,6 @@
 """Helpers for the Python side of a task, which sees its rows as Arrow batches."""
 
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import TypeVar
@@ -55,7 +56,7 @@ class WordCodes:
     has a fixed size; forgetting one costs time but changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]) -> None:
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]) -> None:
         self._encode = encode
         self._words = pa.array([], pa.large_string())
         self._codes = pa.array([], pa.large_list(pa.uint32()))
@@ -74,10 +75,8 @@ class WordCodes:
 
         unseen = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(unseen))
-        encoded = [
-            pa.array(self._encode(unseen.slice(start, 4096).to_pylist()), self._codes.type)
-            for start in range(0, len(unseen), 4096)
-        ]
+        blocks = (unseen.slice(start, 4096).to_pylist() for start in range(0, len(unseen), 4096))
+        encoded = [_as_lists(self._encode(block)) for block in blocks]
         self._words = pa.concat_arrays([self._words, unseen])
         self._codes = pa.concat_arrays([self._codes, *encoded])
 
@@ -85,3 +84,12 @@ class WordCodes:
         if self._words.nbytes + self._codes.nbytes > _REMEMBERED_BYTES:
             self._words, self._codes = distinct, found
         return found
+
+
+def _as_lists(codes: Iterable[list[int]]) -> pa.Array:
+    """Each list is let go at once, which spares Python's garbage collector from visiting them."""
+    values, bounds = array("I"), array("q", [0])
+    for each in codes:
+        values.extend(each)
+        bounds.append(len(values))
+    return pa.LargeListArray.from_arrays(np.asarray(bounds), np.asarray(values))

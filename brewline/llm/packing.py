@@ -9,10 +9,13 @@ sequences are dealt into training steps of equal size and about equal attention
 """
 
 import os
+import re
+import string
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain, count, groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
@@ -33,18 +36,21 @@ _Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 _PIECE_NUMBERS = ("start", "length", "doc_tokens", "offset")
 
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(rf"([{_LETTERS}]+)([!#$%&*,.:;?]*)")
+
 
 @dataclass(frozen=True)
 class Tokenisation:
     """A file for the ``tokenizers`` library, and the id that follows every document.
 
-    If the tokenizer ``drops_white_space``, each word has the same ids wherever it stands. Saying so
-    lets a worker tokenise a word once instead of every time, which is several times faster.
+    ``word_by_word`` says that the tokenizer drops white space and takes every run of letters on its
+    own. A worker then tokenises a word once instead of every time, which is several times faster.
     """
 
     tokenizer_file: str
     end_id: int
-    drops_white_space: bool = False
+    word_by_word: bool = False
 
 
 class Piece(NamedTuple):
@@ -80,7 +86,7 @@ def pack_documents(
         documents.sparkSession,
         _build_encoder,
         Path(tokenisation.tokenizer_file).read_text(encoding="utf-8"),
-        tokenisation.drops_white_space,
+        tokenisation.word_by_word,
     )
     end_id = tokenisation.end_id
 
@@ -234,7 +240,7 @@ def _loads(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[int,
         yield pool, pa.concat_batches([part for _, part in load])
 
 
-def _build_encoder(definition: str, drops_white_space: bool) -> _Encoder:
+def _build_encoder(definition: str, word_by_word: bool) -> _Encoder:
     # A task has one core, and the library would start a thread for each of the machine's.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
@@ -248,7 +254,24 @@ def _build_encoder(definition: str, drops_white_space: bool) -> _Encoder:
         ids = pa.array(encode(texts.to_pylist()), pa.large_list(pa.uint32()))
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()
 
-    if not drops_white_space:
+    if not word_by_word:
         return whole_texts
-    words = WordCodes(encode)
+
+    # Normalising and splitting cost more than the merges, and for a plain word a table does both.
+    spelling = {ord(letter): _as_the_model_spells(tokenizer, letter) for letter in _LETTERS}
+    ending_ids = lru_cache(1024)(lambda ending: encode([ending])[0])
+    merge = tokenizer.model.tokenize
+
+    def word_ids(word: str) -> list[int]:
+        if plain := _PLAIN_WORD.fullmatch(word):
+            return [each.id for each in merge(plain[1].translate(spelling))] + ending_ids(plain[2])
+        return encode([word])[0]
+
+    words = WordCodes(lambda unseen: map(word_ids, unseen))
     return lambda texts: words.of(pc.ascii_split_whitespace(texts))
+
+
+def _as_the_model_spells(tokenizer: Tokenizer, letter: str) -> str:
+    if tokenizer.normalizer is not None:
+        letter = tokenizer.normalizer.normalize_str(letter)
+    return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(letter))

@@ -136,7 +136,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_tokens() -> Tokenisation:
     """The tokenizer that training sequences are made with."""
-    return Tokenisation(tokenizer_file("word_bpe_49k.json"), end_id=2, drops_white_space=True)
+    return Tokenisation(tokenizer_file("word_bpe_49k.json"), end_id=2, word_by_word=True)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
