@@ -37,7 +37,8 @@ _CLUTTER_WORDS = set(
 
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_INSTANCE_PART = re.compile(r"[0-9][a-z0-9]*")
+# A long number, as in "post-1234", names one page. A short one, as in "col-8", names a layout.
+_INSTANCE_PART = re.compile(r"(?<=[-_])[0-9]{3,}|[0-9]{5,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MARKUP_START = re.compile(r"<[A-Za-z!/?]")
 # Python refuses to read a number of thousands of digits. Eight tell that it is no character.
@@ -90,11 +91,15 @@ class PageOutline(HTMLParser):
         return best if self.scores[best] else None
 
     def text_at(self, path: str | None) -> str:
-        """The blocks in the containers with this path, a line each, without the clutter in them."""
-        inside = set()
+        """The blocks in the containers with this path, a line each, without the clutter in them.
+
+        If some of those containers have a title, the others only happen to look alike.
+        """
+        matching = [each for each in self._elements if each.path == path and not each.clutter]
+        outermost = [each for each in matching if not each.parent or each.parent.path != path]
+        inside = {each for each in outermost if 0 < each.title_chars < each.chars} or set(outermost)
         for element in self._elements:
-            chosen = element.tag in _CONTAINERS and element.path == path
-            if not element.clutter and (chosen or element.parent in inside):
+            if element.parent in inside and not element.clutter:
                 inside.add(element)
         blocks = [[]]
         for run in self._runs:

@@ -27,6 +27,8 @@ LAYOUTS = {
         <section id="comments"><article><p>{NOISE}</p></article><form>{NOISE}</form></section>""",
     "wrapped in a form": f"""<form>{MENU}<div><h1>Title</h1>One.<br>Two.{MENU}
         <button>Send</button></div></form>""",
+    "nameless": f"<div>{NOISE}</div><div><h1>Title</h1><p>One.<p>Two.</div><div>{NOISE}</div>",
+    "grid": '<div class="col-8"><h2>Title</h2><p>One.<p>Two.</div><div class="col-4">Hi.</div>',
     "table": f"<table><tr><td>{MENU}<td class=x><h2>Title</h2><p>One.<p>Two.</table>",
     "scripts and hidden": f"""<script>let end = "</article>";</script><article><h1>Ti<b>tle</h1>
         <style>p {{}}</style><p>O<!-- {NOISE} -->ne<span hidden>{NOISE}</span>&#46;</i></p>
@@ -52,7 +54,7 @@ def test_stored_pages_give_their_articles(spark, medium_dir):
 
 def test_a_host_outvotes_a_page_that_would_choose_wrongly(spark):
     def page(number, text):
-        return f'<div class="a n-{number}"><p>{text}</p></div><div class="b"><p>{NOISE}</p></div>'
+        return f'<div class="a n-{number + 100}"><p>{text}</p></div><div class="b"><p>{NOISE}</p></div>'
 
     texts = ["Short.", "", *(prose(200, n) for n in range(4))]
     rows = [(n, f"HTTPS://Example.org:443/{n}", page(n, text)) for n, text in enumerate(texts)]
