@@ -67,10 +67,13 @@ class Folder:
         """When the folder last changed, in milliseconds since 1970."""
         return self._files.getFileStatus(self._path).getModificationTime()
 
-    def note(self, name: str, value: object) -> None:
-        """Keep a small value in a file of the folder."""
-        with closing(self._files.create((self / name)._path, True)) as file:
+    def note(self, name: str, value: object) -> "Folder":
+        """Keep a small value in a file of the folder, and give that file."""
+        written = self / name
+        with closing(self._files.create(written._path, True)) as file:
             file.write(json.dumps([value]).encode())
+        written._made_in_this_run = True
+        return written
 
     def noted(self, name: str) -> object:
         """What ``note`` kept, or ``None`` if it never did or was interrupted."""
@@ -96,7 +99,7 @@ class Folder:
         target._made_in_this_run = self._made_in_this_run
 
     def discard(self) -> None:
-        """Remove a ``fresh`` folder, wherever it was moved since. No other can be."""
+        """Remove a note or a ``fresh`` folder, wherever it was moved since. No other can be."""
         if not self._made_in_this_run:
             raise PermissionError(f"{self.path} wasn't made in this run.")
         self._files.delete(self._path, True)

@@ -61,7 +61,9 @@ class Table:
     schema: str
     file_format: str = "parquet"
     prune: bool = False
-    _written: dict[int, Folder] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _written: dict[int, list[Folder]] = field(
+        default_factory=dict, init=False, repr=False, compare=False
+    )
 
     def with_schema(self, schema: str) -> "Table":
         """The same table, read with other columns. Those that a commit lacks are null."""
@@ -90,10 +92,11 @@ class Table:
         number = last.number + 1 if last else 1
         marked = kind if mark is None else f"{kind}.{mark}"
         name = f"{number:0{_DIGITS}d}-{marked}-{tag or uuid.uuid4().hex}"
-        for note in [_NEWEST_NOTE, _tag_note(tag)] if tag else [_NEWEST_NOTE]:
-            self._folder.note(note, name)
-        self._written[number] = target = self._folder / name
+        self._folder.note(_NEWEST_NOTE, name)
+        notes = [self._folder.note(_tag_note(tag), name)] if tag else []
+        target = self._folder / name
         staged.move_to(target)
+        self._written[number] = [target, *notes]
         # What was live before this commit stays, in case its batch has to be repeated.
         if self.prune and last and last.kind == REPLACE:
             self.release(last.number)
@@ -101,7 +104,8 @@ class Table:
     def release(self, before: int) -> None:
         """Remove the commits with numbers below ``before`` that this object wrote itself."""
         for number in [number for number in list(self._written) if number < before]:
-            self._written.pop(number).discard()
+            for written in self._written.pop(number):
+                written.discard()
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag was finished."""
