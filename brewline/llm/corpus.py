@@ -51,7 +51,7 @@ def with_row_ids(documents: DataFrame) -> DataFrame:
 def without_rows(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """``documents`` without those whose id from ``with_row_ids`` is a ``doc_id`` of ``dropped``.
 
-    The ids are stored first, so Spark knows their size and leaves the texts in place if it is small.
+    The ids are stored first, so that Spark leaves the texts in place if the ids prove few.
     """
     ids = materialize(dropped.select("doc_id"))
     rows = documents.select(_row_id().alias("doc_id"), F.struct("*").alias("row"))

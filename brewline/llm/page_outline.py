@@ -155,7 +155,7 @@ class PageOutline(HTMLParser):
     def _score_containers(self) -> Counter[str]:
         """Text outside links counts in full for its container, and half as much for each above.
 
-        An ``article``, or the smallest container with both a title and other text, is a *story*: all
+        An ``article``, or the smallest container with a title and other text, is a *story*: all
         text in it counts in full, and with a bonus.
         """
         own_scores = {}
@@ -214,7 +214,7 @@ def _child_of(parent: _Element, tag: str, attributes: dict[str, str]) -> _Elemen
 
 
 def _proves_clutter(element: _Element) -> bool:
-    """A suspect name or a mere list of links is clutter, unless the page's title or body is in it."""
+    """A suspect name or a mere list of links is clutter, unless it holds the title or ``main``."""
     mostly_links = element.links >= 3 and element.link_chars > 4 * element.chars
     is_menu = mostly_links and element.tag in ("div", "ol", "section", "td", "ul")
     return (element.suspect or is_menu) and not (element.title_chars or element.mains)

@@ -73,7 +73,7 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     ranking = [F.desc("branch_score"), F.desc("position"), F.asc_nulls_last("leaf_id")]
     chosen = top_per_key(leaves, ["tree_id"], ranking, per_tree)
 
-    # From the longest jump to the shortest, each message found so far adds its ancestor that far up.
+    # From the longest jump to the shortest, each message found adds its ancestor that far up.
     branch = ["tree_id", "branch", "leaf_id", "branch_score"]
     paths = chosen.withColumnRenamed("place", "branch").withColumn("message_id", F.col("leaf_id"))
     for power, level in reversed(list(enumerate(levels[:-1]))):

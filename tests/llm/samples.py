@@ -24,7 +24,8 @@ def prose(words: int, seed: object) -> str:
     """Invented words, of which two texts with different seeds share no long run."""
     chance = random.Random(repr(seed))
     syllables = "an ber cho da el fi gru ho in ka lo mé nu or pa ri su te ül vo".split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 # Nulls, empty and blank texts, a repeated row, a repeated id, other scripts and a very long text.

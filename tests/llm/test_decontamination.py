@@ -16,7 +16,8 @@ def benchmark(spark, items):
 
 
 def flagged(spark, texts, items):
-    found = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    given = documents(spark, enumerate(texts))
+    found = find_contamination(given, benchmark(spark, enumerate(items)))
     return [row.contaminated for row in found.orderBy("doc_id").collect()]
 
 
@@ -79,7 +80,8 @@ def test_odd_rows_are_judged_one_by_one(spark):
     item = prose(20, "item")
     leaks = [(5, item), (None, item), (11, f"{prose(150_000, 'before')} {item}")]
     given = with_clashing_columns(documents(spark, ODD_DOCUMENTS + leaks))
-    items = with_clashing_columns(benchmark(spark, [(None, item), (1, None), (2, ""), (3, "x")] * 2))
+    odd_items = [(None, item), (1, None), (2, ""), (3, "x")] * 2
+    items = with_clashing_columns(benchmark(spark, odd_items))
 
     staying = drop_contaminated(given, items)
     assert staying.columns == given.columns

@@ -54,7 +54,7 @@ def test_stored_pages_give_their_articles(spark, medium_dir):
 
 def test_a_host_outvotes_a_page_that_would_choose_wrongly(spark):
     def page(number, text):
-        return f'<div class="a n-{number + 100}"><p>{text}</p></div><div class="b"><p>{NOISE}</p></div>'
+        return f'<div class="a n-10{number}"><p>{text}</div><div class="b"><p>{NOISE}</div>'
 
     texts = ["Short.", "", *(prose(200, n) for n in range(4))]
     rows = [(n, f"HTTPS://Example.org:443/{n}", page(n, text)) for n, text in enumerate(texts)]

@@ -39,7 +39,8 @@ def groups_of(values, links):
 
 def groups_of_all_pairs(values, distance):
     pairs = combinations(set(values), 2)
-    return groups_of(values, ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance))
+    near = ((one, other) for one, other in pairs if ((one ^ other) % 2**64).bit_count() <= distance)
+    return groups_of(values, near)
 
 
 @pytest.mark.parametrize("rows", [None, ODD_DOCUMENTS, []], ids=["stored", "odd", "empty"])
@@ -55,7 +56,7 @@ def test_components_equal_those_of_comparing_all_pairs(spark, small_dir, tmp_pat
     assert_same_rows(near_copy_components(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize(("distance", "bucket_limit"), [(3, 4096), (3, 40), (1, 1), (4, 40), (0, 9)])
+@pytest.mark.parametrize("distance, bucket_limit", [(3, 4096), (3, 40), (1, 1), (4, 40), (0, 9)])
 def test_no_link_is_lost_or_invented(spark, distance, bucket_limit):
     chance = random.Random(3)
     values = set()

@@ -22,7 +22,7 @@ PAGES = [
     *((n, "https://example.org/short", "x" * 999) for n in (10, 11)),
     (12, None, None),
     (13, "", ""),
-    (14, "https://example.org/ü\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n"),
+    (14, "https://example.org/ü\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 1"),
     (-15, "https://example.org/long", prose(400_000, "long")),
 ]
 
