@@ -236,7 +236,10 @@ def restore(spark: SparkSession, args: Namespace) -> None:
 
 
 @commands.add(
-    TOPICS, TARGET, NAMES, argument("--line-end", "how records end", choices=LINE_ENDS, default="LF")
+    TOPICS,
+    TARGET,
+    NAMES,
+    argument("--line-end", "how records end", choices=LINE_ENDS, default="LF"),
 )
 def dump(spark: SparkSession, args: Namespace) -> None:
     """Write each topic as a folder of CSV files."""

@@ -143,7 +143,7 @@ def route_and_join(spark: SparkSession, args: Namespace) -> Started:
 @commands.add(
     TOPICS,
     argument("--outer", "also publish the drinks that find no partner", action="store_true"),
-    argument("--lanes", "KEY=N for a crowded key, instead of planned lanes", nargs="+", type=_lanes),
+    argument("--lanes", "KEY=N for each crowded key, instead of a plan", nargs="+", type=_lanes),
     BOUND,
     *_RUN,
 )
@@ -261,7 +261,8 @@ def enrich(spark: SparkSession, args: Namespace) -> Started:
 @commands.add(TOPICS, TARGET, _DRINKS, *_RUN)
 def hourly_totals(spark: SparkSession, args: Namespace) -> Started:
     """Keep a table of totals per hour and milk category."""
-    job = partial(windows.start_hourly_totals, table=windows.hourly_totals_table(spark, args.target))
+    table = windows.hourly_totals_table(spark, args.target)
+    job = partial(windows.start_hourly_totals, table=table)
     return _on_source(spark, args, job, any_order=True)
 
 

@@ -92,7 +92,8 @@ def _solve(equations: DataFrame) -> DataFrame:
         terms = lookup(equations, state.select(F.col("level").alias("other"), direction), ["other"])
         images = terms.groupBy("level").agg(F.sum(F.col("weight") * direction).alias("image"))
         state = passes.advance(state.join(images, "level"))
-        products = [residual**2 / scale, direction * image, residual * image / scale, image**2 / scale]
+        scaled = image / scale
+        products = [residual**2 / scale, direction * image, residual * scaled, image * scaled]
         error, curvature, overlap, image_size = state.agg(*map(F.sum, products)).first()
         if (error or 0) <= good_enough or curvature <= 0:
             return state.select("level", "effect")

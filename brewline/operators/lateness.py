@@ -39,7 +39,7 @@ def with_watermark(stream: DataFrame, grace: timedelta) -> DataFrame:
     Every record moves the watermark, so windows also close while nothing of interest arrives.
     For that, later filters are kept from being moved ahead of it.
 
-    ``rec_time`` is moved by ``WATERMARK_SHIFT``; times that a job puts out go through ``unshifted``.
+    ``rec_time`` is moved by ``WATERMARK_SHIFT``, so a job's output times need ``unshifted``.
     """
     shifted = stream.withColumn("rec_time", _moved("rec_time", WATERMARK_SHIFT))
     marked = shifted.withWatermark("rec_time", duration(grace + timedelta(milliseconds=1)))

@@ -22,9 +22,9 @@ from brewline.operators.keyed import latest_per_key, union_all
 from brewline.operators.merging import merge_inputs, with_merged_payload
 
 PAIR_ORDER = ("pair_time", "drink_offset", "nutrition_offset")
-COMPLETE_DRINK_SCHEMA = (
+FETCHED_PAIR_SCHEMA = (
     "product_name string, pair_time timestamp, drink_offset bigint, nutrition_offset bigint, "
-    "payload string"
+    "drink_payload string, nutrition_payload string"
 )
 
 # At equal times a window opens before a nutrition record and closes after it.
@@ -73,21 +73,23 @@ def latest_pairs(
     return latest_per_key(candidates, ["product_name"], PAIR_ORDER)
 
 
-def merge_payloads(
+def fetch_payloads(
     pairs: DataFrame, drinks: DataFrame, nutrition: DataFrame, *carried: str
 ) -> DataFrame:
-    """Fetch the two records of each pair by offset, and add their merged ``payload``.
-
-    The ``carried`` columns of both records come along as ``drink_<name>`` and ``nutrition_<name>``.
-    """
-    kept = pairs.columns
+    """Add each pair's ``drink_payload`` and ``nutrition_payload``, and any ``carried`` likewise."""
     for side, records in {"drink": drinks, "nutrition": nutrition}.items():
-        renamed = [f"{side}_{name}" for name in carried]
-        wanted = records.select("payload", "rec_offset", *carried)
-        fetched = pairs.join(wanted.toDF("payload", f"{side}_offset", *renamed), f"{side}_offset")
-        pairs = with_members(fetched).select(*pairs.columns, *renamed, *merge_inputs(side))
-        kept += renamed
-    return with_merged_payload(pairs).select(*kept, F.col("merged").alias("payload"))
+        names = [f"{side}_{name}" for name in ("offset", "payload", *carried)]
+        pairs = pairs.join(records.select("rec_offset", "payload", *carried).toDF(*names), names[0])
+    return pairs
+
+
+def merge_payloads(fetched: DataFrame) -> DataFrame:
+    """Each pair's ``product_name``, its ``PAIR_ORDER`` and its two payloads as one ``payload``."""
+    for side in ("drink", "nutrition"):
+        decoded = with_members(fetched.withColumn("payload", F.col(f"{side}_payload")))
+        fetched = decoded.select(*fetched.columns, *merge_inputs(side))
+    merged = with_merged_payload(fetched)
+    return merged.select("product_name", *PAIR_ORDER, F.col("merged").alias("payload"))
 
 
 def _moment(at: Column, kind: int) -> Column:

@@ -65,7 +65,8 @@ def with_merged_payload(pairs: DataFrame) -> DataFrame:
     )
     text = F.col("merged")
     unmarked = F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*)"', "$1")
-    return merged.withColumn("merged", F.when(text.contains(_NUMBER_MARK), unmarked).otherwise(text))
+    as_written = F.when(text.contains(_NUMBER_MARK), unmarked).otherwise(text)
+    return merged.withColumn("merged", as_written)
 
 
 def _spelt_without(members: Column, names: Column) -> Column:

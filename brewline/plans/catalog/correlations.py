@@ -17,7 +17,7 @@ from brewline.sources.dataset import PRODUCTS, read_table
 def correlate(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Pearson's and Spearman's correlation of every two ``fields``, where both of them are finite.
 
-    ``rows`` have a unique ``id``. Both figures are null if either field is constant over those rows.
+    ``rows`` have a unique ``id``. Both figures are null if either field is constant there.
     """
     # Adding zero turns a negative zero into the ordinary one.
     values = F.array(*(finite(F.col(name).cast("double")) + 0.0 for name in fields))
@@ -46,12 +46,10 @@ def correlate(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
         a, b = (F.when(both, F.col(side)[measure]) for side in "ab")
         return F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
 
-    return observations.groupBy(one, other).agg(
+    return observations.groupBy(names[one].alias("field_a"), names[other].alias("field_b")).agg(
         F.count_if(both).alias("products"),
         correlation("scaled").alias("pearson"),
         correlation("rank").alias("spearman"),
-    ).select(
-        names[one].alias("field_a"), names[other].alias("field_b"), "products", "pearson", "spearman"
     )
 
 
@@ -60,7 +58,7 @@ def _standings(cells: DataFrame, width: int) -> DataFrame:
 
     That is its mean ``rank`` there, and the value ``scaled`` to at most 1, so no square overflows.
     """
-    partners = range(width)
+    partners, size = range(width), F.abs("value")
     counts = materialize(
         cells.groupBy("field", "value").agg(
             *(F.count_if(F.col("known")[n]).alias(f"equal_{n}") for n in partners)
@@ -68,7 +66,7 @@ def _standings(cells: DataFrame, width: int) -> DataFrame:
     )
     smaller = {f"smaller_{n}": before(F.sum, F.col(f"equal_{n}")) for n in partners}
     largest = counts.groupBy("field").agg(
-        *(F.max(F.when(F.col(f"equal_{n}") > 0, F.abs("value"))).alias(f"largest_{n}") for n in partners)
+        *(F.max(F.when(F.col(f"equal_{n}") > 0, size)).alias(f"largest_{n}") for n in partners)
     )
     standings = (
         F.struct(

@@ -9,7 +9,7 @@ from brewline.conventions import JOIN_BOUND
 from brewline.functions.times import epoch_millis, millis
 from brewline.operators.decode import readable, with_fields
 from brewline.operators.interval_join import joinable
-from brewline.operators.latest_pairs import PAIR_ORDER, latest_pairs, merge_payloads
+from brewline.operators.latest_pairs import PAIR_ORDER, fetch_payloads, latest_pairs, merge_payloads
 from brewline.operators.routing import JOINER_FIELDS
 from brewline.schemas import PRODUCT_FIELDS, PRODUCT_TYPES, ddl
 from brewline.session import work_folder
@@ -66,7 +66,7 @@ def _sent_between(records: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
 def _typed_latest(drinks: DataFrame, nutrition: DataFrame, bound: timedelta) -> DataFrame:
     """Pairs are chosen from keys and times alone; only the winners' payloads are merged."""
     pairs = latest_pairs(readable(drinks, *JOINER_FIELDS), readable(nutrition), bound)
-    merged = merge_payloads(pairs, drinks, nutrition).drop("product_name")
+    merged = merge_payloads(fetch_payloads(pairs, drinks, nutrition)).drop("product_name")
     return with_fields(merged, *PRODUCT_FIELDS).select(*PRODUCT_FIELDS, *PAIR_ORDER)
 
 

@@ -53,7 +53,8 @@ def restore_records(folder: str, topics: Topics, quarantine: Table) -> Sequence[
     reader = topics.spark.read.option("header", True)
     texts = read_quoted(reader, folder, RECORD_FIELDS, manifest["line_end"])
     with cached(_checked(texts)) as checked:
-        quarantine.append(checked.dropna(subset="reason").select("file_name", "reason", "record_text"))
+        malformed = checked.dropna(subset="reason")
+        quarantine.append(malformed.select("file_name", "reason", "record_text"))
         sound = checked.where(F.isnull("reason")).select(*RECORD_FIELDS)
         if (counts := dict(sound.groupBy("topic").count().collect())) != manifest["records"]:
             raise IncompleteDump(f"{folder} holds {counts} instead of {manifest['records']}.")

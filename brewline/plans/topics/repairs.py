@@ -85,7 +85,7 @@ def unpublished_drinks(products: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def repair_broken_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mended input records: in new topics if fit to be sent again, else in their dead letters."""
+    """The mended input records: in new topics if fit to be sent again, else as dead letters."""
     topics = new_topics(spark, "repaired")
     addressed = []
     for name in INPUT_RECORDS:

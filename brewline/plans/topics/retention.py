@@ -32,7 +32,9 @@ RETENTION = timedelta(days=7)
 # Topics in which a key's last record is its current value.
 COMPACTED_TOPICS = (JOINED_TOPIC, *TOTAL_TOPICS)
 
-PURGE_LOG_SCHEMA = "product_name string, source_table string, withdrawn_at timestamp, removed bigint"
+PURGE_LOG_SCHEMA = (
+    "product_name string, source_table string, withdrawn_at timestamp, removed bigint"
+)
 
 
 def expire_topics(
@@ -43,7 +45,7 @@ def expire_topics(
 ) -> DataFrame:
     """Remove old records from one-partition topics, and report those ``kept`` and ``removed``.
 
-    A record stays if it is ``recent``, within ``retention`` of its topic's newest; ``unread`` by one
+    A record stays if ``recent``, within ``retention`` of its topic's newest; ``unread`` by one
     of the ``positions``; or the ``current`` value of its key. The header ``kept_as`` says which.
     """
     if topics.partitioned:
@@ -116,7 +118,7 @@ def purge_withdrawn(
 
 
 def _marked(rows: DataFrame, withdrawn: DataFrame) -> DataFrame:
-    """Add the ``_name`` that a row bears, when that was ``_withdrawn_at``, and if it is ``_doomed``."""
+    """Add the ``_name`` that a row bears, its ``_withdrawn_at``, and whether it is ``_doomed``."""
     if "rec_key" in rows.columns:
         # Only the payloads of records without a key are parsed.
         unkeyed = F.when(F.isnull("rec_key"), F.col("payload")).alias("payload")
@@ -148,7 +150,8 @@ def expire_stored_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purge_withdrawn_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What purging the withdrawn products takes out of stored copies of the table and the topics."""
+    """What purging the withdrawn products takes out of stored copies of the table and topics."""
     copies = {name: store(read_table(spark, data_dir, name), name) for name in ALL_RECORDS}
     products = store(read_table(spark, data_dir, PRODUCTS), "products")
-    return purge_withdrawn(products, copies, DRINKS, new_table(spark, "purge-log", PURGE_LOG_SCHEMA))
+    log = new_table(spark, "purge-log", PURGE_LOG_SCHEMA)
+    return purge_withdrawn(products, copies, DRINKS, log)

@@ -26,9 +26,9 @@ class BrokerTopics(Topics):
     delivery is at least once. ``options`` go to the connector, for example for authentication.
 
     A broker orders records only within a partition. Reader positions are kept for each one, but
-    jobs that go by one order of arrival, as the test for late records does, need a single partition.
+    jobs that go by one order of arrival, like the test for late records, need a single partition.
     A stream takes ``batch_records`` at a time. If ``partitions`` has the topics' numbers of
-    partitions, it asks the broker to begin at its start; otherwise it skips the records before that.
+    partitions, it asks the broker to begin at its start; otherwise it skips the earlier records.
     """
 
     spark: SparkSession

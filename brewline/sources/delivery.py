@@ -37,8 +37,8 @@ def watch_delivery(spark: SparkSession, folder: str, multi_line: str | None = No
 def number_lines(raw_lines: DataFrame, by_arrival: bool) -> DataFrame:
     """Give each line a ``line_id``, and its ``line_no`` in the file ``file_name``.
 
-    Ids run through the files in the order of their names, or first of their times if ``by_arrival``.
-    This pass only counts the lines of each split; none is copied or shuffled. ``split`` is the id of
+    Ids run through the files in the order of their names, or of their times if ``by_arrival``.
+    This pass only counts each split's lines; none is copied or shuffled. ``split`` is the id of
     the first line in a line's split.
     """
     lines = with_place(raw_lines)

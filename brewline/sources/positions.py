@@ -39,7 +39,7 @@ def positions_in_force(commits: DataFrame) -> DataFrame:
 
 
 def positions_after(records: DataFrame, partitioned: bool, *keys: str) -> DataFrame:
-    """The ``next_offset`` after ``records``, per ``topic``, ``partition_no`` and further ``keys``."""
+    """The ``next_offset`` after ``records``, per ``topic``, ``partition_no`` and any ``keys``."""
     partition, offset = place_of(partitioned)
     grouped = records.groupBy(*keys, "topic", partition.alias("partition_no"))
     return grouped.agg((F.max(offset) + 1).alias("next_offset"))
@@ -80,7 +80,8 @@ class Bookmark:
         saved = collect_positions(self.saved.read().where(mine))
         if self.commits is None:
             return saved
-        committed = positions_in_force(self.commits.where(mine)).withColumn("partition_no", F.lit(0))
+        in_force = positions_in_force(self.commits.where(mine))
+        committed = in_force.withColumn("partition_no", F.lit(0))
         return collect_positions(committed) | saved
 
     def advance(self, records: DataFrame, tag: str | None = None) -> None:

@@ -142,7 +142,9 @@ class FolderTopics(Topics):
             columns["rec_time"] = F.date_trunc("millisecond", F.current_timestamp())
         self._append(records.withColumns(columns), tag, end)
 
-    def append_staged(self, staged: Folder, tag: str | None = None, mark: int | None = None) -> None:
+    def append_staged(
+        self, staged: Folder, tag: str | None = None, mark: int | None = None
+    ) -> None:
         """Append records that were written to ``staged``, partitioned by topic."""
         for topic, files in staged.partitions().items():
             self.table(topic).commit(files, tag, mark=mark)

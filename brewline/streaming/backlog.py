@@ -16,7 +16,9 @@ from brewline.streaming.runner import Run
 Job = Callable[[Topics, Run], list[StreamingQuery]]
 
 
-def start_in_steps(job: Job, topics: Topics, names: Sequence[str], run: Run) -> list[StreamingQuery]:
+def start_in_steps(
+    job: Job, topics: Topics, names: Sequence[str], run: Run
+) -> list[StreamingQuery]:
     """Let ``job`` catch up with the topics ``names`` in the order of their commits, and start it.
 
     The checkpoint also remembers at which commit the job began. If a topic is rewritten later, as

@@ -3,12 +3,14 @@
 Only one pair per product is wanted, and a stream-stream join would first produce them all, which
 for a busy key is the square of its traffic. So a streaming aggregate keeps the records in Spark's
 state store, by key and time cell, until the watermark closes the cell. A new record touches the
-cells that its window reaches. Only those come out of the state, and the linear ``latest_pairs`` runs
+cells that its window reaches. Only those are read back, and the linear ``latest_pairs`` runs
 over them. A second query remembers each product's best pair so far and publishes its updates.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +27,16 @@ from brewline.conventions import (
 )
 from brewline.functions.checks import FAULT_TYPES
 from brewline.functions.drinks import band_topic
-from brewline.functions.times import duration
+from brewline.functions.numbers import floor_div
+from brewline.functions.times import millis
 from brewline.operators.decode import with_fields, with_required_fields
 from brewline.operators.interval_join import plan_cell_lanes, with_lanes
 from brewline.operators.keyed import latest_per_key, union_all
 from brewline.operators.lateness import unshifted, window_width, with_watermark
 from brewline.operators.latest_pairs import (
-    COMPLETE_DRINK_SCHEMA,
+    FETCHED_PAIR_SCHEMA,
     PAIR_ORDER,
+    fetch_payloads,
     latest_pairs,
     merge_payloads,
 )
@@ -76,49 +80,64 @@ class Joiner:
 
     def start(self) -> list[StreamingQuery]:
         """Start both queries; the second once the first has caught up."""
-        candidates = Handover(self.topics.spark, self.run, "candidates", COMPLETE_DRINK_SCHEMA)
-
-        def split_and_pair(batch: DataFrame, tag: str) -> None:
-            with cached(batch):
-                self.topics.forward(self._split(batch), tag)
-                candidates.table.append(self._new_latest_pairs(batch), tag)
+        pairing = self.run.each_batch(
+            "pairing", self._batches, self._split_and_pair, "update", _ONLY_BATCHES_WITH_RECORDS
+        )
+        return self._candidates().continue_with(
+            pairing, "latest", self._updates, self._publish, "update"
+        )
 
+    @cached_property
+    def _batches(self) -> DataFrame:
+        """The new records of both inputs, together with the cells that they touch."""
         drinks = with_required_fields(self.topics.stream(self.drinks), *JOINER_FIELDS)
         arrivals = union_all([drinks, with_required_fields(self.topics.stream(self.nutrition))])
-        both = union_all([arrivals, self._touched_cells(arrivals)])
-        pairing = self.run.each_batch(
-            "pairing", both, split_and_pair, "update", _ONLY_BATCHES_WITH_RECORDS
-        )
-        latest = latest_per_key(candidates.stream(), ["product_name"], PAIR_ORDER)
-        return candidates.continue_with(pairing, "latest", latest, self._publish, "update")
+        return union_all([arrivals, self._touched_cells(arrivals)])
+
+    @cached_property
+    def _updates(self) -> DataFrame:
+        best = latest_per_key(self._candidates().stream(), ["product_name"], PAIR_ORDER)
+        return merge_payloads(best)
+
+    def _candidates(self) -> Handover:
+        return Handover(self.topics.spark, self.run, "candidates", FETCHED_PAIR_SCHEMA)
+
+    def _split_and_pair(self, batch: DataFrame, tag: str) -> None:
+        # Planning the pairs takes about as long as writing a small batch, so the two overlap.
+        with cached(batch), ThreadPoolExecutor(1) as planner:
+            pairs = planner.submit(self._new_latest_pairs, batch)
+            self.topics.forward(self._split(batch), tag)
+            self._candidates().table.append(pairs.result(), tag)
 
     def _touched_cells(self, arrivals: DataFrame) -> DataFrame:
-        """A row per open cell that the batch reaches: its ``cell_start`` and the records ``held``."""
+        """A row per open cell that the batch reaches: its ``cell_start`` and records ``held``."""
         lanes = kept_lanes(self.topics.spark, self.run, self.lanes, self._plan_lanes)
-        reach = self.bound // timedelta(microseconds=1)
+        width = max(window_width(self.bound), timedelta(milliseconds=1))
+
+        def cell(away: timedelta) -> Column:
+            return floor_div(F.unix_millis("rec_time") + millis(away), millis(width))
 
-        # A record visits every lane at both ends of its window, and is held at its own time only.
+        # A record visits every lane of the cells that its window reaches, and is held in one.
         # The time of the batch, which is the same when that is repeated, tells it from older ones.
         record = F.struct(*RECORD_FIELDS, "product_name", F.current_timestamp().alias("arrived"))
-        is_home = (F.col("away") == 0) & (F.col("lane") == F.pmod(F.hash("rec_offset"), "lanes"))
+        own_lane = F.col("lane") == F.pmod(F.hash("rec_offset"), "lanes")
         visits = (
             with_lanes(arrivals.where(_can_pair()), lanes)
             .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-            .withColumn("away", F.explode(F.lit(sorted({-reach, 0, reach}))))
+            .withColumn("cell", F.explode(F.sequence(cell(-self.bound), cell(self.bound))))
             .select(
                 "rec_key",
                 "lane",
-                F.timestamp_micros(F.unix_micros("rec_time") + F.col("away")).alias("rec_time"),
-                F.when(is_home, record).alias("record"),
+                F.timestamp_millis(F.col("cell") * millis(width)).alias("rec_time"),
+                F.when(own_lane & (F.col("cell") == cell(timedelta())), record).alias("record"),
             )
         )
-        width = max(window_width(self.bound), timedelta(milliseconds=1))
         return (
             with_watermark(visits, 2 * width)
-            .groupBy("rec_key", "lane", F.window("rec_time", duration(width)))
+            .groupBy("rec_key", "lane", "rec_time")
             .agg(F.collect_list("record").alias("held"))
             .select(
-                unshifted("window.start").alias("cell_start"),
+                unshifted("rec_time").alias("cell_start"),
                 "held",
                 F.current_timestamp().alias("now"),
             )
@@ -149,8 +168,8 @@ class Joiner:
         is_new = F.col("arrived") == F.col("now")
         held = batch.select("now", F.inline("held")).withColumn("is_new", is_new)
         sides = [held.where(F.col("topic") == name) for name in (self.drinks, self.nutrition)]
-        merged = merge_payloads(latest_pairs(*sides, self.bound), *sides, "is_new")
-        return merged.where("drink_is_new OR nutrition_is_new")
+        fetched = fetch_payloads(latest_pairs(*sides, self.bound), *sides, "is_new")
+        return fetched.where("drink_is_new OR nutrition_is_new")
 
     def _publish(self, latest: DataFrame, tag: str) -> None:
         records = latest.withColumnsRenamed({"product_name": "rec_key", "pair_time": "rec_time"})

@@ -10,7 +10,7 @@ from brewline.functions.hashing import sender_partition
 from brewline.operators.keyed import lookup, union_all
 from brewline.operators.ordered import before, scan
 from brewline.schemas import RECORD_FIELDS, RECORD_SCHEMA
-from brewline.session import cached, materialize
+from brewline.session import cached
 from brewline.sources.dataset import ALL_RECORDS, POSITIONS, read_table, read_tables
 from brewline.sources.positions import (
     MAX_PARTITIONS,
@@ -74,7 +74,8 @@ def start_deliveries(
 
     def deliver(batch: DataFrame, tag: str) -> None:
         placed = batch.withColumn("partition_no", partition)
-        unread = lookup(placed, saved.read(before=tag), _PARTITION).where(offset >= F.col("next_offset"))
+        offered = lookup(placed, saved.read(before=tag), _PARTITION)
+        unread = offered.where(offset >= F.col("next_offset"))
         with cached(unread.select("consumer", *RECORD_FIELDS)) as records:
             delivered.append(records, tag)
             save_positions(saved, positions_after(records, topics.partitioned, "consumer"), tag)
@@ -87,7 +88,9 @@ def _with_earlier(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.fillna({"earlier": 0})
 
 
-def move_topics_to_partitions(spark: SparkSession, data_dir: str, partitions: int = 12) -> DataFrame:
+def move_topics_to_partitions(
+    spark: SparkSession, data_dir: str, partitions: int = 12
+) -> DataFrame:
     """Where each reader resumes in each new partition of its topic, and what it then receives."""
     topics = new_topics(spark, "partitioned", partitioned=True)
     saved = new_table(spark, "partition-positions", SAVED_POSITION_SCHEMA)

@@ -51,7 +51,8 @@ def start_router(
     def publish_totals(totals: DataFrame, tag: str) -> None:
         topics.publish_to_each(totals, TOTAL_TOPICS, tag)
 
-    records = with_required_fields((inputs or topics).stream(source, any_order=True), *ROUTER_FIELDS)
+    arriving = (inputs or topics).stream(source, any_order=True)
+    records = with_required_fields(arriving, *ROUTER_FIELDS)
     matters = F.isnotnull("reason") | is_over(threshold) | (F.col("milk") == NO_MILK_CODE)
     routing = run.each_batch("routes", records.where(matters), route)
     totals = sum_contributions(sums.stream())

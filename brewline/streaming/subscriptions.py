@@ -12,7 +12,7 @@ from brewline.functions.times import epoch_millis, utc_date
 from brewline.operators.keyed import union_tagged
 from brewline.schemas import RECORD_SCHEMA
 from brewline.session import cached, constant_rows
-from brewline.sources.dataset import JOIN_INPUTS, TOPIC_OF_TABLE
+from brewline.sources.dataset import JOIN_INPUTS
 from brewline.sources.positions import (
     SAVED_POSITION_SCHEMA,
     Bookmark,
@@ -54,7 +54,8 @@ def subscribe(
         starts |= collect_positions(partitions.agg(found.alias("next_offset")))
 
     started, numbers = zip(*starts)
-    rows = constant_rows(topics.spark, topic=started, partition_no=numbers, next_offset=starts.values())
+    offsets = starts.values()
+    rows = constant_rows(topics.spark, topic=started, partition_no=numbers, next_offset=offsets)
     save_positions(bookmark.saved, rows.withColumn("consumer", F.lit(bookmark.consumer)))
     return positions | starts
 
@@ -114,8 +115,8 @@ def subscribe_at_start_position(
             start_reader(topics, names, bookmark, start, write, run.part(reader))
 
     replay(coming, topics, read_on)
-    table_of = F.create_map(*(F.lit(x) for name in JOIN_INPUTS for x in (TOPIC_OF_TABLE[name], name)))
-    received = union_tagged({reader: table.read() for reader, table in outputs.items()}, "start_mode")
+    table_of = F.map_from_arrays(F.lit(names), F.lit(list(JOIN_INPUTS)))
+    received = union_tagged({mode: table.read() for mode, table in outputs.items()}, "start_mode")
     return received.groupBy(
         "start_mode",
         table_of[F.col("topic")].alias("source_table"),

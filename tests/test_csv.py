@@ -105,7 +105,9 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
 
 
 @pytest.mark.parametrize("max_broadcast_runs", [1_000, 0])
-def test_ids_follow_the_lines_of_a_split_file(spark, tmp_path, quarantine, monkeypatch, max_broadcast_runs):
+def test_ids_follow_the_lines_of_a_split_file(
+    spark, tmp_path, quarantine, monkeypatch, max_broadcast_runs
+):
     monkeypatch.setattr(runs, "_MAX_BROADCAST_RUNS", max_broadcast_runs)
     texts = [line(product_name=n) if n % 7 else "bad" for n in range(500)]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
@@ -124,7 +126,8 @@ def test_quoted_fields_may_hold_line_breaks(spark, tmp_path, table, quarantine,
     records = [HEADER, *quoted, '"too\nshort",tall', line(product_name="Long") + ",16th", ""]
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "1.csv").write_bytes(LINE_ENDS[line_end].join(records).encode())
-    load_products(read_delivery(spark, str(tmp_path / "in"), multi_line=line_end), table, quarantine)
+    lines = read_delivery(spark, str(tmp_path / "in"), multi_line=line_end)
+    load_products(lines, table, quarantine)
     assert names_by_id(table) == dict(enumerate([*names, "Long"], start=1))
     rejected = quarantine.read().select("line_no", "line_text", "reason")
     assert rows_of(rejected) == [(6, '"too\nshort",tall', "too_few_fields")]

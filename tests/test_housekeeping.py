@@ -56,7 +56,7 @@ def test_any_text_survives_a_dump(spark, topics, quarantine, tmp_path, line_end)
     sent = records(spark, [*rows, record(2**63 - 1, "long", 'x\r\n"' * 500_000, topic="t")])
     dumps.dump_records(sent.repartition(2), str(tmp_path / "dump"), line_end)
     header = f"rec_offset,topic,rec_key,payload,rec_time{LINE_ENDS[line_end]}".encode()
-    assert [file.read_bytes().startswith(header) for file in tmp_path.glob("dump/part*")] == [True] * 2
+    assert [file.read_bytes()[: len(header)] for file in tmp_path.glob("dump/p*")] == [header] * 2
     dumps.restore_records(str(tmp_path / "dump"), topics, quarantine)
     assert_same_rows(topics.read("t"), rows_of(sent))
 
@@ -76,7 +76,7 @@ def test_a_damaged_dump_is_quarantined_and_refused(spark, topics, quarantine, tm
 
 
 def test_expiry_frees_its_space_and_a_second_run_removes_nothing(spark, topics):
-    keys_and_times = [("a", 0), ("a", 0), (None, 0), ("b", 0.999), (None, 1), ("b", 0), ("b", WEEK + 1)]
+    keys_and_times = zip(["a", "a", None, "b", None, "b", "b"], [0, 0, 0, 0.999, 1, 0, WEEK + 1])
     sent = [record(n, key, None, at, JOINED_TOPIC) for n, (key, at) in enumerate(keys_and_times)]
     topics.forward(records(spark, sent).withColumn("note", F.lit("header")))
     positions = frame(spark, [("slow", JOINED_TOPIC, 0, 5)], SAVED_POSITION_SCHEMA)
@@ -95,7 +95,8 @@ def test_an_interrupted_purge_is_finished_and_logged_once(spark, topics, send, m
     table = new_table(spark, "products", PRODUCT_SCHEMA)
     table.replace(products(spark, [product(1), product(2, product_name="Back")]))
     send(DRINKS_TOPIC, ("Latte", None, 5), ("Latte", "{}", 4), ("Back", None, 0), ("Back", "{}", 0))
-    send("other", (None, drink(), 5), (None, drink(), 5.001), ("Mocha", drink(), 0), ("Latte", "", 0))
+    unkeyed = [(None, drink(), 5), (None, drink(), 5.001)]
+    send("other", *unkeyed, ("Mocha", drink(), 0), ("Latte", "", 0))
     copies = {name: topics.table(name) for name in (DRINKS_TOPIC, "other")}
     log = new_table(spark, "log", retention.PURGE_LOG_SCHEMA)
 
@@ -114,7 +115,8 @@ def test_an_interrupted_purge_is_finished_and_logged_once(spark, topics, send, m
 
 def test_keys_go_where_their_senders_would_put_them(spark):
     keys = ["abc", *("é🙂 key of some length"[:end] for end in range(20))]
-    found = frame(spark, zip(keys), "key string").select(sender_partition(F.col("key"), 12)).collect()
+    given = frame(spark, zip(keys), "key string")
+    found = given.select(sender_partition(F.col("key"), 12)).collect()
     assert found[0][0] == 3
     assert [row[0] for row in found] == [murmur2(key.encode()) % 2**31 % 12 for key in keys]
 
@@ -129,13 +131,15 @@ def test_readers_resume_in_each_new_partition_despite_crashes(spark, odd_dir, mo
 
     commits = sorted(stored_rows(odd_dir, POSITIONS), key=lambda row: row["commit_id"])
     expected = []
-    for reader, position in {(c["consumer"], c["topic"]): c["next_offset"] for c in commits}.items():
+    in_force = {(row["consumer"], row["topic"]): row["next_offset"] for row in commits}
+    for reader, position in in_force.items():
         for number in range(12):
             rows = held[reader[1], number]
             unread = [row for row in rows if row["rec_offset"] >= position]
             size = sum(len((row["payload"] or "").encode()) for row in unread)
             first = unread[0]["rec_offset"] if unread else None
-            expected.append((*reader, number, len(rows) - len(unread), len(unread), size, first, len(rows)))
+            start = len(rows) - len(unread)
+            expected.append((*reader, number, start, len(unread), size, first, len(rows)))
 
     crashes = crash_after_every_commit(spark, monkeypatch)
     assert_same_rows(partitions.move_topics_to_partitions(spark, odd_dir), expected)

@@ -97,7 +97,8 @@ def test_every_crowded_key_gets_lanes_however_many_there_are(spark):
 def test_numbers_beyond_a_double_survive_a_merge_as_written(spark, tmp_path):
     wide = ["1e999", "-1E-999", "7" * 43, "0." + "3" * 50]
     text = json.dumps('"1e999')
-    drink = f'{{"product_name":"A","calories":2e2,"a":[1.5,{",".join(wide)}],"text":{text},"x":1e1}}'
+    numbers = ",".join(["1.5", *wide])
+    drink = f'{{"product_name":"A","calories":2e2,"a":[{numbers}],"text":{text},"x":1e1}}'
     sides = {DRINKS: [record(1, "k", drink)], NUTRITION: [record(1, "k", '{"size":1e999,"x":0}')]}
     data_dir = write_data_folder(tmp_path, sides)
 

@@ -74,7 +74,7 @@ def test_additive_effects_are_the_least_squares_fit(spark, data_dir):
 def test_additive_effects_are_as_exact_with_few_levels_as_with_many(spark, sizes):
     random = np.random.default_rng(0)
     levels = {"name": 100, "size": sizes, "calories": 500}
-    rows = pd.DataFrame({name: random.integers(count, size=4_000) for name, count in levels.items()})
+    rows = pd.DataFrame({name: random.integers(n, size=4_000) for name, n in levels.items()})
     table = spark.createDataFrame(rows.reset_index(names="id"))
     found = by_id(with_additive_fit(table, "calories", "name", ["size"]))
     np.testing.assert_allclose(found["fitted"], additive_fit(rows, ["name", "size"]), 0, 0.01)

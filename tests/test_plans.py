@@ -95,7 +95,9 @@ def test_captions_are_not_shuffled(spark, small_dir, plan_of):
 def test_late_records_are_found_without_sorting_payloads(spark, small_dir, plan_of, monkeypatch):
     materialize, sorted_plans = monitoring.materialize, []
     monkeypatch.setattr(
-        monitoring, "materialize", lambda rows: sorted_plans.append(plan_of(rows)) or materialize(rows)
+        monitoring,
+        "materialize",
+        lambda rows: sorted_plans.append(plan_of(rows)) or materialize(rows),
     )
     fetching = plan_of(find_late(read_table(spark, small_dir, PRODUCT_RECORDS), "topic"))
     assert "Sort" in sorted_plans[0] and "payload" not in sorted_plans[0] and "Sort" not in fetching

@@ -49,7 +49,8 @@ def test_repairs_of_the_sample_data_invent_nothing(spark, medium_dir):
     found = repair_broken_payloads(spark, medium_dir).collect()
     assert {row.repair for row in found} >= {"closed", "unwrapped"}
     for row in found:
-        sent = stored.pop((row.topic.removesuffix(dead_letter_topic("")), row.rec_offset))["payload"]
+        source = row.topic.removesuffix(dead_letter_topic(""))
+        sent = stored.pop((source, row.rec_offset))["payload"]
         if row.topic in (PRODUCTS_TOPIC, DRINKS_TOPIC):
             assert read_field(parse_object(row.payload), "calories") is not None
         assert parse_object(sent) is None and parse_object(row.payload) is not None

@@ -98,7 +98,8 @@ def test_publishing_appends_with_new_offsets_and_a_send_time(spark, topics):
 
 def test_offsets_keep_rising_through_restores_and_expiry(spark, topics):
     new = spark.range(3).select(F.lit("k").alias("rec_key"), F.lit("new").alias("payload"))
-    old = records(spark, [record(0, "k", "old", topic="t")]).withColumn("rec_date", F.lit(START.date()))
+    old = records(spark, [record(0, "k", "old", topic="t")])
+    old = old.withColumn("rec_date", F.lit(START.date()))
     topics.publish(new, "t")
     restore_days(old, topics, START.date(), START.date())
     topics.publish(new, "t")
@@ -115,7 +116,7 @@ def test_a_write_does_not_list_the_earlier_commits(spark, topics, monkeypatch):
     new = spark.range(1).select(F.lit("k").alias("rec_key"), F.lit("{}").alias("payload"))
     topics.publish(new, "t", "first")
     matches, listed = Folder._matches, []
-    monkeypatch.setattr(Folder, "_matches", lambda f, glob: listed.append(f.path) or matches(f, glob))
+    monkeypatch.setattr(Folder, "_matches", lambda f, *a: listed.append(f.path) or matches(f, *a))
     for tag in ("second", "first", "third"):
         FolderTopics(spark, topics.root).publish(new, "t", tag)
     assert topics.table("t").path not in listed

@@ -28,7 +28,10 @@ EXAMPLES = {
     "totals_setbacks": (
         {
             RESULT_RECORDS: [
-                *numbered(*(("total", n, 0) for n in ("5", "5", "4.0", "4", "-9", "-10")), topic=SUM_TOPIC),
+                *numbered(
+                    *(("total", text, 0) for text in ("5", "5", "4.0", "4", "-9", "-10")),
+                    topic=SUM_TOPIC,
+                ),
                 *numbered((None, "7", 1), (None, "-1", 0), topic=COUNT_TOPIC),
             ]
         },
@@ -42,7 +45,7 @@ EXAMPLES = {
     "consumer_lag": (
         {
             DRINKS: numbered(("k", "", 0), ("k", None, 9), ("k", "", 5), ("k", "", 7), topic="t"),
-            POSITIONS: [(2, "a", "t", 2, START), (1, "a", "t", 4, START), (3, "a", "gone", 0, START)],
+            POSITIONS: [(2, "a", "t", 2), (1, "a", "t", 4), (3, "a", "gone", 0)],
         },
         [("a", "t", 2, 3, at(5), 2), ("a", "gone", 0, 0, None, 0)],
     ),
@@ -67,7 +70,10 @@ EXAMPLES = {
         {
             PRODUCTS: [
                 *(product(n, calories=kcal) for n, kcal in enumerate([99, 100, 100, 101, 106])),
-                *(product(10 + n, size=None, calories=c) for n, c in enumerate([93, 99, 100, 100, 101])),
+                *(
+                    product(10 + n, size=None, calories=kcal)
+                    for n, kcal in enumerate([93, 99, 100, 100, 101])
+                ),
             ]
         },
         [(10, "calories", 93, 100.0, 1.0)],
@@ -87,7 +93,7 @@ EXAMPLES = {
     ),
     "nutrition_as_of_drink": (
         {
-            DRINKS: numbered(("k", "", -0.001), ("k", "", 0), ("k", "", 9), ("k", "", 10), ("k", None, 1)),
+            DRINKS: numbered(*(("k", "", sent) for sent in (-0.001, 0, 9, 10)), ("k", None, 1)),
             NUTRITION: numbered(
                 ("k", '{"sugar_g":1,"caffeine_mg":5}', 0),
                 ("k", '{"sugar_g":2}', 0),
@@ -136,7 +142,9 @@ EXAMPLES = {
         {
             RESULT_RECORDS: [
                 *numbered(
-                    *(("k", drink(milk=milk, calories=c), 0) for milk, c in [(0, 201), (0, 200), (5, 201)]),
+                    ("k", drink(milk=0, calories=201), 0),
+                    ("k", drink(milk=0, calories=200), 0),
+                    ("k", drink(milk=5, calories=201), 0),
                     topic="no_milk_drinks",
                 ),
                 *numbered(
