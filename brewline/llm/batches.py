@@ -1,5 +1,6 @@
 """Helpers for the Python side of a task, which sees its rows as Arrow batches."""
 
+import gc
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -12,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 Built = TypeVar("Built")
 
-_SLICE_BYTES = 8 << 20
-_REMEMBERED_BYTES = 96 << 20
+_SLICE_BYTES = 4 << 20
+_REMEMBERED_BYTES = 40 << 20
 
 
 def id_field(documents: DataFrame) -> str:
@@ -29,6 +30,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.R
         starts = np.flatnonzero(np.diff(slices, prepend=-1)).tolist()
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+            # Arrow would otherwise hold on to all the memory that the work on a slice once needed.
+            pa.default_memory_pool().release_unused()
 
 
 def once_per_worker(
@@ -43,6 +46,8 @@ def once_per_worker(
     def built() -> Built:
         held = shipped.value
         if "built" not in held:
+            # What an earlier job built in this worker is freed only by the cycle collector.
+            gc.collect()
             held["built"] = build(*held["arguments"])
         return held["built"]
 
@@ -58,13 +63,13 @@ class WordCodes:
 
     def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]) -> None:
         self._encode = encode
-        self._words = pa.array([], pa.large_string())
-        self._codes = pa.array([], pa.large_list(pa.uint32()))
+        self._words = pa.array([], pa.string())
+        self._codes = pa.array([], pa.list_(pa.uint32()))
 
     def of(self, word_lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """The codes of all lists end to end, and the bounds of each list's share of them."""
         numbered = word_lists.flatten().dictionary_encode()
-        codes = self._look_up(numbered.dictionary.cast(pa.large_string())).take(numbered.indices)
+        codes = self._look_up(numbered.dictionary.cast(pa.string())).take(numbered.indices)
         word_bounds = word_lists.offsets.to_numpy()
         return codes.flatten().to_numpy(), codes.offsets.to_numpy()[word_bounds - word_bounds[0]]
 
@@ -88,8 +93,8 @@ class WordCodes:
 
 def _as_lists(codes: Iterable[list[int]]) -> pa.Array:
     """Each list is let go at once, which spares Python's garbage collector from visiting them."""
-    values, bounds = array("I"), array("q", [0])
+    values, bounds = array("I"), array("i", [0])
     for each in codes:
         values.extend(each)
         bounds.append(len(values))
-    return pa.LargeListArray.from_arrays(np.asarray(bounds), np.asarray(values))
+    return pa.ListArray.from_arrays(np.asarray(bounds), np.asarray(values))

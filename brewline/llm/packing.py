@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from brewline.llm.batches import WordCodes, id_field, once_per_worker
+from brewline.llm.batches import WordCodes, id_field, once_per_worker, text_slices
 from brewline.llm.corpus import id_and_text, or_empty
 
 # Takes texts, and gives their ids end to end with the bounds of each text's share.
@@ -94,10 +94,8 @@ def pack_documents(
         for pool, loads in groupby(_loads(batches, 2 * pool_bytes), itemgetter(0)):
             sequence_ids, step_ids = count(pool << 32), count(pool << 32)
             for _, load in loads:
-                ids, bounds = encoder()(load["text"])
-                ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-                tokenised = _Tokenised(load["doc_id"], ids, bounds)
-                for window, sequences in plan_sequences(np.diff(bounds).tolist(), tiers).items():
+                tokenised = _Tokenised(load, encoder(), end_id)
+                for window, sequences in plan_sequences(tokenised.lengths.tolist(), tiers).items():
                     if steps := balance_steps(sequences, step_tokens // window):
                         yield tokenised.filled(steps, window, sequence_ids, step_ids)
 
@@ -179,10 +177,16 @@ def _fill_window(waiting: list[Piece], gap: int) -> list[Piece]:
     return sequence
 
 
-class _Tokenised(NamedTuple):
-    doc_ids: pa.Array
-    ids: np.ndarray
-    bounds: np.ndarray
+class _Tokenised:
+    """The ids of each document of a pool."""
+
+    def __init__(self, documents: pa.RecordBatch, encode: _Encoder, end_id: int) -> None:
+        self._doc_ids, self._ids = documents["doc_id"], []
+        for part in text_slices([documents], "text"):
+            ids, bounds = encode(part["text"])
+            ended = np.insert(ids, bounds[1:], end_id)
+            self._ids += np.split(ended, (bounds + np.arange(len(bounds)))[1:-1])
+        self.lengths = np.array([len(ids) for ids in self._ids])
 
     def filled(
         self,
@@ -198,9 +202,9 @@ class _Tokenised(NamedTuple):
         firsts = np.cumsum([0, *counts])
         placed = np.cumsum(lengths) - lengths
         offsets = placed - np.repeat(placed[firsts[:-1]], counts)
-        numbers = [starts, lengths, np.diff(self.bounds)[rows], offsets]
+        numbers = [starts, lengths, self.lengths[rows], offsets]
         pieces = pa.StructArray.from_arrays(
-            [self.doc_ids.take(rows), *numbers], ["doc_id", *_PIECE_NUMBERS]
+            [self._doc_ids.take(rows), *numbers], ["doc_id", *_PIECE_NUMBERS]
         )
         return pa.record_batch(
             {
@@ -213,7 +217,7 @@ class _Tokenised(NamedTuple):
         )
 
     def _ids_of(self, sequence: Sequence[Piece]) -> bytes:
-        parts = [self.ids[self.bounds[row] + start :][:length] for length, row, start in sequence]
+        parts = [self._ids[row][start : start + length] for length, row, start in sequence]
         return np.concatenate(parts, dtype="<u4").tobytes()
 
 
