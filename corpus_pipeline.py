@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 but the last give the rows that stay, with their columns unchanged.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from brewline.llm.packing import list_pieces, pack_documents
 from brewline.llm.quality import drop_low_quality
 from brewline.llm.queries import quality_model, word_tokens
 from brewline.llm.simhash import drop_near_copies
-from brewline.session import materialize
+from brewline.session import build_session, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +59,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
