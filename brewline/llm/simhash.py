@@ -51,11 +51,11 @@ def find_near_copies(
     grouped = lookup(distinct, groups.withColumnRenamed("name", "fingerprint"), ["fingerprint"])
     linked = grouped.where(F.col("least").isNotNull())
     group_ids = linked.groupBy("least").agg(F.min("least_id").alias("group_id"))
-    labels = lookup(linked, group_ids, ["least"]).select("fingerprint", "group_id")
-    components = lookup(distinct, labels, ["fingerprint"]).select(
-        "fingerprint", F.coalesce("group_id", "least_id").alias("component_id")
-    )
-    return lookup(printed, components, ["fingerprint"])
+    alone = grouped.where(F.col("least").isNull()).select("fingerprint", "least_id")
+    components = alone.union(lookup(linked, group_ids, ["least"]).select("fingerprint", "group_id"))
+    # Stored, they have no partitioning to reuse, so Spark may split a fingerprint with many copies.
+    labels = materialize(components.toDF("fingerprint", "component_id"))
+    return lookup(printed, labels, ["fingerprint"])
 
 
 def drop_near_copies(
