@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from brewline.functions.numbers import floor_div
 from brewline.functions.times import HOUR_MS, epoch_hour
+from brewline.operators.keyed import lookup, union_all
 from brewline.sources.dataset import JOIN_INPUTS, read_tables
 
 _WEEK_HOURS = 7 * 24
@@ -13,44 +15,46 @@ def forecast_last_week(records: DataFrame, source: str) -> DataFrame:
     """For each ``source``, its last 168 hourly counts next to a forecast from all earlier hours.
 
     The forecast is the usual count for that hour of the week, times a level that follows a linear
-    trend. After the first aggregate there is one row per hour, however many records there are.
+    trend. Quiet hours are never listed: the earlier hours that share an hour of the week are evenly
+    spaced, so their mean and spread follow from their number. That leaves 168 rows per source.
     """
-    hour, usual = F.col("hour"), F.col("usual")
-    whole = Window.partitionBy(source)
-    week_start = F.max(hour).over(whole) - _WEEK_HOURS + 1
-    after_previous = F.lag(hour).over(whole.orderBy(hour)) + 1
-
-    # Each busy hour brings along the quiet hours before it.
-    series = (
-        records.groupBy(source, epoch_hour(F.col("rec_time")).alias("hour"))
-        .count()
-        .withColumns({"busy_hour": hour, "week_start": week_start, "since": after_previous})
-        .withColumn("since", F.coalesce("since", F.least(hour, "week_start")))
-        .withColumn("hour", F.explode(F.sequence("since", hour)))
-        .withColumn("actual", F.when(hour == F.col("busy_hour"), F.col("count")).otherwise(0))
-        .withColumn("ahead", hour - F.col("week_start") + 1)
+    hour, ahead, count = F.col("hour"), F.col("ahead"), F.col("count")
+    hours = records.groupBy(source, epoch_hour(F.col("rec_time")).alias("hour")).count()
+    spans = hours.groupBy(source).agg(
+        F.min(hour).alias("first"), (F.max(hour) - _WEEK_HOURS).alias("last_seen")
+    )
+    last_week = F.explode(F.sequence(F.lit(1), F.lit(_WEEK_HOURS)))
+    series = union_all(
+        [
+            lookup(hours, spans, [source]).withColumn("ahead", hour - F.col("last_seen")),
+            spans.withColumn("ahead", last_week).withColumn("count", F.lit(0)),
+        ]
+    )
+    hour_of_week = (F.pmod(ahead - 1, F.lit(_WEEK_HOURS)) + 1).alias("target")
+    seen_count = F.when(ahead <= 0, count.cast("double")).otherwise(0)
+    by_hour_of_week = series.groupBy(*spans.columns, hour_of_week).agg(
+        F.sum(F.when(ahead > 0, count)).alias("actual"),
+        F.sum(seen_count).alias("seen"),
+        F.sum(seen_count * ahead).alias("seen_moment"),
     )
-
-    ahead = F.col("ahead").cast("double")
-    seen = F.when(ahead <= 0, F.col("actual"))
-    same_hour_of_week = Window.partitionBy(source, F.pmod(hour, F.lit(_WEEK_HOURS)))
 
     def total(value: Column) -> Column:
-        return F.sum(F.when(ahead <= 0, value)).over(whole)
+        return F.sum(value).over(Window.partitionBy(source))
 
     # The level is the least-squares line through actual / usual, weighted by usual. By the
     # definition of usual, it is 1 at the weighted middle of the hours seen.
-    from_middle = F.col("from_middle")
-    slope = F.try_divide(total(from_middle * F.col("actual")), total(from_middle**2 * usual))
-    level = 1 + F.coalesce(slope * from_middle, F.lit(0.0))
-    return (
-        series.withColumn("usual", F.avg(seen).over(same_hour_of_week))
-        .withColumn("from_middle", ahead - F.try_divide(total(ahead * usual), total(usual)))
-        .withColumn("forecast", F.greatest(usual * level, F.lit(0.0)))
-        .where(ahead > 0)
-        .select(
-            source, F.timestamp_millis(hour * HOUR_MS).alias("hour_start"), "actual", "forecast"
-        )
+    target, seen, middle = F.col("target"), F.col("seen"), F.col("middle")
+    weeks = floor_div(F.col("last_seen") + target - F.col("first"), _WEEK_HOURS)
+    mean = target - _WEEK_HOURS * (weeks + 1) / 2
+    squares = _WEEK_HOURS**2 * (weeks**2 - 1) / 12 + (mean - middle) ** 2
+    slope = F.try_divide(total(F.col("seen_moment") - middle * seen), total(seen * squares))
+    level = 1 + F.zeroifnull(slope * (target - middle))
+    weighted = by_hour_of_week.withColumn("middle", F.try_divide(total(seen * mean), total(seen)))
+    return weighted.select(
+        source,
+        F.timestamp_millis((F.col("last_seen") + target) * HOUR_MS).alias("hour_start"),
+        "actual",
+        F.greatest(F.try_divide(seen, F.abs(weeks)) * level, F.lit(0.0)).alias("forecast"),
     )
 
 

@@ -28,6 +28,8 @@ from brewline.sources.tables import new_table, store
 
 COUNTER_CONSUMER = "joined_counter"
 
+_STRETCHES = 1 << 16
+
 
 def summarise_topics(records: DataFrame) -> DataFrame:
     """Per topic: records, keys, deletions, bytes, and the range of offsets and times."""
@@ -102,10 +104,18 @@ def find_late(records: DataFrame, source: str, bound: timedelta = JOIN_BOUND) ->
     """
     late_ms = F.unix_millis("stream_time") - F.unix_millis("rec_time")
     timed = with_stream_time(records.select(source, "rec_offset", "rec_time"), source)
-    late = timed.where(is_late(bound)).select(
-        source, "rec_offset", "stream_time", late_ms.alias("late_ms")
-    )
-    return records.join(materialize(late), [source, "rec_offset"])
+    late = materialize(timed.where(is_late(bound)).withColumn("late_ms", late_ms))
+
+    # A late record is older than nearly all that arrived around it. So a time limit for each of a
+    # fixed number of stretches of the log keeps most other payloads out of the join.
+    offset = F.col("rec_offset").cast("double")
+    low, high = (end or 0.0 for end in late.agg(F.min(offset), F.max(offset)).first())
+    stretch = F.floor((offset - low) / (high - low + 1) * _STRETCHES)
+    slot = F.pmod(F.hash(source, stretch), F.lit(16 * _STRETCHES)).alias("_slot")
+    limits = late.groupBy(slot).agg(F.max("rec_time").alias("_limit"))
+    suspects = records.select("*", slot).join(F.broadcast(limits), "_slot")
+    fetched = suspects.where(F.col("rec_time") <= F.col("_limit")).drop("_slot", "_limit")
+    return fetched.join(late.drop("rec_time").hint("shuffle_hash"), [source, "rec_offset"])
 
 
 def topic_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from brewline.schemas import RECORD_FIELDS
 from brewline.sources.positions import Positions, interleaved, is_unread
-from brewline.sources.topics import Topics
+from brewline.sources.topics import Topics, in_key_order
 
 # Spark's Kafka sink can't set a record's time, so an existing time travels in this header.
 _TIME_HEADER = "rec_time_ms"
@@ -63,11 +63,7 @@ class BrokerTopics(Topics):
         tag: str | None = None,
         order: str | None = None,
     ) -> None:
-        if order:
-            # Only records that one task sends keep their order. Those without a key have none.
-            sender = F.coalesce("rec_key", F.col(order).cast("string"))
-            records = records.repartition(sender).sortWithinPartitions(order)
-        self.forward(records, tag)
+        self.forward(in_key_order(records, order) if order else records, tag)
 
     def _starting_offsets(self, topics: tuple[str, ...], start: Positions) -> str:
         def first(topic: str, partition: int) -> int:

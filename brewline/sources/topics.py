@@ -11,7 +11,7 @@ from brewline.operators.keyed import union_tagged
 from brewline.schemas import RECORD_SCHEMA, RECORD_TYPES, ddl
 from brewline.session import work_folder
 from brewline.sources.folders import Folder, staging
-from brewline.sources.positions import Positions, is_unread
+from brewline.sources.positions import MAX_PARTITIONS, Positions, is_unread
 from brewline.sources.tables import REPLACE, Table, plain_name
 
 _BATCH_BYTES_PER_CORE = 256 << 20
@@ -134,7 +134,11 @@ class FolderTopics(Topics):
         order: str | None = None,
     ) -> None:
         end, number = max(map(self.end, topics)), _unique_number()
-        if order:
+        if self.partitioned:
+            # Each task then writes to a partition of its own number.
+            end += -end % MAX_PARTITIONS
+            records = in_key_order(records, order) if order else records
+        elif order:
             records = records.repartitionByRange(order).sortWithinPartitions(order)
             number = F.monotonically_increasing_id()
         columns = {"rec_offset": number + end}
@@ -210,6 +214,12 @@ def end_of(topic: Table) -> int:
     return max(stored or 0, *(commit.mark or 0 for commit in commits))
 
 
+def in_key_order(records: DataFrame, order: str) -> DataFrame:
+    """Bring each key's records into one task, in ``order``. Those without a key have no order."""
+    sender = F.coalesce("rec_key", F.col(order).cast("string"))
+    return records.repartition(sender).sortWithinPartitions(order)
+
+
 def place_in_task() -> Column:
     """A row's place among those of its task, from 0."""
     return F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)

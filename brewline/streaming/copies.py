@@ -57,7 +57,7 @@ def start_mirror(
     """
 
     def copy(records: DataFrame, tag: str) -> None:
-        if source.partitioned or target.partitioned:
+        if source.partitioned != target.partitioned:
             target.publish_again(records, names, tag)
         else:
             target.forward(records, tag)

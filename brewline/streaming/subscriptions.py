@@ -13,6 +13,7 @@ from brewline.operators.keyed import union_tagged
 from brewline.schemas import RECORD_SCHEMA
 from brewline.session import cached, constant_rows
 from brewline.sources.dataset import JOIN_INPUTS
+from brewline.sources.folders import Folder
 from brewline.sources.positions import (
     SAVED_POSITION_SCHEMA,
     Bookmark,
@@ -70,8 +71,8 @@ def start_reader(
 ) -> list[StreamingQuery]:
     """Hand the reader's unread records to ``write``, and move its bookmark after each batch.
 
-    The bookmark moves last, so a batch that is repeated has either the same records or, if it was
-    already written in full, none.
+    The checkpoint keeps where it started, so that a repeated batch selects the same records. A new
+    checkpoint starts from the bookmark.
     """
 
     def write_and_advance(records: DataFrame, tag: str) -> None:
@@ -79,7 +80,11 @@ def start_reader(
             write(records, tag)
             bookmark.advance(records, tag)
 
-    unread = topics.stream(*names, start=subscribe(topics, names, bookmark, start))
+    notes = Folder(topics.spark, run.checkpoint)
+    if (starts := notes.noted("_starts")) is None:
+        starts = list(subscribe(topics, names, bookmark, start).items())
+        notes.note("_starts", starts)
+    unread = topics.stream(*names, start={tuple(place): offset for place, offset in starts})
     return run.catch_up(run.each_batch("reader", unread, write_and_advance))
 
 

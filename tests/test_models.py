@@ -236,3 +236,9 @@ def test_forecast_follows_a_trend_and_ignores_the_test_week(spark):
 )
 def test_no_rows_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_a_stray_time_far_ahead_does_not_swell_the_forecast(spark):
+    rows = [record(0, "k", "", seconds) for seconds in (0, 7_900 * 365 * 86_400)]
+    found = volume.forecast_last_week(records(spark, rows), "topic")
+    assert Counter(rows_of(found.select("actual"))) == {(0,): 167, (1,): 1}
