@@ -15,19 +15,21 @@ from pyspark.sql.types import StructType
 
 from brewline.llm.batches import text_slices
 from brewline.llm.corpus import or_empty
-from brewline.llm.page_outline import PageOutline
-from brewline.operators.keyed import lookup, top_per_key
+from brewline.llm.page_outline import ROOT_PATH, PageOutline
+from brewline.operators.keyed import lookup
 from brewline.session import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 
 
-def extract_main_text(pages: DataFrame, paths_per_host: int = 16) -> DataFrame:
+def extract_main_text(pages: DataFrame, quorum: float = 0.01) -> DataFrame:
     """Each row's ``page_id`` and ``url``, with the ``text`` of its ``html`` and the ``path`` used.
 
     The text has a line per block, with character references decoded and white space made single
     spaces. It is empty if the page has none, or if the html is null. A page that has none of its
-    host's winning paths, or whose url names no host, is extracted at its own best path.
+    host's winning paths, or whose url names no host, is extracted at its own best path; of paths
+    that tie, the first in the page. Pages are read whole, a repeated row votes and appears again,
+    other columns are ignored, and no pages give no rows.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,16 +46,17 @@ def extract_main_text(pages: DataFrame, paths_per_host: int = 16) -> DataFrame:
             yield extracted
 
     # Stored first, so that Spark leaves the pages in place if the winners prove few.
-    winners = materialize(winning_paths(pages, paths_per_host))
+    winners = materialize(winning_paths(pages, quorum))
     schema = StructType([pages.schema["page_id"], pages.schema["url"]])
     schema = schema.add("text", "string").add("path", "string")
     return lookup(_with_host(pages), winners, ["host"]).mapInArrow(extract, schema)
 
 
-def winning_paths(pages: DataFrame, paths_per_host: int = 16) -> DataFrame:
+def winning_paths(pages: DataFrame, quorum: float = 0.01) -> DataFrame:
     """Each ``host`` with its ``paths``, most votes first.
 
-    A path wins if most of the host's pages that have it, and at least two, find it their best.
+    A path wins if most of the pages that have it find it their best, and those are at least two and
+    the share ``quorum`` of the host's pages. So a host has no more than ``1 / quorum`` winners.
     """
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,17 +70,19 @@ def winning_paths(pages: DataFrame, paths_per_host: int = 16) -> DataFrame:
             )
 
     voters = _with_host(pages).select("host", "html").where(F.col("host") != "")
-    tallies = (
+    tallies = materialize(
         voters.mapInArrow(vote, "host string, paths array<string>, best string")
         .where(F.col("best").isNotNull())
         .select("host", "best", F.explode("paths").alias("path"))
         .groupBy("host", "path")
         .agg(F.count("*").alias("pages"), F.count_if(F.col("path") == F.col("best")).alias("votes"))
     )
-    elected = tallies.where((F.col("votes") >= 2) & (2 * F.col("votes") > F.col("pages")))
-    ranked = top_per_key(elected, ["host"], [F.desc("votes"), "path"], paths_per_host)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "path")))
-    return ranked.groupBy("host").agg(in_order["path"].alias("paths"))
+    # Every page has the outermost container, so its tally is the size of the host.
+    hosts = tallies.where(F.col("path") == ROOT_PATH).select("host", F.col("pages").alias("voters"))
+    votes = F.col("votes")
+    wins = (votes >= 2) & (2 * votes > F.col("pages")) & (votes >= quorum * F.col("voters"))
+    in_order = F.sort_array(F.collect_list(F.struct(-votes, "path")))["path"]
+    return lookup(tallies, hosts, ["host"]).where(wins).groupBy("host").agg(in_order.alias("paths"))
 
 
 def _with_host(pages: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+ROOT_PATH = "body"
+
 # HTML elements by what they mean for the text.
 _CONTAINERS = set("article body div form main section td".split())
 _BLOCKS = _CONTAINERS | set(
@@ -74,7 +76,7 @@ class PageOutline(HTMLParser):
 
     def __init__(self, html: str) -> None:
         super().__init__()
-        body = _Element("body", path="body")
+        body = _Element("body", path=ROOT_PATH)
         self._elements, self._open, self._open_blocks = [body], [body], [body]
         self._open_tags = Counter()
         # Runs of text with their element. None ends a block.
