@@ -64,7 +64,9 @@ def find_contamination(
 
     Gives ``doc_id``, ``contaminated``, the number of ``overlap_tokens`` and their ``spans``. A span
     has its ``start`` and ``end`` in tokens from 0, and the least ``item_id`` that it overlaps. Rows
-    that share an id, or have none, share their spans. An empty benchmark contaminates nothing.
+    that share an id, or have none, share their spans. An empty benchmark contaminates nothing, and
+    null or empty texts on either side overlap nothing. Long texts are searched whole, other columns
+    are ignored, and no documents give no rows.
     """
     span = F.struct("start", "end", "item_id")
     found = (

@@ -43,7 +43,8 @@ def find_exact_copies(
 
     Gives ``doc_id``, the ``keep_id`` of the group's row that stays, ``group_size``, ``kept`` and
     the ``text_sha256`` of the normalised text. Exactly one row of a group is kept, even if its id
-    is repeated. A null id stays only if the group has no other.
+    is repeated. A null id stays only if the group has no other. A null text equals the empty one,
+    long texts are compared whole, other columns are ignored, and no documents give no rows.
     """
     digest = F.sha2("content", 256).alias("text_sha256")
     compared = _compared(documents, keep, normalise).select(

@@ -76,8 +76,9 @@ def pack_documents(
     that document's ``doc_tokens``, and its ``offset`` in the sequence. A step has ``step_tokens``
     in windows of one size; a pool's last step of each size may have fewer.
 
-    Every token is in exactly one piece. An empty text is just the end id, and a repeated row is
-    packed again. The result doesn't depend on how the input is partitioned.
+    Every token is in exactly one piece. A null or empty text is just the end id, a long one spans
+    several sequences, and a repeated row is packed again. Other columns are ignored, and no
+    documents give no sequences. The result doesn't depend on how the input is partitioned.
     """
     tiers = sorted(set(tiers))
     if not tiers or tiers[0] < 1 or step_tokens < tiers[-1]:

@@ -66,7 +66,11 @@ def quality_score(model: ByteNetwork, text: Column | str) -> Column:
 
 
 def score_quality(documents: DataFrame, model: ByteNetwork) -> DataFrame:
-    """Each ``doc_id`` with its ``score``, and ``predicted``: 1 from ``THRESHOLD`` on, else 0."""
+    """Each ``doc_id`` with its ``score``, and ``predicted``: 1 from ``THRESHOLD`` on, else 0.
+
+    Every row is scored on all of its text, whether that is null, empty or very long, and whether or
+    not its id is null or repeated. Other columns are ignored, and no documents give no rows.
+    """
     scored = documents.select("doc_id", quality_score(model, "text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 

@@ -19,7 +19,8 @@ def turns_as_messages(turns: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees with a single branch.
 
     Every row becomes a message that replies to the one before it. Rows without a turn come last,
-    and those with the same turn are ordered by role and text.
+    and those with the same turn are ordered by role and text. A null role or text is empty, and the
+    rows without a ``conv_id`` are one conversation.
     """
     filled = turns.select(
         "conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text")
@@ -39,7 +40,9 @@ def format_best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     """Each tree's best ``per_tree`` root-to-leaf paths, one formatted conversation for each.
 
     Gives ``tree_id``, ``branch`` (1 is the best), ``leaf_id``, ``branch_score``, and the columns of
-    ``format_turns``. See ``best_branches`` for the ranking and for faulty trees.
+    ``format_turns``. See ``best_branches`` for the ranking and for faulty trees. Other columns are
+    ignored, and no messages give no rows. A tree may have any size, but a chosen path becomes one
+    text and so has to fit in a task's memory.
     """
     key = F.struct("tree_id", "message_id").alias("key")
     content = F.max(F.struct(_score(), "parent_id", "role", "text")).alias("content")

@@ -20,7 +20,7 @@ def write_shards(
 ) -> DataFrame:
     """Write ``shuffle_into_shards`` to a new folder, a subfolder per shard, and read it back.
 
-    The files of a shard, in the order of their names, hold its rows in the order of their slots.
+    The files of a shard, by their part numbers, hold its rows in the order of their slots.
     """
     placed = shuffle_into_shards(documents, shards, seed, bucket_bytes)
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
@@ -35,8 +35,10 @@ def shuffle_into_shards(
     The shards' row counts are at most one apart. The result depends on the rows, ``seed`` and
     ``bucket_bytes``, but not on how the input is partitioned or on retried tasks. Copies of a text
     scatter like any other rows; only rows that repeat both id and text share a bucket. Columns
-    already named ``shard`` or ``slot`` are replaced. A task needs about eight times
-    ``bucket_bytes`` of memory, so raise that as far as the executors allow.
+    already named ``shard`` or ``slot`` are replaced. Nulls and texts of any length pass through
+    unchanged, and no documents give no rows.
+
+    A task needs about eight times ``bucket_bytes`` of memory; raise it as far as that allows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

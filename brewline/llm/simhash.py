@@ -40,7 +40,9 @@ def find_near_copies(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, directly or
     through others. Texts without words have the fingerprint 0 and are linked like any other. Null
     ids link others, but name a component only if it has no other id. ``bucket_limit`` is the most
-    fingerprints that are verified together; it changes the work, never the result.
+    fingerprints that are verified together; it changes the work, never the result. Every word of a
+    long text counts, a repeated row appears again, other columns are ignored, and no documents give
+    no rows.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("The distance must be from 0 to 63 bits.")

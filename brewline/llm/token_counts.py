@@ -57,7 +57,11 @@ class UnigramVocabulary:
 
 
 def count_tokens(documents: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
-    """Each ``doc_id`` with the ``n_bytes`` and ``n_tokens`` of its whole text; 0 if it is empty."""
+    """Each ``doc_id`` with the ``n_bytes`` and ``n_tokens`` of its whole text.
+
+    Both are 0 for a null or empty text. Rows with a null or repeated id are counted like any other,
+    other columns are ignored, and no documents give no rows.
+    """
     word_counts = once_per_worker(
         documents.sparkSession,
         lambda scores, byte_fallback: WordCodes(_PieceCounter(scores, byte_fallback).count_all),

@@ -76,7 +76,8 @@ def write_archives(
     Of the pages with the same payload of at least ``revisit_bytes``, the one with the largest id is
     a response, and the others are revisits that refer to it. Every row gets a record; rows that
     repeat that largest id are all responses. A null html is an empty payload, a missing url becomes
-    ``urn:page:<id>``, and a null id leaves out the field ``Page-ID``.
+    ``urn:page:<id>``, and a null id leaves out the field ``Page-ID``. Payloads are stored whole,
+    other columns are ignored, and no pages give no files.
 
     Gives each written ``archive`` and its number of ``records``.
     """
