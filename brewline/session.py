@@ -26,6 +26,8 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A stream batch generates more classes than the default 100, and would compile them anew.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # With a class loader of its own, each restarted stream would compile them anew as well.
+        "spark.sql.artifact.isolation.enabled": "false",
         # Unlike the default INT96, this type has statistics, so time filters skip row groups.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         REPEATED_NAMES_SETTING: "true",

@@ -181,12 +181,14 @@ def current_complete_drinks(topics: Topics, joined: str = JOINED_TOPIC) -> DataF
     return latest_per_key(topics.read(joined, headers=SOURCE_HEADERS), ["rec_key"], ["rec_offset"])
 
 
-def split_join_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_join_latest_stream(
+    spark: SparkSession, data_dir: str, parts: int | None = None
+) -> DataFrame:
     """The two calorie topics and each product's complete record, after streaming both inputs."""
     topics, inputs = new_topics(spark, "joiner"), stored_topics(spark, data_dir, *JOIN_INPUTS)
     lanes = plan_cell_lanes(*inputs.values(), JOIN_BOUND)
     joiner = Joiner(topics, new_run(spark, "joiner"), lanes=lanes)
-    replay(inputs, topics, joiner.start, by_time=True)
+    replay(inputs, topics, joiner.start, by_time=True, parts=parts)
     split = topics.read(*BAND_TOPICS).withColumnRenamed("rec_offset", "drink_offset")
     results = union_all([split, current_complete_drinks(topics)])
     shown = results.select("topic", *SOURCE_HEADERS, "rec_key", "payload")
