@@ -44,11 +44,14 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, _CONTROL_START + r"\\", "$1")
 
 
-def format_turns(turns: DataFrame, conversation: Sequence[str]) -> DataFrame:
+def format_turns(
+    turns: DataFrame, conversation: Sequence[str], carried: Sequence[str] = ()
+) -> DataFrame:
     """Join rows of ``position``, ``role`` and ``text`` into one row per ``conversation`` key.
 
     Adds the ``formatted`` text and its ``loss_spans``: the ``start`` from 0 and the ``length``, in
-    UTF-8 bytes, of each assistant text. A null role or text is an empty one.
+    UTF-8 bytes, of each assistant text. A null role or text is an empty one. The ``carried``
+    columns are the same in all turns of a conversation, and are kept.
     """
     role = or_empty("role")
     named = F.concat(F.lit(ROLE_OPENER), escape(role), F.lit(ROLE_CLOSER))
@@ -58,6 +61,7 @@ def format_turns(turns: DataFrame, conversation: Sequence[str]) -> DataFrame:
         closer = F.when(role == name, marks[1]).otherwise(closer)
     marked = turns.select(
         *conversation,
+        *carried,
         "position",
         (role == TRAINED_ROLE).alias("trained"),
         opener.alias("opener"),
@@ -75,6 +79,7 @@ def format_turns(turns: DataFrame, conversation: Sequence[str]) -> DataFrame:
         marked.withColumn("span", F.when(F.col("trained"), span))
         .groupBy(*conversation)
         .agg(
+            *(F.first(name).alias(name) for name in carried),
             F.concat(F.lit(BEGINNING), F.array_join(in_order["turn"], "")).alias("formatted"),
             F.sort_array(F.collect_list("span")).alias("loss_spans"),
         )

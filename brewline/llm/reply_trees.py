@@ -25,7 +25,9 @@ def turns_as_messages(turns: DataFrame) -> DataFrame:
     filled = turns.select(
         "conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text")
     )
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    # A text's beginning and its hash stand for it, so finding the links shuffles no whole text.
+    ties = ["role", F.left("text", F.lit(32)), F.xxhash64("text")]
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), *ties)
     return filled.withColumn("message_id", F.row_number().over(in_order)).select(
         F.col("conv_id").alias("tree_id"),
         "message_id",
@@ -44,16 +46,13 @@ def format_best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     ignored, and no messages give no rows. A tree may have any size, but a chosen path becomes one
     text and so has to fit in a task's memory.
     """
-    key = F.struct("tree_id", "message_id").alias("key")
+    message = ["tree_id", "message_id"]
     content = F.max(F.struct(_score(), "parent_id", "role", "text")).alias("content")
-    conversation = ["tree_id", "branch", "leaf_id", "branch_score"]
-    turns = (
-        best_branches(messages, per_tree)
-        .select(key, *conversation, "position")
-        .join(messages.groupBy(key).agg(content), "key")
-        .select(*conversation, "position", "content.role", "content.text")
+    paths = best_branches(messages, per_tree)
+    turns = lookup(paths, messages.groupBy(*message).agg(content), message).select(
+        *paths.columns, "content.role", "content.text"
     )
-    return format_turns(turns, conversation)
+    return format_turns(turns, ["tree_id", "branch"], carried=["leaf_id", "branch_score"])
 
 
 def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
