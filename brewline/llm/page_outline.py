@@ -28,13 +28,15 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Words in a class, id or role that usually name something other than the article.
-_CLUTTER_WORDS = set(
-    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies dialog discussion footer "
-    "gdpr header login masthead menu modal nav navbar navigation newsletter notice notices pager "
-    "pagination popup promo recommended related replies reply search share sharing sidebar signup "
-    "social sponsor sponsored subscribe toolbar topbar widget".split()
+# Words in a class, id or role that usually name the article, a header, or any other clutter.
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
+_HEADER_WORDS = {"banner", "header", "masthead", "topbar"}
+_CLUTTER_WORDS = _HEADER_WORDS | set(
+    "ad ads advert advertisement advertising adverts alert aside breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies dialog discussion footer gdpr login "
+    "menu modal nav navbar navigation newsletter notice notices pager pagination popup promo "
+    "recommended related replies reply search share sharing sidebar signup social sponsor "
+    "sponsored subscribe toolbar widget".split()
 )
 
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
@@ -57,7 +59,9 @@ class _Element:
     depth: int = 0
     path: str = ""
     in_link: bool = False
+    is_article: bool = False
     in_article: bool = False
+    is_site_header: bool = False
     clutter: bool = False
     suspect: bool = False
 
@@ -157,7 +161,7 @@ class PageOutline(HTMLParser):
     def _score_containers(self) -> Counter[str]:
         """Text outside links counts in full for its container, and half as much for each above.
 
-        An ``article``, or the smallest container with a title and other text, is a *story*: all
+        An article, or the smallest container with a title and other text, is a *story*: all
         text in it counts in full, and with a bonus.
         """
         own_scores = {}
@@ -166,7 +170,7 @@ class PageOutline(HTMLParser):
             if element.tag == "h1":
                 element.title_chars = element.chars
             titled = not element.holds_story and 0 < element.title_chars < element.chars
-            is_story = parent and is_container and (titled or element.tag == "article")
+            is_story = parent and is_container and (titled or element.is_article)
             if is_container:
                 own_scores[element] = _TITLE_BONUS * element.chars if is_story else element.weight
             element.clutter = parent and (element.clutter or _proves_clutter(element))
@@ -189,24 +193,27 @@ class PageOutline(HTMLParser):
 
 def _child_of(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
     is_link = tag == "a" and "href" in attributes
+    names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
+    spelt = _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names)) if names else ()
+    words = [word.lower() for word in spelt]
+    is_article = tag == "article" or not _ARTICLE_WORDS.isdisjoint(words)
+    in_article = parent.in_article or is_article or tag == "main"
+    is_header = tag == "header" or not _HEADER_WORDS.isdisjoint(words)
+    is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     element = _Element(
         tag,
         parent,
         parent.depth,
         parent.path,
         in_link=parent.in_link or is_link,
-        in_article=parent.in_article or tag in ("article", "main"),
-        clutter=tag in _NEVER_CONTENT or (tag == "header" and not parent.in_article),
-        suspect=tag in ("form", "header"),
+        is_article=is_article,
+        in_article=in_article,
+        is_site_header=is_header and not in_article,
+        clutter=tag in _NEVER_CONTENT or is_hidden,
+        suspect=tag == "form" or is_header or not _CLUTTER_WORDS.isdisjoint(words),
         links=int(is_link),
         mains=int(tag == "main"),
     )
-    if attributes:
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        words = map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names)))
-        element.suspect |= not _CLUTTER_WORDS.isdisjoint(words)
-        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
-        element.clutter |= bool(hidden)
     # Deeper containers go by their ancestor's path, which keeps paths short on any page.
     if tag in _CONTAINERS and parent.depth < _DEEPEST_PATH:
         label = (attributes.get("class") or attributes.get("id", "")).lower()
@@ -219,4 +226,5 @@ def _proves_clutter(element: _Element) -> bool:
     """A suspect name or a mere list of links is clutter, unless it holds the title or ``main``."""
     mostly_links = element.links >= 3 and element.link_chars > 4 * element.chars
     is_menu = mostly_links and element.tag in ("div", "ol", "section", "td", "ul")
-    return (element.suspect or is_menu) and not (element.title_chars or element.mains)
+    holds_title = element.title_chars and not element.is_site_header
+    return (element.suspect or is_menu) and not (holds_title or element.mains)

@@ -29,6 +29,8 @@ LAYOUTS = {
         <button>Send</button></div></form>""",
     "nameless": f"<div>{NOISE}</div><div><h1>Title</h1><p>One.<p>Two.</div><div>{NOISE}</div>",
     "grid": '<div class="col-8"><h2>Title</h2><p>One.<p>Two.</div><div class="col-4">Hi.</div>',
+    "site name as the only h1": """<div><div id="header"><h1>Site</h1></div><div class="post">
+        <h2>Title</h2><div class="text"><p>One.<p>Two.</div></div><div>Imprint.</div></div>""",
     "table": f"<table><tr><td>{MENU}<td class=x><h2>Title</h2><p>One.<p>Two.</table>",
     "scripts and hidden": f"""<script>let end = "</article>";</script><article><h1>Ti<b>tle</h1>
         <style>p {{}}</style><p>O<!-- {NOISE} -->ne<span hidden>{NOISE}</span>&#46;</i></p>
