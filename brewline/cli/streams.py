@@ -118,6 +118,7 @@ def route(spark: SparkSession, args: Namespace) -> Started:
     argument("--joined", "topic for the complete records", default=JOINED_TOPIC),
     THRESHOLD,
     BOUND,
+    argument("--grace", "further seconds that an input may lag", type=seconds, default="0"),
     *_RUN,
 )
 def join(spark: SparkSession, args: Namespace) -> Started:
@@ -125,7 +126,8 @@ def join(spark: SparkSession, args: Namespace) -> Started:
     inputs = (args.drinks, args.nutrition)
 
     def job(topics: Topics, run: Run) -> Started:
-        return Joiner(topics, run, *inputs, args.joined, args.threshold, args.bound).start()
+        limits = args.threshold, args.bound, args.grace
+        return Joiner(topics, run, *inputs, args.joined, *limits).start()
 
     return _on_topics(spark, args, inputs, job)
 

@@ -7,6 +7,7 @@ cells that its window reaches. Only those are read back, and the linear ``latest
 over them. A second query remembers each product's best pair so far and publishes its updates.
 """
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import timedelta
@@ -64,9 +65,10 @@ class Joiner:
     """The job's topics and limits.
 
     Both inputs move one clock, so state is also released while one of them is silent. A record that
-    trails the clock by no more than the join window's width always finds all its partners. One that
-    reaches a closed cell is *late*: it is still split by calories and paired with what is left, and
-    it also becomes a dead letter with that reason. A crowded key's cells are dealt into ``lanes``.
+    trails the clock by no more than the join window's width plus ``grace`` always finds all its
+    partners; allow some if one input may lag. One that reaches a closed cell is *late*: it is still
+    split by calories and paired with what is left, and it also becomes a dead letter with that
+    reason. A crowded key's cells are dealt into ``lanes``.
     """
 
     topics: Topics
@@ -76,6 +78,7 @@ class Joiner:
     joined: str = JOINED_TOPIC
     threshold: int = CALORIE_THRESHOLD
     bound: timedelta = JOIN_BOUND
+    grace: timedelta = timedelta()
     lanes: DataFrame | None = None
 
     def start(self) -> list[StreamingQuery]:
@@ -89,7 +92,7 @@ class Joiner:
 
     @cached_property
     def _batches(self) -> DataFrame:
-        """The new records of both inputs, together with the cells that they touch."""
+        """The new records of both inputs, together with the older ones in the cells they touch."""
         drinks = with_required_fields(self.topics.stream(self.drinks), *JOINER_FIELDS)
         arrivals = union_all([drinks, with_required_fields(self.topics.stream(self.nutrition))])
         return union_all([arrivals, self._touched_cells(arrivals)])
@@ -110,7 +113,7 @@ class Joiner:
             self._candidates().table.append(pairs.result(), tag)
 
     def _touched_cells(self, arrivals: DataFrame) -> DataFrame:
-        """A row per open cell that the batch reaches: its ``cell_start`` and records ``held``."""
+        """The ``cell_start`` of each open cell that the batch reaches, with its older records."""
         lanes = kept_lanes(self.topics.spark, self.run, self.lanes, self._plan_lanes)
         width = max(window_width(self.bound), timedelta(milliseconds=1))
 
@@ -132,16 +135,11 @@ class Joiner:
                 F.when(own_lane & (F.col("cell") == cell(timedelta())), record).alias("record"),
             )
         )
-        return (
-            with_watermark(visits, 2 * width)
-            .groupBy("rec_key", "lane", "rec_time")
-            .agg(F.collect_list("record").alias("held"))
-            .select(
-                unshifted("rec_time").alias("cell_start"),
-                "held",
-                F.current_timestamp().alias("now"),
-            )
-        )
+        open_for = width * (2 + math.ceil(self.grace / width))
+        cells = with_watermark(visits, open_for).groupBy("rec_key", "lane", "rec_time")
+        held = cells.agg(F.collect_list("record").alias("held"))
+        older = F.filter("held", lambda each: each["arrived"] != F.current_timestamp())
+        return held.select(unshifted("rec_time").alias("cell_start"), F.inline_outer(older))
 
     def _plan_lanes(self) -> DataFrame:
         return plan_cell_lanes(*map(self.topics.read, (self.drinks, self.nutrition)), self.bound)
@@ -159,14 +157,14 @@ class Joiner:
             F.when(F.isnotnull("calories"), band_topic(self.threshold)),
             F.when(F.isnotnull("reason"), dead_letters),
         )
-        judged = batch.withColumn("reason", F.when(is_late, LATE).otherwise(F.col("reason")))
+        arrivals = batch.where(F.isnull("cell_start"))
+        judged = arrivals.withColumn("reason", F.when(is_late, LATE).otherwise(F.col("reason")))
         addressed = judged.withColumn("topic", F.explode(destinations)).where(F.isnotnull("topic"))
         return addressed.select(*RECORD_FIELDS, *FAULT_TYPES)
 
     def _new_latest_pairs(self, batch: DataFrame) -> DataFrame:
         """A latest pair of two older records was already known in an earlier batch."""
-        is_new = F.col("arrived") == F.col("now")
-        held = batch.select("now", F.inline("held")).withColumn("is_new", is_new)
+        held = batch.where(_can_pair()).withColumn("is_new", F.isnull("cell_start"))
         sides = [held.where(F.col("topic") == name) for name in (self.drinks, self.nutrition)]
         fetched = fetch_payloads(latest_pairs(*sides, self.bound), *sides, "is_new")
         return fetched.where("drink_is_new OR nutrition_is_new")

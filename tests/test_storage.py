@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from brewline.session import LoopState, materialize, shared_folder
 from brewline.sources.folders import Folder
+from brewline.sources.positions import collect_positions, is_unread, positions_after
 from brewline.sources.tables import KeyedTable, Table
 from brewline.sources.topics import FolderTopics
 from brewline.streaming.copies import restore_days
@@ -112,6 +113,17 @@ def test_offsets_keep_rising_through_restores_and_expiry(spark, topics):
     assert topics.end("t") == sent[-1].rec_offset + 1
 
 
+def test_publishing_to_partitioned_topics_stays_ahead_of_every_position(spark, tmp_path):
+    topics = FolderTopics(spark, str(tmp_path / "partitioned"), partitioned=True)
+    rows = spark.range(0, 20, numPartitions=3).selectExpr("'k' AS rec_key", "'' AS payload", "id")
+    topics.publish(rows, "t")
+    reached = collect_positions(positions_after(topics.read("t"), partitioned=True))
+    topics.publish(rows, "t", order="id")
+    unread = topics.read_whole("t").where(is_unread(reached, partitioned=True))
+    assert len(reached) == 3
+    assert [row.id for row in unread.orderBy("rec_offset").collect()] == list(range(20))
+
+
 def test_a_write_does_not_list_the_earlier_commits(spark, topics, monkeypatch):
     new = spark.range(1).select(F.lit("k").alias("rec_key"), F.lit("{}").alias("payload"))
     topics.publish(new, "t", "first")

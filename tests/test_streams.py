@@ -96,11 +96,13 @@ def test_joiner_holds_no_more_as_time_passes_with_one_input_silent(topics, run,
     assert len(list(Path(run.path("candidates")).glob("0*"))) == 1
 
 
-def test_joiner_pairs_within_its_grace_and_reports_what_is_later(spark, topics, run, send):
-    joiner = Joiner(topics, run, lanes=frame(spark, [("edge", 5)], LANE_SCHEMA))
+@pytest.mark.parametrize("grace", [0, 1000])
+def test_joiner_pairs_within_its_grace_and_reports_what_is_later(spark, topics, run, send, grace):
+    lanes = frame(spark, [("edge", 5)], LANE_SCHEMA)
+    joiner = Joiner(topics, run, grace=timedelta(seconds=grace), lanes=lanes)
     send(NUTRITION_TOPIC, ("old", "{}", 0), ("edge", "{}", 6300))
     for _ in range(3):
-        send(NUTRITION_TOPIC, ("clock", "{}", 7200))
+        send(NUTRITION_TOPIC, ("clock", "{}", 7200 + grace))
         joiner.start()
     late, in_time = drink(product_name="Late"), drink(product_name="In time")
     send(DRINKS_TOPIC, ("old", late, 0), ("edge", in_time, 6600))
