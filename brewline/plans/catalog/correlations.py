@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewline.functions.numbers import finite
-from brewline.operators.keyed import lookup
+from brewline.operators.keyed import lookup, union_all
 from brewline.operators.ordered import before, scan
 from brewline.schemas import MEASURE_FIELDS
 from brewline.session import materialize
@@ -39,6 +39,9 @@ def correlate(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
         .select(one, other, standings[one][other].alias("a"), standings[other][one].alias("b"))
     )
 
+    # A row without values for every pair gives each its result, even if there are no products.
+    observations = union_all([observations, rows.sparkSession.range(1).select(pairs)])
+
     both = F.isnotnull("a") & F.isnotnull("b")
     names = F.lit(list(fields))
 

@@ -22,6 +22,10 @@ ALWAYS_ANSWER = [
     "product_alias_groups",
     "running_totals_history",
     "route_and_total_stream",
+    "nutrient_correlations",
+    "expire_stored_topics",
+    "dump_and_restore_topics_csv",
+    "subscribe_at_start_position",
 ]
 
 CASES = [
