@@ -34,17 +34,16 @@ def shuffle_into_shards(
 
     The shards' row counts are at most one apart. The result depends on the rows, ``seed`` and
     ``bucket_bytes``, but not on how the input is partitioned or on retried tasks. Copies of a text
-    scatter like any other rows; only rows that repeat both id and text share a bucket. Columns
-    already named ``shard`` or ``slot`` are replaced. Nulls and texts of any length pass through
-    unchanged, and no documents give no rows.
+    and repeats of a whole row scatter like any other rows, however many they are. Columns already
+    named ``shard`` or ``slot`` are replaced. Nulls and texts of any length pass through unchanged,
+    and no documents give no rows.
 
     A task needs about eight times ``bucket_bytes`` of memory; raise it as far as that allows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     key = F.xxhash64(F.lit(seed), "doc_id", "text").alias("key")
-    size = (F.octet_length(or_empty("text")).cast("bigint") + _ROW_OVERHEAD_BYTES).alias("size")
-    sizes = materialize(documents.select(key, size))
+    rows, sizes = _with_distinct_keys(documents.select(key, F.struct("*").alias("row")))
     total_rows, total_bytes = sizes.agg(F.count("*"), F.sum("size")).first()
     buckets = (total_bytes or 0) // bucket_bytes + 1
     bucket = F.pmod("key", F.lit(buckets)).cast("int").alias("bucket")
@@ -58,8 +57,7 @@ def shuffle_into_shards(
         outline=documents.sparkSession.range(buckets).toDF("key").select(bucket),
     )
     scattered = (
-        documents.select(key, F.struct("*").alias("row"))
-        .select(bucket, F.struct("key", "row").alias("entry"))
+        rows.select(bucket, F.struct("key", "row").alias("entry"))
         .unionByName(starts.select("bucket", "start"), allowMissingColumns=True)
         .repartitionById(buckets, "bucket")
     )
@@ -82,6 +80,28 @@ def shuffle_into_shards(
     )
 
 
+def _with_distinct_keys(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``row`` with a ``key`` of its own, and the stored ``size`` that goes with each key.
+
+    Rows that share a key are numbered, in slices if they are many, and hash their number into it.
+    Only rows that are equal in every column are numbered by where they happen to be stored.
+    """
+    size = (F.octet_length(or_empty("row.text")).cast("bigint") + _ROW_OVERHEAD_BYTES).alias("size")
+    sizes = materialize(rows.select("key", size))
+    shared = materialize(sizes.groupBy("key").count().where(F.col("count") > 1).select("key"))
+    if shared.isEmpty():
+        return rows, sizes
+
+    order = {"content": F.xxhash64(F.to_json("row")), "place": F.monotonically_increasing_id()}
+    repeats = materialize(rows.join(shared, "key", "left_semi").withColumns(order))
+    numbered = scan(repeats, ["key"], list(order), {"earlier": before(F.sum, F.lit(1))})
+    apart = materialize(numbered.select(F.xxhash64("key", "earlier").alias("key"), "row"))
+    return (
+        rows.join(shared, "key", "left_anti").union(apart),
+        sizes.join(shared, "key", "left_anti").union(apart.select("key", size)),
+    )
+
+
 def _compare_entries(left: Column, right: Column) -> Column:
     """By key, and the rare equal keys by the rows' JSON, which every column type has."""
     one, other = F.to_json(left), F.to_json(right)

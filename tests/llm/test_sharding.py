@@ -59,6 +59,18 @@ def test_the_order_is_random_and_decided_by_the_seed_alone(spark):
     assert 0.45 < np.mean(np.diff(first) > 0) < 0.55
 
 
+def test_repeats_of_one_row_scatter_over_all_shards(spark):
+    def places(rows):
+        return sorted(rows_of(shuffle_into_shards(rows, 4, bucket_bytes=30_000)), key=repr)
+
+    given = documents(spark, COPIES + [(None, "a third of all rows")] * 1_000)
+    placed = places(given)
+    repeats = Counter(shard for doc_id, _, shard, _ in placed if doc_id is None)
+    assert repeats.total() == 1_000 and all(200 < repeats[shard] < 300 for shard in range(4))
+    assert len({row[2:] for row in placed}) == 3_003
+    assert placed == places(given.repartition(5))
+
+
 def test_texts_are_shuffled_once_and_never_meet_python(spark):
     plan = physical_plan(shuffle_into_shards(documents(spark, COPIES), 4, bucket_bytes=30_000))
     assert plan[: plan.index("Union")].count("Exchange") == 1
