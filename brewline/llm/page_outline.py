@@ -14,6 +14,7 @@ _BLOCKS = _CONTAINERS | set(
     "footer h1 h2 h3 h4 h5 h6 header hgroup hr legend li menu nav ol p pre summary table tbody "
     "tfoot th thead tr ul".split()
 )
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _NEVER_CONTENT = set(
     "aside audio button canvas datalist dialog footer iframe menu nav noscript object script "
@@ -59,9 +60,11 @@ class _Element:
     depth: int = 0
     path: str = ""
     in_link: bool = False
+    in_code: bool = False
     is_article: bool = False
     in_article: bool = False
     is_site_header: bool = False
+    is_article_header: bool = False
     clutter: bool = False
     suspect: bool = False
 
@@ -71,6 +74,7 @@ class _Element:
     link_chars: int = 0
     links: int = 0
     mains: int = 0
+    headings: int = 0
     weight: float = 0.0
     holds_story: bool = False
 
@@ -180,6 +184,7 @@ class PageOutline(HTMLParser):
                 parent.link_chars += element.link_chars
                 parent.links += element.links
                 parent.mains += element.mains
+                parent.headings += element.headings
                 parent.weight += element.weight / 2 if is_container else element.weight
                 parent.holds_story |= bool(is_story or element.holds_story)
 
@@ -193,9 +198,9 @@ class PageOutline(HTMLParser):
 
 def _child_of(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
     is_link = tag == "a" and "href" in attributes
-    names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
-    spelt = _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names)) if names else ()
-    words = [word.lower() for word in spelt]
+    # In highlighted code, a class such as "comment" names a kind of token.
+    in_code = parent.in_code and tag not in _BLOCKS
+    words = set() if in_code else _name_words(tag, attributes)
     is_article = tag == "article" or not _ARTICLE_WORDS.isdisjoint(words)
     in_article = parent.in_article or is_article or tag == "main"
     is_header = tag == "header" or not _HEADER_WORDS.isdisjoint(words)
@@ -206,13 +211,16 @@ def _child_of(parent: _Element, tag: str, attributes: dict[str, str]) -> _Elemen
         parent.depth,
         parent.path,
         in_link=parent.in_link or is_link,
+        in_code=in_code or tag in ("code", "pre"),
         is_article=is_article,
         in_article=in_article,
         is_site_header=is_header and not in_article,
+        is_article_header=is_header and parent.is_article and words & _CLUTTER_WORDS <= {"header"},
         clutter=tag in _NEVER_CONTENT or is_hidden,
         suspect=tag == "form" or is_header or not _CLUTTER_WORDS.isdisjoint(words),
         links=int(is_link),
         mains=int(tag == "main"),
+        headings=int(tag in _HEADINGS),
     )
     # Deeper containers go by their ancestor's path, which keeps paths short on any page.
     if tag in _CONTAINERS and parent.depth < _DEEPEST_PATH:
@@ -222,9 +230,23 @@ def _child_of(parent: _Element, tag: str, attributes: dict[str, str]) -> _Elemen
     return element
 
 
+def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The words that say what an element is for. A heading's id only repeats its text."""
+    naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    names = " ".join(attributes[name] for name in naming if name in attributes)
+    spelt = _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names)) if names else ()
+    return {word.lower() for word in spelt}
+
+
 def _proves_clutter(element: _Element) -> bool:
-    """A suspect name or a mere list of links is clutter, unless it holds the title or ``main``."""
+    """A suspect name or a mere list of links is clutter, unless it holds the title or ``main``.
+
+    In an article's own header, a heading of any level is the title.
+    """
     mostly_links = element.links >= 3 and element.link_chars > 4 * element.chars
     is_menu = mostly_links and element.tag in ("div", "ol", "section", "td", "ul")
-    holds_title = element.title_chars and not element.is_site_header
+    if element.is_article_header:
+        holds_title = element.headings
+    else:
+        holds_title = element.title_chars and not element.is_site_header
     return (element.suspect or is_menu) and not (holds_title or element.mains)

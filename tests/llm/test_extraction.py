@@ -31,6 +31,12 @@ LAYOUTS = {
     "grid": '<div class="col-8"><h2>Title</h2><p>One.<p>Two.</div><div class="col-4">Hi.</div>',
     "site name as the only h1": """<div><div id="header"><h1>Site</h1></div><div class="post">
         <h2>Title</h2><div class="text"><p>One.<p>Two.</div></div><div>Imprint.</div></div>""",
+    "lesser title in a header": f"""<header><h2>Site</h2></header><article><header><h2>Title</h2>
+        </header><p>One.<div class="comments-header"><h3>{NOISE}</h3></div><p>Two.</article>""",
+    "heading named after its text": """<article><h1>Title</h1><h2 id="binary-search">One.</h2>
+        <p>Two.<h3 class="related-title">More</h3></article>""",
+    "highlighted code": f"""<article><h1>Title</h1><pre><b><span class="comment">One.</span></pre>
+        <p><code>Two.<div class="comment">{NOISE}</div></article>""",
     "table": f"<table><tr><td>{MENU}<td class=x><h2>Title</h2><p>One.<p>Two.</table>",
     "scripts and hidden": f"""<script>let end = "</article>";</script><article><h1>Ti<b>tle</h1>
         <style>p {{}}</style><p>O<!-- {NOISE} -->ne<span hidden>{NOISE}</span>&#46;</i></p>
