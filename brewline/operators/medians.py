@@ -1,24 +1,32 @@
-"""Exact medians of integer measures, taken from counts per value instead of from the rows."""
+"""Exact medians of groups of any size, taken from counts per value instead of from the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brewline.operators.ordered import after, before, scan
+from brewline.session import materialize
 
-def with_median(histogram: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add each group's median of ``value``, averaging the middle two.
 
-    ``histogram`` has a row per group and distinct value with its ``count``, so a group is as
-    large as its range of values, however many rows it stands for.
+def medians(counted: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Each group's median of ``value``, averaging the middle two, and its total ``count``.
+
+    A row of ``counted`` stands for ``count`` rows, and its value is finite. A group with many
+    distinct values is sorted in slices, never in one task.
     """
-    group = Window.partitionBy(*keys)
-    so_far = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows, excess = F.sum("count"), F.col("_excess")
-    lower = F.min(F.when(excess >= 0, value)).over(group)
-    upper = F.min(F.when(excess > 0, value)).over(group)
+    count = F.col("count")
+    histogram = materialize(
+        counted.groupBy(*keys, value.alias("_value")).agg(F.sum(count).alias("count"))
+    )
+    sides = {"_below": before(F.sum, count), "_above": after(F.sum, count)}
+    below, above = map(F.zeroifnull, sides)
     return (
-        histogram.withColumn("_excess", 2 * rows.over(so_far) - rows.over(group))
-        .withColumn(name, lower / 2 + upper / 2)
-        .drop("_excess")
+        scan(histogram, keys, ["_value"], sides)
+        .where(F.abs(below - above) <= count)
+        .groupBy(*keys)
+        .agg(
+            (F.min("_value") / 2 + F.max("_value") / 2).alias(name),
+            F.max(below + count + above).alias("count"),
+        )
     )

@@ -4,13 +4,13 @@ import string
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewline.conventions import MILK_CODES
 from brewline.functions.numbers import finite, is_finite
 from brewline.operators.keyed import lookup, union_all
-from brewline.operators.medians import with_median
+from brewline.operators.medians import medians
 from brewline.schemas import (
     MEASURE_FIELDS,
     NUTRIENT_FIELDS,
@@ -140,17 +140,17 @@ def find_outliers(products: DataFrame, deviations: float = 6, min_peers: int = 5
     amounts = amounts.dropna(subset="amount")
     distance = F.abs(F.col("amount") - F.col("peer_median"))
 
-    histogram = amounts.groupBy(*group, "amount").count()
-    histogram = with_median(histogram, group, F.col("amount"), "peer_median")
-    histogram = with_median(histogram, group, distance, "peer_deviation")
-    far_values = (
-        histogram.withColumn("peers", F.sum("count").over(Window.partitionBy(*group)))
-        .where((F.col("peers") >= min_peers) & (F.col("peer_deviation") > 0))
-        .where(distance > deviations * F.col("peer_deviation"))
+    histogram = materialize(amounts.groupBy(*group, "amount").count())
+    centres = medians(histogram, group, F.col("amount"), "peer_median").drop("count")
+    centred = lookup(histogram, centres, group)
+    peers = materialize(
+        medians(centred, [*group, "peer_median"], distance, "peer_deviation").where(
+            (F.col("count") >= min_peers) & (F.col("peer_deviation") > 0)
+        )
     )
     return (
-        lookup(amounts, far_values, [*group, "amount"])
-        .where(F.col("peer_median").isNotNull())
+        lookup(amounts, peers, group)
+        .where(distance > deviations * F.col("peer_deviation"))
         .select("id", "field_name", "amount", "peer_median", "peer_deviation")
     )
 

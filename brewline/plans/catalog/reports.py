@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from brewline.conventions import CALORIE_THRESHOLD, MILK_CATEGORIES, MILK_CODES
 from brewline.functions.drinks import is_over, milk_category
-from brewline.operators.keyed import latest_per_key, top_per_key
-from brewline.operators.medians import with_median
+from brewline.operators.keyed import latest_per_key, lookup, top_per_key
+from brewline.operators.medians import medians
+from brewline.session import materialize
 from brewline.sources.dataset import PRODUCTS, read_table
 
 
@@ -101,7 +102,7 @@ def compare_milks(products: DataFrame, threshold: int = CALORIE_THRESHOLD) -> Da
     )
     swap = ["from_milk", "to_milk"]
     before, after, count = F.col("before"), F.col("after"), F.col("count")
-    changes = (
+    changes = materialize(
         products.dropna(subset=[*drink, "calories"])
         .groupBy(*drink)
         .agg(*latest)
@@ -114,7 +115,7 @@ def compare_milks(products: DataFrame, threshold: int = CALORIE_THRESHOLD) -> Da
         )
     )
     return (
-        with_median(changes, swap, F.col("change"), "median")
+        lookup(changes, medians(changes, swap, F.col("change"), "median").drop("count"), swap)
         .groupBy(*swap)
         .agg(
             F.sum(count).alias("swaps"),
