@@ -104,11 +104,14 @@ def parse_turns(formatted: Column) -> Column:
 def loss_texts(formatted: Column, loss_spans: Column) -> Column:
     """The original texts under the loss mask, in order."""
 
-    def under(span: Column) -> Column:
-        masked = F.substring(formatted.cast("binary"), span["start"] + 1, span["length"])
-        return unescape(masked.cast("string"))
+    def texts_in(encoded: Column) -> Column:
+        def under(span: Column) -> Column:
+            return unescape(F.substring(encoded, span["start"] + 1, span["length"]).cast("string"))
 
-    return F.transform(loss_spans, under)
+        return F.transform(loss_spans, under)
+
+    # As the only element of an array, the conversation is copied once instead of for every span.
+    return F.transform(F.array(formatted.cast("binary")), texts_in)[0]
 
 
 def _any_of(strings: Sequence[str]) -> str:

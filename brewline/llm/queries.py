@@ -16,7 +16,7 @@ from brewline.llm.exact_dedup import find_exact_copies
 from brewline.llm.extraction import extract_main_text
 from brewline.llm.packing import Tokenisation, list_pieces, pack_documents
 from brewline.llm.quality import fit_quality_model, score_quality
-from brewline.llm.reply_trees import format_best_branches, turns_as_messages
+from brewline.llm.reply_trees import format_conversations
 from brewline.llm.sharding import write_shards
 from brewline.llm.simhash import find_near_copies
 from brewline.llm.token_counts import UnigramVocabulary, count_tokens
@@ -29,7 +29,7 @@ SHARDS = 8
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format every conversation, and digest the turns and the loss mask read back from its text."""
-    formatted = format_best_branches(turns_as_messages(turns))
+    formatted = format_conversations(turns)
     read_back = formatted.select(
         F.col("tree_id").alias("conv_id"),
         parse_turns(F.col("formatted")).alias("turns"),

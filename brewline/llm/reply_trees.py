@@ -25,9 +25,7 @@ def turns_as_messages(turns: DataFrame) -> DataFrame:
     filled = turns.select(
         "conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text")
     )
-    # A text's beginning and its hash stand for it, so finding the links shuffles no whole text.
-    ties = ["role", F.left("text", F.lit(32)), F.xxhash64("text")]
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), *ties)
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     return filled.withColumn("message_id", F.row_number().over(in_order)).select(
         F.col("conv_id").alias("tree_id"),
         "message_id",
@@ -38,6 +36,13 @@ def turns_as_messages(turns: DataFrame) -> DataFrame:
     )
 
 
+def format_conversations(turns: DataFrame) -> DataFrame:
+    """``format_best_branches`` for ``turns_as_messages``, reading and shuffling the texts once."""
+    # Roles and texts decide what a message says, but not which messages there are.
+    blank = turns.withColumns({"role": F.lit(""), "text": F.lit("")})
+    return _format_paths(best_branches(turns_as_messages(blank)), turns_as_messages(turns))
+
+
 def format_best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     """Each tree's best ``per_tree`` root-to-leaf paths, one formatted conversation for each.
 
@@ -46,13 +51,7 @@ def format_best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     ignored, and no messages give no rows. A tree may have any size, but a chosen path becomes one
     text and so has to fit in a task's memory.
     """
-    message = ["tree_id", "message_id"]
-    content = F.max(F.struct(_score(), "parent_id", "role", "text")).alias("content")
-    paths = best_branches(messages, per_tree)
-    turns = lookup(paths, messages.groupBy(*message).agg(content), message).select(
-        *paths.columns, "content.role", "content.text"
-    )
-    return format_turns(turns, ["tree_id", "branch"], carried=["leaf_id", "branch_score"])
+    return _format_paths(best_branches(messages, per_tree), messages)
 
 
 def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
@@ -65,8 +64,7 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     """
     levels = _climb(messages)
     rooted = union_all(level.where(F.col("up").isNull()) for level in levels)
-    answered = _climbing(levels[0]).select(_key("up").alias("answered")).distinct()
-    leaves = rooted.join(answered, _key("message_id") == F.col("answered"), "left_anti").select(
+    leaves = _join_to_ups(rooted, levels[0], "left_anti").select(
         "tree_id",
         F.col("message_id").alias("leaf_id"),
         (F.col("total") / F.col("length")).alias("branch_score"),
@@ -91,6 +89,22 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     return paths.select(*branch, "position", "message_id")
 
 
+def _format_paths(paths: DataFrame, messages: DataFrame) -> DataFrame:
+    message = ["tree_id", "message_id"]
+    content = F.struct(_score(), "parent_id", "role", "text").alias("content")
+    step = F.struct("branch", "leaf_id", "branch_score", "position").alias("step")
+    # Unlike a join, a union keeps a partitioning by tree that both sides have. So messages that
+    # come partitioned that way stay where they are, and only their places on the paths travel.
+    steps = paths.select(*message, step).repartition("tree_id")
+    turns = (
+        union_all([messages.select(*message, content), steps])
+        .groupBy(*message)
+        .agg(F.max("content").alias("content"), F.collect_list("step").alias("steps"))
+        .select("tree_id", F.inline("steps"), "content.role", "content.text")
+    )
+    return format_turns(turns, ["tree_id", "branch"], carried=["leaf_id", "branch_score"])
+
+
 def _climb(messages: DataFrame) -> list[DataFrame]:
     """Level k holds the ``length`` and score ``total`` of up to 2^k messages towards the root.
 
@@ -107,7 +121,9 @@ def _climb(messages: DataFrame) -> list[DataFrame]:
     while (climbing := _climbing(levels[-1]).count()) not in (0, climbing_before):
         climbing_before = climbing
         arrived = [level.where(F.col("up").isNull()) for level in levels[:-1]]
-        above = union_all([*arrived, levels[-1]]).select(
+        # Once only a few long threads still climb, all other messages stay out of the shuffle.
+        reached = [_join_to_ups(each, levels[-1], "left_semi") for each in arrived]
+        above = union_all([*reached, levels[-1]]).select(
             "tree_id",
             F.col("message_id").alias("up"),
             F.struct("total", "up", "length").alias("above"),
@@ -127,6 +143,11 @@ def _climbing(level: DataFrame) -> DataFrame:
     return level.where(F.col("up").isNotNull())
 
 
+def _join_to_ups(messages: DataFrame, level: DataFrame, how: str) -> DataFrame:
+    ups = _climbing(level).select(_key("up").alias("ancestor")).distinct()
+    return messages.join(ups, _key("message_id") == F.col("ancestor"), how)
+
+
 def _key(message_id: str) -> Column:
     return F.struct("tree_id", F.col(message_id).alias("message_id"))
 

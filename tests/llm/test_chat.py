@@ -41,6 +41,15 @@ def test_stored_conversations_are_read_back_unchanged(spark, small_dir):
     assert not [step for step in ("Python", "Arrow", "Pandas") if step in physical_plan(result)]
 
 
+def test_texts_stay_where_their_turns_were_numbered(spark):
+    # Made-up turns.
+    turns = [(conv, turn, "user", f"{conv} {turn}") for conv in range(50) for turn in range(2)]
+    result = digests(frame(spark, turns, SCHEMAS["conversations"]))
+    plan = physical_plan(result)
+    assert "Exchange" not in plan[: plan.index("Union")]
+    assert_same_rows(result, expected_digests(turns))
+
+
 def test_odd_turns_all_appear_in_a_defined_order(spark):
     # Made-up turns with nulls, gaps, ties, a repeated row, a very long text and a long thread.
     turns = [
