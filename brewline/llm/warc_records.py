@@ -1,5 +1,6 @@
 """WARC 1.1 records as bytes, and the files that tasks keep them in."""
 
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -10,6 +11,10 @@ from pyarrow import fs
 
 RECORD_END = b"\r\n\r\n"
 
+# Some servers end the lines of an HTTP head without a carriage return.
+_HTTP_HEAD_END = re.compile(rb"\n\r?\n")
+_CONTENT_LENGTH = re.compile(r"[0-9]{1,20}")
+
 _COPY_BYTES = 1 << 20
 _MAX_HEAD_BYTES = 16 << 20
 
@@ -52,8 +57,8 @@ def read_head(stream: BinaryIO) -> Head | None:
         elif ":" in text:
             name = text[: text.index(":")].lower()
             fields[name] = text.partition(":")[2].strip()
-    if not fields.get("content-length", "").isdecimal():
-        raise DamagedArchive("A record has no Content-Length.")
+    if not _CONTENT_LENGTH.fullmatch(fields.get("content-length", "")):
+        raise DamagedArchive("A record has no valid Content-Length.")
     return Head(bytes(raw), fields)
 
 
@@ -69,8 +74,10 @@ def read_block(stream: BinaryIO, head: Head) -> Iterator[bytes]:
 
 def payload_of(head: Head, block: bytes) -> bytes:
     """An HTTP message's body as it was sent, or any other block as a whole."""
-    is_http = head.fields.get("content-type", "").lower().startswith("application/http")
-    return block.partition(b"\r\n\r\n")[2] if is_http else block
+    if not head.fields.get("content-type", "").lower().startswith("application/http"):
+        return block
+    head_end = _HTTP_HEAD_END.search(block)
+    return block[head_end.end() :] if head_end else b""
 
 
 class ArchiveFolder:
