@@ -65,8 +65,10 @@ class _Element:
     in_article: bool = False
     is_site_header: bool = False
     is_article_header: bool = False
+    after_title: bool = False
     clutter: bool = False
     suspect: bool = False
+    doubtful: bool = False
 
     # Sums over the element and its descendants, without those that are clutter.
     chars: int = 0
@@ -87,6 +89,7 @@ class PageOutline(HTMLParser):
         body = _Element("body", path=ROOT_PATH)
         self._elements, self._open, self._open_blocks = [body], [body], [body]
         self._open_tags = Counter()
+        self._after_title = False
         # Runs of text with their element. None ends a block.
         self._runs: list[tuple[_Element, str] | None] = []
         self.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
@@ -128,6 +131,8 @@ class PageOutline(HTMLParser):
                 self.handle_endtag(ended)
         if tag not in _VOID:
             element = _child_of(self._open[-1], tag, {name: value or "" for name, value in attrs})
+            element.after_title = self._after_title
+            self._after_title |= tag == "h1" and element.in_article and not element.doubtful
             self._elements.append(element)
             self._open.append(element)
             self._open_tags[tag] += 1
@@ -222,6 +227,8 @@ def _child_of(parent: _Element, tag: str, attributes: dict[str, str]) -> _Elemen
         mains=int(tag == "main"),
         headings=int(tag in _HEADINGS),
     )
+    may_be_clutter = element.clutter or (element.suspect and not element.is_article_header)
+    element.doubtful = parent.doubtful or may_be_clutter
     # Deeper containers go by their ancestor's path, which keeps paths short on any page.
     if tag in _CONTAINERS and parent.depth < _DEEPEST_PATH:
         label = (attributes.get("class") or attributes.get("id", "")).lower()
@@ -241,12 +248,13 @@ def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
 def _proves_clutter(element: _Element) -> bool:
     """A suspect name or a mere list of links is clutter, unless it holds the title or ``main``.
 
-    In an article's own header, a heading of any level is the title.
+    In an article's own header, a heading of any level is the title. Elsewhere, none is that comes
+    after an article's undoubted title.
     """
     mostly_links = element.links >= 3 and element.link_chars > 4 * element.chars
     is_menu = mostly_links and element.tag in ("div", "ol", "section", "td", "ul")
     if element.is_article_header:
         holds_title = element.headings
     else:
-        holds_title = element.title_chars and not element.is_site_header
+        holds_title = element.title_chars and not (element.is_site_header or element.after_title)
     return (element.suspect or is_menu) and not (holds_title or element.mains)

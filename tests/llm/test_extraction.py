@@ -37,6 +37,10 @@ LAYOUTS = {
         <p>Two.<h3 class="related-title">More</h3></article>""",
     "highlighted code": f"""<article><h1>Title</h1><pre><b><span class="comment">One.</span></pre>
         <p><code>Two.<div class="comment">{NOISE}</div></article>""",
+    "comments with an h1": f"""<article><h1>Title</h1><p>One.<p>Two.<section class="comments">
+        <h1>Replies</h1><p>{NOISE}</section></article><div id="sidebar"><h1>Us</h1>{NOISE}</div>""",
+    "teaser before the article": f"""<aside><article><h1>Teaser</h1>{NOISE}</article></aside>
+        <div class="content-sidebar-wrap"><div><h1>Title</h1><p>One.<p>Two.</div></div>""",
     "table": f"<table><tr><td>{MENU}<td class=x><h2>Title</h2><p>One.<p>Two.</table>",
     "scripts and hidden": f"""<script>let end = "</article>";</script><article><h1>Ti<b>tle</h1>
         <style>p {{}}</style><p>O<!-- {NOISE} -->ne<span hidden>{NOISE}</span>&#46;</i></p>
