@@ -6,7 +6,8 @@ there may be substitutions, and each mask hashes two groups and ignores the rest
 substitutions fall, two groups are free of them, so one mask gives both windows the same hash.
 
 The hashes of both sides are joined, and the windows around each hit are compared token by token. A
-Bloom filter of bounded size keeps almost all training hashes that can't hit out of the shuffle.
+Bloom filter of bounded size keeps almost all training hashes that can't hit out of the shuffle, and
+only distinct windows are joined: a passage is verified once, however many texts share it.
 
 Tokens are runs of letters and digits, or single characters of scripts that don't use spaces. Case,
 Unicode form, punctuation and line breaks make no difference.
@@ -63,22 +64,23 @@ def find_contamination(
     """Check every document against the ``item_id`` and ``text`` rows of ``benchmark``.
 
     Gives ``doc_id``, ``contaminated``, the number of ``overlap_tokens`` and their ``spans``. A span
-    has its ``start`` and ``end`` in tokens from 0, and the least ``item_id`` that it overlaps. Rows
-    that share an id, or have none, share their spans. An empty benchmark contaminates nothing, and
-    null or empty texts on either side overlap nothing. Long texts are searched whole, other columns
-    are ignored, and no documents give no rows.
+    has its ``start`` and ``end`` in tokens from 0, and the least ``item_id`` that it overlaps. Each
+    row is judged by its own text, even if its id is null or repeated. An empty benchmark
+    contaminates nothing, and null or empty texts on either side overlap nothing. Long texts are
+    searched whole, other columns are ignored, and no documents give no rows.
     """
+    identified = with_row_ids(documents)
     span = F.struct("start", "end", "item_id")
     found = (
-        _merged(_overlapping_windows(documents, benchmark, overlap))
+        _merged(_overlapping_windows(identified, benchmark, overlap))
         .groupBy("doc_id")
         .agg(
             F.sum(F.col("end") - F.col("start")).alias("overlap_tokens"),
             F.sort_array(F.collect_list(span)).alias("spans"),
         )
     )
-    return lookup(documents.select("doc_id"), found, ["doc_id"]).select(
-        "doc_id",
+    return lookup(identified.select("doc_id"), found, ["doc_id"]).select(
+        "doc_id.doc_id",
         F.col("spans").isNotNull().alias("contaminated"),
         F.zeroifnull("overlap_tokens").alias("overlap_tokens"),
         F.coalesce("spans", F.array()).alias("spans"),
@@ -95,11 +97,11 @@ def drop_contaminated(
 
 def _overlapping_windows(documents: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """The verified hits: ``doc_id``, ``start``, ``end`` and ``item_id``."""
-    # A window that many items share, such as an instruction, is joined once.
     tested = materialize(
-        _item_seeds(benchmark, overlap)
-        .groupBy("seed", F.col("tokens").alias("item_tokens"))
+        _item_windows(benchmark, overlap)
+        .groupBy("seeds", F.col("tokens").alias("item_tokens"))
         .agg(F.min("doc_id").alias("item_id"))
+        .select(F.explode("seeds").alias("seed"), "item_tokens", "item_id")
     )
     seeds_by_length = dict(tested.groupBy(F.size("item_tokens")).count().collect())
     bloom_filter = _bloom_filter(tested, sum(seeds_by_length.values()))
@@ -110,11 +112,20 @@ def _overlapping_windows(documents: DataFrame, benchmark: DataFrame, overlap: Ov
         (~F.get("tokens", place).eqNullSafe(F.get("item_tokens", place))).cast("int")
         for place in range(overlap.window)
     )
-    return (
-        _training_seeds(documents, tolerances, bloom_filter)
+    candidates = materialize(_training_windows(documents, tolerances, bloom_filter))
+    verified = (
+        candidates.select("tokens", "seeds")
+        .distinct()
+        .select("tokens", F.explode("seeds").alias("seed"))
         .join(tested, "seed")
         .where(substituted * overlap.window <= length * overlap.substitutions)
-        .select("doc_id", "start", (F.col("start") + length).alias("end"), "item_id")
+        .groupBy("tokens", length.alias("length"))
+        .agg(F.min("item_id").alias("item_id"))
+    )
+    return (
+        lookup(candidates, verified, ["tokens"])
+        .where(F.col("length").isNotNull())
+        .select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"), "item_id")
     )
 
 
@@ -135,41 +146,40 @@ def _merged(windows: DataFrame) -> DataFrame:
     )
 
 
-def _item_seeds(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    def seed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """Every window of every item, with the seeds of all masks."""
+
+    def window_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes(_token_hashes)
         for batch in text_slices(batches, "text"):
-            texts = _Tokenised(batch, codes)
-            sizes = np.diff(texts.bounds)
-            window_at = np.repeat(np.minimum(sizes, overlap.window), sizes)
-            for length in range(overlap.shortest_item, overlap.window + 1):
-                if len(starts := np.flatnonzero(window_at == length)):
-                    for seeds in texts.seeds(length, overlap.substitutions_in(length)):
-                        yield texts.windows(starts, length, seeds)
+            sizes = np.minimum(np.diff(_Tokenised(batch, codes).bounds), overlap.window)
+            for length in np.unique(sizes[sizes >= overlap.shortest_item]).tolist():
+                texts = _Tokenised(batch.filter(sizes == length), codes)
+                yield texts.windows(length, overlap.substitutions_in(length))
 
     items = id_and_text(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
-    return items.mapInArrow(seed_batches, _seed_schema(items))
+    return items.mapInArrow(window_batches, _window_schema(items))
 
 
-def _training_seeds(
+def _training_windows(
     documents: DataFrame, tolerances: Mapping[int, int], bloom_filter: np.ndarray
 ) -> DataFrame:
+    """The windows of the documents that may hit, with the seeds that may."""
     spark = documents.sparkSession
     word_codes = once_per_worker(spark, lambda: WordCodes(_token_hashes))
     shipped_filter = spark.sparkContext.broadcast(bloom_filter)
 
-    def seed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def window_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             texts = _Tokenised(batch, word_codes())
             for length, substitutions in tolerances.items():
-                for seeds in texts.seeds(length, substitutions):
-                    yield texts.windows(_passing(shipped_filter.value, seeds), length, seeds)
+                yield texts.windows(length, substitutions, shipped_filter.value)
 
-    return id_and_text(documents).mapInArrow(seed_batches, _seed_schema(documents))
+    return id_and_text(documents).mapInArrow(window_batches, _window_schema(documents))
 
 
-def _seed_schema(texts: DataFrame) -> str:
-    return f"{id_field(texts)}, start bigint, seed bigint, tokens array<int>"
+def _window_schema(texts: DataFrame) -> str:
+    return f"{id_field(texts)}, start bigint, seeds array<bigint>, tokens array<int>"
 
 
 class _Tokenised:
@@ -179,7 +189,30 @@ class _Tokenised:
         self._ids = batch["doc_id"]
         self._tokens, self.bounds = codes.of(pc.ascii_split_whitespace(batch["text"]))
 
-    def seeds(self, length: int, substitutions: int) -> Iterator[np.ndarray]:
+    def windows(
+        self, length: int, substitutions: int, bloom_filter: np.ndarray | None = None
+    ) -> pa.RecordBatch:
+        """A row per window within one text that has seeds, of those that pass any filter given."""
+        passed = []
+        for seeds in self._seeds(length, substitutions):
+            kept = np.arange(len(seeds)) if bloom_filter is None else _passing(bloom_filter, seeds)
+            passed.append((kept, seeds[kept].view(np.int64)))
+        places, seeds = map(np.concatenate, zip(*passed))
+        starts, counts = np.unique(places, return_counts=True)
+        seed_bounds = np.append(0, np.cumsum(counts)).astype(np.int32)
+
+        rows = np.searchsorted(self.bounds, starts, side="right") - 1
+        tokens = self._tokens[starts[:, None] + np.arange(length)].view(np.int32).ravel()
+        token_bounds = np.arange(len(starts) + 1, dtype=np.int32) * length
+        windows = {
+            "doc_id": self._ids.take(rows),
+            "start": starts - self.bounds[rows],
+            "seeds": pa.ListArray.from_arrays(seed_bounds, seeds[places.argsort(kind="stable")]),
+            "tokens": pa.ListArray.from_arrays(token_bounds, tokens),
+        }
+        return pa.record_batch(windows).filter(starts + length <= self.bounds[rows + 1])
+
+    def _seeds(self, length: int, substitutions: int) -> Iterator[np.ndarray]:
         """For each mask, the hash of the window that starts at each token."""
         tokens = self._tokens.astype(np.uint64)
         count = max(len(tokens) - length + 1, 0)
@@ -189,22 +222,6 @@ class _Tokenised:
             groups[place % len(groups)] += tokens[place : place + count] * weight
         return (one + other for one, other in combinations(groups, 2))
 
-    def windows(self, starts: np.ndarray, length: int, seeds: np.ndarray) -> pa.RecordBatch:
-        """A row for each of the windows at ``starts`` that lies within one text."""
-        rows = np.searchsorted(self.bounds, starts, side="right") - 1
-        within = starts + length <= self.bounds[rows + 1]
-        rows, starts = rows[within], starts[within]
-        tokens = self._tokens[starts[:, None] + np.arange(length)].view(np.int32).ravel()
-        token_bounds = np.arange(len(starts) + 1, dtype=np.int32) * length
-        return pa.record_batch(
-            {
-                "doc_id": self._ids.take(rows),
-                "start": starts - self.bounds[rows],
-                "seed": seeds[starts].view(np.int64),
-                "tokens": pa.ListArray.from_arrays(token_bounds, tokens),
-            }
-        )
-
 
 def _token_hashes(words: list[str]) -> list[list[int]]:
     return [[xxhash.xxh32_intdigest(token.encode()) for token in _tokens(word)] for word in words]

@@ -86,8 +86,17 @@ def test_odd_rows_are_judged_one_by_one(spark):
     staying = drop_contaminated(given, items)
     assert staying.columns == given.columns
     assert_same_rows(staying.select("doc_id", "text"), ODD_DOCUMENTS)
-    by_id = [(doc_id, 20 * (doc_id in (5, None, 11))) for doc_id, _ in ODD_DOCUMENTS + leaks]
-    assert_same_rows(find_contamination(given, items).select("doc_id", "overlap_tokens"), by_id)
+    expected = [(doc_id, 0) for doc_id, _ in ODD_DOCUMENTS] + [(doc_id, 20) for doc_id, _ in leaks]
+    assert_same_rows(find_contamination(given, items).select("doc_id", "overlap_tokens"), expected)
+
+
+def test_a_template_that_many_items_and_documents_share_is_found_in_all_of_them(spark):
+    # Joined copy by copy, these would be more than a billion pairs.
+    template, copies = prose(12, "template"), 20_000
+    items = benchmark(spark, [(n, f"{template} answer{n}") for n in range(copies)])
+    given = documents(spark, [(n, f"{template} unknown") for n in range(copies)])
+    (row,) = find_contamination(given, items).groupBy("spans").count().collect()
+    assert tuple(row) == ([(0, 13, 0)], copies)
 
 
 def test_empty_tables_contaminate_nothing(spark):
