@@ -1,7 +1,8 @@
 """Counting the tokens of a unigram tokenizer without producing them.
 
 An Aho-Corasick automaton lists the vocabulary pieces in a word, and a Viterbi pass carries only the
-best score and its number of pieces to each position: no lattice, no back pointers and no ids.
+best score and its number of pieces to each position: no lattice, no back pointers and no ids. It
+looks back no further than the longest piece, so its state stays small in a text without spaces.
 
 The rules are those of the ``Unigram`` model of the ``tokenizers`` library behind its ``Metaspace``
 pre-tokenizer, and the counts equal that tokenizer's. Texts are counted as they are, so apply a
@@ -10,6 +11,7 @@ tokenizer's normaliser, if it has one, beforehand.
 
 import heapq
 import math
+from collections import deque
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from operator import itemgetter
@@ -89,6 +91,7 @@ class _PieceCounter:
         self._byte_fallback = byte_fallback
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         self._characters = {piece for piece in scores if len(piece) == 1}
+        self._longest = max(map(len, scores))
         self._pieces = ahocorasick.Automaton()
         for piece, score in scores.items():
             self._pieces.add_word(piece, (len(piece), score, True))
@@ -105,22 +108,24 @@ class _PieceCounter:
         if not self._characters.issuperset(word):
             matches = heapq.merge(matches, self._unknown_characters(word), key=itemgetter(0))
 
-        # Both lists are indexed by a prefix's last character, which puts the empty prefix at -1.
-        best = [-math.inf] * len(word) + [0.0]
-        tokens = [0] * len(best)
-        last_unknown = None
+        # Some match ends at every character, so the prefix before a piece is at minus its length.
+        scores, counts = deque([0.0], self._longest), deque([0], self._longest)
+        place, best, tokens, last_unknown = 0, -math.inf, 0, None
         for last, (length, score, known) in matches:
-            before = last - length
-            if (total := best[before] + score) > best[last]:
-                best[last] = total
+            if last != place:
+                scores.append(best)
+                counts.append(tokens)
+                place, best = last, -math.inf
+            if (total := scores[-length] + score) > best:
+                best = total
                 if known:
-                    tokens[last] = tokens[before] + 1
+                    tokens = counts[-length] + 1
                 elif self._byte_fallback:
-                    tokens[last] = tokens[before] + len(word[last].encode())
+                    tokens = counts[-1] + len(word[last].encode())
                 else:
-                    tokens[last] = tokens[before] + (before != last_unknown)
+                    tokens = counts[-1] + (last - 1 != last_unknown)
                     last_unknown = last
-        return tokens[len(word) - 1]
+        return tokens
 
     def _unknown_characters(self, word: str) -> Iterator[tuple[int, tuple[int, float, bool]]]:
         for place, character in enumerate(word):
