@@ -54,8 +54,26 @@ def without_rows(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     The ids are stored first, so that Spark leaves the texts in place if the ids prove few.
     """
     ids = materialize(dropped.select("doc_id"))
-    rows = documents.select(_row_id().alias("doc_id"), F.struct("*").alias("row"))
-    return rows.join(ids, "doc_id", "left_anti").select("row.*")
+    return _by_row_id(documents).join(ids, "doc_id", "left_anti").select("row.*")
+
+
+def without_repeats(documents: DataFrame, row_ids: DataFrame) -> DataFrame:
+    """``documents`` with one row for each id and text; their other columns decide which.
+
+    ``row_ids`` has their ``doc_id`` from ``with_row_ids``, so repeats are found without the texts.
+    """
+    counts = row_ids.groupBy("doc_id").count()
+    repeated = materialize(counts.where(F.col("count") > 1).select("doc_id"))
+    if repeated.isEmpty():
+        return documents
+    rows = _by_row_id(documents)
+    repeats = rows.join(repeated, "doc_id", "left_semi")
+    chosen = repeats.groupBy("doc_id").agg(F.min_by("row", F.to_json("row")))
+    return rows.join(repeated, "doc_id", "left_anti").union(chosen).select("row.*")
+
+
+def _by_row_id(documents: DataFrame) -> DataFrame:
+    return documents.select(_row_id().alias("doc_id"), F.struct("*").alias("row"))
 
 
 def _row_id() -> Column:

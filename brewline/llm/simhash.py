@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewline.llm.batches import id_field
-from brewline.llm.corpus import id_and_bytes, with_row_ids, without_rows
+from brewline.llm.corpus import id_and_bytes, with_row_ids, without_repeats, without_rows
 from brewline.operators.graphs import connected_groups
 from brewline.operators.keyed import lookup, union_all
 from brewline.session import materialize
@@ -63,9 +63,10 @@ def find_near_copies(
 def drop_near_copies(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """The row with the least id of each component. Rows that repeat its id and text stay too."""
+    """Exactly one row of each component: that with the least id, once even if it is repeated."""
     found = find_near_copies(with_row_ids(documents), shingle_words, max_distance)
-    return without_rows(documents, found.where(F.col("doc_id") != F.col("component_id")))
+    stays = F.col("doc_id") == F.col("component_id")
+    return without_repeats(without_rows(documents, found.where(~stays)), found.where(stays))
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:

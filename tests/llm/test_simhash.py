@@ -82,6 +82,14 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(staying.select("doc_id", "text"), [copies[2], *others])
 
 
+def test_a_repeated_row_stays_once(spark):
+    text, other = prose(50, "repeated"), prose(50, "other")
+    staying = [(1, text, "a"), (None, None, "a"), (3, other, "c")]
+    repeats = [(1, text, "b"), (1, text, "a"), (2, text, "a"), (None, None, "a")] * 2
+    given = frame(spark, repeats + staying, "doc_id bigint, text string, source string")
+    assert_same_rows(drop_near_copies(with_clashing_columns(given)).select(given.columns), staying)
+
+
 def test_an_impossible_distance_is_refused(spark):
     with pytest.raises(ValueError):
         find_near_copies(documents(spark, []), max_distance=64)
