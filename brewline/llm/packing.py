@@ -1,7 +1,7 @@
 """Packing documents into training sequences of several context sizes.
 
 A seeded hash deals the documents into pools of a few megabytes, which also mixes their sources.
-That is the only shuffle: a task tokenises a pool, plans its sequences and fills them with ids.
+The texts move no further: a task tokenises a pool, plans its sequences and fills them with ids.
 
 Within a pool a document goes to the shortest tier that holds it. The tiers are packed from the
 longest down, and the gaps in a tier's windows are filled from the shorter ones. Last, each tier's
@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from brewline.llm.batches import WordCodes, id_field, once_per_worker, text_slices
-from brewline.llm.corpus import id_and_text, or_empty
+from brewline.llm.corpus import id_and_text
+from brewline.llm.draws import draw_keys
 
 # Takes texts, and gives their ids end to end with the bounds of each text's share.
 _Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -77,8 +78,9 @@ def pack_documents(
     in windows of one size; a pool's last step of each size may have fewer.
 
     Every token is in exactly one piece. A null or empty text is just the end id, a long one spans
-    several sequences, and a repeated row is packed again. Other columns are ignored, and no
-    documents give no sequences. The result doesn't depend on how the input is partitioned.
+    several sequences, and the repeats of a row are packed again, scattered like any other rows.
+    Other columns are ignored, and no documents give no sequences. The result doesn't depend on how
+    the input is partitioned.
     """
     tiers = sorted(set(tiers))
     if not tiers or tiers[0] < 1 or step_tokens < tiers[-1]:
@@ -100,15 +102,14 @@ def pack_documents(
                     if steps := balance_steps(sequences, step_tokens // window):
                         yield tokenised.filled(steps, window, sequence_ids, step_ids)
 
-    size = F.octet_length(or_empty("text")).cast("bigint") + 1
-    pools = (documents.agg(F.sum(size)).first()[0] or 0) // pool_bytes + 1
+    draws = draw_keys(id_and_text(documents), seed)
+    end_ids, text_bytes = draws.totals()
+    pools = (text_bytes + end_ids) // pool_bytes + 1
     piece = ", ".join([id_field(documents), *(f"{name} bigint" for name in _PIECE_NUMBERS)])
     return (
-        id_and_text(documents)
-        .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
-        .withColumn("pool", F.pmod("draw", F.lit(pools)))
+        draws.rows.select("row.*", "key", F.pmod("key", F.lit(pools)).alias("pool"))
         .repartition("pool")
-        .sortWithinPartitions("pool", "draw", "doc_id")
+        .sortWithinPartitions("pool", "key", "doc_id")
         .mapInArrow(
             pack_pools,
             "sequence_id bigint, step_id bigint, window int, "
@@ -225,7 +226,7 @@ class _Tokenised:
 def _loads(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Each pool's number and its rows, in one batch.
 
-    A pool that repeats of one row have swollen beyond ``limit`` bytes comes in several.
+    A pool that very long texts have swollen beyond ``limit`` bytes comes in several.
     """
 
     def parts() -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:

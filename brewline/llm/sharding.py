@@ -8,9 +8,8 @@ a uniform permutation of the corpus, which is cut into shards of equally many ro
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brewline.llm.corpus import or_empty
+from brewline.llm.draws import draw_keys
 from brewline.operators.ordered import before, scan
-from brewline.session import materialize
 
 _ROW_OVERHEAD_BYTES = 128
 
@@ -42,22 +41,21 @@ def shuffle_into_shards(
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    key = F.xxhash64(F.lit(seed), "doc_id", "text").alias("key")
-    rows, sizes = _with_distinct_keys(documents.select(key, F.struct("*").alias("row")))
-    total_rows, total_bytes = sizes.agg(F.count("*"), F.sum("size")).first()
-    buckets = (total_bytes or 0) // bucket_bytes + 1
+    draws = draw_keys(documents, seed)
+    total_rows, text_bytes = draws.totals()
+    buckets = (text_bytes + total_rows * _ROW_OVERHEAD_BYTES) // bucket_bytes + 1
     bucket = F.pmod("key", F.lit(buckets)).cast("int").alias("bucket")
 
     # Each bucket also receives one row that says how many rows the buckets before it hold.
     starts = scan(
-        sizes.groupBy(bucket).count(),
+        draws.sizes.groupBy(bucket).count(),
         keys=[],
         order=["bucket"],
         folds={"start": before(F.sum, F.col("count"))},
         outline=documents.sparkSession.range(buckets).toDF("key").select(bucket),
     )
     scattered = (
-        rows.select(bucket, F.struct("key", "row").alias("entry"))
+        draws.rows.select(bucket, F.struct("key", "row").alias("entry"))
         .unionByName(starts.select("bucket", "start"), allowMissingColumns=True)
         .repartitionById(buckets, "bucket")
     )
@@ -80,28 +78,6 @@ def shuffle_into_shards(
     )
 
 
-def _with_distinct_keys(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each ``row`` with a ``key`` of its own, and the stored ``size`` that goes with each key.
-
-    Rows that share a key are numbered, in slices if they are many, and hash their number into it.
-    Only rows that are equal in every column are numbered by where they happen to be stored.
-    """
-    size = (F.octet_length(or_empty("row.text")).cast("bigint") + _ROW_OVERHEAD_BYTES).alias("size")
-    sizes = materialize(rows.select("key", size))
-    shared = materialize(sizes.groupBy("key").count().where(F.col("count") > 1).select("key"))
-    if shared.isEmpty():
-        return rows, sizes
-
-    order = {"content": F.xxhash64(F.to_json("row")), "place": F.monotonically_increasing_id()}
-    repeats = materialize(rows.join(shared, "key", "left_semi").withColumns(order))
-    numbered = scan(repeats, ["key"], list(order), {"earlier": before(F.sum, F.lit(1))})
-    apart = materialize(numbered.select(F.xxhash64("key", "earlier").alias("key"), "row"))
-    return (
-        rows.join(shared, "key", "left_anti").union(apart),
-        sizes.join(shared, "key", "left_anti").union(apart.select("key", size)),
-    )
-
-
 def _compare_entries(left: Column, right: Column) -> Column:
     """By key, and the rare equal keys by the rows' JSON, which every column type has."""
     one, other = F.to_json(left), F.to_json(right)

@@ -90,6 +90,17 @@ def test_partitioning_changes_nothing(spark):
     assert_same_rows(one, rows_of(other))
 
 
+def test_the_repeats_of_a_row_are_scattered_over_all_pools(spark):
+    given = documents(spark, [(None, "the same row again")] * 4_000)
+    one, other = (
+        list_pieces(pack_documents(rows, word_tokens(), pool_bytes=10_000))
+        for rows in (given.coalesce(1), given.repartition(7))
+    )
+    assert_same_rows(one, rows_of(other))
+    pools = Counter(piece.sequence_id >> 32 for piece in one.where("start = 0").collect())
+    assert pools.total() == 4_000 and len(pools) == 8 and max(pools.values()) < 600
+
+
 def test_no_documents_give_no_sequences(spark):
     assert pack_documents(documents(spark, []), word_tokens()).count() == 0
 
