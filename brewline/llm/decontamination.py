@@ -8,11 +8,14 @@ substitutions fall, two groups are free of them, so one mask gives both windows
 The hashes of both sides are joined, and the windows around each hit are compared token by token. A
 Bloom filter of bounded size keeps almost all training hashes that can't hit out of the shuffle, and
 only distinct windows are joined: a passage is verified once, however many texts share it.
+Where a template gives many different windows one hash, finer masks tell them apart first.
 
 Tokens are runs of letters and digits, or single characters of scripts that don't use spaces. Case,
 Unicode form, punctuation and line breaks make no difference.
 """
 
+import json
+import math
 import unicodedata
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -23,7 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brewline.llm.batches import WordCodes, id_field, once_per_worker, text_slices
@@ -113,11 +116,9 @@ def _overlapping_windows(documents: DataFrame, benchmark: DataFrame, overlap: Ov
         for place in range(overlap.window)
     )
     candidates = materialize(_training_windows(documents, tolerances, bloom_filter))
+    distinct = candidates.select("tokens", "seeds").distinct()
     verified = (
-        candidates.select("tokens", "seeds")
-        .distinct()
-        .select("tokens", F.explode("seeds").alias("seed"))
-        .join(tested, "seed")
+        _hits(distinct.select(F.explode("seeds").alias("seed"), "tokens"), tested, tolerances)
         .where(substituted * overlap.window <= length * overlap.substitutions)
         .groupBy("tokens", length.alias("length"))
         .agg(F.min("item_id").alias("item_id"))
@@ -129,6 +130,38 @@ def _overlapping_windows(documents: DataFrame, benchmark: DataFrame, overlap: Ov
     )
 
 
+def _hits(trained: DataFrame, tested: DataFrame, tolerances: Mapping[int, int]) -> DataFrame:
+    """Join both sides on ``seed``, so that a training window meets a bounded number of others.
+
+    A seed is crowded if more item windows share it than there are ways to place the substitutions.
+    Its windows are then hashed once for each of those ways, ignoring just these positions. Windows
+    with such a hash in common do overlap, so one item window can stand for all of them.
+    """
+    longest = max(tolerances, default=0)
+    ways = [math.comb(length, tolerances.get(length, 0)) for length in range(longest + 1)]
+    sizes = tested.groupBy("seed", F.size("item_tokens").alias("length")).count()
+    crowded = materialize(sizes.where(F.col("count") > F.get(F.lit(ways), "length")))
+    lengths = [row.length for row in crowded.select("length").distinct().collect()]
+    if not lengths:
+        return trained.join(tested, "seed")
+
+    ignored = {length: list(combinations(range(length), tolerances[length])) for length in lengths}
+    masks = F.from_json(F.lit(json.dumps(ignored)), "map<string,array<array<int>>>")
+
+    def refined(windows: DataFrame, tokens: str) -> DataFrame:
+        def hashed(mask: Column) -> Column:
+            return F.xxhash64(mask, F.filter(tokens, lambda _, at: ~F.array_contains(mask, at)))
+
+        seeds = F.transform(masks[F.size(tokens).cast("string")], hashed)
+        in_crowd = windows.join(crowded, "seed", "left_semi").drop("seed").distinct()
+        return in_crowd.withColumn("seed", F.explode(seeds))
+
+    least = [F.min(name).alias(name) for name in ("item_tokens", "item_id")]
+    representatives = refined(tested, "item_tokens").groupBy("seed").agg(*least)
+    uncrowded = trained.join(tested.join(crowded, "seed", "left_anti"), "seed")
+    return uncrowded.unionByName(refined(trained, "tokens").join(representatives, "seed"))
+
+
 def _merged(windows: DataFrame) -> DataFrame:
     """Join each document's windows that overlap or touch into spans."""
     distinct = windows.groupBy("doc_id", "start", "end").agg(F.min("item_id").alias("item_id"))

@@ -91,14 +91,35 @@ def test_odd_rows_are_judged_one_by_one(spark):
 
 
 def test_a_template_that_many_items_and_documents_share_is_found_in_all_of_them(spark):
-    # Joined copy by copy, these would be more than a billion pairs.
+    # Half of the documents are copies. Joined window by window, they'd give over a billion pairs.
     template, copies = prose(12, "template"), 20_000
     items = benchmark(spark, [(n, f"{template} answer{n}") for n in range(copies)])
-    given = documents(spark, [(n, f"{template} unknown") for n in range(copies)])
+    given = documents(spark, [(n, f"{template} other{n * (n % 2)}") for n in range(copies)])
     (row,) = find_contamination(given, items).groupBy("spans").count().collect()
     assert tuple(row) == ([(0, 13, 0)], copies)
 
 
+def test_crowded_seeds_give_the_items_of_comparing_all_windows(spark):
+    chance = random.Random(5)
+
+    def filled(blanks):
+        return [f"v{chance.randrange(12)}" if at in blanks else f"w{at}" for at in range(13)]
+
+    def least_item(text):
+        differences = (sum(a != b for a, b in zip(text, item)) for item in items)
+        return next((n for n, count in enumerate(differences) if count <= 2), None)
+
+    items = [filled({0, 1, 4, 5}) for _ in range(300)]
+    texts = [filled({0, 1, 4, 5, *chance.sample(range(13), n % 4)}) for n in range(400)]
+    expected = list(enumerate(map(least_item, texts)))
+    assert 50 < sum(item is None for _, item in expected) < 350
+    found = find_contamination(
+        documents(spark, enumerate(map(" ".join, texts))),
+        benchmark(spark, enumerate(map(" ".join, items))),
+    )
+    assert_same_rows(found.selectExpr("doc_id", "get(spans, 0).item_id"), expected)
+
+
 def test_empty_tables_contaminate_nothing(spark):
     assert flagged(spark, [prose(20, 0)], []) == [False]
     assert flagged(spark, [], [prose(20, 0)]) == []
