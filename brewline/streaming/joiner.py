@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -106,11 +107,16 @@ class Joiner:
         return Handover(self.topics.spark, self.run, "candidates", FETCHED_PAIR_SCHEMA)
 
     def _split_and_pair(self, batch: DataFrame, tag: str) -> None:
-        # Planning the pairs takes about as long as writing a small batch, so the two overlap.
-        with cached(batch), ThreadPoolExecutor(1) as planner:
-            pairs = planner.submit(self._new_latest_pairs, batch)
-            self.topics.forward(self._split(batch), tag)
-            self._candidates().table.append(pairs.result(), tag)
+        """The pairs are planned while the batch is computed, and written alongside the split."""
+        as_part_of_query = inheritable_thread_target(batch.sparkSession)
+        with cached(batch), ThreadPoolExecutor(1) as pairing:
+            pairs = pairing.submit(self._new_latest_pairs, batch)
+            # This fills the cache, so the two writes don't both go to the state store.
+            split = self._split(batch)
+            append = as_part_of_query(self._candidates().table.append)
+            appended = pairing.submit(lambda: append(pairs.result(), tag))
+            self.topics.forward(split, tag)
+            appended.result()
 
     def _touched_cells(self, arrivals: DataFrame) -> DataFrame:
         """The ``cell_start`` of each open cell that the batch reaches, with its older records."""
