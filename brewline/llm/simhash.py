@@ -57,7 +57,8 @@ def find_near_copies(
     components = alone.union(lookup(linked, group_ids, ["least"]).select("fingerprint", "group_id"))
     # Stored, they have no partitioning to reuse, so Spark may split a fingerprint with many copies.
     labels = materialize(components.toDF("fingerprint", "component_id"))
-    return lookup(printed, labels, ["fingerprint"])
+    # Nearly every document has a label of its own, so a broadcast would grow with the corpus.
+    return lookup(printed, labels.hint("merge"), ["fingerprint"])
 
 
 def drop_near_copies(
@@ -135,7 +136,9 @@ def _bucket_members(cells: DataFrame, width: int, segments: int) -> DataFrame:
     )
     has_one = F.col("value") == F.col("variant")
     ones = variants.where(has_one).withColumnsRenamed({"value": "other", "size": "other_size"})
-    neighbours = variants.where(~has_one).join(ones, ["variant", "wildcard", "segment"])
+    # Spark takes the variants for as few as the fingerprints, and would broadcast them all.
+    zeros = variants.where(~has_one).hint("merge")
+    neighbours = zeros.join(ones, ["variant", "wildcard", "segment"])
 
     of_two_values = neighbours.select(
         "segment",

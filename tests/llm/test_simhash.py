@@ -8,6 +8,7 @@ import xxhash
 from brewline.llm import simhash
 from brewline.llm.queries import near_copy_components
 from brewline.llm.simhash import drop_near_copies, find_near_copies
+from brewline.session import materialize
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tests.llm.samples import (
@@ -71,6 +72,21 @@ def test_no_link_is_lost_or_invented(spark, distance, bucket_limit):
     assert groups_of(values, links) == groups_of_all_pairs(values, distance)
 
 
+def plan_of_bucket_search(spark, capsys):
+    cells = spark.range(100).selectExpr("0 AS cell", "xxhash64(id) AS bits", "id AS fingerprint")
+    simhash._bucket_members(materialize(cells), 64, 2).explain()
+    return capsys.readouterr().out
+
+
+def test_variants_are_shuffled_however_small_the_stored_fingerprints_look(spark, capsys):
+    assert "SortMergeJoin [variant" in plan_of_bucket_search(spark, capsys)
+
+
+def test_component_labels_are_not_broadcast(spark, capsys):
+    find_near_copies(documents(spark, [(1, prose(50, "only"))])).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(3_000, "original")
     shouted = re.sub("[a-z]", lambda letter: letter[0].upper(), text)
