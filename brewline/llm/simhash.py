@@ -149,7 +149,9 @@ def _bucket_members(cells: DataFrame, width: int, segments: int) -> DataFrame:
     of_one_value = values.where(F.col("size") > 1).withColumn(
         "bucket", F.xxhash64("segment", "value")
     )
-    placed = lookup(parts, of_two_values.unionByName(of_one_value), ["segment", "value"])
+    buckets = of_two_values.unionByName(of_one_value)
+    # The filter makes this an inner join, in which Spark could broadcast the exploded parts too.
+    placed = lookup(parts.hint("merge"), buckets, ["segment", "value"])
     return placed.where(F.col("bucket").isNotNull()).select("bucket", "size", "fingerprint", "bits")
 
 

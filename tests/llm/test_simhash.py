@@ -82,6 +82,10 @@ def test_variants_are_shuffled_however_small_the_stored_fingerprints_look(spark,
     assert "SortMergeJoin [variant" in plan_of_bucket_search(spark, capsys)
 
 
+def test_no_segments_are_broadcast_to_find_their_buckets(spark, capsys):
+    assert "Broadcast" not in plan_of_bucket_search(spark, capsys)
+
+
 def test_component_labels_are_not_broadcast(spark, capsys):
     find_near_copies(documents(spark, [(1, prose(50, "only"))])).explain()
     assert "Broadcast" not in capsys.readouterr().out
