@@ -1,6 +1,6 @@
 """Stream-stream joins that publish every pair, with state bounded by watermarks."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import timedelta
 from functools import partial
 
@@ -26,6 +26,7 @@ from brewline.sources.tables import Table
 from brewline.sources.topics import Topics, new_topics
 from brewline.streaming.handover import Handover
 from brewline.streaming.lanes import kept_lanes
+from brewline.streaming.pairing import Pairing, progress_of
 from brewline.streaming.replay import replay, stored_topics
 from brewline.streaming.runner import Run, new_run
 
@@ -34,7 +35,6 @@ OUTER_PAIRS_TOPIC = "drinks-with-any-nutrition"
 
 _PAIR_TYPES = {"drink_offset": "bigint", "nutrition_offset": "bigint"}
 _OUTER_PAIR_TYPES = _PAIR_TYPES | {"calories": "int", "sugar_g": "double"}
-_ARRIVAL_SCHEMA = "topic string, rec_offset bigint, rec_time timestamp, rec_key string"
 _LATENESS_SCHEMA = "topic string, stream_time timestamp, records bigint, dropped_late bigint"
 
 
@@ -49,39 +49,53 @@ def start_join_without_grace(
 
     A watermark only moves between batches, so what it drops depends on their size. A first query
     therefore drops late records by the stream time at each record, and counts them in
-    ``lateness_report``. The second joins the rest, and uses its watermark only to release state.
+    ``lateness_report``. The rest is joined as ``pairing`` describes; the second query, which holds
+    the open windows, uses its watermark only to release state.
     """
-    on_time = Handover(topics.spark, run, "on-time", _ARRIVAL_SCHEMA)
+
+    def timed(batch: DataFrame, so_far: DataFrame) -> DataFrame:
+        return with_stream_time(batch, "topic", so_far)
+
+    arrivals = _arrivals(topics.stream(DRINKS_TOPIC, NUTRITION_TOPIC))
+    pairing = Pairing(bound, _lanes(topics, run, bound, lanes))
+    return _start_pairing(arrivals, timed, pairing, topics, run, target)
+
+
+def _arrivals(records: DataFrame, *fields: str) -> DataFrame:
+    deleted = F.isnull("payload").alias("deleted")
+    return records.select("topic", "rec_offset", "rec_time", "rec_key", deleted, *fields)
+
+
+def _start_pairing(
+    arrivals: DataFrame,
+    with_time: Callable[[DataFrame, DataFrame], DataFrame],
+    pairing: Pairing,
+    topics: Topics,
+    run: Run,
+    target: str,
+) -> list[StreamingQuery]:
+    """Start both queries. ``with_time`` adds ``stream_time`` to a batch, from the last report."""
+    on_time = Handover(topics.spark, run, "on-time", pairing.schema)
     report = lateness_report(topics.spark, run)
 
-    def drop_late(batch: DataFrame, tag: str) -> None:
+    def admit(batch: DataFrame, tag: str) -> None:
         so_far = report.read(before=tag)
-        # Payloads don't matter here, so deletions are told by giving them no key.
-        arrivals = batch.select(
-            "topic",
-            "rec_offset",
-            "rec_time",
-            F.when(F.isnotnull("payload"), F.col("rec_key")).alias("rec_key"),
-        )
-        with cached(with_stream_time(arrivals, "topic", so_far)) as timed:
-            on_time.table.append(timed.where(~is_late(bound)).drop("stream_time"), tag)
-            report.replace(_add_to_report(so_far, timed, bound), tag)
+        with cached(with_time(batch, so_far)) as timed:
+            report.replace(_add_to_report(so_far, timed, pairing.bound), tag)
+            kept = timed.where(~is_late(pairing.bound)).drop("stream_time")
+            before, after = progress_of(so_far), progress_of(report.read())
+            on_time.table.append(pairing.settle(kept, before, after), tag)
 
     def publish(pairs: DataFrame, tag: str) -> None:
-        topics.publish(_as_records(pairs, "pair_time", _PAIR_TYPES), target, tag)
-
-    def side(topic: str, name: str) -> DataFrame:
-        records = on_time.stream().where(F.col("topic") == topic)
-        return as_side(with_watermark(records, window_width(bound)), name)
+        topics.publish(pairs, target, tag)
 
-    sides = side(DRINKS_TOPIC, "drink"), side(NUTRITION_TOPIC, "nutrition")
-    pairs = interval_join(*sides, bound, lanes=_lanes(topics, run, bound, lanes))
-    gate = run.each_batch("gate", topics.stream(DRINKS_TOPIC, NUTRITION_TOPIC), drop_late)
-    return on_time.continue_with(gate, "pairs", pairs, publish)
+    results = pairing.results(on_time.stream)
+    gate = run.each_batch("gate", arrivals, admit)
+    return on_time.continue_with(gate, "pairs", results, publish)
 
 
 def lateness_report(spark: SparkSession, run: Run) -> Table:
-    """Per input topic of the join without grace: its stream time, records, and those dropped."""
+    """Per input topic of a join: its stream time, its records, and those dropped as late."""
     return run.state_table(spark, "lateness", _LATENESS_SCHEMA)
 
 
