@@ -1,6 +1,6 @@
 """Stream-stream joins that publish every pair, with state bounded by watermarks."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
@@ -9,17 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brewline.conventions import DRINKS_TOPIC, JOIN_BOUND, NUTRITION_TOPIC
-from brewline.functions.payloads import encode
 from brewline.operators.decode import unpack, with_fields
-from brewline.operators.interval_join import as_side, interval_join, plan_lanes
+from brewline.operators.interval_join import plan_lanes
 from brewline.operators.keyed import union_all
-from brewline.operators.lateness import (
-    is_late,
-    unshifted,
-    window_width,
-    with_stream_time,
-    with_watermark,
-)
+from brewline.operators.lateness import is_late, with_stream_time
 from brewline.session import cached
 from brewline.sources.dataset import JOIN_INPUTS
 from brewline.sources.tables import Table
@@ -124,19 +117,23 @@ def start_outer_join(
     bound: timedelta = JOIN_BOUND,
     lanes: DataFrame | None = None,
 ) -> list[StreamingQuery]:
-    """Publish every pair as it forms, and a drink alone once its window has closed without one."""
+    """Publish every pair as it forms, and a drink alone once its window has closed without one.
 
-    def side(topic: str, name: str, field: str) -> DataFrame:
-        records = with_watermark(topics.stream(topic), window_width(bound))
-        return as_side(with_fields(records.where(F.isnotnull("payload")), field), name, field)
+    Windows close by the stream time of the slower input, which moves between batches. A record that
+    trails it by more than a window's width is dropped, and counted in ``lateness_report``.
+    """
 
-    def publish(pairs: DataFrame, tag: str) -> None:
-        topics.publish(_as_records(pairs, "drink_time", _OUTER_PAIR_TYPES), target, tag)
+    def timed(batch: DataFrame, so_far: DataFrame) -> DataFrame:
+        slower = F.lit(progress_of(so_far).slower).cast("bigint")
+        return batch.withColumn("stream_time", F.timestamp_micros(slower))
 
-    drinks = side(DRINKS_TOPIC, "drink", "calories")
-    nutrition = side(NUTRITION_TOPIC, "nutrition", "sugar_g")
-    pairs = interval_join(drinks, nutrition, bound, "left", _lanes(topics, run, bound, lanes))
-    return run.catch_up(run.each_batch("pairs", pairs, publish))
+    def side(topic: str, field: str) -> DataFrame:
+        return _arrivals(with_fields(topics.stream(topic), field), field)
+
+    arrivals = union_all([side(DRINKS_TOPIC, "calories"), side(NUTRITION_TOPIC, "sugar_g")])
+    lanes = _lanes(topics, run, bound, lanes)
+    pairing = Pairing(bound, lanes, "left", "drink_time", ["calories"], ["sugar_g"])
+    return _start_pairing(arrivals, timed, pairing, topics, run, target)
 
 
 def _lanes(topics: Topics, run: Run, bound: timedelta, given: DataFrame | None) -> DataFrame | None:
@@ -146,11 +143,6 @@ def _lanes(topics: Topics, run: Run, bound: timedelta, given: DataFrame | None)
     return kept_lanes(topics.spark, run, given, plan)
 
 
-def _as_records(pairs: DataFrame, time: str, fields: Iterable[str]) -> DataFrame:
-    sent = unshifted(time).alias("rec_time")
-    return pairs.select("rec_key", encode(fields).alias("payload"), sent)
-
-
 def stream_join_no_grace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that a live join forms when the stored topics come in their order of arrival."""
     topics, run = new_topics(spark, "no-grace"), new_run(spark, "no-grace")

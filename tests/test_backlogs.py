@@ -11,6 +11,7 @@ from brewline.sources.dataset import DRINKS, NUTRITION
 from brewline.streaming import joins, pairing, replay
 from tests.builders import drink, record, write_data_folder
 from tests.comparison import assert_matches_sql
+from tests.crashes import crash_after_every_commit
 
 MINUTES = 12_000
 
@@ -51,3 +52,17 @@ def test_pairs_across_the_ends_of_settled_batches_appear_once(spark, dense_dir,
     monkeypatch.setattr(replay, "MIN_PARTS", 3)
     query = joins.stream_join_no_grace
     assert_matches_sql(query(spark, dense_dir), sql_definition(query), dense_dir)
+
+
+def test_outer_join_stores_only_the_end_of_a_long_batch(topics, run, long_backlog):
+    queries = joins.start_outer_join(topics, run)
+    assert topics.read(joins.OUTER_PAIRS_TOPIC).count() == MINUTES
+    assert 0 < state_writes(queries) < 100
+
+
+def test_settled_drinks_are_paired_or_alone_once_despite_crashes(spark, dense_dir, monkeypatch):
+    monkeypatch.setattr(pairing, "BULK_RECORDS", 0)
+    crashes = crash_after_every_commit(spark, monkeypatch)
+    query = joins.stream_outer_join
+    assert_matches_sql(query(spark, dense_dir), sql_definition(query), dense_dir)
+    assert crashes
