@@ -14,12 +14,12 @@ from brewline.operators.keyed import latest_per_key, union_all
 from brewline.operators.ordered import before, scan
 from brewline.schemas import PRODUCT_TYPES, VARIANT_FIELDS, ddl
 from brewline.session import cached, work_folder
-from brewline.sources.dataset import DRINKS, PRODUCT_RECORDS, StoredTopics, stream_table
+from brewline.sources.dataset import DRINKS, PRODUCT_RECORDS, StoredTopics, read_table, stream_table
 from brewline.sources.tables import KeyedTable, Table
 from brewline.sources.topics import Topics, TopicSource, new_topics
 from brewline.streaming.replay import replay_table
 from brewline.streaming.runner import Run, new_run
-from brewline.streaming.variants import LAST_RECORD_TYPES, last_record_changes
+from brewline.streaming.variants import LAST_RECORD_TYPES, kept_buckets, last_record_changes
 
 MILK_TOTALS_TOPIC = "current-milk-totals"
 ALERTS_TOPIC = "calorie-band-alerts"
@@ -75,11 +75,16 @@ def _versions(records: DataFrame, side: str, *fields: str) -> DataFrame:
 
 
 def start_current_totals(
-    records: DataFrame, topics: Topics, run: Run, target: str = MILK_TOTALS_TOPIC
+    records: DataFrame,
+    topics: Topics,
+    run: Run,
+    target: str = MILK_TOTALS_TOPIC,
+    expected_records: int | None = None,
 ) -> list[StreamingQuery]:
     """Publish totals per milk category in which only each variant's last record counts.
 
     A newer record withdraws what its predecessor added, so republishing a table changes nothing.
+    A large backlog is handled faster if the state is laid out for its ``expected_records``.
     """
     totals = run.state_table(topics.spark, "totals", ddl({"rec_key": "string"} | _TOTAL_TYPES))
 
@@ -90,7 +95,8 @@ def start_current_totals(
         updates = totals.read().select("rec_key", encode(_TOTAL_TYPES).alias("payload"))
         topics.publish(updates, target, tag)
 
-    changes = last_record_changes(readable(records, *VARIANT_FIELDS, "calories"))
+    buckets = kept_buckets(topics.spark, run, expected_records)
+    changes = last_record_changes(readable(records, *VARIANT_FIELDS, "calories"), buckets)
     return run.catch_up(run.each_batch("variants", changes, update, "update"))
 
 
@@ -110,11 +116,13 @@ def start_band_alerts(
     run: Run,
     target: str = ALERTS_TOPIC,
     threshold: int = CALORIE_THRESHOLD,
+    expected_records: int | None = None,
 ) -> list[StreamingQuery]:
     """Send an alert for each record that is in another calorie band than its variant's last one.
 
     The last records that a batch replaces are put in front of it, and an ordered scan then compares
     neighbours, so a busy variant is shared among tasks instead of being stepped through by one.
+    A large backlog is handled faster if the state is laid out for its ``expected_records``.
     """
 
     def compare(batch: DataFrame, tag: str) -> None:
@@ -125,7 +133,8 @@ def start_band_alerts(
             topics.forward(alerts.withColumn("topic", F.lit(target)), tag)
 
     drinks = readable(records, *VARIANT_FIELDS, "calories").select(*LAST_RECORD_TYPES, "rec_time")
-    replaced = last_record_changes(drinks).where(F.col("sign") < 0).drop("sign")
+    buckets = kept_buckets(topics.spark, run, expected_records)
+    replaced = last_record_changes(drinks, buckets).where(F.col("sign") < 0).drop("sign")
     return run.catch_up(run.each_batch("alerts", union_all([drinks, replaced]), compare, "update"))
 
 
@@ -155,7 +164,8 @@ def stream_current_milk_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last totals over current variants that streaming the stored product topic publishes."""
     topics = new_topics(spark, "current-totals")
     records = stream_table(spark, data_dir, PRODUCT_RECORDS)
-    start_current_totals(records, topics, new_run(spark, "current-totals"))
+    stored = read_table(spark, data_dir, PRODUCT_RECORDS).count()
+    start_current_totals(records, topics, new_run(spark, "current-totals"), expected_records=stored)
     last = latest_per_key(topics.read(MILK_TOTALS_TOPIC), ["rec_key"], ["rec_offset"])
     return unpack(last, _TOTAL_TYPES).select(F.col("rec_key").alias("category"), *_TOTAL_TYPES)
 
@@ -163,5 +173,7 @@ def stream_current_milk_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_calorie_band_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every move of a variant between the low and the high calorie topic in the stored drinks."""
     topics = new_topics(spark, "alerts")
-    replay_table(spark, data_dir, DRINKS, partial(start_band_alerts, topics=topics))
+    stored = read_table(spark, data_dir, DRINKS).count()
+    start = partial(start_band_alerts, topics=topics, expected_records=stored)
+    replay_table(spark, data_dir, DRINKS, start)
     return unpack(topics.read(ALERTS_TOPIC), _ALERT_TYPES).select("rec_offset", *_ALERT_TYPES)

@@ -1,15 +1,20 @@
 """Remembering each variant's last record in Spark's state store."""
 
+import math
 import sys
 from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from brewline.schemas import PRODUCT_TYPES, VARIANT_FIELDS, ddl
+from brewline.session import shuffle_partitions
+from brewline.sources.folders import Folder
+from brewline.streaming.runner import Run
 
 # The functions that tasks run travel with them, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -19,26 +24,46 @@ LAST_RECORD_TYPES = {name: PRODUCT_TYPES[name] for name in VARIANT_FIELDS} | {
     "calories": "int",
 }
 
+_RECORDS_PER_BUCKET = 1_000
+_BUCKETS_NOTE = "_state-buckets"
 
-def last_record_changes(drinks: DataFrame) -> DataFrame:
+
+def kept_buckets(spark: SparkSession, run: Run, expected_records: int | None) -> int | None:
+    """The number of state buckets for the ``expected_records`` of the job's first start, if any.
+
+    It grows with the records, so a bucket stays small even if each is of a variant of its own.
+    """
+    notes = Folder(spark, run.checkpoint)
+    if (plan := notes.noted(_BUCKETS_NOTE)) is None:
+        plan = {"buckets": None}
+        if expected_records:
+            needed = math.ceil(expected_records / _RECORDS_PER_BUCKET)
+            plan["buckets"] = max(needed, shuffle_partitions(spark))
+        notes.note(_BUCKETS_NOTE, plan)
+    return plan["buckets"]
+
+
+def last_record_changes(drinks: DataFrame, buckets: int | None = None) -> DataFrame:
     """For each variant of a batch, its new last record with ``sign`` 1 and the old one with -1.
 
     A streaming aggregate would show only the new one. Every task first reduces its rows to one per
     variant, so a busy variant stays spread out. A state row holds the variants of one product, and
     a batch reads only those of its own products. The query has to run in update mode.
+
+    Every state row that a batch touches costs a call into Python. If batches hold much of the
+    catalogue, deal the variants into ``buckets`` rows instead. A stream must keep that number for
+    as long as its checkpoint.
     """
     schema = ddl(LAST_RECORD_TYPES)
-    return (
-        drinks.select(*LAST_RECORD_TYPES)
-        .mapInArrow(_last_of_each_variant, schema)
-        .groupBy("product_name")
-        .applyInPandasWithState(
-            _replace_last_records,
-            outputStructType=f"{schema}, sign int",
-            stateStructType=f"records array<struct<{schema}>>",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
+    last = drinks.select(*LAST_RECORD_TYPES).mapInArrow(_last_of_each_variant, schema)
+    if buckets:
+        last = last.withColumn("bucket", F.pmod(F.xxhash64(*VARIANT_FIELDS), F.lit(buckets)))
+    return last.groupBy("bucket" if buckets else "product_name").applyInPandasWithState(
+        _replace_last_records,
+        outputStructType=f"{schema}, sign int",
+        stateStructType=f"records array<struct<{schema}>>",
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
 
 
@@ -51,14 +76,14 @@ def _last_of_each_variant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _replace_last_records(
-    product: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState
+    key: tuple[str | int], batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Records are tuples that start with their variant, so those of one variant sort by offset."""
     width = len(VARIANT_FIELDS)
     old = {record[:width]: tuple(record) for record in (state.get[0] if state.exists else ())}
     new = dict(old)
     for batch in batches:
-        for record in map(tuple, batch.to_numpy(object).tolist()):
+        for record in map(tuple, batch.to_numpy(object)[:, : len(LAST_RECORD_TYPES)].tolist()):
             new[record[:width]] = max(record, new.get(record[:width], record))
     state.update((list(new.values()),))
 

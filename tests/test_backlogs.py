@@ -8,9 +8,9 @@ import pytest
 from brewline.conventions import DRINKS_TOPIC, NUTRITION_TOPIC
 from brewline.definitions import sql_definition
 from brewline.sources.dataset import DRINKS, NUTRITION
-from brewline.streaming import joins, pairing, replay
+from brewline.streaming import current, joins, pairing, replay
 from tests.builders import drink, record, write_data_folder
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.crashes import crash_after_every_commit
 
 MINUTES = 12_000
@@ -66,3 +66,14 @@ def test_settled_drinks_are_paired_or_alone_once_despite_crashes(spark, dense_di
     query = joins.stream_outer_join
     assert_matches_sql(query(spark, dense_dir), sql_definition(query), dense_dir)
     assert crashes
+
+
+def test_many_products_share_few_state_rows_that_a_restart_keeps(topics, run, send):
+    stream = topics.stream(DRINKS_TOPIC)
+    send(DRINKS_TOPIC, *((None, drink(product_name=str(n)), 0) for n in range(10_000)))
+    queries = current.start_band_alerts(stream, topics, run, expected_records=10_000)
+    assert state_writes(queries) == 10
+    send(DRINKS_TOPIC, *((None, drink(product_name=str(n), calories=n), 0) for n in (199, 200)))
+    queries = current.start_band_alerts(stream, topics, run, expected_records=1_000_000)
+    assert state_writes(queries) <= 2
+    assert_same_rows(topics.read(current.ALERTS_TOPIC).select("rec_key"), [("200",)])
